@@ -70,9 +70,11 @@ class Trainer(ABC):
             actions.append(lambda: self.quarantine.append(rejected(batch.rows, problem), batch.key))
         concurrently(self.spark, *actions)
 
-    def update(self, rows: DataFrame, chunk_id: str | None = None) -> None:
+    def update(self, rows: DataFrame, chunk_id: str | None = None) -> BatchKey:
         """Learn from a static table as one batch. Repeating a ``chunk_id`` changes nothing."""
-        self(MicroBatch(rows, chunk_key(chunk_id)))
+        batch = MicroBatch(rows, chunk_key(chunk_id))
+        self(batch)
+        return batch.key
 
     def start(self, source: Stream | DataFrame, observers: Sequence[Sink] = ()) -> StreamingQuery:
         """Start training on a stream, and return the handle to await or stop it."""
