@@ -6,7 +6,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, MapType, StructType, VariantType
+from pyspark.sql.types import ArrayType, DataType, DoubleType, MapType, StructType, VariantType
 
 from rillet.functions.vectors import quoted
 
@@ -62,7 +62,7 @@ def _fingerprint(value: Column, data_type: DataType) -> Column:
         return plain
     element_type = data_type.elementType
     marked = F.xxhash64(value.isNull(), F.transform(value, lambda x: _fingerprint(x, element_type)))
-    if isinstance(element_type, (ArrayType, StructType)):
+    if not isinstance(element_type, DoubleType):
         return marked
-    nulls_first = F.sort_array(value)
-    return F.when(F.get(nulls_first, 0).isNotNull(), plain).otherwise(marked)
+    # Spares sound vectors the lambda: array_contains is false only without a NaN or a null.
+    return F.when(~F.array_contains(value, float("nan")), plain).otherwise(marked)

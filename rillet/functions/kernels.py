@@ -62,8 +62,28 @@ def class_scores(counts: np.ndarray, pi: np.ndarray, theta: np.ndarray) -> np.nd
     return scores
 
 
+def own_class_scores(counts: np.ndarray, models: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Scores and labels where each row has its own flat list of ``label, pi, theta...`` per class.
+
+    Rows with fewer classes than others are filled up with scores of -inf.
+    """
+    stride = counts.shape[1] + 2
+    classes = models.flatten().to_numpy(zero_copy_only=False).reshape(-1, stride)
+    n_classes = models.value_lengths().to_numpy(zero_copy_only=False) // stride
+    repeated = np.repeat(counts, n_classes, axis=0)
+    theta = np.where(repeated > 0, classes[:, 2:], 0.0)
+    filled = np.arange(n_classes.max(initial=1)) < n_classes[:, None]
+    scores, labels = np.full(filled.shape, -np.inf), np.zeros(filled.shape)
+    scores[filled] = classes[:, 1] + np.einsum("nd,nd->n", repeated, theta)
+    labels[filled] = classes[:, 0]
+    return scores, labels
+
+
 class Posterior:
-    """What follows from a matrix of log joint scores. Each result is computed on first use."""
+    """What follows from a matrix of log joint scores. Each result is computed on first use.
+
+    ``labels`` names the columns: one list for all rows, or a matrix with each row's own.
+    """
 
     def __init__(self, raw_scores: np.ndarray, labels: np.ndarray, tolerance: float) -> None:
         self.raw_scores = raw_scores
@@ -79,7 +99,7 @@ class Posterior:
 
     @property
     def predicted_label(self) -> np.ndarray:
-        return self._labels[self.class_index]
+        return self._of_winner(np.broadcast_to(self._labels, self.raw_scores.shape))
 
     @property
     def n_possible(self) -> np.ndarray:
@@ -97,7 +117,10 @@ class Posterior:
 
     @property
     def probability(self) -> np.ndarray:
-        return self.probabilities[np.arange(len(self.raw_scores)), self.class_index]
+        return self._of_winner(self.probabilities)
+
+    def _of_winner(self, values: np.ndarray) -> np.ndarray:
+        return values[np.arange(len(values)), self.class_index]
 
     @cached_property
     def _margins(self) -> np.ndarray:

@@ -7,6 +7,7 @@ Operators work on ``array<double>``. Inputs may also be ``pyspark.ml`` vectors o
 from __future__ import annotations
 
 import json
+from collections.abc import Callable
 from typing import Any
 
 from pyspark.ml.functions import vector_to_array
@@ -19,6 +20,8 @@ SPARSE_KIND = 0
 DENSE_KIND = 1
 STORED_VECTOR = "struct<kind: tinyint, dim: int, indices: array<int>, vals: array<double>>"
 
+LONGEST_WRITTEN_OUT = 32
+
 
 def quoted(name: str) -> str:
     """Quote a column name, so that dots and spaces in it are taken literally."""
@@ -30,6 +33,16 @@ def constant(value: Any, data_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(value)), data_type)
 
 
+def array_of(length: int, element: Callable[[str], str]) -> Column:
+    """An array whose element at each index is the SQL ``element(index)``.
+
+    A short one is written out, which compiles. A long one uses a lambda, which is interpreted.
+    """
+    if length <= LONGEST_WRITTEN_OUT:
+        return F.expr(f"array({', '.join(element(str(index)) for index in range(length))})")
+    return F.expr(f"transform(sequence(0, {length - 1}), _index -> {element('_index')})")
+
+
 def log_or_minus_infinity(value: Column) -> Column:
     """The natural logarithm, with minus infinity for 0 where Spark would give null."""
     return F.when(value > 0, F.log(value)).otherwise(float("-inf"))

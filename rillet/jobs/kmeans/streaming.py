@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from rillet.functions.validity import rejected, vector_problem
 from rillet.jobs.kmeans.inputs import (

@@ -43,7 +43,7 @@ def token_classify(spark: SparkSession, data_dir: str, work_dir: str | None = No
     """Classify the probes from the token counts, treating each feature as a category."""
     workspace = Workspace(spark, data_dir, work_dir)
     counts = TokenCounts(checkpointed(_count_table(workspace)))
-    return counts.classify(_probes(workspace), ["probe_id"], TERM_COUNTS)
+    return counts.classify(_probes(workspace), ["probe_id"])
 
 
 def token_feature_information(
@@ -51,7 +51,7 @@ def token_feature_information(
 ) -> DataFrame:
     """Measure how much each feature position tells about the label, as mutual information."""
     counts = TokenCounts(checkpointed(_count_table(Workspace(spark, data_dir, work_dir))))
-    return counts.feature_information(TERM_COUNTS)
+    return counts.feature_information()
 
 
 def token_sparse_counts(

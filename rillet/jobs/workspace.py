@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from rillet.plans.reuse import concurrently
-from rillet.session import shared_folder
+from rillet.session import FINE_SPLITS, shared_folder, unless_configured
 from rillet.sources.replay import replay
 from rillet.sources.stream import Stream
 from rillet.sources.tables import read_table
@@ -62,5 +62,5 @@ class Workspace:
 
     @contextmanager
     def replay_rows(self, rows: DataFrame, name: str) -> Iterator[Stream]:
-        with self.input_folder(name) as folder:
+        with self.input_folder(name) as folder, unless_configured(self.spark, FINE_SPLITS):
             yield replay(rows, folder, name=name)

@@ -161,7 +161,8 @@ class NaiveBayesModel(StoredModel, NaiveBayesParams):
         thresholds = self.getThresholds()
         if len(thresholds) != self.numClasses:
             raise ValueError(f"{len(thresholds)} thresholds do not fit {self.numClasses} classes")
-        return thresholded_class(result["probabilities"], constant(thresholds, "array<double>"))
+        winner = thresholded_class(result["probabilities"], constant(thresholds, "array<double>"))
+        return F.when(result.isNotNull(), winner)
 
 
 class NaiveBayes(Estimator, NaiveBayesParams, DefaultParamsReadable, DefaultParamsWritable):

@@ -12,12 +12,7 @@ from pyspark.sql import functions as F
 from rillet.functions import kernels
 from rillet.functions.vectors import constant
 from rillet.operators.centers import Centers
-from rillet.operators.kmeans import (
-    cluster_totals,
-    with_assignment,
-    with_nearest,
-    with_own_assignment,
-)
+from rillet.operators.kmeans import cluster_totals, nearest_of_own, with_assignment, with_nearest
 from rillet.plans.joins import lookup_join
 from rillet.plans.small import small_frame
 
@@ -82,18 +77,16 @@ def reassignments(points: DataFrame, on_arrival: DataFrame, final: Centers) -> D
     ``on_arrival`` holds, per ``batch_id``, the flat ``centers`` as they stood before that batch.
     """
     joined = lookup_join(
-        points.select("batch_id", "features"),
+        with_nearest(points.select("batch_id", "features"), final),
         on_arrival,
         ["batch_id"],
         row_bytes=8 * final.coords.size,
         max_rows=on_arrival.count(),
     )
-    arrived = with_own_assignment(joined, "arrival", "centers", final.k, final.dim)
-    both = with_assignment(arrived, "final", F.col("features"), final)
-    return both.groupBy(
+    return joined.groupBy(
         "batch_id",
-        F.col("arrival.cluster_id").alias("arrival_cluster"),
-        F.col("final.cluster_id").alias("final_cluster"),
+        nearest_of_own("features", "centers", final.k, final.dim).alias("arrival_cluster"),
+        F.col("cluster_id").alias("final_cluster"),
     ).agg(F.count("*").alias("n_points"))
 
 

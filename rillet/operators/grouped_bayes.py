@@ -2,19 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rillet.errors import UntrainedModelError
-from rillet.functions.vectors import constant, quoted
-from rillet.operators.class_stats import DEFAULT_SMOOTHING, grouped_models, merge_stats, total
+from rillet.functions import kernels
+from rillet.functions.vectors import constant
+from rillet.operators.class_stats import DEFAULT_SMOOTHING, grouped_models, merge_stats
 from rillet.operators.naive_bayes import BroadcastClassifier
-from rillet.operators.posterior import SUMMATION_TOLERANCE
+from rillet.operators.posterior import PREDICTION, SUMMATION_TOLERANCE
+from rillet.plans.aggregates import in_order
 from rillet.plans.bounds import collect_bounded
 from rillet.plans.joins import lookup_join
-from rillet.plans.reuse import computed_once
-
-CLASSES_TYPE = "array<struct<label: double, pi: double, theta: array<double>>>"
+from rillet.plans.reuse import spread
 
 # A model is packed into one row; this bounds that row to about 32 MB.
 MAX_PACKED_CELLS = 1 << 22
@@ -37,32 +39,28 @@ def classify_by_group(
     if not all_classes:
         raise UntrainedModelError("the classifier has not seen a valid training row")
     overall = BroadcastClassifier.from_rows(all_classes, num_features, smoothing)
-    stand_in = [
-        {"label": label, "pi": pi, "theta": theta}
-        for label, pi, theta in zip(overall.labels, overall.pi.tolist(), overall.theta.tolist())
-    ]
+    stand_in = np.column_stack([overall.labels, overall.pi, overall.theta]).ravel().tolist()
 
     packed = (
         grouped_models(stats.where(F.isnotnull(group)), [group], smoothing)
+        .withColumn("parameters", F.concat(F.array("label", "pi"), "theta"))
         .groupBy(group)
-        .agg(F.sort_array(F.collect_list(F.struct("label", "pi", "theta"))).alias("_own"))
+        .agg(F.flatten(in_order("label", "parameters")).alias("_own"))
     )
-    row_bytes = F.size("_own") * 8 * (num_features + 8)
-    joined = lookup_join(rows, packed, [group], row_bytes=row_bytes).withColumn(
-        "_classes", F.coalesce("_own", constant(stand_in, CLASSES_TYPE))
+    joined = lookup_join(spread(rows), packed, [group], row_bytes=8 * F.size("_own"))
+    model = F.coalesce("_own", constant(stand_in, "array<double>"))
+    scored = joined.withColumns(
+        {"own_model": F.isnotnull("_own"), "_result": _predict_with_own(model, num_features)}
     )
+    return scored.select("*", "_result.*").drop("_own", "_result")
 
-    terms = "zip_with(features, c.theta, (x, theta) -> if(x > 0, x * theta, 0D))"
-    scores = F.expr(f"transform(_classes, c -> aggregate({terms}, c.pi, (sum, t) -> sum + t))")
-    scored = computed_once(joined, "_scores", scores).withColumn("_best", F.array_max("_scores"))
-    best = F.col("_best")
-    contenders = F.transform("_scores", lambda score: score >= best - SUMMATION_TOLERANCE)
-    winner = F.array_position(contenders, True).cast("int") - 1
-    evidence = total(F.transform("_scores", lambda score: F.exp(score - best)))
-    probability = F.when(best > float("-inf"), F.exp(F.get("_scores", winner) - best) / evidence)
-    return scored.select(
-        *map(quoted, rows.columns),
-        F.isnotnull("_own").alias("own_model"),
-        F.get("_classes", winner)["label"].alias("predicted_label"),
-        probability.alias("probability"),
-    )
+
+def _predict_with_own(model: Column, num_features: int) -> Column:
+    """Score ``features`` with the row's own model: ``label, pi, theta...`` of each class in turn."""
+
+    def predict(batch: pa.Array, models: pa.Array) -> pa.Array:
+        scores, labels = kernels.own_class_scores(kernels.as_matrix(batch, num_features), models)
+        result = kernels.Posterior(scores, labels, SUMMATION_TOLERANCE)
+        return kernels.as_struct({name: getattr(result, name) for name in PREDICTION}, batch)
+
+    return F.arrow_udf(predict, "predicted_label double, probability double")("features", model)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from rillet.functions.vectors import constant
 from rillet.operators.centers import Centers
-from rillet.operators.kmeans import with_own_assignment
+from rillet.operators.kmeans import nearest_of_own
 from rillet.plans.aggregates import sum_vectors
 from rillet.plans.joins import lookup_join
 
@@ -44,9 +44,9 @@ def assign_by_group(points: DataFrame, totals: DataFrame, group: str, start: Cen
         max_rows=totals.count(),
     )
     start_centers = constant(start.coords.ravel().tolist(), "array<double>")
-    with_centers = joined.withColumn("centers", F.coalesce("centers", start_centers))
-    assigned = with_own_assignment(with_centers, "nearest", "centers", start.k, start.dim)
-    return assigned.selectExpr(group, "nearest.cluster_id", "1L AS n_points", "features AS sums")
+    nearest = nearest_of_own("features", F.coalesce("centers", start_centers), start.k, start.dim)
+    assigned = joined.withColumn("cluster_id", nearest)
+    return assigned.selectExpr(group, "cluster_id", "1L AS n_points", "features AS sums")
 
 
 def _clusters_by_group(totals: DataFrame, group: str, start: Centers) -> DataFrame:

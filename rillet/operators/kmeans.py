@@ -7,7 +7,7 @@ through a matrix kernel instead. Both find the exactly nearest center, ties to t
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rillet.functions import kernels
-from rillet.functions.vectors import constant, quoted
+from rillet.functions.vectors import quoted
 from rillet.operators.centers import Centers, ClusterTotals
 from rillet.plans.aggregates import sum_vectors
 from rillet.plans.reuse import cached
@@ -32,36 +32,28 @@ def with_nearest(points: DataFrame, centers: Centers) -> DataFrame:
 
 def with_assignment(rows: DataFrame, name: str, vectors: Column, centers: Centers) -> DataFrame:
     """Add a struct of ``cluster_id, sq_dist`` for ``vectors``; it is null for a null vector."""
-    coords, dim = centers.coords, centers.dim
-    if coords.size > MAX_COMPILED_CELLS:
-
-        def nearest(batch: pa.Array) -> pa.Array:
-            matrix = kernels.as_matrix(batch, dim)
-            index = kernels.nearest_center(matrix, coords)
-            sq_dist = kernels.squared_distances(matrix, coords[index])
-            return kernels.as_struct({"cluster_id": index, "sq_dist": sq_dist}, batch)
-
-        return rows.withColumn(name, F.arrow_udf(nearest, "cluster_id int, sq_dist double")(vectors))
-
-    # The coordinates come in as columns, not as literals in the generated code. That code is then
-    # the same from step to step, and is compiled once.
-    cells = {f"_c{cell}": value for cell, value in enumerate(coords.ravel().tolist())}
-    cell_types = ", ".join(f"{cell}: double" for cell in cells)
-    with_cells = rows.select("*", F.inline(constant([cells], f"array<struct<{cell_types}>>")))
-    found = _compiled_assignment(with_cells, name, vectors, centers.k, dim, lambda n: f"_c{n}")
-    return found.drop(*cells)
-
-
-def with_own_assignment(rows: DataFrame, name: str, centers: str, k: int, dim: int) -> DataFrame:
-    """Like ``with_assignment``, where each row brings its own centers as one flat array column."""
-    flat = quoted(centers)
-    if k * dim <= MAX_COMPILED_CELLS:
-        features = F.col("features")
-        return _compiled_assignment(rows, name, features, k, dim, lambda n: f"get({flat}, {n})")
-    gaps = f"zip_with(features, slice({flat}, c * {dim} + 1, {dim}), (x, y) -> x - y)"
-    distance = f"aggregate({gaps}, 0D, (sum, gap) -> sum + gap * gap)"
-    distances = F.expr(f"transform(sequence(0, {k - 1}), c -> {distance})")
-    return _with_least(rows.withColumn("_distances", distances), name, F.col("features"))
+    coords = centers.coords
+    if coords.size <= MAX_COMPILED_CELLS:
+        return _with_compiled_assignment(rows, name, vectors, coords)
+
+    def nearest(batch: pa.Array) -> pa.Array:
+        points = kernels.as_matrix(batch, coords.shape[1])
+        index = kernels.nearest_center(points, coords)
+        sq_dist = kernels.squared_distances(points, coords[index])
+        return kernels.as_struct({"cluster_id": index, "sq_dist": sq_dist}, batch)
+
+    return rows.withColumn(name, F.arrow_udf(nearest, "cluster_id int, sq_dist double")(vectors))
+
+
+def nearest_of_own(features: str, centers: Column | str, k: int, dim: int) -> Column:
+    """The nearest cluster, where each row brings its own ``centers`` as one flat array."""
+
+    def nearest(batch: pa.Array, flat_centers: pa.Array) -> pa.Array:
+        points = kernels.as_matrix(batch, dim)[:, None, :]
+        own = kernels.as_matrix(flat_centers, k * dim).reshape(len(batch), k, dim)
+        return pa.array(kernels.squared_distances(points, own).argmin(axis=1), pa.int32())
+
+    return F.arrow_udf(nearest, "int")(features, centers)
 
 
 def cluster_stats(points: DataFrame, centers: Centers) -> DataFrame:
@@ -139,29 +131,28 @@ def learn_clusters(
     return min(converge(points, starts, max_iterations, 0.0), key=lambda run: run.cost).centers
 
 
-def _compiled_assignment(
-    rows: DataFrame, name: str, vectors: Column, k: int, dim: int, cell: Callable[[int], str]
+def _with_compiled_assignment(
+    rows: DataFrame, name: str, vectors: Column, coords: np.ndarray
 ) -> DataFrame:
-    """Write every distance out term by term. ``cell`` gives the SQL of a flat center coordinate."""
-    # Declaring the operands non-null keeps null checks out of the generated code.
-    elements = {f"_x{j}": F.expr(f"coalesce(get(_vector, {j}), 0D)") for j in range(dim)}
-    distances = (
-        " + ".join(f"pow(_x{j} - coalesce({cell(c * dim + j)}, 0D), 2)" for j in range(dim))
-        for c in range(k)
-    )
-    measured = (
-        rows.withColumn("_vector", vectors)
-        .withColumns(elements)
-        .withColumn("_distances", F.expr(f"array({', '.join(distances)})"))
-    )
-    return _with_least(measured, name, F.col("_vector")).drop("_vector", *elements)
-
+    """Write every distance out term by term, over operands that are declared non-null.
 
-def _with_least(rows: DataFrame, name: str, vectors: Column) -> DataFrame:
-    least = F.array_min("_distances")
-    index = F.array_position("_distances", least).cast("int") - 1
-    found = F.struct(index.alias("cluster_id"), least.alias("sq_dist"))
-    return rows.withColumn(name, F.when(vectors.isNotNull(), found)).drop("_distances")
+    The coordinates come in as columns rather than as literals in the generated code. That code is
+    then the same from step to step, and is compiled once.
+    """
+    k, dim = coords.shape
+    cells = (f"{float(value)!r}D AS _c{c}_{j}" for (c, j), value in np.ndenumerate(coords))
+    elements = [f"coalesce(get(_vector, {j}), 0D) AS _x{j}" for j in range(dim)]
+    distances = (" + ".join(f"pow(_x{j} - _c{c}_{j}, 2D)" for j in range(dim)) for c in range(k))
+    nearest = """CASE WHEN _vector IS NOT NULL THEN struct(
+        int(array_position(_distances, array_min(_distances))) - 1 AS cluster_id,
+        array_min(_distances) AS sq_dist) END"""
+    kept = [quoted(column) for column in rows.columns]
+    return (
+        rows.select("*", vectors.alias("_vector"))
+        .selectExpr("*", *elements, f"inline(array(struct({', '.join(cells)})))")
+        .selectExpr(*kept, "_vector", f"array({', '.join(distances)}) AS _distances")
+        .selectExpr(*kept, f"{nearest} AS {quoted(name)}")
+    )
 
 
 def _partial_totals(points: DataFrame, models: Sequence[Centers]) -> DataFrame:

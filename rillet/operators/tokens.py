@@ -16,12 +16,13 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from rillet.errors import UntrainedModelError
-from rillet.functions.vectors import by_position, constant
+from rillet.functions.vectors import array_of, by_position, constant
 from rillet.operators.posterior import PREDICTION, SUMMATION_TOLERANCE, posterior
 from rillet.operators.sparse_bayes import ROW_MARKER, sparse_entries
 from rillet.plans.aggregates import in_order, per_label, sum_vectors
 from rillet.plans.bounds import MAX_CLASSES, collect_bounded
 from rillet.plans.joins import lookup_join
+from rillet.plans.reuse import clustered, spread
 from rillet.plans.small import small_frame
 
 TOKEN = ["pos", "token_value"]
@@ -87,37 +88,40 @@ class TokenCounts:
     def __init__(self, table: DataFrame) -> None:
         self.table = table
 
+    @property
+    def num_features(self) -> int:
+        return max((row.width for row in self._classes), default=1)
+
     def require_trained(self) -> None:
         if not self._classes:
             raise UntrainedModelError("no token has been counted yet")
 
     def label_totals(self) -> DataFrame:
         """Per label: ``label_total``, its sum of counts, and ``n_tokens``, its different tokens."""
-        return self.table.groupBy("label").agg(
-            F.sum("token_count").alias("label_total"), F.count("*").alias("n_tokens")
-        )
+        return self._label_summary().drop("width")
 
     def needed_by(self, probes: DataFrame) -> DataFrame:
         """The counts whose token occurs in at least one of the valid ``probes``."""
-        wanted = tokens(probes, []).distinct()
-        return self.table.join(wanted, TOKEN, "left_semi").select(*self.table.columns)
+        # Both sides are aggregated first, so no key is busy. A semi join would be pushed below
+        # the counting, to every single token.
+        wanted = tokens(probes, []).distinct().hint("merge")
+        return self.table.join(wanted, TOKEN).select(*self.table.columns)
 
     def lookup(self, probes: DataFrame, keys: Sequence[str]) -> DataFrame:
         """For each valid probe and label: ``token_counts`` in position order, and ``label_total``.
 
         ``keys`` are columns that identify a probe. A token that a label never had counts 0.
         """
-        by_label = self._join_tokens(probes, keys, F.col("token_count"), F.lit(0).cast("long"))
+        zero = F.lit(0).cast("long")
+        by_label = self._join_tokens(clustered(probes, keys), keys, F.col("token_count"), zero)
         per_probe = by_label.groupBy(*keys).agg(in_order("pos", "by_label").alias("by_position"))
         classes = constant(
             [{"index": index, **row.asDict()} for index, row in enumerate(self._classes)],
             "array<struct<index: int, label: double, label_total: bigint>>",
         )
-        return per_probe.select("*", F.inline(classes)).selectExpr(
-            *keys,
-            "label",
-            "transform(by_position, counts -> coalesce(get(counts, index), 0L)) AS token_counts",
-            "label_total",
+        own = array_of(self.num_features, lambda j: f"coalesce(get(get(by_position, {j}), index), 0L)")
+        return per_probe.select("*", F.inline(classes)).select(
+            *keys, "label", own.alias("token_counts"), "label_total"
         )
 
     def counts(self, vector: Sequence[float]) -> list[Row]:
@@ -128,9 +132,7 @@ class TokenCounts:
         )
         return sorted(self.lookup(probe, ["probe"]).drop("probe").collect())
 
-    def classify(
-        self, probes: DataFrame, keys: Sequence[str], num_features: int, smoothing: float = 1.0
-    ) -> DataFrame:
+    def classify(self, probes: DataFrame, keys: Sequence[str], smoothing: float = 1.0) -> DataFrame:
         """Categorical naive Bayes: ``predicted_label`` and ``probability`` for each valid probe.
 
         With ``n`` rows of a label, ``c`` of them holding a token and ``V`` different values at its
@@ -140,13 +142,13 @@ class TokenCounts:
             raise ValueError(f"smoothing must be finite and above 0, not {smoothing}")
         self.require_trained()
         per_position = self.table.groupBy("pos").agg(F.count_distinct("token_value").alias("n"))
-        n_values = [row.n for row in collect_bounded(per_position, num_features, "positions")]
-        n_rows = np.array([row.label_total for row in self._classes]) / num_features
+        n_values = [row.n for row in collect_bounded(per_position, self.num_features, "positions")]
+        n_rows = np.array([row.label_total for row in self._classes]) / self.num_features
         all_unseen = np.log(smoothing / (n_rows[:, None] + smoothing * np.array(n_values)))
         baseline = np.log(n_rows + smoothing) + all_unseen.sum(axis=1)
 
         gain = F.log1p(F.col("token_count") / smoothing)
-        gains = self._join_tokens(probes, keys, gain, F.lit(0.0))
+        gains = self._join_tokens(spread(probes), keys, gain, F.lit(0.0))
         result = posterior(
             F.col("sums"),
             self._labels,
@@ -157,9 +159,9 @@ class TokenCounts:
         summed_gains = sum_vectors(gains, keys, "by_label", len(self._labels))
         return summed_gains.select(*keys, result.alias("result")).select(*keys, "result.*")
 
-    def feature_information(self, num_features: int) -> DataFrame:
+    def feature_information(self) -> DataFrame:
         """Per position: ``n_values``, and its ``mutual_information`` with the label in nats."""
-        label_rows = [(row.label, row.label_total / num_features) for row in self._classes]
+        label_rows = [(row.label, row.label_total / self.num_features) for row in self._classes]
         all_rows = sum(n_rows for _, n_rows in label_rows)
         sizes = small_frame(self.table.sparkSession, label_rows, "label double, label_rows double")
         token = Window.partitionBy(*TOKEN)
@@ -176,7 +178,14 @@ class TokenCounts:
 
     @cached_property
     def _classes(self) -> list[Row]:
-        return sorted(collect_bounded(self.label_totals(), MAX_CLASSES, "labels"))
+        return sorted(collect_bounded(self._label_summary(), MAX_CLASSES, "labels"))
+
+    def _label_summary(self) -> DataFrame:
+        return self.table.groupBy("label").agg(
+            F.sum("token_count").alias("label_total"),
+            F.count("*").alias("n_tokens"),
+            F.max("pos").alias("width"),
+        )
 
     @property
     def _labels(self) -> list[float]:

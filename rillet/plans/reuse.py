@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
@@ -54,6 +54,12 @@ def spread(frame: DataFrame) -> DataFrame:
     return frame.repartition(cores)
 
 
+def clustered(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Shuffle narrow rows by their keys now, to save shuffling what they are expanded into."""
+    cores = frame.sparkSession.sparkContext.defaultParallelism
+    return frame.repartition(max(cores, frame.rdd.getNumPartitions()), *keys)
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Run independent Spark actions side by side and return their results in order.
 

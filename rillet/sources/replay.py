@@ -29,6 +29,9 @@ NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 # Ties the number of files to the size of the cluster rather than to the size of the table.
 WRITERS_PER_CORE = 4
 
+# A table that makes few files gets short row groups, so that every core has a part of each batch.
+SMALL_ROW_GROUP = 16_384
+
 
 def replay(
     table: DataFrame, folder: str, *, batch_col: str = "batch_id", name: str = "input"
@@ -69,8 +72,7 @@ def in_consecutive_parts(table: DataFrame, n_parts: int) -> list[DataFrame]:
 
 def _lay_out(table: DataFrame, files: Files, batch_col: str) -> dict:
     folder = f"batches-{uuid.uuid4().hex[:12]}"
-    writers = WRITERS_PER_CORE * table.sparkSession.sparkContext.defaultParallelism
-    table.coalesce(writers).write.partitionBy(batch_col).parquet(files.path(folder))
+    _write_batches(table, files.path(folder), batch_col)
 
     partitions = {name.rpartition("=")[2]: f"{folder}/{name}" for name in files.names(folder)}
     if NULL_PARTITION in partitions:
@@ -96,6 +98,15 @@ def _lay_out(table: DataFrame, files: Files, batch_col: str) -> dict:
     }
 
 
+def _write_batches(table: DataFrame, path: str, batch_col: str) -> None:
+    n_writers = WRITERS_PER_CORE * table.sparkSession.sparkContext.defaultParallelism
+    if table.rdd.getNumPartitions() > n_writers:
+        writer = table.coalesce(n_writers).write
+    else:
+        writer = table.write.option("parquet.block.row.count.limit", SMALL_ROW_GROUP)
+    writer.partitionBy(batch_col).parquet(path)
+
+
 def _fill_and_stamp(files: Files, batch: str, names: list[str], n_files: int, millis: int) -> None:
     fillers = [f"filler-{number}.parquet" for number in range(n_files - len(names))]
     for filler in fillers:

@@ -21,12 +21,14 @@ class Stream:
         trigger: Arguments of ``DataStreamWriter.trigger``; by default batches run back to back.
         batch_ids: The source's own id of each batch, in order. Without them, a batch's id is the
             number that Spark gives it.
+        settings: Spark settings for this stream, where the session does not have its own.
     """
 
     rows: DataFrame
     name: str = "input"
     trigger: Mapping[str, Any] = field(default_factory=dict)
     batch_ids: tuple[int, ...] | None = None
+    settings: Mapping[str, str] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
         if not self.rows.isStreaming:
@@ -40,5 +42,8 @@ class Stream:
         """The same batches with a transformation applied to their rows."""
         return replace(self, rows=step(self.rows))
 
+    def with_settings(self, settings: Mapping[str, str]) -> Stream:
+        return replace(self, settings={**self.settings, **settings})
+
     def batch_id(self, epoch: int) -> int:
         return epoch if self.batch_ids is None else self.batch_ids[epoch]

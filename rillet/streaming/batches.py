@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from rillet.plans.reuse import concurrently
+from rillet.session import unless_configured
 from rillet.sources.stream import Stream
 from rillet.storage.versioned import BatchKey
 
@@ -51,16 +52,18 @@ def start_sink(
 ) -> StreamingQuery:
     """Start feeding a stream to a sink, and return the handle to await or stop it."""
     stream = Stream.of(source)
-    context = stream.rows.sparkSession.sparkContext
+    spark = stream.rows.sparkSession
 
     def deliver(rows: DataFrame, epoch: int) -> None:
-        writer = context.getLocalProperty(QUERY_ID_PROPERTY) or checkpoint
-        sink(MicroBatch(rows, BatchKey(writer, epoch, stream.batch_id(epoch))))
+        query_id = spark.sparkContext.getLocalProperty(QUERY_ID_PROPERTY) or checkpoint
+        sink(MicroBatch(rows, BatchKey(query_id, epoch, stream.batch_id(epoch))))
 
-    writer = stream.rows.writeStream.foreachBatch(deliver)
+    writer = stream.rows.writeStream.foreachBatch(deliver).outputMode(output_mode)
     if stream.trigger:
         writer = writer.trigger(**stream.trigger)
-    return writer.start(outputMode=output_mode, queryName=query_name, checkpointLocation=checkpoint)
+    # A stream takes a copy of the session's settings when it starts.
+    with unless_configured(spark, stream.settings):
+        return writer.start(queryName=query_name, checkpointLocation=checkpoint)
 
 
 def run_to_end(*queries: StreamingQuery) -> None:

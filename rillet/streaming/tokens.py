@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -88,10 +85,9 @@ class SparseTokenTable:
 
     def start(self, source: Stream | DataFrame) -> StreamingQuery:
         """Start counting a stream of valid ``label, indices, vals`` rows."""
-        stream = Stream.of(source).map(_running_counts)
+        stream = Stream.of(source).map(_running_counts).with_settings(LARGE_STATE_SETTINGS)
         checkpoint = f"{self.table.path}/checkpoint"
-        with _unless_configured(self.table.spark, LARGE_STATE_SETTINGS):
-            return start_sink(stream, self._upsert, checkpoint, output_mode="update")
+        return start_sink(stream, self._upsert, checkpoint, output_mode="update")
 
     def read(self, version: int | None = None) -> DataFrame:
         """The counts in a version, with each label's rows at ``ROWS_POS``."""
@@ -140,16 +136,3 @@ def _running_counts(rows: DataFrame) -> DataFrame:
         F.count("*").alias("token_count"),
         F.when(is_new, "inserted").otherwise("updated").alias("change_type"),
     )
-
-
-@contextmanager
-def _unless_configured(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Supply settings that the session lacks while a stream starts and copies them."""
-    missing = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in missing:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in missing:
-            spark.conf.unset(key)

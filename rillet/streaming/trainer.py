@@ -45,7 +45,8 @@ class Trainer(ABC):
         self.path = path
         self.quarantine = VersionedTable(spark, f"{path}/quarantine")
         self._keeps_invalid = quarantine
-        self._screen = screen
+        self._screens = [] if screen is None else [screen]
+        self._problems: dict[str, Column] = {}
 
     @abstractmethod
     def problem(self, rows: DataFrame) -> Column:
@@ -61,9 +62,7 @@ class Trainer(ABC):
 
     def __call__(self, batch: MicroBatch, observers: Sequence[Sink] = ()) -> None:
         """Take one batch; this makes a trainer a sink. ``observers`` get the prepared rows too."""
-        problem = self.problem(batch.rows)
-        if self._screen is not None:
-            problem = F.coalesce(self._screen, problem)
+        problem = self._screened_problem(batch.rows)
         prepared = batch.with_rows(self.prepare(accepted(batch.rows, problem)))
         actions = [partial(sink, prepared) for sink in (self.learn, *observers)]
         if self._keeps_invalid:
@@ -88,6 +87,13 @@ class Trainer(ABC):
         """Train on a stream that ends by itself, and wait for that."""
         run_to_end(self.start(stream, observers))
 
+    def _screened_problem(self, rows: DataFrame) -> Column:
+        """Built once per schema: for a small batch, building it takes longer than running it."""
+        schema = rows.schema.json()
+        if schema not in self._problems:
+            self._problems[schema] = F.coalesce(*self._screens, self.problem(rows))
+        return self._problems[schema]
+
     @property
     def _query_name(self) -> str:
         return f"train_{hashlib.sha256(self.state.path.encode()).hexdigest()[:16]}"

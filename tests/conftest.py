@@ -36,6 +36,14 @@ def awkward_tables(spark, tmp_path_factory) -> str:
     return write_awkward_tables(tmp_path_factory.mktemp("awkward"))
 
 
+@pytest.fixture(autouse=True)
+def stop_leftover_streams(request):
+    yield
+    if "spark" in request.fixturenames:
+        for query in request.getfixturevalue("spark").streams.active:
+            query.stop()
+
+
 @pytest.fixture
 def folder(tmp_path) -> str:
     return str(tmp_path)

@@ -13,6 +13,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 
+from rillet import Stream, run_to_end, start_sink
 from rillet.storage.files import Files
 
 NAN = float("nan")
@@ -45,6 +46,13 @@ def assert_same_rows(actual: DataFrame | list, expected: DataFrame | pa.Table |
     assert not differing, f"{len(differing)} of {len(got)} rows differ: {differing[:3]}"
 
 
+def collect_stream(stream: Stream, checkpoint: str) -> list[tuple]:
+    """All rows of a stream that ends, batch after batch."""
+    rows = []
+    run_to_end(start_sink(stream, lambda batch: rows.extend(rows_of(batch.rows)), checkpoint))
+    return rows
+
+
 def plan_of(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
