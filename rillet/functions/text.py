@@ -15,8 +15,9 @@ def listed_words(text: str, words: Sequence[str]) -> Column:
     """Every run of a-z in the lower-cased text that is one of ``words``, in text order."""
     if not all(re.fullmatch("[a-z]+", word) for word in words):
         raise ValueError("words must consist of the letters a to z")
-    # Matching the character before a word is faster than looking behind at every position.
-    pattern = f"[^a-z]({'|'.join(words)})(?![a-z])"
+    # For speed, the words are only tried where a run starts that is not too long to be one.
+    too_long = max(map(len, words)) + 1
+    pattern = f"[^a-z](?![a-z]{{{too_long}}})({'|'.join(words)})(?![a-z])"
     return F.regexp_extract_all(F.concat(F.lit(" "), F.lower(quoted(text))), F.lit(pattern), 1)
 
 

@@ -34,8 +34,9 @@ def document_language_confusion(
     documents, held_out = workspace.table("documents"), is_held_out("doc_id")
     path = workspace.path("classifier")
     trainer = NaiveBayesTrainer(spark, path, len(MARKER_WORDS), quarantine=False)
-    training = with_hashed_batches(_as_points(documents.where(~held_out)), "doc_id", TRAINING_BATCHES)
-    with workspace.replay_rows(training, "documents") as points:
+    training = _as_points(documents.where(~held_out))
+    batched = with_hashed_batches(training, "doc_id", TRAINING_BATCHES)
+    with workspace.replay_rows(batched, "documents") as points:
         trainer.run(points)
 
     cells = confusion_matrix(_as_points(documents.where(held_out)), trainer.classifier())

@@ -162,7 +162,8 @@ RAW_SCORES = f"""
 WITH {_PROBE_SCORES} SELECT id AS probe_id, label, class_index, raw_score FROM scores"""
 
 CLASS_PROBABILITIES = f"""
-WITH {_PROBE_SCORES} SELECT id AS probe_id, label, class_index, raw_score, probability FROM scores"""
+WITH {_PROBE_SCORES}
+SELECT id AS probe_id, label, class_index, raw_score, probability FROM scores"""
 
 PREDICTIONS = f"""
 WITH {_PROBE_SCORES}, {_WINNERS}
@@ -240,7 +241,8 @@ CORRECT_PER_SMOOTHING_AND_FOLD = f"""
 WITH {COUNT_POINTS},
 trials AS (
     SELECT *, row_number() OVER (ORDER BY fold, smoothing) AS model_id
-    FROM (SELECT DISTINCT fold, unnest([0.01, 0.1, 1, 10, 100]::DOUBLE[]) AS smoothing FROM points)),
+    FROM (
+        SELECT DISTINCT fold, unnest([0.01, 0.1, 1, 10, 100]::DOUBLE[]) AS smoothing FROM points)),
 {_stats("SELECT fold AS model_id, * FROM points", "fold_stats")},
 stats AS (
     SELECT trials.model_id, smoothing, label, pos, sum(n_rows) AS n_rows,
@@ -284,7 +286,8 @@ with_earlier AS (
         sum(feature_sum) OVER earlier AS sum_before
     FROM stats
     WINDOW earlier AS (
-        PARTITION BY label, pos ORDER BY model_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)),
+        PARTITION BY label, pos ORDER BY model_id
+        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)),
 shares AS (
     SELECT *, (feature_sum + 1) / sum(feature_sum + 1) OVER class AS p,
         (sum_before + 1) / sum(sum_before + 1) OVER class AS q

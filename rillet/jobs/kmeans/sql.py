@@ -45,7 +45,7 @@ def _start(condition: str) -> str:
 
 
 def _iterated(limit: int, tolerance: float) -> str:
-    unsettled = f"(SELECT * FROM passes QUALIFY max(moved) OVER () > {tolerance} AND step < {limit})"
+    unsettled = f"(FROM passes QUALIFY max(moved) OVER () > {tolerance} AND step < {limit})"
     return f"""passes AS (FROM start UNION ALL FROM {_moved("points", unsettled, weight="0")}),
 settled AS (FROM passes QUALIFY step = max(step) OVER ())"""
 
@@ -197,7 +197,8 @@ counts AS (
     FROM assigned FULL JOIN iterated USING (id, cluster_id)
     GROUP BY cluster_id)
 SELECT cluster_id, sqrt({_sq_dist("final.center", "settled.center")}) AS center_gap,
-    coalesce(n_stream, 0) AS n_stream, coalesce(n_batch, 0) AS n_batch, coalesce(n_both, 0) AS n_both
+    coalesce(n_stream, 0) AS n_stream, coalesce(n_batch, 0) AS n_batch,
+    coalesce(n_both, 0) AS n_both
 FROM final JOIN settled USING (cluster_id) LEFT JOIN counts USING (cluster_id)"""
 
 COST_PER_START = f"""

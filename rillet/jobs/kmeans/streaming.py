@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import batched
+
 from pyspark.sql import DataFrame, SparkSession
 
 from rillet.functions.validity import rejected, vector_problem
@@ -27,8 +29,8 @@ from rillet.streaming.kmeans import (
 
 RANDOM_START_SIZES = (1, 8)
 UPDATE_INTERVAL = "250 milliseconds"
-DELIVERIES_PER_SHIFT = 2
-SHIFTS = 2
+DELIVERIES = 4
+DELIVERIES_BETWEEN_RESTARTS = 2
 
 
 def kmeans_stream_train(
@@ -66,18 +68,18 @@ def kmeans_timed_stream_train(
     fall depends on timing, so the centers may vary, but every valid reading counts once.
     """
     workspace = Workspace(spark, data_dir, work_dir)
-    start = named_start(workspace)
-    inbox = Inbox(spark, workspace.path("inbox"), SCHEMAS["unlabeled_points"])
-    parts = in_consecutive_parts(workspace.table("unlabeled_points"), SHIFTS * DELIVERIES_PER_SHIFT)
-    for first in range(0, len(parts), DELIVERIES_PER_SHIFT):
-        trainer = KMeansTrainer(spark, workspace.path("kmeans"), start)
-        query = trainer.start(inbox.watch(every=UPDATE_INTERVAL))
-        try:
-            for number in range(first, first + DELIVERIES_PER_SHIFT):
-                inbox.deliver(parts[number], f"delivery-{number}")
-            query.processAllAvailable()
-        finally:
-            query.stop()
+    trainer = KMeansTrainer(spark, workspace.path("kmeans"), named_start(workspace))
+    parts = in_consecutive_parts(workspace.table("unlabeled_points"), DELIVERIES)
+    with workspace.input_folder("inbox") as folder:
+        inbox = Inbox(spark, folder, SCHEMAS["unlabeled_points"])
+        for deliveries in batched(enumerate(parts), DELIVERIES_BETWEEN_RESTARTS):
+            query = trainer.start(inbox.watch(every=UPDATE_INTERVAL))
+            try:
+                for number, part in deliveries:
+                    inbox.deliver(part, f"delivery-{number}")
+                query.processAllAvailable()
+            finally:
+                query.stop()
     model = workspace.publish("model", centers_table(trainer.centers()))
     return coords_by_position(model, *CENTER_COLUMNS)
 

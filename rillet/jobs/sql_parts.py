@@ -27,7 +27,8 @@ def ascends_below(indices: str, limit: int) -> str:
 
 def elements(source: str, values: str = "features") -> str:
     """A subquery with one row of ``pos`` and ``x`` per list element."""
-    return f"(SELECT *, generate_subscripts({values}, 1)::INT AS pos, unnest({values}) AS x FROM {source})"
+    position = f"generate_subscripts({values}, 1)::INT"
+    return f"(SELECT *, {position} AS pos, unnest({values}) AS x FROM {source})"
 
 
 COUNT_POINTS = f"""points AS MATERIALIZED (
@@ -53,7 +54,8 @@ SPARSE_POINTS = f"""sparse AS (
     WHERE len(indices) = len(vals) AND {ascends_below("indices", 262144)}
         AND {all_finite("vals", "x >= 0")}),
 entries AS (
-    SELECT * FROM (SELECT sample_id, batch_id, label, unnest(indices) AS j, unnest(vals) AS x FROM sparse)
+    SELECT *
+    FROM (SELECT sample_id, batch_id, label, unnest(indices) AS j, unnest(vals) AS x FROM sparse)
     WHERE x > 0),
 sparse_labels AS (SELECT label, count(*) AS n FROM sparse WHERE isfinite(label) GROUP BY label)"""
 

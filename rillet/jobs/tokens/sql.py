@@ -77,7 +77,8 @@ WITH used AS (SELECT * FROM labeled_words JOIN vocabulary USING (word) WHERE isf
 labels AS (SELECT label, count(*) AS label_total FROM used GROUP BY label)
 SELECT label, word_index, word, coalesce(n, 0) AS token_count, label_total
 FROM (SELECT * FROM labels, vocabulary)
-LEFT JOIN (SELECT label, word_index, count(*) AS n FROM used GROUP BY ALL) USING (label, word_index)"""
+LEFT JOIN (SELECT label, word_index, count(*) AS n FROM used GROUP BY ALL)
+    USING (label, word_index)"""
 
 SPARSE_TOKEN_COUNTS = f"""
 WITH {SPARSE_POINTS},

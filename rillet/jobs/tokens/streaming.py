@@ -60,7 +60,8 @@ def word_token_stream_train(
     vocabulary = workspace.table("vocabulary")
     trainer = TokenCountTrainer(spark, workspace.path("tokens"), 1, screen=index_problem())
     with workspace.replay("labeled_words") as words:
-        trainer.run(words.map(lambda rows: assemble(index_strings(rows, vocabulary), ["word_index"])))
+        indexed = words.map(lambda rows: index_strings(rows, vocabulary))
+        trainer.run(indexed.map(lambda rows: assemble(rows, ["word_index"])))
     every_word = assemble(vocabulary, ["word_index"])
     found = trainer.live.snapshot().lookup(every_word, ["word_index", "word"])
     return found.selectExpr(
@@ -76,7 +77,8 @@ def token_counts_upsert(
     counts = SparseTokenTable(spark, workspace.path("tokens"))
     with workspace.replay("sparse_points", "label", "indices", "vals") as points:
         labeled = points.map(lambda rows: accepted(rows, label_problem()))
-        run_to_end(counts.start(labeled.map(lambda rows: valid_sparse_counts(rows, SPARSE_FEATURES))))
+        valid = labeled.map(lambda rows: valid_sparse_counts(rows, SPARSE_FEATURES))
+        run_to_end(counts.start(valid, batch_col="batch_id"))
     return counts.upserts().select(
         "batch_id", "label", "pos", "token_value", "token_count", "change_type"
     )

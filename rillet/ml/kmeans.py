@@ -17,7 +17,13 @@ from rillet.functions import kernels
 from rillet.functions.validity import refuse_existing, vector_problem
 from rillet.functions.vectors import as_array
 from rillet.ml.base import StoredModel, VectorParams
-from rillet.operators.centers import MAX_CENTER_CELLS, Centers, centers_from_rows, centers_table
+from rillet.operators.centers import (
+    DEFAULT_MODEL,
+    MAX_CENTER_CELLS,
+    Centers,
+    centers_from_rows,
+    centers_table,
+)
 from rillet.operators.kmeans import step, with_assignment
 from rillet.plans.bounds import collect_bounded
 
@@ -71,8 +77,8 @@ class KMeansModel(StoredModel, KMeansParams):
 
     @classmethod
     def from_frame(cls, contents: DataFrame) -> Self:
-        (state,) = centers_from_rows(collect_bounded(contents, MAX_CENTER_CELLS, "centers")).values()
-        return cls(state)
+        rows = collect_bounded(contents, MAX_CENTER_CELLS, "centers")
+        return cls(centers_from_rows(rows)[DEFAULT_MODEL])
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         refuse_existing(dataset, self.getPredictionCol())
@@ -123,7 +129,7 @@ class KMeans(Estimator, KMeansParams, DefaultParamsReadable, DefaultParamsWritab
         return self._copyValues(KMeansModel(state), {self.k: state.k})
 
     def _set_start(self, start: Centers) -> Self:
-        return self._set(initialCenters=start.coords.tolist(), initialWeights=start.weights.tolist())
+        return self._set(initialCenters=start.coords.tolist(), initialWeights=start.weights)
 
     def _fit(self, dataset: DataFrame) -> KMeansModel:
         start, features = self.start, self.getFeaturesCol()

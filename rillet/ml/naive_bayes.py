@@ -195,5 +195,6 @@ class NaiveBayes(Estimator, NaiveBayesParams, DefaultParamsReadable, DefaultPara
             width = self.getOrDefault(self.numFeatures)
         else:
             width = usual_width(dataset, columns["features"]) or 1
-        usable = self._usable_rows(dataset, point_problem(dataset, width, non_negative=True, **columns))
-        return self.model_of(fit_classifier(as_labeled_points(usable, width, **columns), width))
+        problem = point_problem(dataset, width, non_negative=True, **columns)
+        points = as_labeled_points(self._usable_rows(dataset, problem), width, **columns)
+        return self.model_of(fit_classifier(points, width))

@@ -90,7 +90,7 @@ class Centers:
         return self.coords.shape[1]
 
     def moved(self, totals: ClusterTotals) -> Centers:
-        """The model after one mini-batch: each center is the weighted mean of itself and its points.
+        """One mini-batch later: each center is the weighted mean of itself and its points.
 
         A cluster without points stays. One of weight 0 jumps to the mean of its points.
         """
@@ -128,7 +128,8 @@ def centers_from_rows(rows: list[Mapping]) -> dict[str, Centers]:
     """The models in rows of ``CENTERS_SCHEMA``, by name."""
     clusters: dict[str, list] = {}
     for row in sorted(rows, key=lambda row: row["cluster_id"]):
-        clusters.setdefault(row["model"], []).append((row["center"], row["weight"], row["n_points"]))
+        cluster = (row["center"], row["weight"], row["n_points"])
+        clusters.setdefault(row["model"], []).append(cluster)
     return {name: Centers(*map(np.array, zip(*values))) for name, values in clusters.items()}
 
 

@@ -32,7 +32,7 @@ def farthest_points(points: DataFrame, centers: Centers, key: str, places: int)
 
 
 def distance_quantiles(points: DataFrame, centers: Centers, percents: Sequence[int]) -> DataFrame:
-    """Percentiles of the squared distance to the center in each cluster, from mergeable sketches."""
+    """Percentiles of each cluster's squared distances to its center, from mergeable sketches."""
     shares = [percent / 100 for percent in percents]
     sketched = (
         with_nearest(points, centers)
@@ -65,9 +65,10 @@ def silhouette(points: DataFrame, centers: Centers) -> DataFrame:
         scores = kernels.silhouettes(matrix, own, sizes, mean_coords, variances)
         return kernels.as_struct({"cluster_id": own, "score": scores}, batch)
 
-    scored = points.select(F.arrow_udf(score, "cluster_id int, score double")("features").alias("s"))
-    return scored.groupBy("s.cluster_id").agg(
-        F.count("*").alias("n_points"), F.avg("s.score").alias("silhouette")
+    result = F.arrow_udf(score, "cluster_id int, score double")("features")
+    scored = points.select(result.alias("result"))
+    return scored.groupBy("result.cluster_id").agg(
+        F.count("*").alias("n_points"), F.avg("result.score").alias("silhouette")
     )
 
 

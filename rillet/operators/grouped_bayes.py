@@ -56,7 +56,7 @@ def classify_by_group(
 
 
 def _predict_with_own(model: Column, num_features: int) -> Column:
-    """Score ``features`` with the row's own model: ``label, pi, theta...`` of each class in turn."""
+    """Score ``features`` with the row's own model: ``label, pi, theta...`` per class."""
 
     def predict(batch: pa.Array, models: pa.Array) -> pa.Array:
         scores, labels = kernels.own_class_scores(kernels.as_matrix(batch, num_features), models)

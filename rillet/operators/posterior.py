@@ -25,6 +25,9 @@ OUTPUT_TYPES = {
     "n_possible": "int",
 }
 
+# Bounds a task's working memory, however many classes there are.
+SCORES_PER_SLICE = 1 << 20
+
 PREDICTION = ("predicted_label", "probability")
 
 
@@ -48,6 +51,11 @@ def posterior(
     n_columns = width or len(label_values)
 
     def classify(batch: pa.Array) -> pa.Array:
+        step = max(1, SCORES_PER_SLICE // len(label_values))
+        starts = range(0, max(len(batch), 1), step)
+        return pa.concat_arrays([classify_slice(batch.slice(start, step)) for start in starts])
+
+    def classify_slice(batch: pa.Array) -> pa.Array:
         matrix = kernels.as_matrix(batch, n_columns)
         scores = to_scores(matrix) if to_scores else matrix
         result = kernels.Posterior(scores, label_values, tolerance)

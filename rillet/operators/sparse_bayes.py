@@ -28,7 +28,7 @@ from rillet.plans.joins import lookup_join
 ROW_MARKER = -1
 
 
-def sparse_stats_schema(label_type: str = "double") -> str:
+def sparse_stats_schema(label_type: str) -> str:
     return f"label {label_type}, feature_index int, n_rows bigint, feature_sum double"
 
 

@@ -22,7 +22,7 @@ from rillet.operators.sparse_bayes import ROW_MARKER, sparse_entries
 from rillet.plans.aggregates import in_order, per_label, sum_vectors
 from rillet.plans.bounds import MAX_CLASSES, collect_bounded
 from rillet.plans.joins import lookup_join
-from rillet.plans.reuse import clustered, spread
+from rillet.plans.reuse import spread
 from rillet.plans.small import small_frame
 
 TOKEN = ["pos", "token_value"]
@@ -52,14 +52,14 @@ def count_tokens(points: DataFrame) -> DataFrame:
     return merge_counts(as_counts(tokens(points, ["label"])))
 
 
-def sparse_tokens(rows: DataFrame) -> DataFrame:
-    """The labeled non-zero tokens of valid sparse rows, and one at ``ROWS_POS`` for each row."""
-    entries = sparse_entries(rows, ["label"])
-    return entries.selectExpr("label", "feature_index + 1 AS pos", "value AS token_value")
+def sparse_tokens(rows: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """The non-zero tokens of valid sparse rows, and one at ``ROWS_POS`` for each row."""
+    entries = sparse_entries(rows, keep)
+    return entries.selectExpr(*keep, "feature_index + 1 AS pos", "value AS token_value")
 
 
 def count_sparse_tokens(rows: DataFrame) -> DataFrame:
-    return merge_counts(as_counts(sparse_tokens(rows)))
+    return merge_counts(as_counts(sparse_tokens(rows, ["label"])))
 
 
 def with_zero_tokens(sparse_counts: DataFrame) -> DataFrame:
@@ -112,14 +112,15 @@ class TokenCounts:
 
         ``keys`` are columns that identify a probe. A token that a label never had counts 0.
         """
-        zero = F.lit(0).cast("long")
-        by_label = self._join_tokens(clustered(probes, keys), keys, F.col("token_count"), zero)
-        per_probe = by_label.groupBy(*keys).agg(in_order("pos", "by_label").alias("by_position"))
+        # Shuffling the narrow probes by key now saves shuffling their wide answers later.
+        clustered = spread(probes, by=keys)
+        by_label = self._join_tokens(clustered, keys, F.col("token_count"), F.expr("0L"))
+        per_probe = by_label.groupBy(*keys).agg(in_order("pos", "by_label").alias("by_pos"))
         classes = constant(
             [{"index": index, **row.asDict()} for index, row in enumerate(self._classes)],
             "array<struct<index: int, label: double, label_total: bigint>>",
         )
-        own = array_of(self.num_features, lambda j: f"coalesce(get(get(by_position, {j}), index), 0L)")
+        own = array_of(self.num_features, lambda j: f"coalesce(get(get(by_pos, {j}), index), 0L)")
         return per_probe.select("*", F.inline(classes)).select(
             *keys, "label", own.alias("token_counts"), "label_total"
         )

@@ -16,6 +16,7 @@ from rillet.session import shared_folder
 T = TypeVar("T")
 
 MAX_CONCURRENT_JOBS = 8
+SMALLEST_SCAN_SPLIT = 4 << 20
 
 
 def checkpointed(frame: DataFrame) -> DataFrame:
@@ -46,18 +47,20 @@ def computed_once(frame: DataFrame, name: str, value: Column) -> DataFrame:
     return frame.withColumn(name, F.explode(F.array(value)))
 
 
-def spread(frame: DataFrame) -> DataFrame:
-    """Give every core a share of a compact input before costly work. Large inputs stay put."""
-    cores = frame.sparkSession.sparkContext.defaultParallelism
-    if frame.isStreaming or frame.rdd.getNumPartitions() > cores // 2:
-        return frame
-    return frame.repartition(cores)
+def bytes_per_core(frame: DataFrame) -> float:
+    """Spark's estimate of a frame's size, for each core. Good for tuning, but not as a bound."""
+    estimate = frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(str(estimate)) / frame.sparkSession.sparkContext.defaultParallelism
 
 
-def clustered(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Shuffle narrow rows by their keys now, to save shuffling what they are expanded into."""
-    cores = frame.sparkSession.sparkContext.defaultParallelism
-    return frame.repartition(max(cores, frame.rdd.getNumPartitions()), *keys)
+def spread(frame: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Partition rows for costly work: by the given keys, and over all cores even if they are few.
+
+    Without keys, an input that is large enough to be split by its scan stays where it is.
+    """
+    if not frame.isStreaming and bytes_per_core(frame) < SMALLEST_SCAN_SPLIT:
+        return frame.repartition(frame.sparkSession.sparkContext.defaultParallelism, *by)
+    return frame.repartition(*by) if by else frame
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:

@@ -65,27 +65,33 @@ def stream_lines(spark: SparkSession, folder: str, files_per_batch: int | None =
 def lay_out_lines(lines: DataFrame, folder: str) -> str:
     """Write ``raw_line`` as text, one folder per ``file_name``, and return where it lies.
 
-    A large file is written in several parts. A line feed inside a line is written as ``\\n``, so
-    that the line stays one bad line. Later calls find the text already there.
+    Lines are in ``line_id`` order, and a large file is written in several parts. A line feed inside
+    a line is written as ``\\n``, so that it stays one bad line. Later calls find the text there.
     """
     files = Files(lines.sparkSession, folder)
     if not files.exists(LOCATION_FILE):
-        text = F.coalesce("raw_line", F.lit(""))
-        for character, escape in ESCAPES.items():
-            text = F.replace(text, F.lit(character), F.lit(escape))
-        name = F.url_encode("file_name")
-        safe_name = F.when(F.length(name) <= LONGEST_FOLDER_NAME, name).otherwise(F.md5(name))
         target = f"lines-{uuid.uuid4().hex[:12]}"
-        (
-            lines.select(safe_name.alias("file_name"), text.alias("value"))
-            .hint("rebalance", "file_name")
-            .write.partitionBy("file_name")
-            .text(files.path(target))
-        )
+        _write_text(lines, files.path(target))
         files.publish(LOCATION_FILE, target.encode())
     return files.path(files.read(LOCATION_FILE).decode())
 
 
+def _write_text(lines: DataFrame, path: str) -> None:
+    text = F.coalesce("raw_line", F.lit(""))
+    for character, escape in ESCAPES.items():
+        text = F.replace(text, F.lit(character), F.lit(escape))
+    name = F.url_encode("file_name")
+    safe_name = F.when(F.length(name).between(1, LONGEST_FOLDER_NAME), name).otherwise(F.md5(name))
+    (
+        lines.select(safe_name.alias("file_name"), "line_id", text.alias("value"))
+        .repartitionByRange("file_name", "line_id")
+        .sortWithinPartitions("file_name", "line_id")
+        .drop("line_id")
+        .write.partitionBy("file_name")
+        .text(path)
+    )
+
+
 def _lines(reader, folder: str) -> DataFrame:
     text = reader.schema("value string").text(folder, lineSep="\n", recursiveFileLookup=True)
     return text.selectExpr("_metadata.file_path AS file", "value AS raw_line")

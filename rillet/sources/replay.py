@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rillet.functions.vectors import quoted
-from rillet.plans.reuse import concurrently
+from rillet.plans.reuse import bytes_per_core, concurrently
 from rillet.sources.stream import AVAILABLE_NOW, Stream
 from rillet.storage.files import Files
 
@@ -29,7 +29,8 @@ NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 # Ties the number of files to the size of the cluster rather than to the size of the table.
 WRITERS_PER_CORE = 4
 
-# A table that makes few files gets short row groups, so that every core has a part of each batch.
+# A small table gets short row groups, so that every core still has a part of each batch.
+SMALL_TABLE_BYTES_PER_CORE = 256 << 20
 SMALL_ROW_GROUP = 16_384
 
 
@@ -65,7 +66,8 @@ def with_hashed_batches(table: DataFrame, key: str, n_batches: int) -> DataFrame
 
 def in_consecutive_parts(table: DataFrame, n_parts: int) -> list[DataFrame]:
     """Split a table into ``n_parts`` consecutive ranges of ``batch_id``; some may be empty."""
-    lowest, highest = (bound or 0 for bound in table.agg(F.min("batch_id"), F.max("batch_id")).first())
+    extremes = table.agg(F.min("batch_id"), F.max("batch_id")).first()
+    lowest, highest = (extreme or 0 for extreme in extremes)
     edges = [lowest + (highest - lowest + 1) * part // n_parts for part in range(n_parts + 1)]
     return [table.where(F.col("batch_id").between(low, high - 1)) for low, high in pairwise(edges)]
 
@@ -100,10 +102,11 @@ def _lay_out(table: DataFrame, files: Files, batch_col: str) -> dict:
 
 def _write_batches(table: DataFrame, path: str, batch_col: str) -> None:
     n_writers = WRITERS_PER_CORE * table.sparkSession.sparkContext.defaultParallelism
-    if table.rdd.getNumPartitions() > n_writers:
-        writer = table.coalesce(n_writers).write
-    else:
-        writer = table.write.option("parquet.block.row.count.limit", SMALL_ROW_GROUP)
+    # Tasks are sized in bytes. With dictionaries, copies of one row would take almost none, and
+    # a single task would have to read them all.
+    writer = table.coalesce(n_writers).write.option("parquet.enable.dictionary", False)
+    if bytes_per_core(table) < SMALL_TABLE_BYTES_PER_CORE:
+        writer = writer.option("parquet.block.row.count.limit", SMALL_ROW_GROUP)
     writer.partitionBy(batch_col).parquet(path)
 
 

@@ -76,7 +76,7 @@ class VersionedTable:
         self.path = self._files.root
         self._schema = schema
         self._commits = {0: Commit()}
-        self._newest_seen: int | None = None
+        self._newest_seen = 0
 
     def append(self, rows: DataFrame | pa.Table, key: BatchKey | None = None) -> None:
         """Add rows as a new version, unless ``key`` is already committed."""
@@ -99,12 +99,13 @@ class VersionedTable:
     @property
     def version(self) -> int:
         """The newest committed version, also if another process wrote it."""
-        newest = self._newest_seen
-        if newest is None:
-            entries = self._files.names("log")
-            newest = int(entries[-1].removesuffix(".json")) if entries else 0
-        while self._files.exists(_log_entry(newest + 1)):
-            newest += 1
+        # Versions have no gaps, so a few probes find the end of a log of any length.
+        newest, stride = self._newest_seen, 1
+        while stride:
+            if self._files.exists(_log_entry(newest + stride)):
+                newest, stride = newest + stride, stride * 2
+            else:
+                stride //= 2
         self._newest_seen = newest
         return newest
 

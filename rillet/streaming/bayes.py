@@ -7,12 +7,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rillet.functions.validity import (
-    accepted,
-    label_problem,
-    point_problem,
-    sparse_problem,
-)
+from rillet.functions.validity import accepted, label_problem, point_problem, sparse_problem
 from rillet.ml.naive_bayes import NaiveBayes, NaiveBayesModel
 from rillet.operators.class_stats import (
     DEFAULT_SMOOTHING,
@@ -62,9 +57,8 @@ class NaiveBayesTrainer(Trainer):
         super().__init__(spark, path, **options)
         self.num_features = num_features
         self.estimator = estimator or NaiveBayes()
-        merge = partial(merge_stats, width=num_features, also={"last_batch": F.max("last_batch")})
-        schema = f"{STATS_SCHEMA}, last_batch bigint"
-        self.state = RunningTotals(spark, f"{path}/state", schema, merge, max_folders=1)
+        merge = partial(merge_stats, width=num_features)
+        self.state = RunningTotals(spark, f"{path}/state", STATS_SCHEMA, merge, max_folders=1)
 
     def problem(self, rows: DataFrame) -> Column:
         return point_problem(rows, self.num_features, non_negative=True, **self._columns)
@@ -73,13 +67,13 @@ class NaiveBayesTrainer(Trainer):
         return as_labeled_points(valid_rows, self.num_features, **self._columns)
 
     def learn(self, batch: MicroBatch) -> None:
-        self._add(as_stats(batch.rows), batch.key)
+        self.state.add(as_stats(batch.rows), batch.key)
 
     def merge(self, stats: DataFrame, chunk_id: str | None = None) -> None:
         """Add class statistics from elsewhere, all or nothing. Unsound rows are left out."""
         sound = accepted(stats, delta_problem(self.num_features))
         typed = sound.selectExpr("double(label) AS label", "n_rows", "sums")
-        self._add(typed, chunk_key(chunk_id))
+        self.state.add(typed, chunk_key(chunk_id))
 
     @property
     def has_model(self) -> bool:
@@ -100,23 +94,16 @@ class NaiveBayesTrainer(Trainer):
         """Score rows with the model as it stands now."""
         return self.model().transform(rows)
 
-    def last_useful_batch(self, version: int | None = None) -> int | None:
-        """The highest id of a batch that brought valid rows into a state version."""
-        return self.state.read(version).agg(F.max("last_batch")).first()[0]
-
     @property
     def _columns(self) -> dict[str, str]:
         return {"label": self.estimator.getLabelCol(), "features": self.estimator.getFeaturesCol()}
 
-    def _add(self, stats: DataFrame, key: BatchKey) -> None:
-        self.state.add(stats.withColumn("last_batch", F.lit(key.batch_id).cast("long")), key)
-
 
 class DeduplicatingTrainer(NaiveBayesTrainer):
     """Counts each point once, by its first valid delivery, however much later it comes again.
 
-    The ids delivered so far are kept in a table and removed from each batch by an anti join. That
-    needs no watermark and no memory per id, and copies of one id collapse before the shuffle.
+    The ids delivered so far are kept in a table and removed from each batch by a join. That needs
+    no watermark and no memory per id, and copies of one id collapse before the shuffle.
     """
 
     def __init__(
@@ -132,8 +119,9 @@ class DeduplicatingTrainer(NaiveBayesTrainer):
     def _learn_new_points(self, batch: MicroBatch) -> None:
         points = batch.rows.select(self._id_col, "label", "features").dropDuplicates([self._id_col])
         if earlier := self.counted.version_before(batch.key):
-            known = self.counted.read(earlier).hint("merge")
-            points = points.join(known, self._id_col, "left_anti")
+            # An anti join could be pushed below the aggregate, to where an id is still busy.
+            known = self.counted.read(earlier).withColumn("_known", F.lit(True)).hint("merge")
+            points = points.join(known, self._id_col, "left").where("_known IS NULL")
         super().learn(batch.with_rows(points))
 
     def _remember_ids(self, batch: MicroBatch) -> None:
@@ -184,7 +172,8 @@ class SparseBayesTrainer(Trainer):
     def __init__(self, spark: SparkSession, path: str, num_features: int, **options) -> None:
         super().__init__(spark, path, **options)
         self.num_features = num_features
-        self.state = RunningTotals(spark, f"{path}/state", sparse_stats_schema(), merge_sparse_stats)
+        schema = sparse_stats_schema("double")
+        self.state = RunningTotals(spark, f"{path}/state", schema, merge_sparse_stats)
 
     def problem(self, rows: DataFrame) -> Column:
         indices, values = F.col("indices"), F.col("vals")

@@ -96,7 +96,8 @@ class KMeansTrainer(Trainer):
         used_by = [(version - 1, self.state.commit(version).batch_id) for version in steps]
         batches = small_frame(self.spark, used_by, "version bigint, batch_id bigint")
         own = self.state.read_by_version().where(F.col("model") == name)
-        flat = own.groupBy("version").agg(F.flatten(in_order("cluster_id", "center")).alias("centers"))
+        centers = F.flatten(in_order("cluster_id", "center")).alias("centers")
+        flat = own.groupBy("version").agg(centers)
         return flat.join(batches.dropna(), "version").select("batch_id", "centers")
 
 

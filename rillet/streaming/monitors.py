@@ -31,8 +31,10 @@ class PrequentialMonitor(TableSink):
 
     def output(self, batch: MicroBatch) -> pa.Table:
         classifier = self._trainer.classifier(self._trainer.state.version_before(batch.key))
-        tested = accuracy_and_loss(batch.rows, classifier).collect() if classifier.is_trained else []
-        return small_table([(batch.batch_id, *row) for row in tested if row.n_rows], self.schema)
+        if not classifier.is_trained:
+            return small_table([], self.schema)
+        tested = accuracy_and_loss(batch.rows, classifier).first()
+        return small_table([(batch.batch_id, *tested)] if tested.n_rows else [], self.schema)
 
 
 class DriftWatchingTrainer(NaiveBayesTrainer):
@@ -52,5 +54,5 @@ class DriftWatchingTrainer(NaiveBayesTrainer):
         concurrently(
             self.spark,
             lambda: self.drift.append(divergences, batch.key),
-            lambda: self._add(stats, batch.key),
+            lambda: self.state.add(stats, batch.key),
         )

@@ -5,6 +5,7 @@ from __future__ import annotations
 import time
 from abc import ABC, abstractmethod
 from collections.abc import Callable
+from functools import lru_cache
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -35,7 +36,7 @@ class ProbeAnswerer(ABC):
     """
 
     answer_schema: str
-    needs_counts = False
+    non_negative = False
 
     def __init__(
         self,
@@ -56,7 +57,9 @@ class ProbeAnswerer(ABC):
     def answer(self, probes: DataFrame, version: int) -> DataFrame:
         """The answers to valid probes; an ``UntrainedModelError`` if the version is empty."""
 
-    def start(self, probes: Stream | DataFrame, choose: VersionChoice | None = None) -> StreamingQuery:
+    def start(
+        self, probes: Stream | DataFrame, choose: VersionChoice | None = None
+    ) -> StreamingQuery:
         """Start answering, by default from the newest version at the time of each batch."""
         stream = Stream.of(probes)
         choose = choose or (lambda batch_id: self.trainer.state.version)
@@ -97,7 +100,7 @@ class ProbeAnswerer(ABC):
         version = self._versions_used.read_small(recorded)[0]["version"]
 
         width = self.trainer.num_features
-        problem = vector_problem(batch.rows, "features", width, non_negative=self.needs_counts)
+        problem = vector_problem(batch.rows, "features", width, non_negative=self.non_negative)
         valid = accepted(batch.rows, problem)
         try:
             probes = valid.select(self.key, as_array(valid, "features", width).alias("features"))
@@ -117,19 +120,34 @@ class LatestModelScorer(ProbeAnswerer):
     answer_schema = (
         "model_batch_id bigint, prediction double, predicted_label double, probability double"
     )
-    needs_counts = True
+    non_negative = True
+
+    def __init__(
+        self, trainer: NaiveBayesTrainer, path: str, key: str, key_type: str = "bigint"
+    ) -> None:
+        super().__init__(trainer, path, key, key_type)
+        self._classifier = lru_cache(maxsize=2)(trainer.classifier)
 
     def answer(self, probes: DataFrame, version: int) -> DataFrame:
+        model_batch_id = self._last_batch_with_rows(version)
         outputs = ["class_index", "predicted_label", "probability"]
-        scored = self.trainer.classifier(version).score(probes, outputs)
+        scored = self._classifier(version).score(probes, outputs)
         return scored.select(
             self.key,
-            F.lit(self.trainer.last_useful_batch(version)).cast("long").alias("model_batch_id"),
+            F.lit(model_batch_id).cast("long").alias("model_batch_id"),
             F.col("class_index").cast("double").alias("prediction"),
             "predicted_label",
             "probability",
         )
 
+    def _last_batch_with_rows(self, version: int) -> int | None:
+        def n_rows(version: int) -> int:
+            return self._classifier(version).n_rows.sum()
+
+        while version > 1 and n_rows(version - 1) == n_rows(version):
+            version -= 1
+        return self.trainer.state.commit(version).batch_id
+
 
 class LiveTokenLookup(ProbeAnswerer):
     """Looks probes up in a ``TokenCountTrainer``'s counts."""

@@ -24,7 +24,9 @@ class TableSink:
 
     schema: str | StructType | None = None
 
-    def __init__(self, spark: SparkSession, path: str, schema: str | StructType | None = None):
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str | StructType | None = None
+    ) -> None:
         self.table = VersionedTable(spark, path, schema or self.schema)
 
     def __call__(self, batch: MicroBatch) -> None:
@@ -57,7 +59,9 @@ class ConsoleSink(TableSink):
 
     LONGEST_CELL = 40
 
-    def __init__(self, spark: SparkSession, path: str, row_schema: StructType, n_rows: int = 20):
+    def __init__(
+        self, spark: SparkSession, path: str, row_schema: StructType, n_rows: int = 20
+    ) -> None:
         super().__init__(spark, path, StructType(list(row_schema)).add("line_no", "integer"))
         self._n_rows = n_rows
 
@@ -77,7 +81,9 @@ class DistinctCountSink(TableSink):
 
     schema = "batch_id bigint, n_rows bigint, n_distinct bigint"
 
-    def __init__(self, spark: SparkSession, path: str, report: Callable[[str], None] | None = print):
+    def __init__(
+        self, spark: SparkSession, path: str, report: Callable[[str], None] | None = print
+    ) -> None:
         super().__init__(spark, path)
         self._report = report
 
@@ -89,10 +95,11 @@ class DistinctCountSink(TableSink):
 
 
 class ApproxDistinctSink(TableSink):
-    """Estimates the distinct rows per batch and so far. Its state is one sketch of 32 KB at most."""
+    """Estimates the distinct rows per batch and so far. Its state is one 32 KB sketch."""
 
     schema = (
-        "batch_id bigint, n_rows bigint, batch_distinct bigint, total_distinct bigint, sketch binary"
+        "batch_id bigint, n_rows bigint, batch_distinct bigint, total_distinct bigint,"
+        " sketch binary"
     )
 
     def output(self, batch: MicroBatch) -> pa.Table:
@@ -108,7 +115,7 @@ class DeliveryLog(TableSink):
         " latest_micros bigint"
     )
 
-    def __init__(self, spark: SparkSession, path: str, time_col: str):
+    def __init__(self, spark: SparkSession, path: str, time_col: str) -> None:
         super().__init__(spark, path)
         self._time_col = time_col
 

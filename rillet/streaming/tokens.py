@@ -83,9 +83,15 @@ class SparseTokenTable:
         self.table = VersionedTable(spark, path, f"{COUNTS_SCHEMA}, change_type string")
         self._max_folders = max_folders
 
-    def start(self, source: Stream | DataFrame) -> StreamingQuery:
-        """Start counting a stream of valid ``label, indices, vals`` rows."""
-        stream = Stream.of(source).map(_running_counts).with_settings(LARGE_STATE_SETTINGS)
+    def start(self, source: Stream | DataFrame, batch_col: str | None = None) -> StreamingQuery:
+        """Start counting a stream of valid ``label, indices, vals`` rows.
+
+        An entry is new if all its rows came in one batch. ``batch_col`` may name a column that
+        tells batches apart; otherwise the batch's time does, which is the same on a replay.
+        """
+        batch = F.col(batch_col) if batch_col else F.current_timestamp()
+        counts = Stream.of(source).map(lambda rows: _running_counts(rows, batch))
+        stream = counts.with_settings(LARGE_STATE_SETTINGS)
         checkpoint = f"{self.table.path}/checkpoint"
         return start_sink(stream, self._upsert, checkpoint, output_mode="update")
 
@@ -128,10 +134,9 @@ class FrequentWordsTrainer(Trainer):
         return frequent_words(self.state.read(), self.capacity, min_share)
 
 
-def _running_counts(rows: DataFrame) -> DataFrame:
-    # In a stream, current_timestamp is the time of the batch, and the same when it is replayed.
-    stamped = sparse_tokens(rows).withColumn("batch_time", F.current_timestamp())
-    is_new = F.min("batch_time") == F.max("batch_time")
+def _running_counts(rows: DataFrame, batch: Column) -> DataFrame:
+    stamped = sparse_tokens(rows.withColumn("_batch", batch), ["label", "_batch"])
+    is_new = F.min("_batch") == F.max("_batch")
     return stamped.groupBy("label", *TOKEN).agg(
         F.count("*").alias("token_count"),
         F.when(is_new, "inserted").otherwise("updated").alias("change_type"),

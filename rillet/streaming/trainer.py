@@ -39,7 +39,12 @@ class Trainer(ABC):
     state: VersionedTable
 
     def __init__(
-        self, spark: SparkSession, path: str, *, quarantine: bool = True, screen: Column | None = None
+        self,
+        spark: SparkSession,
+        path: str,
+        *,
+        quarantine: bool = True,
+        screen: Column | None = None,
     ) -> None:
         self.spark = spark
         self.path = path

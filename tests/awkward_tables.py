@@ -102,8 +102,10 @@ def _labeled_points(generator):
         feed = generator.choice((None, 1, 1, 1, 2, 3, point_id))
         for batch in generator.sample(GOOD_BATCHES, generator.choice((1, 1, 1, 2))):
             label = generator.choice(labels[batch])
-            damaged = generator.random() < 0.1
-            features = generator.choice(_broken_vectors(16)) if damaged else _counts(generator, label)
+            if generator.random() < 0.1:
+                features = generator.choice(_broken_vectors(16))
+            else:
+                features = _counts(generator, label)
             row = (point_id, feed, batch, _time(generator), label, features)
             yield from [row] * generator.choice((1, 1, 1, 3))
     for twin in (1001, 1002):
@@ -154,7 +156,8 @@ def _broken_sparse(width: int) -> list[tuple]:
 
 
 def _sparse_points(generator):
-    rows = [(None, [], []), (None, [77], [3.0]), (None, [0], [0.0]), (9.0, [], []), (8.0, [4], [0.0])]
+    rows = [(None, [], []), (None, [77], [3.0]), (None, [0], [0.0])]
+    rows += [(9.0, [], []), (8.0, [4], [0.0])]
     rows += [(label, [1], [1.0]) for label in BROKEN_LABELS] + [(1.0, [1], [-1.0])]
     for _ in range(90):
         indices = sorted({0, *generator.sample([*range(30), 262_143], generator.randrange(8))})

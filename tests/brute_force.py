@@ -5,9 +5,9 @@ import math
 
 def sound_vectors(rows, column, width):
     def is_sound(vector):
-        return len(vector or []) == width and all(x is not None and math.isfinite(x) for x in vector)
+        return len(vector) == width and all(x is not None and math.isfinite(x) for x in vector)
 
-    return [row for row in rows if is_sound(row[column])]
+    return [row for row in rows if is_sound(row[column] or [])]
 
 
 def nearest(point, centers):

@@ -21,8 +21,8 @@ from tests.helpers import assert_same_rows, rows_of
 
 @pytest.fixture
 def points(spark):
-    generator = np.random.default_rng(2)
-    rows = [(n // 6, float(n % 3), generator.poisson(2, 2).astype(float).tolist()) for n in range(30)]
+    counts = np.random.default_rng(2).poisson(2, (30, 2)).astype(float).tolist()
+    rows = [(n // 6, float(n % 3), features) for n, features in enumerate(counts)]
     return spark.createDataFrame(rows, "batch_id bigint, label double, features array<double>")
 
 
@@ -41,7 +41,8 @@ def test_auc_resolves_probabilities_however_close(spark, spacing):
 def test_every_class_is_reported_without_rows_to_test(points):
     classifier, nothing = fit_classifier(points, 2), points.where("label < 0")
     assert rows_of(class_auc(nothing, classifier)) == [(c, 0, 0, None) for c in range(3)]
-    assert rows_of(threshold_sweep(nothing, classifier, [50])) == [(c, 50, 0, 0, 0) for c in range(3)]
+    swept = threshold_sweep(nothing, classifier, [50])
+    assert rows_of(swept) == [(c, 50, 0, 0, 0) for c in range(3)]
 
 
 def test_a_probability_on_the_cutoff_is_flagged(spark):

@@ -65,7 +65,10 @@ def test_stored_vectors_are_checked_in_their_own_form(spark):
     ("schema", "vectors"),
     [
         ("`a.b` array<int>", [[0, 2, 0], [0, 2, 0], None, [1]]),
-        (["a.b"], [Vectors.dense(0, 2, 0), Vectors.sparse(3, {1: 2}), None, Vectors.sparse(2**30, {})]),
+        (
+            ["a.b"],
+            [Vectors.dense(0, 2, 0), Vectors.sparse(3, {1: 2}), None, Vectors.sparse(2**30, {})],
+        ),
         (f"`a.b` {STORED_VECTOR}", [(1, 0, None, [0.0, 2.0, 0.0]), (0, 3, [0, 1], [0.0, 2.0])]),
     ],
 )

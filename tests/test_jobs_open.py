@@ -57,13 +57,14 @@ def test_class_auc(spark, tables):
 
 
 def test_distance_quantiles(spark, tables):
-    for got, bounds in paired(spark, "kmeans_distance_quantiles", DISTANCE_PERCENTILE_BOUNDS, tables):
+    pairs = paired(spark, "kmeans_distance_quantiles", DISTANCE_PERCENTILE_BOUNDS, tables)
+    for got, bounds in pairs:
         assert got[:3] == bounds[:3]
         assert bounds[3] - 1e-9 <= got[3] <= bounds[4] + 1e-9
 
 
 def test_frequent_words(spark, tables):
-    found = {(row[0], row[1]): row[2:] for row in rows_of(JOBS["token_frequent_approx"](spark, tables))}
+    found = {row[:2]: row[2:] for row in rows_of(JOBS["token_frequent_approx"](spark, tables))}
     for label, word, n, total in rows_of(run_sql(EXACT_WORD_COUNTS, tables)):
         if (label, word) in found:
             estimate, label_total = found.pop((label, word))
@@ -80,7 +81,8 @@ def test_console_shows_rows_of_each_batch(spark, tables, capsys):
     for batch_id, size in Counter(row["batch_id"] for row in words).items():
         assert [row[1] for row in shown if row[0] == batch_id] == [*range(1, min(size, 20) + 1)]
         assert f"Batch {batch_id}\n" in printed
-    available = Counter(repr((r["batch_id"], r["message_id"], r["label"], r["word"])) for r in words)
+    columns = ("batch_id", "message_id", "label", "word")
+    available = Counter(repr(tuple(row[name] for name in columns)) for row in words)
     assert Counter(repr((row[0], *row[2:])) for row in shown) <= available
 
 
@@ -132,7 +134,8 @@ def test_learned_clusters(spark, tables, folder):
     def cost(assignment):
         ids, clusters = map(np.array, zip(*assignment))
         matrix = np.array([vectors[vec_id] for vec_id in ids])
-        return sum(matrix[clusters == c].var(axis=0).sum() * (clusters == c).sum() for c in set(clusters))
+        groups = [matrix[clusters == cluster] for cluster in set(clusters)]
+        return sum(len(group) * group.var(axis=0).sum() for group in groups)
 
     got = rows_of(JOBS["embedding_clusters_learned"](spark, tables, folder))
     plain = rows_of(run_sql(CLUSTERS_FROM_FIRST_EMBEDDINGS, tables))

@@ -8,7 +8,15 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.linalg import Vectors
 
-from rillet import Centers, InvalidStartError, KMeans, KMeansModel, KMeansTrainer, TooLargeError, replay
+from rillet import (
+    Centers,
+    InvalidStartError,
+    KMeans,
+    KMeansModel,
+    KMeansTrainer,
+    TooLargeError,
+    replay,
+)
 from rillet.functions import kernels
 from rillet.operators.cluster_metrics import silhouette
 from rillet.operators.kmeans import learn_clusters, step, with_nearest
@@ -40,7 +48,7 @@ def test_streamed_centers_converge_on_the_true_ones(spark, folder, k):
     truth = 5 * generator.standard_normal((k, 5))
     noisy = truth[np.arange(8000) % k] + 0.1 * generator.standard_normal((8000, 5))
     table = points_of(spark, noisy.tolist()).selectExpr("id div 2000 AS batch_id", "features")
-    start = Centers.random(1, 5, 0.01, seed=1) if k == 1 else Centers.explicit(truth + 1, [0.01] * k)
+    start = Centers.random(1, 5, 0.01, 1) if k == 1 else Centers.explicit(truth + 1, [0.01] * k)
     trainer = KMeansTrainer(spark, f"{folder}/model", start)
     trainer.run(replay(table, f"{folder}/input"))
     assert np.abs(trainer.model().centers - truth).max() < 0.01
@@ -115,7 +123,8 @@ def test_estimator_refusals(spark):
 @pytest.mark.parametrize("k", [2, 70])
 def test_a_model_scores_a_stream_and_can_keep_invalid_rows(spark, folder, k):
     model = KMeansModel(Centers.explicit([[float(c)] for c in range(k)], [1] * k))
-    table = points_of(spark, [[0.9], None, [NAN], [-4.0]]).selectExpr("*", "0 AS batch_id").coalesce(1)
+    points = points_of(spark, [[0.9], None, [NAN], [-4.0]]).coalesce(1)
+    table = points.selectExpr("*", "0 AS batch_id")
     stream = replay(table, f"{folder}/input").map(model.setHandleInvalid("keep").transform)
     assert [row[-1] for row in collect_stream(stream, f"{folder}/c")] == [1, None, None, 0]
     assert model.predict([0.9]) == 1
@@ -133,7 +142,7 @@ def test_both_ways_of_assigning_match_brute_force(spark, k, dim):
     assert (moved.coords.tolist(), moved.weights.tolist()) == (expected_centers, expected_weights)
 
 
-COORDINATES = st.one_of(st.integers(-3, 3).map(float), st.floats(allow_nan=False, allow_infinity=False))
+COORDINATES = st.integers(-3, 3).map(float) | st.floats(allow_nan=False, allow_infinity=False)
 VECTORS = st.lists(st.lists(COORDINATES, min_size=3, max_size=3), min_size=1, max_size=8)
 
 
@@ -167,7 +176,8 @@ def test_silhouette_equals_the_comparison_of_all_pairs(spark, n_used):
 
 
 def test_learned_clusters_do_not_depend_on_partitioning(spark):
-    points = points_of(spark, np.random.default_rng(0).integers(0, 9, (40, 2)).astype(float).tolist())
+    grid = np.random.default_rng(0).integers(0, 9, (40, 2))
+    points = points_of(spark, grid.astype(float).tolist())
     one, other = (learn_clusters(points.repartition(n), 3, "id", seed=7) for n in (1, 5))
     assert one.coords.tolist() == other.coords.tolist()
     assert learn_clusters(points.limit(2), 3, "id", seed=7).k == 2

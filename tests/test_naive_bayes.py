@@ -56,13 +56,15 @@ def test_hand_worked_model(spark, points):
 
 def test_ties_go_to_the_lowest_label(spark):
     twins = spark.createDataFrame([(label, [1.0, 2.0]) for label in (5.0, -1.0, 2.0)], POINTS)
-    assert {row.predictedLabel for row in NaiveBayes().fit(twins).transform(twins).collect()} == {-1}
+    scored = NaiveBayes().fit(twins).transform(twins)
+    assert {row.predictedLabel for row in scored.collect()} == {-1}
 
 
 def test_without_smoothing_an_unseen_feature_rules_a_class_out(spark):
     points = spark.createDataFrame([(0.0, [0.0] * 3), (1.0, [1.0, 1.0, 0.0])], POINTS)
     model = NaiveBayes(smoothing=0).fit(points)
-    one_left, none_left = model.transform(vectors(spark, [2.0, 0.0, 0.0], [0.0, 0.0, 1.0])).collect()
+    probes = vectors(spark, [2.0, 0.0, 0.0], [0.0, 0.0, 1.0])
+    one_left, none_left = model.transform(probes).collect()
     assert (one_left.prediction, one_left.probability) == (1.0, [0.0, 1.0])
     assert (none_left.prediction, none_left.probability) == (0.0, None)
     assert none_left.rawPrediction == [-np.inf] * 2
@@ -77,7 +79,8 @@ def test_thresholds(spark, points, thresholds, prediction):
 
 
 def test_bad_parameters_and_inputs_are_refused(spark, points):
-    for params in ({"smoothing": -1}, {"smoothing": NAN}, {"thresholds": [-1]}, {"handleInvalid": ""}):
+    bad = [{"smoothing": -1}, {"smoothing": NAN}, {"thresholds": [-1]}, {"handleInvalid": ""}]
+    for params in bad:
         with pytest.raises(ValueError):
             NaiveBayes(**params)
     model = NaiveBayes().fit(points)
@@ -118,7 +121,8 @@ def test_follows_feature_stages_in_a_saved_pipeline(spark, folder):
     fitted = Pipeline.load(f"{folder}/pipeline").fit(rows)
     fitted.stages[1].setSmoothing(0.25)
     fitted.save(f"{folder}/model")
-    assert PipelineModel.load(f"{folder}/model").transform(rows).collect() == fitted.transform(rows).collect()
+    loaded = PipelineModel.load(f"{folder}/model")
+    assert loaded.transform(rows).collect() == fitted.transform(rows).collect()
 
 
 def test_a_model_scores_a_stream(spark, points, folder):
@@ -137,7 +141,8 @@ def test_every_snapshot_equals_sparks_batch_fit(spark, folder):
     assert query.isActive and not trainer.has_model
     so_far, snapshots = [], []
     for number, classes in enumerate([(1, 2), (1, 2), (0, 1, 2), (0, 2)]):
-        batch = [(float(c), generator.multinomial(10, shares[c]).astype(float).tolist()) for c in classes * 4]
+        draws = [(label, generator.multinomial(10, shares[label])) for label in classes * 4]
+        batch = [(float(label), counts.astype(float).tolist()) for label, counts in draws]
         so_far += batch
         inbox.deliver(spark.createDataFrame(batch, POINTS), f"delivery-{number}")
         query.processAllAvailable()
@@ -166,7 +171,7 @@ def test_updates_merge_once_and_fits_leave_them_alone(spark, points, folder):
         trainer.transform(points)
     for _ in range(2):
         trainer.update(points, chunk_id="monday")
-        trainer.merge(spark.createDataFrame([(-1.0, 5, [1.0] * 3)], STATS_SCHEMA), chunk_id="partner")
+        trainer.merge(spark.createDataFrame([(-1.0, 5, [1.0] * 3)], STATS_SCHEMA), "partner")
     assert estimator.fit(points.limit(1)).labels == [3.0]
     assert trainer.classifier().n_rows.tolist() == [5, 2, 1]
     assert rows_of(trainer.quarantine.read().select("reason")) == [("bad_label",)]

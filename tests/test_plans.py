@@ -94,7 +94,8 @@ def test_job_plan(spark, sample_tables, name, shuffles, kernels):
 
 
 def test_scans_read_only_the_columns_in_use(spark, sample_tables):
-    assert "struct<label:double,features:" in plan_of(JOBS["token_label_totals"](spark, sample_tables))
+    plan = plan_of(JOBS["token_label_totals"](spark, sample_tables))
+    assert "ReadSchema: struct<label:double,features:array<double>>" in plan
 
 
 @pytest.mark.parametrize("name", ["kmeans_outliers", "nb_sparse_top_features"])

@@ -36,7 +36,7 @@ def test_callback_error_stops_the_stream_and_reaches_the_caller(spark, folder):
 
 
 def test_distinct_counts_are_per_batch_and_reported(spark, folder):
-    rows = spark.createDataFrame([(0, "a"), (0, "a"), (0, None), (4, "a")], "batch_id int, x string")
+    rows = spark.createDataFrame([(0, "a"), (0, "a"), (0, None), (4, "a")], ["batch_id", "x"])
     reports = []
     sink = DistinctCountSink(spark, f"{folder}/metrics", reports.append)
     run_to_end(sink.start(replay(rows, f"{folder}/input")))

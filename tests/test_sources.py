@@ -26,7 +26,11 @@ def test_replay_keeps_batches_of_any_file_count_whole_and_in_order(spark, folder
 def test_a_large_batch_is_read_by_many_tasks(spark, folder):
     stream = replay(spark.range(0, 100, 1, 4).selectExpr("0 AS batch_id", "id"), f"{folder}/input")
     tasks = []
-    run_to_end(start_sink(stream, lambda b: tasks.append(b.rows.rdd.getNumPartitions()), f"{folder}/c"))
+
+    def count_tasks(batch):
+        tasks.append(batch.rows.rdd.getNumPartitions())
+
+    run_to_end(start_sink(stream, count_tasks, f"{folder}/checkpoint"))
     assert tasks[0] >= min(4, spark.sparkContext.defaultParallelism)
 
 
@@ -72,7 +76,7 @@ def test_text_files_are_parsed_as_they_arrive(spark, tmp_path):
     (inbox / "first.txt").write_bytes(b"1,2,0\r\n3,4,1\n")
     labels = []
     points = parse_lines(stream_lines(spark, str(inbox)), 2).select("label")
-    query = start_sink(points, lambda b: labels.append(rows_of(b.rows)), str(tmp_path / "checkpoint"))
+    query = start_sink(points, lambda b: labels.append(rows_of(b.rows)), f"{tmp_path}/checkpoint")
     query.processAllAvailable()
     (inbox / "_draft").write_bytes(b"5,6,2\r7,8,3")
     (inbox / "_draft").rename(inbox / "second.txt")

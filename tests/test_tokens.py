@@ -80,6 +80,7 @@ def test_frequent_words_keep_their_error_bound_in_bounded_state(spark, folder):
         assert all(0 <= n - summary.get(word, 0) <= truth.total() / 20 for word, n in truth.items())
     reported = {row.word for row in trainer.frequent(0.1).collect()}
     shares = {word: n / truth.total() for word, n in truth.items()}
-    assert {w for w in shares if shares[w] >= 0.1} <= reported <= {w for w in shares if shares[w] >= 0.049}
+    assert {word for word, share in shares.items() if share >= 0.1} <= reported
+    assert all(shares[word] >= 0.049 for word in reported)
     with pytest.raises(ValueError):
         trainer.frequent(0.01)
