@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import argparse
+import logging
 from collections.abc import Sequence
 
 from rillet.jobs.catalog import JOBS
@@ -11,6 +12,8 @@ from rillet.session import build_session
 
 def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
+    logging.basicConfig(format="%(levelname)s %(message)s")
+    logging.getLogger("rillet").setLevel(logging.INFO)
     spark = build_session(options.master)
     result = JOBS[options.job](spark, options.data_dir, options.work_dir)
     if options.output:

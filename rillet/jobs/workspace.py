@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import uuid
 from collections.abc import Iterator
 from contextlib import AbstractContextManager, contextmanager, nullcontext
@@ -17,13 +18,18 @@ from rillet.sources.tables import read_table
 from rillet.storage.files import Files
 from rillet.storage.versioned import VersionedTable
 
+logger = logging.getLogger(__name__)
+
 
 class Workspace:
+    """The tables in ``data_dir``, and the work folder: ``work_dir`` or a new shared one."""
+
     def __init__(self, spark: SparkSession, data_dir: str, work_dir: str | None = None) -> None:
         self.spark = spark
         self.data_dir = data_dir
         self._is_resumable = work_dir is not None
         self.root = work_dir or f"{shared_folder(spark)}/rillet/{uuid.uuid4().hex}"
+        logger.info("The work folder is %s", self.root)
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"

@@ -105,6 +105,8 @@ def converge(
     with cached(points.select("features")) as vectors:
         for iteration in range(1, max_iterations + 1):
             moving = [index for index, run in enumerate(runs) if not run.converged]
+            if not moving:
+                break
             models = [runs[index].centers.weightless() for index in moving]
             for index, before, totals in zip(moving, models, cluster_totals(vectors, models)):
                 after = before.moved(totals)

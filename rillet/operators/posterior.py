@@ -45,9 +45,9 @@ def posterior(
     ``vectors`` holds the scores themselves, or ``width`` features that ``to_scores`` turns into
     scores. The lowest label within ``tolerance`` of the highest score wins.
     """
-    label_values = np.asarray(labels)
-    label_type = "double" if label_values.dtype.kind == "f" else "string"
-    types = {**OUTPUT_TYPES, "predicted_label": label_type}
+    are_names = isinstance(labels[0], str)
+    label_values = np.array(labels, object if are_names else float)
+    types = {**OUTPUT_TYPES, "predicted_label": "string" if are_names else "double"}
     n_columns = width or len(label_values)
 
     def classify(batch: pa.Array) -> pa.Array:

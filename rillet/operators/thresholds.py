@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -14,6 +15,8 @@ from rillet.functions.vectors import constant
 from rillet.operators.naive_bayes import Classifier
 from rillet.plans.bounds import collect_bounded
 
+logger = logging.getLogger(__name__)
+
 NEUTRAL_THRESHOLD = 1.0
 MAX_THRESHOLDS = 1_000_000
 ISSUES_SCHEMA = "rule_set string, label double, threshold double, issue string"
@@ -46,6 +49,8 @@ class RuleSets:
                 if not usable:
                     issue = "missing" if value is None else "invalid"
                     issues.append((name, label, value, issue))
+        if issues:
+            logger.warning("%d thresholds are missing or invalid, and count as 1", len(issues))
         return cls(thresholds, issues)
 
 

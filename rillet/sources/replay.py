@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from rillet.functions.vectors import quoted
 from rillet.plans.reuse import bytes_per_core, concurrently
-from rillet.sources.stream import AVAILABLE_NOW, Stream
+from rillet.sources.stream import AVAILABLE_NOW, DEFAULT_NAME, Stream
 from rillet.storage.files import Files
 
 LAYOUT_FILE = "layout.json"
@@ -35,7 +35,7 @@ SMALL_ROW_GROUP = 16_384
 
 
 def replay(
-    table: DataFrame, folder: str, *, batch_col: str = "batch_id", name: str = "input"
+    table: DataFrame, folder: str, *, batch_col: str = "batch_id", name: str = DEFAULT_NAME
 ) -> Stream:
     """Stream ``table`` as one batch per ascending value of the integer column ``batch_col``.
 

@@ -8,6 +8,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame
 
+DEFAULT_NAME = "input"
 AVAILABLE_NOW = {"availableNow": True}
 
 
@@ -17,7 +18,7 @@ class Stream:
 
     Attributes:
         rows: Any streaming DataFrame: files, Kafka or another source.
-        name: Names the job's checkpoint, so several streams can feed one model in turn.
+        name: Names its checkpoint and quarantine, so several streams can feed one model in turn.
         trigger: Arguments of ``DataStreamWriter.trigger``; by default batches run back to back.
         batch_ids: The source's own id of each batch, in order. Without them, a batch's id is the
             number that Spark gives it.
@@ -25,7 +26,7 @@ class Stream:
     """
 
     rows: DataFrame
-    name: str = "input"
+    name: str = DEFAULT_NAME
     trigger: Mapping[str, Any] = field(default_factory=dict)
     batch_ids: tuple[int, ...] | None = None
     settings: Mapping[str, str] = field(default_factory=dict)

@@ -6,7 +6,8 @@ goes to a new Parquet folder, and counts only once a small numbered log entry po
     <table>/log/0000000003.json      which batch made version 3, and from which folders it is read
     <table>/data/0000000003-<id>/    the Parquet files that version 3 added
 
-Nothing is overwritten or removed, so every version stays readable.
+Nothing is overwritten or removed, so every version stays readable. A table is meant to have one
+writer at a time; a second one fails when it finds its version taken.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ import json
 import uuid
 from collections.abc import Callable
 from dataclasses import asdict, dataclass, field
+from functools import partial, reduce
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -145,30 +147,42 @@ class VersionedTable:
     def read_by_batch(self) -> DataFrame:
         """What each micro-batch wrote, with its ``batch_id``, in one scan."""
         commits = [commit for commit in self._history() if commit.batch_id is not None]
-        return self._scan_tagged(commits, "batch_id", r"-batch(-?\d+)/[^/]*$")
+        return self._scan(commits, batch_id=r"-batch(-?\d+)/[^/]*$")
 
     def read_by_version(self) -> DataFrame:
         """What each commit wrote, with its ``version``, in one scan."""
-        return self._scan_tagged(self._history(), "version", r"/(\d+)-[^/]*/[^/]*$")
+        return self._scan(self._history(), version=r"/(\d+)-[^/]*/[^/]*$")
 
     def _history(self) -> list[Commit]:
         return [self.commit(version) for version in range(1, self.version + 1)]
 
-    def _scan_tagged(self, commits: list[Commit], name: str, in_path: str) -> DataFrame:
-        tag = F.regexp_extract("_metadata.file_path", in_path, 1) if commits else F.lit(None)
-        return self._scan(commits).withColumn(name, tag.cast("long"))
-
     def _newest_where(self, wanted: Callable[[Commit], bool]) -> int:
         return next((v for v in range(self.version, 0, -1) if wanted(self.commit(v))), 0)
 
-    def _scan(self, commits: list[Commit]) -> DataFrame:
-        if commits:
-            schema = StructType.fromJson(json.loads(commits[-1].schema))
-            folders = [self._files.path(f"data/{commit.folder}") for commit in commits]
-            return self.spark.read.schema(schema).parquet(*folders)
+    def _scan(self, commits: list[Commit], **from_path: str) -> DataFrame:
+        """Read the commits' folders, adding numbers that the given patterns find in their paths.
+
+        If the writers' columns changed over time, each row has null in those that it lacked.
+        """
+        folders: dict[str, list[str]] = {}
+        for commit in commits:
+            folders.setdefault(commit.schema, []).append(self._files.path(f"data/{commit.folder}"))
+        numbers = {
+            name: F.regexp_extract("_metadata.file_path", pattern, 1).cast("long")
+            for name, pattern in from_path.items()
+        }
+        scans = [
+            self.spark.read.schema(StructType.fromJson(json.loads(schema)))
+            .parquet(*paths)
+            .withColumns(numbers)
+            for schema, paths in folders.items()
+        ]
+        if scans:
+            return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), scans)
         if self._schema is None:
             raise LookupError(f"nothing has been written to {self.path}")
-        return empty_frame(self.spark, self._schema)
+        nulls = dict.fromkeys(from_path, F.lit(None).cast("long"))
+        return empty_frame(self.spark, self._schema).withColumns(nulls)
 
     def _write(
         self, rows: DataFrame | pa.Table, key: BatchKey | None, parent: Commit, *, replaces: bool

@@ -8,15 +8,15 @@ again with the same key; a sink that writes to a ``VersionedTable`` under that k
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from rillet.plans.reuse import concurrently
-from rillet.session import unless_configured
-from rillet.sources.stream import Stream
+from rillet.session import runs_on_one_machine, unless_configured
+from rillet.sources.stream import DEFAULT_NAME, Stream
 from rillet.storage.versioned import BatchKey
 
 # The job property in which Spark names the running query. The id lives in the checkpoint, so it
@@ -26,17 +26,18 @@ QUERY_ID_PROPERTY = "sql.streaming.queryId"
 
 @dataclass(frozen=True)
 class MicroBatch:
-    """One batch of a stream, as a static DataFrame."""
+    """One batch, as a static DataFrame, of the stream named ``source``."""
 
     rows: DataFrame
     key: BatchKey
+    source: str = DEFAULT_NAME
 
     @property
     def batch_id(self) -> int | None:
         return self.key.batch_id
 
     def with_rows(self, rows: DataFrame) -> MicroBatch:
-        return MicroBatch(rows, self.key)
+        return replace(self, rows=rows)
 
 
 Sink = Callable[[MicroBatch], None]
@@ -53,10 +54,14 @@ def start_sink(
     """Start feeding a stream to a sink, and return the handle to await or stop it."""
     stream = Stream.of(source)
     spark = stream.rows.sparkSession
+    if output_mode != "append" and runs_on_one_machine(spark):
+        # Every partition of an aggregate's state commits files in each batch, even an empty one.
+        cores = spark.sparkContext.defaultParallelism
+        stream = stream.with_settings({"spark.sql.shuffle.partitions": str(cores)})
 
     def deliver(rows: DataFrame, epoch: int) -> None:
         query_id = spark.sparkContext.getLocalProperty(QUERY_ID_PROPERTY) or checkpoint
-        sink(MicroBatch(rows, BatchKey(query_id, epoch, stream.batch_id(epoch))))
+        sink(MicroBatch(rows, BatchKey(query_id, epoch, stream.batch_id(epoch)), stream.name))
 
     writer = stream.rows.writeStream.foreachBatch(deliver).outputMode(output_mode)
     if stream.trigger:

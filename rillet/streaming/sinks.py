@@ -133,5 +133,6 @@ class DeliveryLog(TableSink):
 def _micros(rows: DataFrame, name: str) -> Column:
     """A timestamp as microseconds, independent of the session's time zone."""
     if isinstance(rows.schema[name].dataType, TimestampNTZType):
-        return F.expr(f"timestampdiff(MICROSECOND, TIMESTAMP_NTZ'1970-01-01', {quoted(name)})")
+        seconds = F.expr(f"{quoted(name)} - TIMESTAMP_NTZ'1970-01-01'").cast("decimal(20, 6)")
+        return (seconds * 1_000_000).cast("long")
     return F.unix_micros(quoted(name))

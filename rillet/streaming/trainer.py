@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import threading
 import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
@@ -15,16 +16,18 @@ from pyspark.sql.streaming import StreamingQuery
 from rillet.errors import TrainerBusyError
 from rillet.functions.validity import accepted, rejected
 from rillet.plans.reuse import concurrently
-from rillet.sources.stream import Stream
+from rillet.sources.stream import DEFAULT_NAME, Stream
 from rillet.storage.versioned import BatchKey, VersionedTable
 from rillet.streaming.batches import MicroBatch, Sink, run_to_end, start_sink
 
+CHUNKS = "chunks"
+
 
 class Trainer(ABC):
     """Learns from a stream, or from static chunks, into durable state under ``path``::
 
         <path>/state/                 one version per batch
-        <path>/quarantine/            invalid rows with all their columns and a reason
+        <path>/quarantine/<stream>/   invalid rows with all their columns and a reason
         <path>/checkpoints/<stream>/  how far each stream has been read
 
     A trainer holds nothing in memory that matters. A new one on the same path carries on where
@@ -48,7 +51,7 @@ class Trainer(ABC):
     ) -> None:
         self.spark = spark
         self.path = path
-        self.quarantine = VersionedTable(spark, f"{path}/quarantine")
+        self._one_batch_at_a_time = threading.Lock()
         self._keeps_invalid = quarantine
         self._screens = [] if screen is None else [screen]
         self._problems: dict[str, Column] = {}
@@ -71,12 +74,18 @@ class Trainer(ABC):
         prepared = batch.with_rows(self.prepare(accepted(batch.rows, problem)))
         actions = [partial(sink, prepared) for sink in (self.learn, *observers)]
         if self._keeps_invalid:
-            actions.append(lambda: self.quarantine.append(rejected(batch.rows, problem), batch.key))
-        concurrently(self.spark, *actions)
+            quarantine = self.quarantine(batch.source)
+            actions.append(lambda: quarantine.append(rejected(batch.rows, problem), batch.key))
+        with self._one_batch_at_a_time:
+            concurrently(self.spark, *actions)
+
+    def quarantine(self, source: str = DEFAULT_NAME) -> VersionedTable:
+        """The invalid rows of the stream with that name, or with ``CHUNKS`` of static updates."""
+        return VersionedTable(self.spark, f"{self.path}/quarantine/{source}")
 
     def update(self, rows: DataFrame, chunk_id: str | None = None) -> BatchKey:
         """Learn from a static table as one batch. Repeating a ``chunk_id`` changes nothing."""
-        batch = MicroBatch(rows, chunk_key(chunk_id))
+        batch = MicroBatch(rows, chunk_key(chunk_id), CHUNKS)
         self(batch)
         return batch.key
 

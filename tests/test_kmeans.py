@@ -39,7 +39,7 @@ def test_hand_worked_batches(spark, folder):
     assert [m.centers.ravel().tolist() for m in snapshots] == [[2, 12, 100]] * 2 + [[3, 12, 100]]
     assert [m.weights.tolist() for m in snapshots] == [[3, 1, 2]] * 2 + [[4, 1, 2]]
     assert given_centers.ravel().tolist() == estimator.start.coords.ravel().tolist() == [0, 10, 100]
-    assert [row.reason for row in trainer.quarantine.read().collect()] == ["not_finite"]
+    assert [row.reason for row in trainer.quarantine().read().collect()] == ["not_finite"]
 
 
 @pytest.mark.parametrize("k", [1, 3])

@@ -24,6 +24,7 @@ from rillet.storage.files import Files
 from rillet.streaming.bayes import GroupedBayesTrainer
 from rillet.streaming.serving import LatestModelScorer
 from rillet.streaming.shared import LEASE_SECONDS, Lease
+from rillet.streaming.trainer import CHUNKS
 from tests.helpers import NAN, assert_same_rows, collect_stream, rows_of
 
 POINTS = "label double, features array<double>"
@@ -174,7 +175,7 @@ def test_updates_merge_once_and_fits_leave_them_alone(spark, points, folder):
         trainer.merge(spark.createDataFrame([(-1.0, 5, [1.0] * 3)], STATS_SCHEMA), "partner")
     assert estimator.fit(points.limit(1)).labels == [3.0]
     assert trainer.classifier().n_rows.tolist() == [5, 2, 1]
-    assert rows_of(trainer.quarantine.read().select("reason")) == [("bad_label",)]
+    assert rows_of(trainer.quarantine(CHUNKS).read().select("reason")) == [("bad_label",)]
     estimator.setSmoothing(0)
     np.testing.assert_allclose(np.exp(trainer.model().pi), [5 / 8, 2 / 8, 1 / 8])
 

@@ -19,7 +19,7 @@ CRASHES = [
     ("sink_live_table", "counts", 2, True),
     ("nb_stream_train", "classifier/state", 3, True),
     ("nb_shared_model_train", "shared/state", 7, True),
-    ("nb_csv_stream_train", "classifier/quarantine", 1, False),
+    ("nb_csv_stream_train", "quarantine/point_lines", 1, False),
     ("nb_stream_train_once", "classifier/state", 3, False),
     ("nb_per_feed_train", "classifiers/state", 2, True),
     ("nb_score_latest", "scoring/answers", 4, True),
@@ -55,7 +55,7 @@ def test_every_point_is_learned_or_quarantined_once(spark, awkward_tables, folde
     model = JOBS["nb_stream_train"](spark, awkward_tables, folder)
     learned = sum(row.n_rows for row in model.where("pos = 1").collect())
     points = read_table(spark, awkward_tables, "labeled_points")
-    quarantine = VersionedTable(spark, f"{folder}/classifier/quarantine").read()
+    quarantine = VersionedTable(spark, f"{folder}/classifier/quarantine/labeled_points").read()
     assert quarantine.columns == [*points.columns, "reason"]
     assert learned + quarantine.count() == points.count()
 

@@ -4,12 +4,13 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.ml.linalg import Vectors
 
-from rillet import replay, run_to_end, start_sink
+from rillet import MicroBatch, replay, run_to_end, start_sink
 from rillet.operators.features import doubled
 from rillet.operators.sketches import count_distinct_rows, sketch_distinct_rows
 from rillet.sources.inbox import Inbox
+from rillet.storage.versioned import BatchKey
 from rillet.streaming.live import publish_aggregate
-from rillet.streaming.sinks import DistinctCountSink
+from rillet.streaming.sinks import DeliveryLog, DistinctCountSink
 from tests.helpers import NAN, collect_stream, rows_of
 
 
@@ -72,6 +73,18 @@ def test_sketch_stays_small_and_carries_on(spark):
     assert sketch_distinct_rows(spark.range(0), second.sketch).first()[:2] == (0, 0)
 
 
+@pytest.mark.parametrize("kind", ["timestamp_ntz", "timestamp"])
+def test_lateness_is_exact_across_a_change_of_clocks(spark, folder, kind):
+    session = spark.newSession()
+    session.conf.set("spark.sql.session.timeZone", "Europe/Berlin")
+    log = DeliveryLog(session, folder, "time")
+    batches = [["02:30:00.000001"], ["02:30:00", "02:30:00.000001", "03:10:00"]]
+    for epoch, clocks in enumerate(batches):
+        texts = session.createDataFrame([(f"2025-03-30 {clock}Z",) for clock in clocks], ["time"])
+        log(MicroBatch(texts.select(texts.time.cast(kind)), BatchKey("clock", epoch, epoch)))
+    assert rows_of(log.table.read().select("rows_so_far", "n_late")) == [(1, 0), (4, 1)]
+
+
 def test_live_table_can_be_queried_while_the_stream_runs(spark, folder):
     inbox = Inbox(spark, f"{folder}/inbox", "id bigint")
     sums = inbox.watch("0 seconds").map(lambda rows: rows.groupBy(rows.id % 2).sum("id"))

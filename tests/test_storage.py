@@ -50,6 +50,13 @@ def test_versions_are_found_by_batch(spark, tmp_path):
         table.version_of(0)
 
 
+def test_columns_may_change_between_batches(spark, folder):
+    table = VersionedTable(spark, folder)
+    table.append(spark.range(1).selectExpr("id", "'early' AS note"))
+    table.append(numbers(1))
+    assert rows_of(table.read()) == [(0, "early"), (1, None)]
+
+
 def test_a_failed_write_stays_invisible(spark, folder):
     table = VersionedTable(spark, folder)
     table.append(numbers(1))
