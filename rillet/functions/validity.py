@@ -92,6 +92,12 @@ def accepted(frame: DataFrame, problem: Column) -> DataFrame:
     return frame.where(problem.isNull())
 
 
+def required_valid(frame: DataFrame, problem: Column) -> DataFrame:
+    """All rows, in a plan that fails at the first one with a problem."""
+    failure = F.raise_error(F.concat(F.lit("invalid row: "), problem))
+    return frame.where(F.when(problem.isNull(), True).otherwise(failure))
+
+
 def rejected(frame: DataFrame, problem: Column) -> DataFrame:
     """The rows that have a problem, with all their columns and the problem as ``reason``."""
     return frame.where(problem.isNotNull()).withColumn("reason", problem)

@@ -15,7 +15,8 @@ from rillet.plans.reuse import spread
 from rillet.plans.small import empty_frame
 from rillet.sources.replay import with_hashed_batches
 from rillet.sources.tables import stream_table
-from rillet.streaming.bayes import NaiveBayesTrainer, TextBayesTrainer
+from rillet.streaming.bayes import NaiveBayesTrainer
+from rillet.streaming.sparse_bayes import TextBayesTrainer
 
 # A language's label is its position in this list.
 LANGUAGES = ("de", "en", "es", "fr")

@@ -11,7 +11,7 @@ from rillet.operators.features import valid_sparse_counts
 from rillet.operators.sparse_bayes import SparseClassifier, sparse_entries, sparse_stats
 from rillet.plans.reuse import checkpointed
 from rillet.sources.tables import SPARSE_FEATURES
-from rillet.streaming.bayes import SparseBayesTrainer
+from rillet.streaming.sparse_bayes import SparseBayesTrainer
 
 FEATURES_PER_CLASS = 20
 

@@ -38,8 +38,8 @@ def nb_class_stats(spark: SparkSession, data_dir: str, work_dir: str | None = No
 def nb_merge_stats(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Merge the class statistics that other trainers sent in, each once, into one state."""
     workspace = Workspace(spark, data_dir, work_dir)
-    invalid = rejected(workspace.table("class_deltas"), delta_problem(TERM_COUNTS))
-    state = workspace.publish("state", _merged_deltas(workspace), quarantine=invalid)
+    merged, invalid = _merged_deltas(workspace), _invalid_deltas(workspace)
+    state = workspace.publish("state", merged, quarantine=invalid)
     return sums_by_position(state, "label", "pos", "n_deltas", "n_rows", "feature_sum")
 
 
@@ -47,6 +47,7 @@ def nb_update(spark: SparkSession, data_dir: str, work_dir: str | None = None) -
     """Update a stored state with the labeled points as one chunk, and tell what changed."""
     workspace = Workspace(spark, data_dir, work_dir)
     trainer = NaiveBayesTrainer(spark, workspace.path("classifier"), TERM_COUNTS)
+    workspace.publish("quarantine", _invalid_deltas(workspace))
     trainer.merge(_merged_deltas(workspace), chunk_id="class_deltas")
     update = trainer.update(workspace.table("labeled_points"), chunk_id="labeled_points")
     before = trainer.state.read(trainer.state.version_before(update))
@@ -100,6 +101,10 @@ def nb_self_train(spark: SparkSession, data_dir: str, work_dir: str | None = Non
     return theta_by_position(weighted, "label", "pos", "class_weight", "pi", "theta")
 
 
+def _invalid_deltas(workspace: Workspace) -> DataFrame:
+    return rejected(workspace.table("class_deltas"), delta_problem(TERM_COUNTS))
+
+
 def _merged_deltas(workspace: Workspace) -> DataFrame:
     valid = accepted(workspace.table("class_deltas"), delta_problem(TERM_COUNTS))
     return merge_deltas(valid, TERM_COUNTS)

@@ -19,7 +19,7 @@ from pyspark.ml.util import (
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rillet.functions.validity import accepted, vector_problem
+from rillet.functions.validity import accepted, required_valid, vector_problem
 from rillet.functions.vectors import as_array
 
 INVALID_ROW_POLICIES = ("error", "skip", "keep")
@@ -59,10 +59,8 @@ class VectorParams(HasFeaturesCol, HasPredictionCol):
 
     def _usable_rows(self, rows: DataFrame, problem: Column) -> DataFrame:
         """The valid rows. Under the policy 'error', any other row fails the job."""
-        if self.getHandleInvalid() == "error":
-            failure = F.raise_error(F.concat(F.lit("invalid row: "), problem))
-            return rows.where(F.when(problem.isNull(), True).otherwise(failure))
-        return accepted(rows, problem)
+        keep = required_valid if self.getHandleInvalid() == "error" else accepted
+        return keep(rows, problem)
 
     def _rows_to_score(
         self, rows: DataFrame, width: int, *, non_negative: bool

@@ -72,7 +72,7 @@ def frequent_words(summary: DataFrame, capacity: int, min_share: float) -> DataF
     if min_share <= slack:
         raise ValueError(f"a summary of {capacity} words can only tell shares above {slack:.4g}")
     total = F.max("est_count").over(Window.partitionBy("label"))
-    may_be_frequent = F.col("est_count") >= F.floor(F.col("label_total") * (min_share - slack))
+    may_be_frequent = F.col("est_count") >= F.col("label_total") * (min_share - slack)
     return summary.withColumn("label_total", total).where(F.isnotnull("word") & may_be_frequent)
 
 

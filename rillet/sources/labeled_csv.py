@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from rillet.functions.validity import element_problem
 from rillet.plans.reuse import computed_once
-from rillet.storage.files import Files
+from rillet.storage.settings import FixedSetting
 
 # A field: padding, optional sign, ASCII digits, optional fraction, optional exponent, padding.
 NUMBER = r"[ \t\r]*+[+-]?[0-9]++(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?[ \t\r]*+"
@@ -22,7 +22,6 @@ NUMBER = r"[ \t\r]*+[+-]?[0-9]++(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?[ \t\r]*+"
 ESCAPES = {"\n": r"\n", "\N{BYTE ORDER MARK}": "<BOM>"}
 
 LONGEST_FOLDER_NAME = 80
-LOCATION_FILE = "location.txt"
 
 
 def parse_lines(lines: DataFrame, num_features: int, line_col: str = "raw_line") -> DataFrame:
@@ -68,12 +67,12 @@ def lay_out_lines(lines: DataFrame, folder: str) -> str:
     Lines are in ``line_id`` order, and a large file is written in several parts. A line feed inside
     a line is written as ``\\n``, so that it stays one bad line. Later calls find the text there.
     """
-    files = Files(lines.sparkSession, folder)
-    if not files.exists(LOCATION_FILE):
-        target = f"lines-{uuid.uuid4().hex[:12]}"
-        _write_text(lines, files.path(target))
-        files.publish(LOCATION_FILE, target.encode())
-    return files.path(files.read(LOCATION_FILE).decode())
+    location = FixedSetting(lines.sparkSession, folder, "location")
+    if location.get() is None:
+        attempt = f"lines-{uuid.uuid4().hex[:12]}"
+        _write_text(lines, f"{folder}/{attempt}")
+        location.fix(attempt)
+    return f"{folder}/{location.get()}"
 
 
 def _write_text(lines: DataFrame, path: str) -> None:

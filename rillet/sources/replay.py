@@ -9,7 +9,6 @@ file stream that any sink can use.
 
 from __future__ import annotations
 
-import json
 import time
 import uuid
 from functools import partial
@@ -20,15 +19,23 @@ from pyspark.sql import functions as F
 
 from rillet.functions.vectors import quoted
 from rillet.plans.reuse import bytes_per_core, concurrently
+from rillet.session import unless_configured
 from rillet.sources.stream import AVAILABLE_NOW, DEFAULT_NAME, Stream
 from rillet.storage.files import Files
+from rillet.storage.settings import FixedSetting
 
-LAYOUT_FILE = "layout.json"
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 # Ties the number of files to the size of the cluster rather than to the size of the table.
 WRITERS_PER_CORE = 4
 
+# A task keeps a file open for each batch rather than sort its rows, if there are not too many.
+OPEN_FILES_PER_WRITER = {"spark.sql.maxConcurrentOutputFileWriters": "16"}
+
+# Tasks are sized in bytes. With dictionaries, the copies of one row would take almost none, and a
+# single task would have to read them all. Modest row groups bound the memory of the open files.
+PARQUET_OPTIONS = {"parquet.enable.dictionary": False, "parquet.block.size": 16 << 20}
+
 # A small table gets short row groups, so that every core still has a part of each batch.
 SMALL_TABLE_BYTES_PER_CORE = 256 << 20
 SMALL_ROW_GROUP = 16_384
@@ -44,9 +51,8 @@ def replay(
     """
     spark = table.sparkSession
     files = Files(spark, folder)
-    if not files.exists(LAYOUT_FILE):
-        files.publish(LAYOUT_FILE, json.dumps(_lay_out(table, files, batch_col)).encode())
-    layout = json.loads(files.read(LAYOUT_FILE))
+    stored = FixedSetting(spark, folder, "layout")
+    layout = stored.get() or stored.fix(_lay_out(table, files, batch_col))
     if layout["schema"] != table.schema.simpleString():
         raise ValueError(f"{folder} already holds batches of another table: {layout['schema']}")
     rows = (
@@ -102,12 +108,11 @@ def _lay_out(table: DataFrame, files: Files, batch_col: str) -> dict:
 
 def _write_batches(table: DataFrame, path: str, batch_col: str) -> None:
     n_writers = WRITERS_PER_CORE * table.sparkSession.sparkContext.defaultParallelism
-    # Tasks are sized in bytes. With dictionaries, copies of one row would take almost none, and
-    # a single task would have to read them all.
-    writer = table.coalesce(n_writers).write.option("parquet.enable.dictionary", False)
+    writer = table.coalesce(n_writers).write.options(**PARQUET_OPTIONS).partitionBy(batch_col)
     if bytes_per_core(table) < SMALL_TABLE_BYTES_PER_CORE:
         writer = writer.option("parquet.block.row.count.limit", SMALL_ROW_GROUP)
-    writer.partitionBy(batch_col).parquet(path)
+    with unless_configured(table.sparkSession, OPEN_FILES_PER_WRITER):
+        writer.parquet(path)
 
 
 def _fill_and_stamp(files: Files, batch: str, names: list[str], n_files: int, millis: int) -> None:

@@ -1,4 +1,4 @@
-"""Naive Bayes trainers: for one dense model, one per group, wide sparse vectors, and text."""
+"""Naive Bayes trainers: for one model, for a source that repeats points, and per group."""
 
 from __future__ import annotations
 
@@ -6,8 +6,9 @@ from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from rillet.functions.validity import accepted, label_problem, point_problem, sparse_problem
+from rillet.functions.validity import required_valid
 from rillet.ml.naive_bayes import NaiveBayes, NaiveBayesModel
 from rillet.operators.class_stats import (
     DEFAULT_SMOOTHING,
@@ -17,25 +18,14 @@ from rillet.operators.class_stats import (
     grouped_models,
     merge_stats,
 )
-from rillet.operators.features import as_labeled_points
 from rillet.operators.grouped_bayes import classify_by_group
 from rillet.operators.naive_bayes import Classifier, load_classifier
-from rillet.operators.sparse_bayes import (
-    SparseClassifier,
-    as_sparse_stats,
-    merge_sparse_stats,
-    sparse_entries,
-    sparse_stats_schema,
-    word_entries,
-)
-from rillet.plans.reuse import spread
-from rillet.plans.small import small_table
-from rillet.storage.versioned import BatchKey, RunningTotals, VersionedTable
+from rillet.storage.versioned import RunningTotals, VersionedTable
 from rillet.streaming.batches import MicroBatch, fan_out
-from rillet.streaming.trainer import Trainer, chunk_key
+from rillet.streaming.trainer import PointTrainer, chunk_key
 
 
-class NaiveBayesTrainer(Trainer):
+class NaiveBayesTrainer(PointTrainer):
     """Trains multinomial naive Bayes. After any batch, the model equals a fit on all rows so far.
 
     Every version of the state is a whole snapshot of the class statistics, with its labels. A new
@@ -46,34 +36,37 @@ class NaiveBayesTrainer(Trainer):
             Smoothing is applied on reading, so it can be changed at any time.
     """
 
+    non_negative = True
+
     def __init__(
         self,
         spark: SparkSession,
         path: str,
-        num_features: int,
+        num_features: int | None = None,
         estimator: NaiveBayes | None = None,
         **options,
     ) -> None:
-        super().__init__(spark, path, **options)
-        self.num_features = num_features
+        super().__init__(spark, path, num_features, **options)
         self.estimator = estimator or NaiveBayes()
-        merge = partial(merge_stats, width=num_features)
-        self.state = RunningTotals(spark, f"{path}/state", STATS_SCHEMA, merge, max_folders=1)
 
-    def problem(self, rows: DataFrame) -> Column:
-        return point_problem(rows, self.num_features, non_negative=True, **self._columns)
+        def merge(stats: DataFrame) -> DataFrame:
+            return merge_stats(stats, self.num_features)
+
+        self.state = RunningTotals(spark, f"{path}/state", STATS_SCHEMA, merge, max_folders=1)
 
-    def prepare(self, valid_rows: DataFrame) -> DataFrame:
-        return as_labeled_points(valid_rows, self.num_features, **self._columns)
+    @property
+    def columns(self) -> dict[str, str]:
+        return {"label": self.estimator.getLabelCol(), "features": self.estimator.getFeaturesCol()}
 
     def learn(self, batch: MicroBatch) -> None:
         self.state.add(as_stats(batch.rows), batch.key)
 
     def merge(self, stats: DataFrame, chunk_id: str | None = None) -> None:
-        """Add class statistics from elsewhere, all or nothing. Unsound rows are left out."""
-        sound = accepted(stats, delta_problem(self.num_features))
-        typed = sound.selectExpr("double(label) AS label", "n_rows", "sums")
-        self.state.add(typed, chunk_key(chunk_id))
+        """Add class statistics from elsewhere. One unsound row fails it all and changes nothing."""
+        self._settle_width(stats, "sums")
+        sound = required_valid(stats, delta_problem(self.num_features))
+        with self._one_batch_at_a_time:
+            self.state.add(sound.to(StructType.fromDDL(STATS_SCHEMA)), chunk_key(chunk_id))
 
     @property
     def has_model(self) -> bool:
@@ -94,10 +87,6 @@ class NaiveBayesTrainer(Trainer):
         """Score rows with the model as it stands now."""
         return self.model().transform(rows)
 
-    @property
-    def _columns(self) -> dict[str, str]:
-        return {"label": self.estimator.getLabelCol(), "features": self.estimator.getFeaturesCol()}
-
 
 class DeduplicatingTrainer(NaiveBayesTrainer):
     """Counts each point once, by its first valid delivery, however much later it comes again.
@@ -113,6 +102,9 @@ class DeduplicatingTrainer(NaiveBayesTrainer):
         self._id_col = id_col
         self.counted = VersionedTable(spark, f"{path}/counted")
 
+    def problem(self, rows: DataFrame) -> Column:
+        return F.when(F.isnull(self._id_col), "no_id").otherwise(super().problem(rows))
+
     def learn(self, batch: MicroBatch) -> None:
         fan_out(self._learn_new_points, self._remember_ids)(batch)
 
@@ -128,9 +120,11 @@ class DeduplicatingTrainer(NaiveBayesTrainer):
         self.counted.append(batch.rows.select(self._id_col).distinct(), batch.key)
 
 
-class GroupedBayesTrainer(Trainer):
+class GroupedBayesTrainer(PointTrainer):
     """Trains a separate model for every value of the column ``group``. Null groups are invalid."""
 
+    non_negative = True
+
     def __init__(
         self,
         spark: SparkSession,
@@ -140,19 +134,14 @@ class GroupedBayesTrainer(Trainer):
         group_type: str = "bigint",
         **options,
     ) -> None:
-        super().__init__(spark, path, **options)
-        self.num_features = num_features
+        super().__init__(spark, path, num_features, **options)
         self.group = group
         merge = partial(merge_stats, width=num_features, by=[group])
         schema = f"{group} {group_type}, {STATS_SCHEMA}"
         self.state = RunningTotals(spark, f"{path}/state", schema, merge)
 
     def problem(self, rows: DataFrame) -> Column:
-        bad_point = point_problem(rows, self.num_features, non_negative=True)
-        return F.when(F.isnull(self.group), "no_group").otherwise(bad_point)
-
-    def prepare(self, valid_rows: DataFrame) -> DataFrame:
-        return as_labeled_points(valid_rows, self.num_features)
+        return F.when(F.isnull(self.group), "no_group").otherwise(super().problem(rows))
 
     def learn(self, batch: MicroBatch) -> None:
         self.state.add(as_stats(batch.rows, [self.group]), batch.key)
@@ -164,58 +153,3 @@ class GroupedBayesTrainer(Trainer):
     def classify(self, rows: DataFrame, smoothing: float = DEFAULT_SMOOTHING) -> DataFrame:
         """Score valid vectors with their own group's model, or else with the overall one."""
         return classify_by_group(rows, self.state.read(), self.group, self.num_features, smoothing)
-
-
-class SparseBayesTrainer(Trainer):
-    """Trains on wide ``label, indices, vals`` rows. A batch writes only the entries it touches."""
-
-    def __init__(self, spark: SparkSession, path: str, num_features: int, **options) -> None:
-        super().__init__(spark, path, **options)
-        self.num_features = num_features
-        schema = sparse_stats_schema("double")
-        self.state = RunningTotals(spark, f"{path}/state", schema, merge_sparse_stats)
-
-    def problem(self, rows: DataFrame) -> Column:
-        indices, values = F.col("indices"), F.col("vals")
-        bad_vector = sparse_problem(indices, values, self.num_features, non_negative=True)
-        return F.coalesce(label_problem(), bad_vector)
-
-    def prepare(self, valid_rows: DataFrame) -> DataFrame:
-        return valid_rows.withColumn("label", F.col("label").cast("double"))
-
-    def learn(self, batch: MicroBatch) -> None:
-        self.state.add(as_sparse_stats(sparse_entries(batch.rows, ["label"])), batch.key)
-
-    def classifier(self, smoothing: float = DEFAULT_SMOOTHING) -> SparseClassifier:
-        return SparseClassifier.from_stats(self.state.read(), self.num_features, smoothing)
-
-
-class TextBayesTrainer(Trainer):
-    """Trains on rows of a string ``label`` and a ``text``, with an open vocabulary.
-
-    Words are hashed into ``buckets`` features, which bounds the model however many words there
-    are. The number is stored with the model, and a stored one takes precedence, so that new text
-    is always hashed as the training text was.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, buckets: int = 1 << 20, **options) -> None:
-        super().__init__(spark, path, **options)
-        settings = VersionedTable(spark, f"{path}/settings")
-        settings.append(small_table([(buckets,)], "buckets int"), BatchKey("settings"))
-        self.buckets: int = settings.read_small()[0]["buckets"]
-        schema = sparse_stats_schema("string")
-        self.state = RunningTotals(spark, f"{path}/state", schema, merge_sparse_stats)
-
-    def problem(self, rows: DataFrame) -> Column:
-        return F.when(F.isnull("label"), "bad_label").when(F.isnull("text"), "no_text")
-
-    def learn(self, batch: MicroBatch) -> None:
-        entries = word_entries(spread(batch.rows), ["label"], "text", self.buckets)
-        self.state.add(as_sparse_stats(entries), batch.key)
-
-    def classify(
-        self, texts: DataFrame, keys: list[str], smoothing: float = DEFAULT_SMOOTHING
-    ) -> DataFrame:
-        """``predicted_label`` and ``probability`` for each non-null text that ``keys`` identify."""
-        classifier = SparseClassifier.from_stats(self.state.read(), None, smoothing)
-        return classifier.score(word_entries(spread(texts), keys, "text", self.buckets), keys)

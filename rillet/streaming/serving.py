@@ -20,7 +20,7 @@ from rillet.sources.stream import Stream
 from rillet.storage.versioned import BatchKey, VersionedTable
 from rillet.streaming.batches import MicroBatch, run_to_end, start_sink
 from rillet.streaming.bayes import NaiveBayesTrainer
-from rillet.streaming.tokens import TokenCountTrainer
+from rillet.streaming.trainer import PointTrainer
 
 POLL_SECONDS = 0.05
 
@@ -36,14 +36,9 @@ class ProbeAnswerer(ABC):
     """
 
     answer_schema: str
-    non_negative = False
 
     def __init__(
-        self,
-        trainer: NaiveBayesTrainer | TokenCountTrainer,
-        path: str,
-        key: str,
-        key_type: str = "bigint",
+        self, trainer: PointTrainer, path: str, key: str, key_type: str = "bigint"
     ) -> None:
         self.trainer = trainer
         self.key = key
@@ -99,11 +94,12 @@ class ProbeAnswerer(ABC):
         recorded = self._versions_used.version_before(batch.key) + 1
         version = self._versions_used.read_small(recorded)[0]["version"]
 
-        width = self.trainer.num_features
-        problem = vector_problem(batch.rows, "features", width, non_negative=self.non_negative)
+        width, features = self.trainer.num_features, self.trainer.columns["features"]
+        non_negative = self.trainer.non_negative
+        problem = vector_problem(batch.rows, features, width, non_negative=non_negative)
         valid = accepted(batch.rows, problem)
         try:
-            probes = valid.select(self.key, as_array(valid, "features", width).alias("features"))
+            probes = valid.select(self.key, as_array(valid, features, width).alias("features"))
             answers = self.answer(probes, version)
         except UntrainedModelError:
             answers, problem = small_table([], self._schema), F.coalesce(problem, F.lit("no_model"))
@@ -120,7 +116,6 @@ class LatestModelScorer(ProbeAnswerer):
     answer_schema = (
         "model_batch_id bigint, prediction double, predicted_label double, probability double"
     )
-    non_negative = True
 
     def __init__(
         self, trainer: NaiveBayesTrainer, path: str, key: str, key_type: str = "bigint"

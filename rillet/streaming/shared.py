@@ -65,7 +65,12 @@ class SharedModel(NaiveBayesTrainer):
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, name: str, num_features: int, **options
+        self,
+        spark: SparkSession,
+        folder: str,
+        name: str,
+        num_features: int | None = None,
+        **options,
     ) -> None:
         if not re.fullmatch(r"[A-Za-z0-9][\w.-]*", name):
             raise ValueError(f"{name!r} cannot name a model")

@@ -6,8 +6,7 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from rillet.functions.validity import label_problem, point_problem
-from rillet.operators.features import as_labeled_points
+from rillet.functions.validity import label_problem
 from rillet.operators.sketches import SUMMARY_SCHEMA, frequent_words, update_frequent_words
 from rillet.operators.tokens import (
     COUNTS_SCHEMA,
@@ -20,10 +19,11 @@ from rillet.operators.tokens import (
     tokens,
 )
 from rillet.sources.stream import Stream
+from rillet.storage.settings import FixedSetting
 from rillet.storage.versioned import RunningTotals, VersionedTable
 from rillet.streaming.batches import MicroBatch, start_sink
 from rillet.streaming.live import LiveTable, write_stateful
-from rillet.streaming.trainer import Trainer
+from rillet.streaming.trainer import PointTrainer, Trainer
 
 # Keep aggregation state on the executors' disks, and checkpoint only what a batch changed.
 LARGE_STATE_SETTINGS = {
@@ -47,21 +47,16 @@ class LiveTokenCounts(LiveTable):
         return self.snapshot().counts(vector)
 
 
-class TokenCountTrainer(Trainer):
+class TokenCountTrainer(PointTrainer):
     """Counts each label's tokens. A batch writes only its own counts; nothing is ever evicted."""
 
-    def __init__(self, spark: SparkSession, path: str, num_features: int, **options) -> None:
-        super().__init__(spark, path, **options)
-        self.num_features = num_features
+    def __init__(
+        self, spark: SparkSession, path: str, num_features: int | None = None, **options
+    ) -> None:
+        super().__init__(spark, path, num_features, **options)
         self.state = RunningTotals(spark, f"{path}/state", COUNTS_SCHEMA, merge_counts)
         self.live = LiveTokenCounts(self.state, "token_counts")
 
-    def problem(self, rows: DataFrame) -> Column:
-        return point_problem(rows, self.num_features)
-
-    def prepare(self, valid_rows: DataFrame) -> DataFrame:
-        return as_labeled_points(valid_rows, self.num_features)
-
     def learn(self, batch: MicroBatch) -> None:
         self.state.add(as_counts(tokens(batch.rows, ["label"])), batch.key)
         self.live.refresh()
@@ -118,7 +113,7 @@ class FrequentWordsTrainer(Trainer):
 
     def __init__(self, spark: SparkSession, path: str, capacity: int = 800, **options) -> None:
         super().__init__(spark, path, **options)
-        self.capacity = capacity
+        self.capacity: int = FixedSetting(spark, path, "capacity").fix(capacity)
         self.state = VersionedTable(spark, f"{path}/state", SUMMARY_SCHEMA)
 
     def problem(self, rows: DataFrame) -> Column:

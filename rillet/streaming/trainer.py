@@ -14,9 +14,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rillet.errors import TrainerBusyError
-from rillet.functions.validity import accepted, rejected
+from rillet.functions.validity import accepted, point_problem, rejected
+from rillet.operators.features import as_labeled_points, usual_width
 from rillet.plans.reuse import concurrently
 from rillet.sources.stream import DEFAULT_NAME, Stream
+from rillet.storage.settings import FixedSetting
 from rillet.storage.versioned import BatchKey, VersionedTable
 from rillet.streaming.batches import MicroBatch, Sink, run_to_end, start_sink
 
@@ -117,5 +119,49 @@ class Trainer(ABC):
             raise TrainerBusyError(f"another stream is training {self.path}")
 
 
+class PointTrainer(Trainer):
+    """A trainer of labeled points, whose vectors may come in any form.
+
+    Args:
+        num_features: The length of a valid vector, which is stored with the model. By default it
+            is the stored one, or else the most common length in the first batch that has vectors.
+    """
+
+    non_negative = False
+
+    def __init__(
+        self, spark: SparkSession, path: str, num_features: int | None = None, **options
+    ) -> None:
+        super().__init__(spark, path, **options)
+        self._num_features = FixedSetting(spark, path, "num_features")
+        self._num_features.fix(num_features)
+
+    @property
+    def num_features(self) -> int:
+        """The length of a valid vector. Until that is known, it is taken to be 1."""
+        return self._num_features.get() or 1
+
+    @property
+    def columns(self) -> dict[str, str]:
+        """The input's names for the label and the features."""
+        return {"label": "label", "features": "features"}
+
+    def problem(self, rows: DataFrame) -> Column:
+        width = self.num_features
+        return point_problem(rows, width, non_negative=self.non_negative, **self.columns)
+
+    def prepare(self, valid_rows: DataFrame) -> DataFrame:
+        return as_labeled_points(valid_rows, self.num_features, **self.columns)
+
+    def __call__(self, batch: MicroBatch, observers: Sequence[Sink] = ()) -> None:
+        self._settle_width(batch.rows, self.columns["features"])
+        super().__call__(batch, observers)
+
+    def _settle_width(self, rows: DataFrame, vectors: str) -> None:
+        if self._num_features.get() is None:
+            self._num_features.fix(usual_width(rows, vectors))
+            self._problems.clear()
+
+
 def chunk_key(chunk_id: str | None) -> BatchKey:
     return BatchKey(f"chunk:{uuid.uuid4().hex if chunk_id is None else chunk_id}")

@@ -12,7 +12,7 @@ from rillet.jobs.catalog import JOBS
 from rillet.jobs.ingest.sql import EXACT_RUNNING_DISTINCT_POINTS
 from rillet.jobs.kmeans.sql import CLUSTERS_FROM_FIRST_EMBEDDINGS, DISTANCE_PERCENTILE_BOUNDS
 from rillet.jobs.tokens.sql import EXACT_CARDINALITIES, EXACT_WORD_COUNTS
-from rillet.streaming.bayes import TextBayesTrainer
+from rillet.streaming.sparse_bayes import TextBayesTrainer
 from tests.brute_force import kmeans_step, nearest, sound_vectors
 from tests.helpers import rows_of, run_sql
 
@@ -123,7 +123,7 @@ def test_learned_languages(spark, tables, folder):
     hits, plain_hits = (sum(row[1] == row[2] for row in rows) for rows in (got, plain))
     assert hits >= plain_hits - 0.02 * len(plain)
 
-    saved = TextBayesTrainer(spark, f"{folder}/classifier", buckets=7)
+    saved = TextBayesTrainer(spark, f"{folder}/classifier")
     text = spark.createDataFrame([(1, "DER und die, das und der")], "id int, text string")
     assert saved.classify(text, ["id"]).first().predicted_label == "de"
 

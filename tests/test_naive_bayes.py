@@ -180,6 +180,19 @@ def test_updates_merge_once_and_fits_leave_them_alone(spark, points, folder):
     np.testing.assert_allclose(np.exp(trainer.model().pi), [5 / 8, 2 / 8, 1 / 8])
 
 
+def test_the_vector_length_is_learned_once_and_then_defended(spark, points, folder):
+    trainer = NaiveBayesTrainer(spark, folder)
+    trainer.update(spark.createDataFrame([(3.0, None), (3.0, [])], POINTS))
+    trainer.update(spark.createDataFrame([(3.0, [1.0])], POINTS).union(points))
+    assert trainer.classifier().n_rows.tolist() == [2, 1]
+    assert NaiveBayesTrainer(spark, folder).model().numFeatures == 3
+    with pytest.raises(ValueError, match="has num_features 3, not 2"):
+        NaiveBayesTrainer(spark, folder, 2)
+    with pytest.raises(PySparkException, match="invalid row: wrong_length"):
+        trainer.merge(spark.createDataFrame([(1.0, 5, [1.0] * 3), (2.0, 5, [1.0])], STATS_SCHEMA))
+    assert trainer.model().labels == [3.0, 7.0]
+
+
 def test_a_wide_model_gives_the_same_answers_when_joined(spark, request):
     generator = np.random.default_rng(1)
     rows = [(float(n % 3), generator.poisson(0.3, 130).astype(float).tolist()) for n in range(12)]

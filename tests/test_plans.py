@@ -1,6 +1,7 @@
 """The plan shapes that matter at scale: what is shuffled, broadcast, read and computed twice."""
 
 import re
+from unittest import mock
 
 import numpy as np
 import pytest
@@ -13,6 +14,7 @@ from rillet.plans.bounds import LARGEST_DEFAULT_BROADCAST, broadcast_limit, coll
 from rillet.plans.joins import lookup_join
 from rillet.plans.reuse import concurrently
 from rillet.session import unless_configured
+from rillet.streaming.bayes import DeduplicatingTrainer
 from tests.helpers import assert_same_rows, plan_of
 
 # The JVM does not compile longer methods, and they then run about ten times slower.
@@ -46,6 +48,16 @@ def test_a_busy_key_is_split_over_tasks(spark, skewed, lookup, nothing_fits_a_br
     assert max(row[1] for row in loads) < 2000
 
 
+def test_copies_of_an_id_collapse_before_they_are_joined(spark, folder):
+    points = spark.range(9).selectExpr("id % 2 AS id", "1D AS label", "array(1D) AS features")
+    trainer = DeduplicatingTrainer(spark, folder, 1, "id", quarantine=False)
+    trainer.update(points)
+    with mock.patch.object(trainer.state, "add") as add:
+        trainer.update(points)
+    plan = plan_of(add.call_args.args[0])
+    assert plan.index("SortMergeJoin") < plan.index("Exchange") < plan.rindex("Aggregate")
+
+
 @pytest.mark.parametrize("width", [3, 81, 200])
 def test_vectors_of_any_width_are_summed_exactly(spark, width):
     matrix = np.random.default_rng(0).integers(0, 2**40, (9, width)).astype(float)

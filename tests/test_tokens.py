@@ -84,3 +84,10 @@ def test_frequent_words_keep_their_error_bound_in_bounded_state(spark, folder):
     assert all(shares[word] >= 0.049 for word in reported)
     with pytest.raises(ValueError):
         trainer.frequent(0.01)
+
+
+def test_a_word_seen_once_in_a_short_stream_is_not_frequent(spark, folder):
+    words = ["common"] * 216 + ["just enough"] * 3 + ["once"]
+    trainer = FrequentWordsTrainer(spark, folder)
+    trainer.update(spark.createDataFrame([(1.0, word) for word in words], ["label", "word"]))
+    assert rows_of(trainer.frequent(0.01)) == [(1, "common", 216, 220), (1, "just enough", 3, 220)]
