@@ -5,10 +5,9 @@ from pathlib import Path
 
 import pytest
 
-from rillet.plans.bounds import BROADCAST_SETTING
-from rillet.plans.joins import SALT_SETTING
-from rillet.session import build_session
+from rillet.session import build_session, unless_configured
 from tests.awkward_tables import write_awkward_tables
+from tests.helpers import NO_BROADCASTS
 
 
 @pytest.fixture(scope="session")
@@ -51,9 +50,5 @@ def folder(tmp_path) -> str:
 
 @pytest.fixture
 def nothing_fits_a_broadcast(spark):
-    """Force the plans meant for large models and busy keys."""
-    spark.conf.set(BROADCAST_SETTING, "0")
-    spark.conf.set(SALT_SETTING, "5")
-    yield
-    spark.conf.unset(BROADCAST_SETTING)
-    spark.conf.unset(SALT_SETTING)
+    with unless_configured(spark, NO_BROADCASTS):
+        yield

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
 from unittest import mock
@@ -14,11 +16,18 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 
 from rillet import Stream, run_to_end, start_sink
+from rillet.plans.bounds import BROADCAST_SETTING
+from rillet.plans.joins import SALT_SETTING
 from rillet.storage.files import Files
 
 NAN = float("nan")
 INF = float("inf")
 
+CONCURRENT_SCENARIOS = 6
+
+# Settings that force the plans meant for large models and busy keys.
+NO_BROADCASTS = {BROADCAST_SETTING: "0", SALT_SETTING: "5"}
+
 
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     """Run a DuckDB statement over a folder's tables."""
@@ -53,25 +62,54 @@ def collect_stream(stream: Stream, checkpoint: str) -> list[tuple]:
     return rows
 
 
+def run_ahead(request, test_name: str, scenario: Callable) -> dict[object, Future]:
+    """Run ``scenario(case)`` side by side for all selected cases of a parametrized test.
+
+    Small streams spend most of their time waiting, so this is several times faster than in turn.
+    Each test then takes its own case's outcome with ``result()``.
+    """
+    items = (item for item in request.session.items if item.originalname == test_name)
+    cases = [item.callspec.params["case"] for item in items]
+    with ThreadPoolExecutor(CONCURRENT_SCENARIOS) as pool:
+        return {case: pool.submit(scenario, case) for case in cases}
+
+
 def plan_of(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
-@contextmanager
-def crash_at_commit(table_path: str, version: int, *, after: bool):
-    """Expect the enclosed stream to die just before, or just after, a table commits a version."""
-    publish = Files.publish
+class Crashes:
+    """Makes chosen commits die, while it is in use as a context manager."""
+
+    def __init__(self) -> None:
+        self._planned: dict[str, bool] = {}
+
+    def __enter__(self) -> Crashes:
+        publish = Files.publish
+
+        def publish_or_die(files: Files, name: str, content: bytes) -> bool:
+            after = self._planned.get(files.path(name))
+            if after is None:
+                return publish(files, name, content)
+            if after:
+                publish(files, name, content)
+            raise OSError("simulated crash")
+
+        self._patch = mock.patch.object(Files, "publish", publish_or_die)
+        self._patch.start()
+        return self
 
-    def publish_or_die(files: Files, name: str, content: bytes) -> bool:
-        if not (files.root.endswith(table_path) and name == f"log/{version:010d}.json"):
-            return publish(files, name, content)
-        if after:
-            publish(files, name, content)
-        raise OSError("simulated crash")
+    def __exit__(self, *error: object) -> None:
+        self._patch.stop()
 
-    with mock.patch.object(Files, "publish", publish_or_die):
+    @contextmanager
+    def at_commit(self, table_path: str, version: int, *, after: bool):
+        """Expect the block to die just before, or just after, a table commits a version."""
+        entry = f"file:{table_path}/log/{version:010d}.json"
+        self._planned[entry] = after
         with pytest.raises((StreamingQueryException, OSError), match="simulated crash"):
             yield
+        del self._planned[entry]
 
 
 def _sort_key(value):

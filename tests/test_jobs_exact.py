@@ -1,6 +1,6 @@
 """Every job with a fixed result returns what its SQL statement says."""
 
-from concurrent.futures import ThreadPoolExecutor
+from itertools import product
 
 import pytest
 
@@ -8,7 +8,7 @@ from rillet.errors import InvalidStartError, UntrainedModelError
 from rillet.jobs.catalog import JOBS
 from tests.awkward_tables import write_awkward_tables
 from tests.expected_results import EXPECTED
-from tests.helpers import assert_same_rows, run_sql
+from tests.helpers import NO_BROADCASTS, assert_same_rows, run_ahead, run_sql
 
 pytestmark = pytest.mark.whole_jobs
 
@@ -25,6 +25,24 @@ WITH_SHUFFLE_PLAN = (
     "kmeans_per_feed_train",
 )
 
+ALSO_WITHOUT_ROWS = (
+    "source_quarantine_points",
+    "sink_live_table",
+    "nb_stream_train",
+    "nb_csv_stream_train",
+    "nb_model_snapshots",
+    "nb_score_latest",
+    "nb_fit",
+    "nb_smoothing_cross_validation",
+    "nb_sparse_stream_train",
+    "document_language_confusion",
+    "token_lookup",
+    "kmeans_stream_train",
+    "kmeans_converge",
+    "kmeans_compare_starts",
+    "kmeans_fit",
+)
+
 NEED_A_MODEL = (
     "nb_probabilities",
     "nb_predict",
@@ -52,40 +70,34 @@ def tables_without_rows(spark, tmp_path_factory):
     return write_awkward_tables(tmp_path_factory.mktemp("empty"), keep=only_settings)
 
 
-@pytest.mark.parametrize("name", EXPECTED)
-def test_job_matches_its_sql(spark, name, sample_tables, awkward_tables):
-    with ThreadPoolExecutor() as pool:
-        checks = [pool.submit(check, spark, name, path) for path in (sample_tables, awkward_tables)]
-    assert all(len(finished.result()) > 0 for finished in checks)
+@pytest.fixture(scope="module")
+def comparisons(request, spark, sample_tables, awkward_tables, tables_without_rows):
+    tables = {"sample": sample_tables, "awkward": awkward_tables, "empty": tables_without_rows}
+    without_broadcasts = spark.newSession()
+    for key, value in NO_BROADCASTS.items():
+        without_broadcasts.conf.set(key, value)
 
+    def compare(case):
+        name, setting = case
+        if setting == "no broadcasts":
+            return check(without_broadcasts, name, awkward_tables)
+        return check(spark.newSession(), name, tables[setting])
 
-@pytest.mark.parametrize("name", WITH_SHUFFLE_PLAN)
-def test_job_matches_without_broadcasts(spark, name, awkward_tables, nothing_fits_a_broadcast):
-    check(spark, name, awkward_tables)
+    return run_ahead(request, "test_job_matches_its_sql", compare)
 
 
 @pytest.mark.parametrize(
-    "name",
+    "case",
     [
-        "source_quarantine_points",
-        "sink_live_table",
-        "nb_stream_train",
-        "nb_csv_stream_train",
-        "nb_model_snapshots",
-        "nb_score_latest",
-        "nb_fit",
-        "nb_smoothing_cross_validation",
-        "nb_sparse_stream_train",
-        "document_language_confusion",
-        "token_lookup",
-        "kmeans_stream_train",
-        "kmeans_converge",
-        "kmeans_compare_starts",
-        "kmeans_fit",
+        *product(EXPECTED, ["sample", "awkward"]),
+        *product(WITH_SHUFFLE_PLAN, ["no broadcasts"]),
+        *product(ALSO_WITHOUT_ROWS, ["empty"]),
     ],
+    ids=", ".join,
 )
-def test_job_matches_on_empty_tables(spark, name, tables_without_rows):
-    check(spark, name, tables_without_rows)
+def test_job_matches_its_sql(comparisons, case):
+    result = comparisons[case].result()
+    assert len(result) > 0 or "empty" in case
 
 
 @pytest.mark.parametrize("name", NEED_A_MODEL)

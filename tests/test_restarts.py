@@ -6,7 +6,7 @@ from rillet import VersionedTable
 from rillet.jobs.catalog import JOBS
 from rillet.sources.tables import read_table
 from tests.expected_results import EXPECTED
-from tests.helpers import assert_same_rows, crash_at_commit, run_sql
+from tests.helpers import Crashes, assert_same_rows, run_ahead, run_sql
 
 pytestmark = pytest.mark.whole_jobs
 
@@ -18,8 +18,8 @@ CRASHES = [
     ("sink_batch_distinct_count", "metrics", 2, True),
     ("sink_live_table", "counts", 2, True),
     ("nb_stream_train", "classifier/state", 3, True),
-    ("nb_shared_model_train", "shared/state", 7, True),
-    ("nb_csv_stream_train", "quarantine/point_lines", 1, False),
+    ("nb_shared_model_train", "models/shared/state", 7, True),
+    ("nb_csv_stream_train", "classifier/quarantine/point_lines", 1, False),
     ("nb_stream_train_once", "classifier/state", 3, False),
     ("nb_per_feed_train", "classifiers/state", 2, True),
     ("nb_score_latest", "scoring/answers", 4, True),
@@ -28,7 +28,7 @@ CRASHES = [
     ("nb_batch_drift", "classifier/drift", 3, False),
     ("nb_update", "classifier/state", 2, True),
     ("nb_sparse_stream_train", "classifier/state", 2, True),
-    ("stream_fanout_train", "tokens/state", 3, False),
+    ("stream_fanout_train", "consumers/tokens/state", 3, False),
     ("token_stream_counts", "tokens/state", 3, True),
     ("token_live_lookup", "lookups/quarantine", 4, False),
     ("token_counts_upsert", "tokens", 3, True),
@@ -37,20 +37,46 @@ CRASHES = [
     ("kmeans_score_latest", "assignments", 2, False),
     ("kmeans_per_feed_train", "kmeans/state", 2, True),
     ("kmeans_update", "kmeans/state", 2, True),
+    ("word_token_stream_train", "tokens/state", 2, True),
+    ("sink_distinct_approx", "metrics", 3, True),
+    ("token_frequent_approx", "frequent/state", 3, True),
+    ("kmeans_random_stream_train", "kmeans/state", 3, True),
 ]
 
 
-@pytest.mark.parametrize(("name", "table", "version", "after"), CRASHES)
-def test_job_resumes_after_a_crash(spark, awkward_tables, folder, name, table, version, after):
-    with crash_at_commit(table, version, after=after):
-        JOBS[name](spark, awkward_tables, folder)
-    assert not spark.streams.active
-    resumed = JOBS[name](spark, awkward_tables, folder)
-    assert_same_rows(resumed, run_sql(EXPECTED[name], awkward_tables))
+@pytest.fixture(scope="module")
+def crashes():
+    with Crashes() as planned:
+        yield planned
 
 
-def test_every_point_is_learned_or_quarantined_once(spark, awkward_tables, folder):
-    with crash_at_commit("classifier/state", 3, after=False):
+@pytest.fixture(scope="module")
+def resumed_runs(request, spark, awkward_tables, tmp_path_factory, crashes):
+    root = tmp_path_factory.mktemp("crashes")
+
+    def crash_and_resume(case):
+        name, table, version, after = case
+        session, folder = spark.newSession(), f"{root}/{CRASHES.index(case)}"
+        with crashes.at_commit(f"{folder}/{table}", version, after=after):
+            JOBS[name](session, awkward_tables, folder)
+        assert not session.streams.active
+        return JOBS[name](session, awkward_tables, folder).toArrow()
+
+    return run_ahead(request, "test_job_resumes_after_a_crash", crash_and_resume)
+
+
+@pytest.mark.parametrize("case", CRASHES, ids=str)
+def test_job_resumes_after_a_crash(spark, awkward_tables, resumed_runs, case):
+    name = case[0]
+    if name in EXPECTED:
+        undisturbed = run_sql(EXPECTED[name], awkward_tables)
+    else:
+        undisturbed = JOBS[name](spark, awkward_tables)
+    assert_same_rows(resumed_runs[case].result(), undisturbed)
+
+
+def test_every_point_is_learned_or_quarantined_once(spark, awkward_tables, folder, crashes):
+    with crashes.at_commit(f"{folder}/classifier/state", 3, after=False):
         JOBS["nb_stream_train"](spark, awkward_tables, folder)
     model = JOBS["nb_stream_train"](spark, awkward_tables, folder)
     learned = sum(row.n_rows for row in model.where("pos = 1").collect())
@@ -60,25 +86,11 @@ def test_every_point_is_learned_or_quarantined_once(spark, awkward_tables, folde
     assert learned + quarantine.count() == points.count()
 
 
-def test_every_probe_is_answered_or_set_aside_once(spark, awkward_tables, folder):
-    with crash_at_commit("scoring/quarantine", 2, after=True):
+def test_every_probe_is_answered_or_set_aside_once(spark, awkward_tables, folder, crashes):
+    with crashes.at_commit(f"{folder}/scoring/quarantine", 2, after=True):
         JOBS["nb_score_latest"](spark, awkward_tables, folder)
     answered = JOBS["nb_score_latest"](spark, awkward_tables, folder).select("probe_id")
     set_aside = VersionedTable(spark, f"{folder}/scoring/quarantine").read()
     assert {row.batch_id for row in set_aside.where("reason = 'no_model'").collect()} == {-9, -7}
     probes = read_table(spark, awkward_tables, "probe_points").select("probe_id")
     assert_same_rows(answered.union(set_aside.select("probe_id")), probes)
-
-
-@pytest.mark.parametrize(
-    ("name", "table"),
-    [
-        ("sink_distinct_approx", "metrics"),
-        ("token_frequent_approx", "frequent/state"),
-        ("kmeans_random_stream_train", "kmeans/state"),
-    ],
-)
-def test_open_ended_job_resumes_after_a_crash(spark, awkward_tables, folder, name, table):
-    with crash_at_commit(table, 3, after=True):
-        JOBS[name](spark, awkward_tables, folder)
-    assert_same_rows(JOBS[name](spark, awkward_tables, folder), JOBS[name](spark, awkward_tables))

@@ -11,7 +11,7 @@ from rillet.jobs.workspace import Workspace
 from rillet.plans.small import small_table
 from rillet.session import shared_folder, unless_configured
 from rillet.storage.versioned import BatchKey, RunningTotals
-from tests.helpers import crash_at_commit, rows_of
+from tests.helpers import Crashes, rows_of
 
 
 def numbers(*values):
@@ -62,7 +62,7 @@ def test_a_failed_write_stays_invisible(spark, folder):
     table.append(numbers(1))
     with pytest.raises(PySparkException, match="halfway"):
         table.append(spark.range(8).selectExpr("if(id < 7, id, raise_error('halfway')) AS id"))
-    with crash_at_commit(folder, 2, after=False):
+    with Crashes() as crashes, crashes.at_commit(folder, 2, after=False):
         table.append(spark.range(5))
     table.append(numbers(2))
     assert rows_of(table.read()) == [(1,), (2,)]
