@@ -33,9 +33,13 @@ def lookup_join(
 ) -> DataFrame:
     """Left-join ``rows`` to ``lookup``, which has at most one row per key.
 
-    The lookup table is broadcast if it is proven small: by ``max_rows``, an upper bound known to
-    the caller, or else by measuring it. ``row_bytes`` is the size of one of its rows. A larger
-    table is joined by shuffle, with busy keys split over many tasks.
+    The lookup table is broadcast if it is proven small. A larger one is joined by shuffle, with
+    busy keys split over many tasks.
+
+    Args:
+        row_bytes: The size of a lookup row: a number, or a column if it varies.
+        max_rows: An upper bound on the lookup rows, if they have a fixed size. Where that proves
+            the table small, it need not be measured.
     """
     limit = broadcast_limit(rows.sparkSession)
     row_size = row_bytes + ROW_OVERHEAD_BYTES

@@ -5,6 +5,8 @@ once, in parallel and without a shuffle, into one folder per batch. Smaller batc
 with empty files to the file count of the largest, and the files are stamped in batch order. So a
 batch can be of any size and is read by as many tasks as it needs, and the result is an ordinary
 file stream that any sink can use.
+
+Object stores do not let file times be set. There the batches are written once more, one by one.
 """
 
 from __future__ import annotations
@@ -25,6 +27,7 @@ from rillet.storage.files import Files
 from rillet.storage.settings import FixedSetting
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+FILE_TIME_RESOLUTION_SECONDS = 1
 
 # Ties the number of files to the size of the cluster rather than to the size of the table.
 WRITERS_PER_CORE = 4
@@ -34,7 +37,11 @@ OPEN_FILES_PER_WRITER = {"spark.sql.maxConcurrentOutputFileWriters": "16"}
 
 # Tasks are sized in bytes. With dictionaries, the copies of one row would take almost none, and a
 # single task would have to read them all. Modest row groups bound the memory of the open files.
-PARQUET_OPTIONS = {"parquet.enable.dictionary": False, "parquet.block.size": 16 << 20}
+PARQUET_OPTIONS = {
+    "parquet.enable.dictionary": False,
+    "parquet.block.size": 16 << 20,
+    "maxRecordsPerFile": 0,
+}
 
 # A small table gets short row groups, so that every core still has a part of each batch.
 SMALL_TABLE_BYTES_PER_CORE = 256 << 20
@@ -55,14 +62,24 @@ def replay(
     layout = stored.get() or stored.fix(_lay_out(table, files, batch_col))
     if layout["schema"] != table.schema.simpleString():
         raise ValueError(f"{folder} already holds batches of another table: {layout['schema']}")
-    rows = (
-        spark.readStream.schema(table.schema)
+    root = files.path(layout["folder"])
+    # The source delivers the partition column last, and matches columns by position.
+    schema = table.drop(batch_col).schema.add(table.schema[batch_col])
+    options = {
+        "basePath": root,
+        "maxFilesPerTrigger": layout["files_per_batch"],
+        "maxFileAge": "9999d",
         # A cached listing could end in the middle of a batch and split it.
-        .options(maxFilesPerTrigger=layout["files_per_batch"], maxCachedFiles=0, maxFileAge="9999d")
-        .parquet(files.path(layout["folder"]))
-        .select(*map(quoted, table.columns))
-    )
-    return Stream(rows, name, AVAILABLE_NOW, tuple(layout["batch_ids"]))
+        "maxCachedFiles": 0,
+    }
+
+    def read(pattern: str) -> DataFrame:
+        reader = spark.readStream.schema(schema).options(**options)
+        return reader.parquet(pattern).select(*map(quoted, table.columns))
+
+    no_new_files = partial(read, f"{root}/none*")
+    batch_ids = tuple(layout["batch_ids"])
+    return Stream(read(root), name, AVAILABLE_NOW, batch_ids, unfinished=no_new_files)
 
 
 def with_hashed_batches(table: DataFrame, key: str, n_batches: int) -> DataFrame:
@@ -79,30 +96,30 @@ def in_consecutive_parts(table: DataFrame, n_parts: int) -> list[DataFrame]:
 
 
 def _lay_out(table: DataFrame, files: Files, batch_col: str) -> dict:
-    folder = f"batches-{uuid.uuid4().hex[:12]}"
+    spark, folder = table.sparkSession, f"batches-{uuid.uuid4().hex[:12]}"
+    # Stamps lie before the start, so none can be mistaken for the time a file was written.
+    before_start = int(time.time()) - 60
     _write_batches(table, files.path(folder), batch_col)
 
-    partitions = {name.rpartition("=")[2]: f"{folder}/{name}" for name in files.names(folder)}
+    partitions = {name.rpartition("=")[2]: name for name in files.names(folder)}
     if NULL_PARTITION in partitions:
         raise ValueError(f"every row needs a {batch_col}")
     batch_ids = sorted(map(int, partitions))
-    batches = [partitions[str(batch_id)] for batch_id in batch_ids]
-    contents = [files.names(batch) for batch in batches]
-    files_per_batch = max(map(len, contents), default=1)
-
-    first_second = int(time.time()) - len(batches)
-    concurrently(
-        table.sparkSession,
-        *[
-            partial(_fill_and_stamp, files, batch, names, files_per_batch, second * 1000)
-            for second, (batch, names) in enumerate(zip(batches, contents), first_second)
-        ],
-    )
+    batches = [f"{folder}/{partitions[str(batch_id)]}" for batch_id in batch_ids]
+    n_files = max((len(files.names(batch)) for batch in batches), default=1)
+
+    seconds = enumerate(batches, before_start - len(batches))
+    stampers = [partial(_stamp, files, batch, n_files, second) for second, batch in seconds]
+    if not all(concurrently(spark, *stampers)):
+        for batch in batches:
+            rows = spark.read.schema(table.drop(batch_col).schema).parquet(files.path(batch))
+            _write_as_newest(rows, files, f"ordered-{batch}", n_files)
+        folder = f"ordered-{folder}"
     return {
         "folder": folder,
         "schema": table.schema.simpleString(),
         "batch_ids": batch_ids,
-        "files_per_batch": files_per_batch,
+        "files_per_batch": n_files,
     }
 
 
@@ -115,11 +132,24 @@ def _write_batches(table: DataFrame, path: str, batch_col: str) -> None:
         writer.parquet(path)
 
 
-def _fill_and_stamp(files: Files, batch: str, names: list[str], n_files: int, millis: int) -> None:
-    fillers = [f"filler-{number}.parquet" for number in range(n_files - len(names))]
+def _stamp(files: Files, batch: str, n_files: int, second: int) -> bool:
+    """Top a batch up and set the time of its files. False if the file system ignores that."""
+    names = _top_up(files, batch, n_files)
+    for name in names:
+        files.set_modified(name, second * 1000)
+    return files.modified(names[0]) == second * 1000
+
+
+def _write_as_newest(rows: DataFrame, files: Files, batch: str, n_files: int) -> None:
+    rows.coalesce(n_files).write.options(**PARQUET_OPTIONS).parquet(files.path(batch))
+    _top_up(files, batch, n_files)
+    time.sleep(FILE_TIME_RESOLUTION_SECONDS)
+
+
+def _top_up(files: Files, batch: str, n_files: int) -> list[str]:
+    """Add empty files until a batch has ``n_files``, and return the names of all."""
+    written = [f"{batch}/{name}" for name in files.names(batch)]
+    fillers = [f"{batch}/filler-{number}.parquet" for number in range(n_files - len(written))]
     for filler in fillers:
-        files.create(f"{batch}/{filler}")
-    for name in names + fillers:
-        files.set_modified(f"{batch}/{name}", millis)
-    if files.modified(f"{batch}/{names[0]}") != millis:
-        raise OSError(f"replay needs a file system with settable times, which {files.root} lacks")
+        files.create(filler)
+    return written + fillers

@@ -23,6 +23,8 @@ class Stream:
         batch_ids: The source's own id of each batch, in order. Without them, a batch's id is the
             number that Spark gives it.
         settings: Spark settings for this stream, where the session does not have its own.
+        unfinished: Makes the same rows from a source that takes in nothing new. A restart runs
+            that first, so that a half-started batch is not joined to the one after it.
     """
 
     rows: DataFrame
@@ -30,6 +32,7 @@ class Stream:
     trigger: Mapping[str, Any] = field(default_factory=dict)
     batch_ids: tuple[int, ...] | None = None
     settings: Mapping[str, str] = field(default_factory=dict)
+    unfinished: Callable[[], DataFrame] | None = None
 
     def __post_init__(self) -> None:
         if not self.rows.isStreaming:
@@ -41,7 +44,8 @@ class Stream:
 
     def map(self, step: Callable[[DataFrame], DataFrame]) -> Stream:
         """The same batches with a transformation applied to their rows."""
-        return replace(self, rows=step(self.rows))
+        unfinished = (lambda: step(self.unfinished())) if self.unfinished else None
+        return replace(self, rows=step(self.rows), unfinished=unfinished)
 
     def with_settings(self, settings: Mapping[str, str]) -> Stream:
         return replace(self, settings={**self.settings, **settings})

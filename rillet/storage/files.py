@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import threading
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# HDFS refuses to rename onto an existing file, but a local file system would replace it.
+_RENAMING = threading.Lock()
+
 
 class Files:
     """The Hadoop file system that holds ``root``. Names are relative to that folder."""
@@ -21,7 +25,7 @@ class Files:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def exists(self, name: str) -> bool:
+    def exists(self, name: str = "") -> bool:
         return self._system.exists(self._locate(name))
 
     def names(self, folder: str) -> list[str]:
@@ -56,9 +60,10 @@ class Files:
 
     def put_in_place(self, draft: str, name: str) -> bool:
         """Give a finished file or folder its final name. False if the name is already taken."""
-        if self.exists(name):
-            return False
-        return self._system.rename(self._locate(draft), self._locate(name))
+        with _RENAMING:
+            if self.exists(name):
+                return False
+            return self._system.rename(self._locate(draft), self._locate(name))
 
     def make_folder(self, name: str = "") -> None:
         self._system.mkdirs(self._locate(name))

@@ -17,6 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from rillet.plans.reuse import concurrently
 from rillet.session import runs_on_one_machine, unless_configured
 from rillet.sources.stream import DEFAULT_NAME, Stream
+from rillet.storage.files import Files
 from rillet.storage.versioned import BatchKey
 
 # The job property in which Spark names the running query. The id lives in the checkpoint, so it
@@ -63,12 +64,17 @@ def start_sink(
         query_id = spark.sparkContext.getLocalProperty(QUERY_ID_PROPERTY) or checkpoint
         sink(MicroBatch(rows, BatchKey(query_id, epoch, stream.batch_id(epoch)), stream.name))
 
-    writer = stream.rows.writeStream.foreachBatch(deliver).outputMode(output_mode)
-    if stream.trigger:
-        writer = writer.trigger(**stream.trigger)
-    # A stream takes a copy of the session's settings when it starts.
-    with unless_configured(spark, stream.settings):
-        return writer.start(queryName=query_name, checkpointLocation=checkpoint)
+    def start(rows: DataFrame) -> StreamingQuery:
+        writer = rows.writeStream.foreachBatch(deliver).outputMode(output_mode)
+        if stream.trigger:
+            writer = writer.trigger(**stream.trigger)
+        # A stream takes a copy of the session's settings when it starts.
+        with unless_configured(spark, stream.settings):
+            return writer.start(queryName=query_name, checkpointLocation=checkpoint)
+
+    if stream.unfinished and Files(spark, checkpoint).exists():
+        run_to_end(start(stream.unfinished()))
+    return start(stream.rows)
 
 
 def run_to_end(*queries: StreamingQuery) -> None:

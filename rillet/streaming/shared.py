@@ -12,49 +12,62 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from rillet.errors import TrainerBusyError
+from rillet.errors import ConcurrentWriteError, TrainerBusyError
+from rillet.plans.small import small_table
 from rillet.sources.stream import Stream
-from rillet.storage.files import Files
-from rillet.streaming.batches import Sink, run_to_end
+from rillet.storage.versioned import VersionedTable
+from rillet.streaming.batches import Sink
 from rillet.streaming.bayes import NaiveBayesTrainer
 
 LEASE_SECONDS = 60
-RENEWAL_SECONDS = 10
+RENEWAL_SECONDS = 20
 
 
 class Lease:
     """The right to train a model, which holds across applications.
 
-    It is the newest of a series of numbered files. Its holder keeps touching it while the stream
-    runs, so the lease of an application that died lapses after ``LEASE_SECONDS``.
+    Its holder keeps extending it while the stream runs, so the lease of an application that died
+    lapses after ``LEASE_SECONDS``.
     """
 
     def __init__(self, spark: SparkSession, path: str, owner: str) -> None:
         """Take the lease, or raise ``TrainerBusyError`` if another owner holds it."""
-        self._files = Files(spark, path)
-        earlier = self._files.names("leases")
-        self._name = f"leases/{len(earlier):010d}"
-        is_held = bool(earlier) and self._held_by_other(f"leases/{earlier[-1]}", owner)
-        if is_held or not self._files.publish(self._name, owner.encode()):
-            raise TrainerBusyError(f"another application is training {path}")
+        self._table = VersionedTable(spark, f"{path}/lease")
+        self._owner = owner
+        while True:
+            self._version = self._table.version
+            for held in self._table.read_small(self._version):
+                if held["owner"] != owner and held["expires"] > time.time():
+                    raise TrainerBusyError(f"{held['owner']} is training {path}")
+            if self._extend(LEASE_SECONDS):
+                break
 
     def hold_while_running(self, query: StreamingQuery) -> threading.Thread:
-        def renew() -> None:
+        """Keep the lease until the stream ends. Should it be lost, the stream is stopped."""
+
+        def keep() -> None:
             with suppress(StreamingQueryException):
                 while not query.awaitTermination(RENEWAL_SECONDS):
-                    self._files.set_modified(self._name, int(time.time() * 1000))
+                    if not self._extend(LEASE_SECONDS):
+                        query.stop()
             self.release()
 
-        keeper = threading.Thread(target=renew, name="lease", daemon=True)
+        keeper = threading.Thread(target=keep, name="lease", daemon=True)
         keeper.start()
         return keeper
 
     def release(self) -> None:
-        self._files.set_modified(self._name, 0)
+        self._extend(-LEASE_SECONDS)
 
-    def _held_by_other(self, name: str, owner: str) -> bool:
-        is_fresh = time.time() - self._files.modified(name) / 1000 < LEASE_SECONDS
-        return is_fresh and self._files.read(name).decode() != owner
+    def _extend(self, seconds: float) -> bool:
+        """Let the lease end that long from now. False if someone else has taken it meanwhile."""
+        term = small_table([(self._owner, time.time() + seconds)], "owner string, expires double")
+        try:
+            self._table.replace(term, parent=self._version)
+        except ConcurrentWriteError:
+            return False
+        self._version += 1
+        return True
 
 
 class SharedModel(NaiveBayesTrainer):
@@ -91,8 +104,9 @@ class SharedModel(NaiveBayesTrainer):
 
     def run(self, stream: Stream, observers: Sequence[Sink] = ()) -> None:
         """Train on a stream that ends by itself, and return once the model is free again."""
-        query = self.start(stream, observers)
+        self._keeper = None
         try:
-            run_to_end(query)
+            super().run(stream, observers)
         finally:
-            self._keeper.join()
+            if self._keeper:
+                self._keeper.join()

@@ -18,6 +18,7 @@ from rillet.operators.tokens import (
     sparse_tokens,
     tokens,
 )
+from rillet.session import unless_configured
 from rillet.sources.stream import Stream
 from rillet.storage.settings import FixedSetting
 from rillet.storage.versioned import RunningTotals, VersionedTable
@@ -122,7 +123,10 @@ class FrequentWordsTrainer(Trainer):
     def learn(self, batch: MicroBatch) -> None:
         parent = self.state.version
         summary = update_frequent_words(self.state.read(parent), batch.rows, self.capacity)
-        self.state.replace(summary, batch.key, parent=parent)
+        # Spark cuts a ranking short before the shuffle only up to this many places.
+        places = {"spark.sql.optimizer.windowGroupLimitThreshold": str(self.capacity + 2)}
+        with unless_configured(summary.sparkSession, places):
+            self.state.replace(summary, batch.key, parent=parent)
 
     def frequent(self, min_share: float) -> DataFrame:
         """Every word with at least ``min_share`` of its label's rows, and few others."""

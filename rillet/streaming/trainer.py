@@ -100,8 +100,11 @@ class Trainer(ABC):
         return start_sink(stream, sink, checkpoint, query_name=self._query_name)
 
     def run(self, stream: Stream, observers: Sequence[Sink] = ()) -> None:
-        """Train on a stream that ends by itself, and wait for that."""
-        run_to_end(self.start(stream, observers))
+        """Train on a stream that ends by itself. A replay that is cut short is an error."""
+        query = self.start(stream, observers)
+        run_to_end(query)
+        if stream.batch_ids and not self.state.has(BatchKey(query.id, len(stream.batch_ids) - 1)):
+            raise RuntimeError(f"training of {self.path} was stopped before its last batch")
 
     def _screened_problem(self, rows: DataFrame) -> Column:
         """Built once per schema: for a small batch, building it takes longer than running it."""

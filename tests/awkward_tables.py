@@ -68,11 +68,11 @@ PROSE = {
 }
 
 
-def write_awkward_tables(folder: Path, *, keep=lambda name, rows: rows) -> str:
-    """Write every table; ``keep`` may thin out each one's rows."""
+def write_awkward_tables(folder: Path, *, edit=lambda name, rows: rows) -> str:
+    """Write every table; ``edit`` may change each one's rows."""
     for name, make_rows in _TABLES.items():
         generator = random.Random(name)
-        rows = keep(name, list(make_rows(generator)))
+        rows = edit(name, list(make_rows(generator)))
         generator.shuffle(rows)
         pq.write_table(small_table(rows, SCHEMAS[name]), folder / f"{name}.parquet")
     return str(folder)

@@ -25,6 +25,9 @@ WITH_SHUFFLE_PLAN = (
     "kmeans_per_feed_train",
 )
 
+# Jobs whose plans change once the classes no longer fit side by side in one aggregate.
+ALSO_WITH_MANY_CLASSES = ("nb_sparse_predict", "token_classify", "token_lookup", "nb_probabilities")
+
 ALSO_WITHOUT_ROWS = (
     "source_quarantine_points",
     "sink_live_table",
@@ -67,12 +70,28 @@ def tables_without_rows(spark, tmp_path_factory):
     def only_settings(name, rows):
         return rows if name in ("kmeans_starts", "vocabulary", "class_thresholds") else []
 
-    return write_awkward_tables(tmp_path_factory.mktemp("empty"), keep=only_settings)
+    return write_awkward_tables(tmp_path_factory.mktemp("empty"), edit=only_settings)
+
+
+@pytest.fixture(scope="module")
+def many_classes(spark, tmp_path_factory):
+    def label_by_id(name, rows):
+        at = {"labeled_points": 4, "sparse_points": 2}.get(name)
+        if at is None:
+            return rows
+        return [(*row[:at], row[0] / 2 if row[0] % 9 else None, *row[at + 1 :]) for row in rows]
+
+    return write_awkward_tables(tmp_path_factory.mktemp("many_classes"), edit=label_by_id)
 
 
 @pytest.fixture(scope="module")
-def comparisons(request, spark, sample_tables, awkward_tables, tables_without_rows):
-    tables = {"sample": sample_tables, "awkward": awkward_tables, "empty": tables_without_rows}
+def comparisons(request, spark, sample_tables, awkward_tables, tables_without_rows, many_classes):
+    tables = {
+        "sample": sample_tables,
+        "awkward": awkward_tables,
+        "empty": tables_without_rows,
+        "many classes": many_classes,
+    }
     without_broadcasts = spark.newSession()
     for key, value in NO_BROADCASTS.items():
         without_broadcasts.conf.set(key, value)
@@ -91,6 +110,7 @@ def comparisons(request, spark, sample_tables, awkward_tables, tables_without_ro
     [
         *product(EXPECTED, ["sample", "awkward"]),
         *product(WITH_SHUFFLE_PLAN, ["no broadcasts"]),
+        *product(ALSO_WITH_MANY_CLASSES, ["many classes"]),
         *product(ALSO_WITHOUT_ROWS, ["empty"]),
     ],
     ids=", ".join,
@@ -112,4 +132,4 @@ def test_missing_or_unsound_start_is_refused(spark, name, tmp_path):
         return [("main", 1, [[1.0]], [1.0])] if table == "kmeans_starts" else rows
 
     with pytest.raises(InvalidStartError, match="no start named 'fine'|unsound: bad_center"):
-        JOBS[name](spark, write_awkward_tables(tmp_path, keep=spoil))
+        JOBS[name](spark, write_awkward_tables(tmp_path, edit=spoil))

@@ -1,5 +1,8 @@
 """The multinomial model: its estimator, its trainer, and agreement with Spark's own."""
 
+import time
+from unittest import mock
+
 import numpy as np
 import pytest
 from pyspark.errors import PySparkException
@@ -20,7 +23,6 @@ from rillet.operators.class_stats import STATS_SCHEMA
 from rillet.operators.classifier_comparison import parameter_gap
 from rillet.operators.naive_bayes import JoinedClassifier
 from rillet.sources.inbox import Inbox
-from rillet.storage.files import Files
 from rillet.streaming.bayes import GroupedBayesTrainer
 from rillet.streaming.serving import LatestModelScorer
 from rillet.streaming.shared import LEASE_SECONDS, Lease
@@ -61,6 +63,13 @@ def test_ties_go_to_the_lowest_label(spark):
     assert {row.predictedLabel for row in scored.collect()} == {-1}
 
 
+def test_many_classes_are_scored_in_slices(spark):
+    ids = spark.range(3000, numPartitions=1)
+    points = ids.selectExpr("id AS label", "array(id, 3000 - id) AS features")
+    model = NaiveBayes(smoothing=0, rawPredictionCol="", probabilityCol="").fit(points)
+    assert model.transform(points).where("predictedLabel = label").count() == 3000
+
+
 def test_without_smoothing_an_unseen_feature_rules_a_class_out(spark):
     points = spark.createDataFrame([(0.0, [0.0] * 3), (1.0, [1.0, 1.0, 0.0])], POINTS)
     model = NaiveBayes(smoothing=0).fit(points)
@@ -251,7 +260,7 @@ def test_the_lease_of_a_dead_application_lapses(spark, folder):
     Lease(spark, folder, "dead")
     with pytest.raises(TrainerBusyError):
         Lease(spark, folder, "next")
-    files, name = Files(spark, folder), "leases/0000000000"
-    files.set_modified(name, files.modified(name) - 1000 * (LEASE_SECONDS + 1))
-    Lease(spark, folder, "next").release()
-    Lease(spark, folder, "last")
+    with mock.patch("rillet.streaming.shared.time") as clock:
+        clock.time.return_value = time.time() + LEASE_SECONDS + 1
+        Lease(spark, folder, "next").release()
+        Lease(spark, folder, "last")

@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 
 from rillet import TooLargeError
 from rillet.jobs.catalog import JOBS
+from rillet.operators.sketches import SUMMARY_SCHEMA, update_frequent_words
 from rillet.plans.aggregates import sum_vectors
 from rillet.plans.bounds import LARGEST_DEFAULT_BROADCAST, broadcast_limit, collect_bounded
 from rillet.plans.joins import lookup_join
 from rillet.plans.reuse import concurrently
+from rillet.plans.small import empty_frame
 from rillet.session import unless_configured
 from rillet.streaming.bayes import DeduplicatingTrainer
 from tests.helpers import assert_same_rows, plan_of
@@ -115,6 +117,12 @@ def test_top_lists_are_cut_before_the_shuffle(spark, awkward_tables, name):
     assert re.search("WindowGroupLimit.*Partial", plan_of(JOBS[name](spark, awkward_tables)))
 
 
+def test_frequent_words_are_cut_before_the_shuffle(spark):
+    words = spark.range(9).selectExpr("1D AS label", "string(id) AS word")
+    summary = update_frequent_words(empty_frame(spark, SUMMARY_SCHEMA), words, capacity=800)
+    assert re.search("WindowGroupLimit.*Partial", plan_of(summary))
+
+
 @pytest.mark.parametrize("name", ["kmeans_stream_vs_batch", "token_lookup", "nb_class_stats"])
 def test_generated_methods_are_short_enough_to_compile(spark, sample_tables, name, capsys):
     result = JOBS[name](spark, sample_tables)

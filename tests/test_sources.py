@@ -1,10 +1,12 @@
 """Replayed tables, watched folders and labeled text lines."""
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from rillet import Stream, replay, run_to_end, start_sink
 from rillet.sources.labeled_csv import parse_lines, read_lines, stream_lines
 from rillet.sources.tables import read_table, stream_table
+from rillet.storage.files import Files
 from tests.helpers import assert_same_rows, collect_stream, rows_of
 
 
@@ -14,7 +16,10 @@ def deliveries(stream, checkpoint):
     return seen
 
 
-def test_replay_keeps_batches_of_any_file_count_whole_and_in_order(spark, folder):
+@pytest.mark.parametrize("sets_file_times", [True, False])
+def test_replay_keeps_batches_whole_and_in_order(spark, folder, monkeypatch, sets_file_times):
+    if not sets_file_times:
+        monkeypatch.setattr(Files, "set_modified", lambda *_: None)
     batch_id = "CASE WHEN id = 5 THEN -3 WHEN id < 20 THEN 10 ELSE 9 END AS batch_id"
     table = spark.range(0, 200, 1, 40).selectExpr(batch_id, "id")
     expected = [(b, rows_of(table.where(f"batch_id = {b}"))) for b in (-3, 9, 10)]
@@ -23,6 +28,22 @@ def test_replay_keeps_batches_of_any_file_count_whole_and_in_order(spark, folder
     assert deliveries(replay(table, f"{folder}/input"), f"{folder}/second") == []
 
 
+@pytest.mark.parametrize("stopped_at", [0, 1])
+def test_a_stop_between_listing_and_logging_a_batch_joins_no_batches(spark, tmp_path, stopped_at):
+    def stop(batch):
+        assert batch.key.epoch < stopped_at
+
+    table = spark.range(4).selectExpr("id * 10 AS batch_id", "id")
+    stream = replay(table, f"{tmp_path}/input").map(lambda rows: rows.select("batch_id"))
+    with pytest.raises(StreamingQueryException):
+        run_to_end(start_sink(stream, stop, f"{tmp_path}/checkpoint"))
+    # Leaves the checkpoint as a stop does after the file source has noted the batch's files.
+    for name in (f"{stopped_at}", f".{stopped_at}.crc"):
+        (tmp_path / "checkpoint" / "offsets" / name).unlink(missing_ok=True)
+    expected = [(batch_id, [(batch_id,)]) for batch_id in range(10 * stopped_at, 40, 10)]
+    assert deliveries(stream, f"{tmp_path}/checkpoint") == expected
+
+
 def test_a_large_batch_is_read_by_many_tasks(spark, folder):
     stream = replay(spark.range(0, 100, 1, 4).selectExpr("0 AS batch_id", "id"), f"{folder}/input")
     tasks = []
