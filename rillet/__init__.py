@@ -12,6 +12,7 @@ from rillet.ml.naive_bayes import NaiveBayes, NaiveBayesModel
 from rillet.operators.centers import Centers
 from rillet.operators.tokens import TokenCounts
 from rillet.session import build_session
+from rillet.sources.inbox import Inbox
 from rillet.sources.replay import replay
 from rillet.sources.stream import Stream
 from rillet.storage.versioned import VersionedTable
@@ -24,6 +25,7 @@ from rillet.streaming.tokens import TokenCountTrainer
 __all__ = [
     "Centers",
     "ConcurrentWriteError",
+    "Inbox",
     "InvalidStartError",
     "KMeans",
     "KMeansModel",

@@ -89,6 +89,7 @@ def point_problem(
 
 
 def accepted(frame: DataFrame, problem: Column) -> DataFrame:
+    """The rows that have no problem."""
     return frame.where(problem.isNull())
 
 

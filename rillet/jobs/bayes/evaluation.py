@@ -25,26 +25,39 @@ CUTOFFS_PCT = range(5, 100, 5)
 def nb_holdout_confusion(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """Report the confusion matrix, with recall and precision, of a held-out fifth of the points."""
+    """Report the confusion matrix, with recall and precision, of a held-out fifth of the points.
+
+    One row per pair of true and predicted label that occurs, with its share of either.
+    """
     return confusion_matrix(*_held_out(Workspace(spark, data_dir, work_dir)))
 
 
 def nb_threshold_sweep(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """Count each class's held-out hits and misses at many cutoffs, to choose its threshold."""
+    """Count each class's held-out hits and misses at many cutoffs, to choose its threshold.
+
+    One row per label and cutoff from 5% to 95%. A point is flagged if the label's probability
+    reaches the cutoff.
+    """
     return threshold_sweep(*_held_out(Workspace(spark, data_dir, work_dir)), CUTOFFS_PCT)
 
 
 def nb_class_auc(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Measure how well each class's probability ranks the held-out points, as area under ROC."""
+    """Measure how well each class's probability ranks the held-out points, as area under ROC.
+
+    One row per label, accurate to 0.002. The area is null without positive or negative points.
+    """
     return class_auc(*_held_out(Workspace(spark, data_dir, work_dir)))
 
 
 def nb_smoothing_cross_validation(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """Choose the smoothing value by five-fold cross-validation."""
+    """Choose the smoothing value by five-fold cross-validation.
+
+    One row per candidate value and fold; ``is_best`` marks the value with the most correct points.
+    """
     points = training_points(Workspace(spark, data_dir, work_dir))
     fold = fold_of("point_id")
     return cross_validate_smoothing(points, fold, N_FOLDS, SMOOTHING_CANDIDATES, TERM_COUNTS)
@@ -53,7 +66,10 @@ def nb_smoothing_cross_validation(
 def nb_prediction_churn(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """Show how the predictions for all probes change from each batch's model to the next."""
+    """Show how the predictions for all probes change from each batch's model to the next.
+
+    For each model but the first, one row per pair of old and new label, unchanged pairs included.
+    """
     workspace = Workspace(spark, data_dir, work_dir)
     history = History(training_points(workspace), TERM_COUNTS)
     return prediction_churn(probe_counts(workspace), history)
@@ -62,7 +78,11 @@ def nb_prediction_churn(
 def nb_prequential_accuracy(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """Track accuracy and log loss on the stream, by testing on each batch before learning it."""
+    """Track accuracy and log loss on the stream, by testing on each batch before learning it.
+
+    One row per batch with valid points, except the first. Points of a label that the model does not
+    know yet count as wrong.
+    """
     workspace = Workspace(spark, data_dir, work_dir)
     trainer = NaiveBayesTrainer(spark, workspace.path("classifier"), TERM_COUNTS, quarantine=False)
     monitor = PrequentialMonitor(trainer, workspace.path("metrics"))
@@ -72,7 +92,10 @@ def nb_prequential_accuracy(
 
 
 def nb_batch_drift(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Watch for drift: how far each batch's features are from what their class had so far."""
+    """Watch for drift: how far each batch's features are from what their class had so far.
+
+    One row per batch and label, with the Kullback-Leibler divergence; it is null for a new label.
+    """
     workspace = Workspace(spark, data_dir, work_dir)
     path = workspace.path("classifier")
     trainer = DriftWatchingTrainer(spark, path, TERM_COUNTS, quarantine=False)
@@ -85,7 +108,11 @@ def nb_batch_drift(spark: SparkSession, data_dir: str, work_dir: str | None = No
 def nb_stream_batch_agreement(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """Check every streamed snapshot against a separate fit on the table's rows up to that batch."""
+    """Check every streamed snapshot against a separate fit on the table's rows up to that batch.
+
+    One row per batch with valid points. Both models score the last batch; in a healthy run they
+    never disagree, and their parameters differ only in the last digits.
+    """
     workspace = Workspace(spark, data_dir, work_dir)
     trainer = NaiveBayesTrainer(spark, workspace.path("classifier"), TERM_COUNTS, quarantine=False)
     with workspace.replay("labeled_points", "label", "features") as stream:

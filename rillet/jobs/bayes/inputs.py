@@ -15,10 +15,12 @@ N_FOLDS = 5
 
 
 def training_points(workspace: Workspace) -> DataFrame:
+    """The labeled points with a finite label and 16 finite, non-negative counts."""
     return valid_points(workspace.table("labeled_points"), TERM_COUNTS, non_negative=True)
 
 
 def probe_counts(workspace: Workspace) -> DataFrame:
+    """The probes with 16 finite, non-negative counts."""
     return valid_vectors(workspace.table("probe_points"), TERM_COUNTS, non_negative=True)
 
 

@@ -30,7 +30,11 @@ TRAINING_BATCHES = 3
 def document_language_confusion(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """Learn four languages from 16 word counts on a stream, and report the confusion matrix."""
+    """Learn four languages from 16 word counts on a stream, and report the confusion matrix.
+
+    One row per pair of true and predicted language among the held-out documents. This is the
+    shortest way through the library: features, a stream, a trainer, and scoring.
+    """
     workspace = Workspace(spark, data_dir, work_dir)
     documents, held_out = workspace.table("documents"), is_held_out("doc_id")
     path = workspace.path("classifier")
@@ -52,7 +56,10 @@ def document_language_confusion(
 def document_language_learned(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """Learn any languages from all words of a stream of documents, and classify held-out ones."""
+    """Learn any languages from all words of a stream of documents, and classify held-out ones.
+
+    One row per held-out document. The work folder keeps all that is needed to classify new text.
+    """
     workspace = Workspace(spark, data_dir, work_dir)
     held_out = is_held_out("doc_id")
     trainer = TextBayesTrainer(spark, workspace.path("classifier"), quarantine=False)

@@ -18,18 +18,27 @@ from rillet.sources.tables import TERM_COUNTS
 
 
 def nb_raw_scores(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Give every class's log joint score for each probe."""
+    """Give every class's log joint score for each probe.
+
+    One row per valid probe and label. Scores of one probe can be compared, but are not normalized.
+    """
     return _scores_by_class(Workspace(spark, data_dir, work_dir), raw_score="raw_scores")
 
 
 def nb_probabilities(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Give every class's log joint score and probability for each probe."""
+    """Give every class's log joint score and probability for each probe.
+
+    One row per valid probe and label. A probe's probabilities add up to 1, even for huge counts.
+    """
     workspace = Workspace(spark, data_dir, work_dir)
     return _scores_by_class(workspace, raw_score="raw_scores", probability="probabilities")
 
 
 def nb_predict(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Save a trained model, load it, and write the probes with their scores and predictions."""
+    """Save a trained model, load it, and write the probes with their scores and predictions.
+
+    One row per valid probe: the winning label, its rank as ``prediction``, and its probability.
+    """
     workspace = Workspace(spark, data_dir, work_dir)
     estimator = NaiveBayes(numFeatures=TERM_COUNTS, handleInvalid="skip")
     saved = workspace.new_path("saved_models")
@@ -49,7 +58,11 @@ def nb_predict(spark: SparkSession, data_dir: str, work_dir: str | None = None)
 def nb_predict_thresholds(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """Classify the probes under each set of decision thresholds, and report unusable thresholds."""
+    """Classify the probes under each set of decision thresholds, and report unusable thresholds.
+
+    One row per valid probe and rule set. A low threshold favors a class, which trades its precision
+    for recall.
+    """
     workspace = Workspace(spark, data_dir, work_dir)
     classifier = overall_classifier(workspace)
     rules = RuleSets.for_labels(workspace.table("class_thresholds"), classifier.labels)
@@ -62,7 +75,11 @@ def nb_predict_thresholds(
 def nb_predict_unsmoothed(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """Classify without smoothing, so that a feature which a class never had rules it out."""
+    """Classify without smoothing, so that a feature which a class never had rules it out.
+
+    One row per valid probe, with the number of classes left. If none is, the lowest label is
+    predicted, with a null probability.
+    """
     workspace = Workspace(spark, data_dir, work_dir)
     classifier = overall_classifier(workspace).with_smoothing(0)
     outputs = ["n_possible", "predicted_label", "probability"]
@@ -72,7 +89,10 @@ def nb_predict_unsmoothed(
 def nb_per_feed_predict(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """Classify each probe with its own feed's model, or with the overall one for a new feed."""
+    """Classify each probe with its own feed's model, or with the overall one for a new feed.
+
+    One row per valid probe; ``own_model`` tells which of the two it was.
+    """
     workspace = Workspace(spark, data_dir, work_dir)
     stats = checkpointed(class_stats(training_points(workspace), TERM_COUNTS, by=["feed_id"]))
     scored = classify_by_group(probe_counts(workspace), stats, "feed_id", TERM_COUNTS)

@@ -19,7 +19,10 @@ FEATURES_PER_CLASS = 20
 def nb_sparse_stream_train(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """Train on the stream of wide sparse points, quarantine bad ones, and publish the model."""
+    """Train on the stream of wide sparse points, quarantine bad ones, and publish the model.
+
+    One row per label and feature that it has had, and one with index -1 for all its other features.
+    """
     workspace = Workspace(spark, data_dir, work_dir)
     trainer = SparseBayesTrainer(spark, workspace.path("classifier"), SPARSE_FEATURES)
     with workspace.replay("sparse_points") as points:
@@ -28,7 +31,10 @@ def nb_sparse_stream_train(
 
 
 def nb_sparse_predict(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Classify the sparse points that have no label, with a model of those that have one."""
+    """Classify the sparse points that have no label, with a model of those that have one.
+
+    One row per sound point without a label, with the winning label and its probability.
+    """
     workspace = Workspace(spark, data_dir, work_dir)
     points = valid_sparse_counts(workspace.table("sparse_points"), SPARSE_FEATURES)
     unlabeled = sparse_entries(points.where(F.isnull("label")), ["sample_id"])
@@ -38,7 +44,11 @@ def nb_sparse_predict(spark: SparkSession, data_dir: str, work_dir: str | None =
 def nb_sparse_top_features(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """Explain the wide model by the 20 features that most set each class apart from the rest."""
+    """Explain the wide model by the 20 features that most set each class apart from the rest.
+
+    One row per label and place. ``lift`` is how many times likelier the feature is in that class
+    than in all others together.
+    """
     table = Workspace(spark, data_dir, work_dir).table("sparse_points")
     return _fit(valid_sparse_counts(table, SPARSE_FEATURES)).top_features(FEATURES_PER_CLASS)
 

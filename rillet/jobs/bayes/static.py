@@ -29,14 +29,20 @@ SELF_TRAINING_ITERATIONS = 5
 
 
 def nb_class_stats(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Sum each batch of labeled points up into row counts and feature sums per class."""
+    """Sum each batch of labeled points up into row counts and feature sums per class.
+
+    One row per batch, label and feature. No model changes; the batches add up to the whole table.
+    """
     points = training_points(Workspace(spark, data_dir, work_dir))
     stats = class_stats(points, TERM_COUNTS, by=["batch_id"])
     return sums_by_position(stats, "batch_id", "label", "pos", "n_rows", "feature_sum")
 
 
 def nb_merge_stats(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Merge the class statistics that other trainers sent in, each once, into one state."""
+    """Merge the class statistics that other trainers sent in, each once, into one state.
+
+    One row per label and feature, with the number of deltas merged. Unsound ones are quarantined.
+    """
     workspace = Workspace(spark, data_dir, work_dir)
     merged, invalid = _merged_deltas(workspace), _invalid_deltas(workspace)
     state = workspace.publish("state", merged, quarantine=invalid)
@@ -44,7 +50,11 @@ def nb_merge_stats(spark: SparkSession, data_dir: str, work_dir: str | None = No
 
 
 def nb_update(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Update a stored state with the labeled points as one chunk, and tell what changed."""
+    """Update a stored state with the labeled points as one chunk, and tell what changed.
+
+    The state starts from the merged deltas. One row per label and feature, marked as inserted,
+    updated or unchanged. Running the job again in its work folder changes nothing.
+    """
     workspace = Workspace(spark, data_dir, work_dir)
     trainer = NaiveBayesTrainer(spark, workspace.path("classifier"), TERM_COUNTS)
     workspace.publish("quarantine", _invalid_deltas(workspace))
@@ -56,7 +66,10 @@ def nb_update(spark: SparkSession, data_dir: str, work_dir: str | None = None) -
 
 
 def nb_resmooth_model(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Read one set of saved statistics as models under several smoothing values."""
+    """Read one set of saved statistics as models under several smoothing values.
+
+    One row per smoothing, label and feature. Without smoothing, ``theta`` can be minus infinity.
+    """
     classifier = load_classifier(_merged_deltas(Workspace(spark, data_dir, work_dir)), TERM_COUNTS)
     models = (
         classifier.with_smoothing(value).to_frame(spark).withColumn("smoothing", F.lit(value))
@@ -67,7 +80,10 @@ def nb_resmooth_model(spark: SparkSession, data_dir: str, work_dir: str | None =
 
 
 def nb_fit(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Fit a fresh model on the stored dense and sparse vectors, through the estimator."""
+    """Fit a fresh model on the stored dense and sparse vectors, through the estimator.
+
+    One row per label and feature, and none if no vector is valid.
+    """
     vectors = Workspace(spark, data_dir, work_dir).table("stored_vectors")
     estimator = NaiveBayes(numFeatures=TERM_COUNTS, handleInvalid="skip")
     try:
@@ -78,7 +94,10 @@ def nb_fit(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> D
 
 
 def nb_log_priors(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Give each class's size and smoothed log prior, to see how skewed the labels are."""
+    """Give each class's size and smoothed log prior, to see how skewed the labels are.
+
+    One row per label of the valid labeled points.
+    """
     model = overall_classifier(Workspace(spark, data_dir, work_dir)).to_frame(spark)
     return model.select("label", "class_index", "n_rows", "pi")
 
@@ -86,13 +105,20 @@ def nb_log_priors(spark: SparkSession, data_dir: str, work_dir: str | None = Non
 def nb_log_likelihoods(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """Give each feature's smoothed log probability per class, to see what a class looks like."""
+    """Give each feature's smoothed log probability per class, to see what a class looks like.
+
+    One row per label of the valid labeled points and feature.
+    """
     model = overall_classifier(Workspace(spark, data_dir, work_dir)).to_frame(spark)
     return theta_by_position(model, "label", "pos", "class_index", "theta")
 
 
 def nb_self_train(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Refine the classifier with the unlabeled probes, shared out by their class probabilities."""
+    """Refine the classifier with the unlabeled probes, shared out by their class probabilities.
+
+    Returns the model after five iterations, one row per label and feature. ``class_weight`` is the
+    label's own rows plus its shares of the probes.
+    """
     workspace = Workspace(spark, data_dir, work_dir)
     supervised = overall_classifier(workspace)
     refined = self_train(supervised, probe_counts(workspace), SELF_TRAINING_ITERATIONS)

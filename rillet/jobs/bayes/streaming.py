@@ -23,7 +23,11 @@ TEXT_FILES_PER_CORE_AND_BATCH = 4
 
 
 def nb_stream_train(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Train the classifier on the labeled stream, quarantine bad points, and publish the model."""
+    """Train the classifier on the labeled stream, quarantine bad points, and publish the model.
+
+    One row per label and feature, with the log prior ``pi`` and the log probability ``theta``. The
+    model equals one fit on the whole table, wherever the batches fall.
+    """
     workspace = Workspace(spark, data_dir, work_dir)
     trainer = NaiveBayesTrainer(spark, workspace.path("classifier"), TERM_COUNTS)
     with workspace.replay("labeled_points") as points:
@@ -34,7 +38,11 @@ def nb_stream_train(spark: SparkSession, data_dir: str, work_dir: str | None = N
 def nb_shared_model_train(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """Train one named model on the labeled points and then on the stored vectors."""
+    """Train one named model on the labeled points and then on the stored vectors.
+
+    Returns the model of both streams, one row per label and feature. It can be read between them,
+    and no other trainer can start on it while one runs.
+    """
     workspace = Workspace(spark, data_dir, work_dir)
     model = SharedModel(spark, workspace.path("models"), "shared", TERM_COUNTS)
     for table in ("labeled_points", "stored_vectors"):
@@ -46,7 +54,11 @@ def nb_shared_model_train(
 def nb_csv_stream_train(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """Train the classifier on a folder of comma-separated text files, quarantining bad lines."""
+    """Train the classifier on a folder of comma-separated text files, quarantining bad lines.
+
+    The table of lines is first written out as those files. Returns the model, one row per label and
+    feature.
+    """
     workspace = Workspace(spark, data_dir, work_dir)
     path = workspace.path("classifier")
     trainer = NaiveBayesTrainer(spark, path, CSV_FEATURES, screen=F.col("reason"))
@@ -61,7 +73,10 @@ def nb_csv_stream_train(
 def nb_stream_train_once(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """Train on a stream that repeats points, counting each by its first valid delivery."""
+    """Train on a stream that repeats points, counting each by its first valid delivery.
+
+    Returns the model, one row per label and feature. A damaged delivery does not block a later one.
+    """
     workspace = Workspace(spark, data_dir, work_dir)
     path = workspace.path("classifier")
     trainer = DeduplicatingTrainer(spark, path, TERM_COUNTS, "point_id", quarantine=False)
@@ -73,7 +88,10 @@ def nb_stream_train_once(
 def nb_model_snapshots(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """Keep the classifier as it stood after every batch, and return all those versions."""
+    """Keep the classifier as it stood after every batch, and return all those versions.
+
+    One row per batch, label seen so far and feature. A late label can shift ``class_index``.
+    """
     workspace = Workspace(spark, data_dir, work_dir)
     trainer = NaiveBayesTrainer(spark, workspace.path("classifier"), TERM_COUNTS, quarantine=False)
     with workspace.replay("labeled_points", "label", "features") as points:
@@ -85,7 +103,10 @@ def nb_model_snapshots(
 
 
 def nb_per_feed_train(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Train a separate classifier for every feed from one stream, and publish them as a table."""
+    """Train a separate classifier for every feed from one stream, and publish them as a table.
+
+    One row per feed, label seen in that feed, and feature. Points without a feed are left out.
+    """
     workspace = Workspace(spark, data_dir, work_dir)
     path = workspace.path("classifiers")
     trainer = GroupedBayesTrainer(spark, path, TERM_COUNTS, "feed_id", quarantine=False)
@@ -96,7 +117,11 @@ def nb_per_feed_train(spark: SparkSession, data_dir: str, work_dir: str | None =
 
 
 def nb_score_latest(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Score the probe stream with the newest classifier while the labeled stream trains it."""
+    """Score the probe stream with the newest classifier while the labeled stream trains it.
+
+    One row per valid probe, scored by the model of all training batches up to its own. Probes that
+    are invalid, or come before any model, go to the quarantine instead.
+    """
     workspace = Workspace(spark, data_dir, work_dir)
     trainer = NaiveBayesTrainer(spark, workspace.path("classifier"), TERM_COUNTS, quarantine=False)
     scorer = LatestModelScorer(trainer, workspace.path("scoring"), "probe_id")
@@ -111,7 +136,11 @@ def nb_score_latest(spark: SparkSession, data_dir: str, work_dir: str | None = N
 def stream_fanout_train(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """Feed one stream to the classifier, token counts and a distinct count, and reconcile them."""
+    """Feed one stream to the classifier, token counts and a distinct count, and reconcile them.
+
+    One row per batch with figures from all three tables. They are in step if ``token_total`` is 16
+    times ``model_rows``, and ``model_rows`` grows by ``n_rows``.
+    """
     workspace = Workspace(spark, data_dir, work_dir)
     consumers = ReconciledFanOut(spark, workspace.path("consumers"), TERM_COUNTS)
     with workspace.replay("labeled_points", "label", "features") as points:

@@ -24,7 +24,11 @@ LINE_ITEM_FEATURES = ("l_quantity", "l_discount", "l_tax", "l_linenumber")
 def feature_string_index(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """Map each word of the stream to its position in the fixed vocabulary."""
+    """Map each word of the stream to its position in the fixed vocabulary.
+
+    One row per input row with a known word. Words match exactly, and unknown ones never extend the
+    vocabulary, so an index means the same for the life of a model.
+    """
     workspace = Workspace(spark, data_dir, work_dir)
     with workspace.replay("labeled_words") as words:
         stream = words.map(lambda rows: index_strings(rows, workspace.table("vocabulary")))
@@ -36,7 +40,10 @@ def feature_string_index(
 
 
 def feature_assemble(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Pack four numeric columns of each line item into one feature vector."""
+    """Pack four numeric columns of each line item into one feature vector.
+
+    One row per line item whose four values are finite. They are passed on unchanged.
+    """
     workspace = Workspace(spark, data_dir, work_dir)
     items, problem = workspace.table("lineitem"), assembly_problem(LINE_ITEM_FEATURES)
     workspace.publish("quarantine", rejected(items, problem))
@@ -47,7 +54,10 @@ def feature_assemble(spark: SparkSession, data_dir: str, work_dir: str | None =
 def feature_labeled_point(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """Convert the stored dense and sparse vectors into labeled points with dense features."""
+    """Convert the stored dense and sparse vectors into labeled points with dense features.
+
+    One row per sound vector with a label. Equal vectors give equal features in either form.
+    """
     workspace = Workspace(spark, data_dir, work_dir)
     stored = workspace.table("stored_vectors")
     workspace.publish("quarantine", rejected(stored, point_problem(stored, TERM_COUNTS)))
@@ -55,7 +65,10 @@ def feature_labeled_point(
 
 
 def stream_map_concat(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Double every word by a stateless projection, streaming the table's files where they lie."""
+    """Double every word by a stateless projection, streaming the table's files where they lie.
+
+    One row per input row, with the word, a space and the word again.
+    """
     workspace = Workspace(spark, data_dir, work_dir)
     words = stream_table(spark, data_dir, "labeled_words")
     stream = words.map(lambda rows: rows.select("message_id", doubled("word").alias("doubled")))

@@ -20,7 +20,10 @@ EVENT_BATCHES = 3
 def sink_foreach_batch(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """Double each word of the stream, and hand every batch to a callback that stores it."""
+    """Double each word of the stream, and hand every batch to a callback that stores it.
+
+    Returns what the callback stored: one row per input row, also after a restart.
+    """
     workspace = Workspace(spark, data_dir, work_dir)
     schema = "batch_id bigint, message_id bigint, doubled string"
     stored = VersionedTable(spark, workspace.path("doubled"), schema)
@@ -37,7 +40,10 @@ def sink_foreach_batch(
 
 
 def sink_console(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Preview the stream of words by printing up to 20 rows of each batch, and return those."""
+    """Preview the stream of words by printing up to 20 rows of each batch, and return those.
+
+    Which rows are shown is left to Spark, so that a preview need not read the whole batch.
+    """
     workspace = Workspace(spark, data_dir, work_dir)
     with workspace.replay("labeled_words") as words:
         console = ConsoleSink(spark, workspace.path("shown"), words.rows.schema)
@@ -48,7 +54,10 @@ def sink_console(spark: SparkSession, data_dir: str, work_dir: str | None = None
 def sink_batch_distinct_count(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """Report the exact number of different labeled points in each batch, broken ones too."""
+    """Report the exact number of different labeled points in each batch, broken ones too.
+
+    One row per batch. Nothing carries over, so a point from an earlier batch counts again.
+    """
     workspace = Workspace(spark, data_dir, work_dir)
     sink = DistinctCountSink(spark, workspace.path("metrics"))
     with workspace.replay("labeled_points", "label", "features") as points:
@@ -59,7 +68,10 @@ def sink_batch_distinct_count(
 def sink_batch_distinct_vectors(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """Count the different labeled vectors in each batch; equal dense and sparse ones are one."""
+    """Count the different labeled vectors in each batch; equal dense and sparse ones are one.
+
+    One row per batch, over its sound vectors. A missing label counts as a label of its own.
+    """
     workspace = Workspace(spark, data_dir, work_dir)
     sink = DistinctCountSink(spark, workspace.path("metrics"), report=None)
     with workspace.replay("stored_vectors", "label", "features") as stored:
@@ -71,7 +83,10 @@ def sink_batch_distinct_vectors(
 def sink_distinct_approx(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """Estimate the different labeled points per batch and so far, in state of a fixed size."""
+    """Estimate the different labeled points per batch and so far, in state of a fixed size.
+
+    One row per batch. The row count is exact; the estimates are typically within 1%.
+    """
     workspace = Workspace(spark, data_dir, work_dir)
     sink = ApproxDistinctSink(spark, workspace.path("metrics"))
     with workspace.replay("labeled_points", "label", "features") as points:
@@ -80,7 +95,10 @@ def sink_distinct_approx(
 
 
 def sink_live_table(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Publish the running number of events per type as a live table, and return that table."""
+    """Publish the running number of events per type as a live table, and return that table.
+
+    The events arrive in three batches, and the table is replaced after each. Null is a type too.
+    """
     workspace = Workspace(spark, data_dir, work_dir)
     batched = with_hashed_batches(workspace.table("events"), "event_id", EVENT_BATCHES)
 

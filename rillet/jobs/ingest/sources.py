@@ -17,7 +17,11 @@ from rillet.streaming.sinks import DeliveryLog, TableSink, split_by_validity
 def source_micro_batches(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """Replay the labeled points batch by batch, and log each batch's size and late rows."""
+    """Replay the labeled points batch by batch, and log each batch's size and late rows.
+
+    One row per batch, in delivery order. A row is late if its event time lies before the latest one
+    of all earlier batches; it is delivered all the same.
+    """
     workspace = Workspace(spark, data_dir, work_dir)
     log = DeliveryLog(spark, workspace.path("deliveries"), "event_ts")
     with workspace.replay("labeled_points", "event_ts") as points:
@@ -28,7 +32,11 @@ def source_micro_batches(
 def source_labeled_csv(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """Load text lines as a table of labeled points and a quarantine, and tell each line's fate."""
+    """Load text lines as a table of labeled points and a quarantine, and tell each line's fate.
+
+    One row per line. A line is accepted if it is four numbers and a label; any other has a null
+    label and null features, and never stops the job.
+    """
     workspace = Workspace(spark, data_dir, work_dir)
     parsed = parse_lines(workspace.table("point_lines"), CSV_FEATURES)
     good = parsed.where("reason IS NULL").select("line_id", "label", "features")
@@ -46,7 +54,11 @@ def source_labeled_csv(
 def source_quarantine_points(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """Split the labeled stream into a clean table and a quarantine, and sum the quarantine up."""
+    """Split the labeled stream into a clean table and a quarantine, and sum the quarantine up.
+
+    One row per rejected point and batch, with the first rule that it breaks and its number of
+    copies.
+    """
     workspace = Workspace(spark, data_dir, work_dir)
     with workspace.replay("labeled_points") as points:
         problem = point_problem(points.rows, TERM_COUNTS, non_negative=True)

@@ -22,7 +22,10 @@ LEARNED_CLUSTERS = 10
 
 
 def kmeans_fit(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Fit four clusters through the estimator, as one mini-batch step from the first vectors."""
+    """Fit four clusters through the estimator, as one mini-batch step from the first vectors.
+
+    One row per cluster and coordinate, with the cluster's weight.
+    """
     model = _fit_from_first_vectors(Workspace(spark, data_dir, work_dir), FIT_CLUSTERS)
     centers = model.to_frame(spark) if model else empty_frame(spark, CENTERS_SCHEMA)
     return coords_by_position(centers, *CENTER_COLUMNS)
@@ -31,7 +34,10 @@ def kmeans_fit(spark: SparkSession, data_dir: str, work_dir: str | None = None)
 def kmeans_label_tokens(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """Count each label's vectors per cluster: as tokens, clusters keep the count table bounded."""
+    """Count each label's vectors per cluster: as tokens, clusters keep the count table bounded.
+
+    One row per label and each of 16 clusters. Vectors without a label only shape the centers.
+    """
     workspace = Workspace(spark, data_dir, work_dir)
     model = _fit_from_first_vectors(workspace, TOKEN_CLUSTERS)
     if not model:
@@ -50,7 +56,10 @@ def kmeans_label_tokens(
 def embedding_clusters_learned(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, seed: int = 0
 ) -> DataFrame:
-    """Find ten clusters without given centers, publish them, and assign every vector."""
+    """Find ten clusters without given centers, publish them, and assign every vector.
+
+    One row per valid vector. The same ``seed`` gives the same starts.
+    """
     workspace = Workspace(spark, data_dir, work_dir)
     vectors = _valid_embeddings(workspace)
     centers = learn_clusters(vectors, LEARNED_CLUSTERS, "vec_id", seed)

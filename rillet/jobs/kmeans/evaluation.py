@@ -26,7 +26,10 @@ BATCH_MODEL_ITERATIONS = 10
 
 
 def kmeans_outliers(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """List the 20 readings farthest from their center in each cluster."""
+    """List the 20 readings farthest from their center in each cluster.
+
+    One row per cluster and place, farthest first, under the final centers.
+    """
     workspace = Workspace(spark, data_dir, work_dir)
     centers = train_on_readings(workspace).centers()
     return farthest_points(readings(workspace), centers, "reading_id", OUTLIERS_PER_CLUSTER)
@@ -35,14 +38,20 @@ def kmeans_outliers(spark: SparkSession, data_dir: str, work_dir: str | None = N
 def kmeans_distance_quantiles(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """Estimate percentiles of the squared distance in each cluster, to set outlier limits."""
+    """Estimate percentiles of the squared distance in each cluster, to set outlier limits.
+
+    One row per cluster with readings for each of the 50th, 90th and 99th percentile.
+    """
     workspace = Workspace(spark, data_dir, work_dir)
     centers = train_on_readings(workspace).centers()
     return distance_quantiles(readings(workspace), centers, DISTANCE_PERCENTILES)
 
 
 def kmeans_silhouette(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Tell how well each cluster is set off from the others, by its mean silhouette."""
+    """Tell how well each cluster is set off from the others, by its mean silhouette.
+
+    One row per cluster with readings. Near 1 it stands apart; near 0 it overlaps a neighbor.
+    """
     workspace = Workspace(spark, data_dir, work_dir)
     return silhouette(readings(workspace), train_on_readings(workspace).centers())
 
@@ -50,7 +59,10 @@ def kmeans_silhouette(spark: SparkSession, data_dir: str, work_dir: str | None =
 def kmeans_reassignment(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """Count how many assignments made on arrival have gone stale under the final centers."""
+    """Count how many assignments made on arrival have gone stale under the final centers.
+
+    One row per batch and pair of arrival and final cluster, unchanged pairs included.
+    """
     workspace = Workspace(spark, data_dir, work_dir)
     trainer = train_on_readings(workspace)
     return reassignments(readings(workspace), trainer.centers_on_arrival(), trainer.centers())
@@ -59,7 +71,10 @@ def kmeans_reassignment(
 def kmeans_stream_vs_batch(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """Compare the streamed model with ten full iterations from the same start."""
+    """Compare the streamed model with ten full iterations from the same start.
+
+    One row per cluster: how far apart its two centers are, and its readings under each and both.
+    """
     workspace = Workspace(spark, data_dir, work_dir)
     start, points = named_start(workspace), readings(workspace)
     streamed, iterated = concurrently(
@@ -74,7 +89,10 @@ def kmeans_stream_vs_batch(
 def kmeans_compare_starts(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """Train every sound start on one stream and compare their final costs, to choose k."""
+    """Train every sound start on one stream and compare their final costs, to choose k.
+
+    One row per sound start. The others are listed, with their faults, in ``refused_starts``.
+    """
     workspace = Workspace(spark, data_dir, work_dir)
     table = workspace.table("kmeans_starts")
     refused = with_start_status(table, MEASUREMENTS).where(F.col("status") != SOUND)

@@ -20,6 +20,7 @@ RANDOM_START_SEED = 63
 
 
 def readings(workspace: Workspace) -> DataFrame:
+    """The unlabeled points with 5 finite measurements."""
     return valid_vectors(workspace.table("unlabeled_points"), MEASUREMENTS)
 
 

@@ -29,7 +29,10 @@ SETTLED_DISTANCE = 0.0001
 def kmeans_init_explicit(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """Check the starts that users handed in, and store each sound one as a model to train."""
+    """Check the starts that users handed in, and store each sound one as a model to train.
+
+    One row per cluster of a sound start. Any other start gives one row that names its first fault.
+    """
     workspace = Workspace(spark, data_dir, work_dir)
     starts = workspace.table("kmeans_starts")
     for name, start in load_sound_starts(starts, MEASUREMENTS).items():
@@ -40,7 +43,10 @@ def kmeans_init_explicit(
 def kmeans_init_random(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """Draw and store a seeded random start, and count the readings that each center attracts."""
+    """Draw and store a seeded random start, and count the readings that each center attracts.
+
+    One row per cluster and coordinate. A center that attracts nothing would never move.
+    """
     workspace = Workspace(spark, data_dir, work_dir)
     start = KMeansTrainer(spark, workspace.path("kmeans"), random_start(RANDOM_CLUSTERS)).centers()
     (totals,) = cluster_totals(readings(workspace), [start])
@@ -49,7 +55,10 @@ def kmeans_init_random(
 
 
 def kmeans_nearest(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Find each reading's nearest center among the many of the start named fine."""
+    """Find each reading's nearest center among the many of the start named fine.
+
+    One row per valid reading, with the squared distance. Ties go to the lowest cluster.
+    """
     workspace = Workspace(spark, data_dir, work_dir)
     nearest = with_nearest(readings(workspace), named_start(workspace, "fine"))
     return nearest.select("reading_id", "cluster_id", "sq_dist")
@@ -58,7 +67,10 @@ def kmeans_nearest(spark: SparkSession, data_dir: str, work_dir: str | None = No
 def kmeans_cluster_stats(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """Count and sum the readings nearest to each starting center, without moving it."""
+    """Count and sum the readings nearest to each starting center, without moving it.
+
+    One row per cluster with readings and coordinate.
+    """
     workspace = Workspace(spark, data_dir, work_dir)
     stats = cluster_stats(readings(workspace), named_start(workspace))
     sums = by_position(stats, "sums", "feature_sum")
@@ -66,7 +78,10 @@ def kmeans_cluster_stats(
 
 
 def kmeans_update(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Apply all readings as one mini-batch to a stored model, which gains one new version."""
+    """Apply all readings as one mini-batch to a stored model, which gains one new version.
+
+    One row per cluster and coordinate. Running the job again in its work folder changes nothing.
+    """
     workspace = Workspace(spark, data_dir, work_dir)
     start = named_start(workspace, "fine")
     trainer = KMeansTrainer(spark, workspace.path("kmeans"), start, quarantine=False)
@@ -75,7 +90,10 @@ def kmeans_update(spark: SparkSession, data_dir: str, work_dir: str | None = Non
 
 
 def kmeans_converge(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Repeat full k-means iterations over the readings until the centers settle, 20 at most."""
+    """Repeat full k-means iterations over the readings until the centers settle, 20 at most.
+
+    One row per cluster and coordinate, with the iterations that were run and whether they settled.
+    """
     workspace = Workspace(spark, data_dir, work_dir)
     start = named_start(workspace)
     (run,) = converge(readings(workspace), [start], MAX_ITERATIONS, SETTLED_DISTANCE)

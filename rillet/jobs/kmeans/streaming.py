@@ -36,7 +36,11 @@ DELIVERIES_BETWEEN_RESTARTS = 2
 def kmeans_stream_train(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """Train k-means on the stream from given centers, quarantine bad points, and publish it."""
+    """Train k-means on the stream from given centers, quarantine bad points, and publish it.
+
+    It begins with the start named main. One row per cluster and coordinate, with the cluster's
+    weight.
+    """
     workspace = Workspace(spark, data_dir, work_dir)
     trainer = KMeansTrainer(spark, workspace.path("kmeans"), named_start(workspace))
     with workspace.replay("unlabeled_points") as points:
@@ -48,7 +52,10 @@ def kmeans_stream_train(
 def kmeans_random_stream_train(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """Train models with 1 and 8 clusters on one stream, from seeded random centers."""
+    """Train models with 1 and 8 clusters on one stream, from seeded random centers.
+
+    One row per model, cluster and coordinate, with both the drawn and the final value.
+    """
     workspace = Workspace(spark, data_dir, work_dir)
     trainer = train_on_readings(workspace, {str(k): random_start(k) for k in RANDOM_START_SIZES})
     final = workspace.publish("models", centers_table(trainer.all_centers()))
@@ -87,13 +94,19 @@ def kmeans_timed_stream_train(
 def kmeans_model_snapshots(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """Keep the centers and weights after every batch, to follow how the clusters move."""
+    """Keep the centers and weights after every batch, to follow how the clusters move.
+
+    One row per batch, cluster and coordinate, with the points that the cluster got in that batch.
+    """
     snapshots = train_on_readings(Workspace(spark, data_dir, work_dir)).state.read_by_batch()
     return coords_by_position(snapshots, "batch_id", *CENTER_COLUMNS, "n_points")
 
 
 def kmeans_predict(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Save the streamed model, load it, and write every reading with its final cluster."""
+    """Save the streamed model, load it, and write every reading with its final cluster.
+
+    One row per valid reading; the others are quarantined.
+    """
     workspace = Workspace(spark, data_dir, work_dir)
     saved = workspace.new_path("saved_models")
     train_on_readings(workspace).model().setHandleInvalid("skip").save(saved)
@@ -108,7 +121,10 @@ def kmeans_predict(spark: SparkSession, data_dir: str, work_dir: str | None = No
 def kmeans_score_latest(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """Assign each reading with the centers that it arrives to, then learn from its batch."""
+    """Assign each reading with the centers that it arrives to, then learn from its batch.
+
+    One row per valid reading, with its cluster and squared distance. Later batches never change it.
+    """
     workspace = Workspace(spark, data_dir, work_dir)
     start = named_start(workspace)
     trainer = KMeansTrainer(spark, workspace.path("kmeans"), start, quarantine=False)
@@ -122,7 +138,10 @@ def kmeans_score_latest(
 def kmeans_per_feed_train(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """Train a separate k-means model for every feed, and publish them as one table."""
+    """Train a separate k-means model for every feed, and publish them as one table.
+
+    All begin with the start named main. One row per feed, cluster and coordinate.
+    """
     workspace = Workspace(spark, data_dir, work_dir)
     start, path = named_start(workspace), workspace.path("kmeans")
     trainer = GroupedKMeansTrainer(spark, path, start, "feed_id", quarantine=False)

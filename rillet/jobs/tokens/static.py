@@ -21,7 +21,10 @@ from rillet.sources.tables import MEASUREMENTS, SPARSE_FEATURES, TERM_COUNTS
 
 
 def token_explode(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Turn each stored vector into one labeled token per element, zeros included."""
+    """Turn each stored vector into one labeled token per element, zeros included.
+
+    Every sound vector with a label gives 16 rows, in whichever form it was stored.
+    """
     points = valid_points(Workspace(spark, data_dir, work_dir).table("stored_vectors"), TERM_COUNTS)
     return tokens(points, ["vector_id", "label"]).select("vector_id", "pos", "label", "token_value")
 
@@ -29,18 +32,27 @@ def token_explode(spark: SparkSession, data_dir: str, work_dir: str | None = Non
 def token_label_totals(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """Total the token counts per label, and tell how many different tokens each label has."""
+    """Total the token counts per label, and tell how many different tokens each label has.
+
+    One row per label. The total counts tokens, so it is 16 times the label's points.
+    """
     return TokenCounts(_count_table(Workspace(spark, data_dir, work_dir))).label_totals()
 
 
 def token_filter(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Cut the token counts down to the rows that the probes need."""
+    """Cut the token counts down to the rows that the probes need.
+
+    One row per label and token that some valid probe holds: all that it takes to answer them.
+    """
     workspace = Workspace(spark, data_dir, work_dir)
     return TokenCounts(_count_table(workspace)).needed_by(_probes(workspace))
 
 
 def token_classify(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Classify the probes from the token counts, treating each feature as a category."""
+    """Classify the probes from the token counts, treating each feature as a category.
+
+    One row per valid probe, with the winning label and its probability.
+    """
     workspace = Workspace(spark, data_dir, work_dir)
     counts = TokenCounts(checkpointed(_count_table(workspace)))
     return counts.classify(_probes(workspace), ["probe_id"])
@@ -49,7 +61,10 @@ def token_classify(spark: SparkSession, data_dir: str, work_dir: str | None = No
 def token_feature_information(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """Measure how much each feature position tells about the label, as mutual information."""
+    """Measure how much each feature position tells about the label, as mutual information.
+
+    One row per position, in nats. At 0, the position alone tells nothing.
+    """
     counts = TokenCounts(checkpointed(_count_table(Workspace(spark, data_dir, work_dir))))
     return counts.feature_information()
 
@@ -57,7 +72,10 @@ def token_feature_information(
 def token_sparse_counts(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """Count the tokens of the wide sparse points, including the zeros that they leave out."""
+    """Count the tokens of the wide sparse points, including the zeros that they leave out.
+
+    One row per label, position and value, for the positions where the label is not always zero.
+    """
     table = Workspace(spark, data_dir, work_dir).table("sparse_points")
     points = valid_sparse_counts(accepted(table, label_problem()), SPARSE_FEATURES)
     return with_zero_tokens(checkpointed(count_sparse_tokens(points)))
@@ -66,7 +84,10 @@ def token_sparse_counts(
 def token_cardinality_approx(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """Estimate the different values per position, to see which features would swell the counts."""
+    """Estimate the different values per position, to see which features would swell the counts.
+
+    One row per position of the labeled and of the unlabeled points, typically within 1%.
+    """
     workspace = Workspace(spark, data_dir, work_dir)
 
     def estimate(name: str, width: int) -> DataFrame:

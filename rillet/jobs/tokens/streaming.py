@@ -18,7 +18,10 @@ FREQUENT_SHARE = 0.01
 def token_stream_counts(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """Keep each label's running token counts in a live table, and return that table."""
+    """Keep each label's running token counts in a live table, and return that table.
+
+    One row per label, position and value that occurred. Invalid points are quarantined.
+    """
     workspace = Workspace(spark, data_dir, work_dir)
     trainer = TokenCountTrainer(spark, workspace.path("tokens"), TERM_COUNTS)
     with workspace.replay("labeled_points") as points:
@@ -28,7 +31,11 @@ def token_stream_counts(
 
 
 def token_lookup(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Count tokens on the stream, then give each label's counts and total for every probe."""
+    """Count tokens on the stream, then give each label's counts and total for every probe.
+
+    One row per valid probe and label: for each position, how many of the label's points hold the
+    probe's value there.
+    """
     workspace = Workspace(spark, data_dir, work_dir)
     trainer = TokenCountTrainer(spark, workspace.path("tokens"), TERM_COUNTS, quarantine=False)
     with workspace.replay("labeled_points", "label", "features") as points:
@@ -40,7 +47,10 @@ def token_lookup(spark: SparkSession, data_dir: str, work_dir: str | None = None
 
 
 def token_live_lookup(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Answer the probe stream from the token counts as they stand while training goes on."""
+    """Answer the probe stream from the token counts as they stand while training goes on.
+
+    One row per valid probe and label, from the training batches up to the probe's own.
+    """
     workspace = Workspace(spark, data_dir, work_dir)
     trainer = TokenCountTrainer(spark, workspace.path("tokens"), TERM_COUNTS, quarantine=False)
     lookup = LiveTokenLookup(trainer, workspace.path("lookups"), "probe_id")
@@ -55,7 +65,11 @@ def token_live_lookup(spark: SparkSession, data_dir: str, work_dir: str | None =
 def word_token_stream_train(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """Turn the stream of labeled words into points, count them, and look every known word up."""
+    """Turn the stream of labeled words into points, count them, and look every known word up.
+
+    One row per label and vocabulary word, with 0 where the label never had it. Unknown words and
+    bad labels are quarantined.
+    """
     workspace = Workspace(spark, data_dir, work_dir)
     vocabulary = workspace.table("vocabulary")
     trainer = TokenCountTrainer(spark, workspace.path("tokens"), 1, screen=index_problem())
@@ -72,7 +86,10 @@ def word_token_stream_train(
 def token_counts_upsert(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """Keep the sparse points' token counts in a durable table, and return the log of upserts."""
+    """Keep the sparse points' token counts in a durable table, and return the log of upserts.
+
+    One row per batch and entry that it changed, with the count so far. Zeros are not stored.
+    """
     workspace = Workspace(spark, data_dir, work_dir)
     counts = SparseTokenTable(spark, workspace.path("tokens"))
     with workspace.replay("sparse_points", "label", "indices", "vals") as points:
@@ -87,7 +104,11 @@ def token_counts_upsert(
 def token_frequent_approx(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """Find the words with at least 1% of a label's rows on the stream, in bounded state."""
+    """Find the words with at least 1% of a label's rows on the stream, in bounded state.
+
+    One row per label and word. No frequent word is missed, and a count is too low by at most 0.125%
+    of the label's rows.
+    """
     workspace = Workspace(spark, data_dir, work_dir)
     trainer = FrequentWordsTrainer(spark, workspace.path("frequent"), quarantine=False)
     with workspace.replay("labeled_words", "label", "word") as words:

@@ -35,6 +35,8 @@ def _to_cluster_count(value: int) -> int:
 
 
 class KMeansParams(VectorParams):
+    """The parameters that the estimator passes on to its models."""
+
     k = Param(Params._dummy(), "k", "number of clusters; at least 1", _to_cluster_count)
 
     def __init__(self) -> None:

@@ -134,6 +134,7 @@ def centers_from_rows(rows: list[Mapping]) -> dict[str, Centers]:
 
 
 def named_models(models: Centers | Mapping[str, Centers]) -> Mapping[str, Centers]:
+    """A lone model goes by the default name."""
     return {DEFAULT_MODEL: models} if isinstance(models, Centers) else models
 
 

@@ -40,6 +40,7 @@ def index_strings(
 
 
 def index_problem(input_col: str = "word", output_col: str = "word_index") -> Column:
+    """Why ``index_strings`` gave a row no index."""
     return F.when(F.isnull(quoted(input_col)), "null_word").when(
         F.isnull(quoted(output_col)), "unknown_word"
     )

@@ -18,6 +18,7 @@ from rillet.plans.joins import lookup_join
 
 
 def merge_group_totals(totals: DataFrame, group: str, dim: int) -> DataFrame:
+    """Add up points and feature sums per group and cluster."""
     also = {"n_points": F.sum("n_points")}
     return sum_vectors(totals, [group, "cluster_id"], "sums", dim, also=also)
 

@@ -65,5 +65,6 @@ def posterior(
 
 
 def log_priors(n_rows: np.ndarray, smoothing: float) -> np.ndarray:
+    """The logarithm of each class's smoothed share of the rows."""
     smoothed = n_rows + smoothing
     return np.log(smoothed / smoothed.sum())

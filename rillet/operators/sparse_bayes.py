@@ -56,6 +56,7 @@ def as_sparse_stats(entries: DataFrame) -> DataFrame:
 
 
 def merge_sparse_stats(stats: DataFrame) -> DataFrame:
+    """Add up statistics per label and feature."""
     return stats.groupBy("label", "feature_index").agg(
         F.sum("n_rows").alias("n_rows"), F.sum("feature_sum").alias("feature_sum")
     )

@@ -44,6 +44,7 @@ def as_counts(labeled_tokens: DataFrame) -> DataFrame:
 
 
 def merge_counts(counts: DataFrame) -> DataFrame:
+    """Add up counts per label and token."""
     return counts.groupBy("label", *TOKEN).agg(F.sum("token_count").alias("token_count"))
 
 
@@ -59,6 +60,7 @@ def sparse_tokens(rows: DataFrame, keep: Sequence[str]) -> DataFrame:
 
 
 def count_sparse_tokens(rows: DataFrame) -> DataFrame:
+    """The count table of valid labeled sparse rows, without its zeros; see ``with_zero_tokens``."""
     return merge_counts(as_counts(sparse_tokens(rows, ["label"])))
 
 

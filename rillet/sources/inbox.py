@@ -12,6 +12,8 @@ from rillet.storage.files import Files
 
 
 class Inbox:
+    """A folder of Parquet files with a declared schema. It is made if it does not exist."""
+
     def __init__(self, spark: SparkSession, folder: str, schema: str | StructType) -> None:
         self._spark = spark
         self._schema = schema

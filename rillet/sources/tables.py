@@ -1,4 +1,23 @@
-"""The tables that the ready-made jobs read, with the columns that they use."""
+"""The tables that the ready-made jobs read, with the columns that they use.
+
+``batch_id`` is the micro-batch that delivered a row. Labels and vectors may be broken anywhere.
+
+==================  =========================================================================
+labeled_points      the training stream: term counts with a label, from many feeds (senders)
+probe_points        term counts to score or look up
+stored_vectors      a second labeled stream, in stored dense or sparse form
+sparse_points       very wide sparse counts; those without a label are to be scored
+unlabeled_points    the stream of readings to cluster
+point_lines         lines of headerless text files: four counts and a label
+labeled_words       a stream of labeled strings; ``vocabulary`` numbers the known ones
+class_deltas        class statistics that other trainers sent in, some of them twice
+class_thresholds    named sets of decision thresholds
+kmeans_starts       starting centers and weights, as users hand them in
+documents           texts with their language
+embeddings          dense vectors to cluster
+events, lineitem    ordinary records, for live aggregates and feature assembly
+==================  =========================================================================
+"""
 
 from __future__ import annotations
 

@@ -226,7 +226,7 @@ class RunningTotals(VersionedTable):
         self,
         spark: SparkSession,
         path: str,
-        schema: str | StructType,
+        schema: str | StructType | None,
         merge: Callable[[DataFrame], DataFrame],
         max_folders: int = 16,
     ) -> None:

@@ -20,7 +20,7 @@ from rillet.operators.class_stats import (
 )
 from rillet.operators.grouped_bayes import classify_by_group
 from rillet.operators.naive_bayes import Classifier, load_classifier
-from rillet.storage.versioned import RunningTotals, VersionedTable
+from rillet.storage.versioned import RunningTotals
 from rillet.streaming.batches import MicroBatch, fan_out
 from rillet.streaming.trainer import PointTrainer, chunk_key
 
@@ -100,7 +100,7 @@ class DeduplicatingTrainer(NaiveBayesTrainer):
     ) -> None:
         super().__init__(spark, path, num_features, **options)
         self._id_col = id_col
-        self.counted = VersionedTable(spark, f"{path}/counted")
+        self.counted = RunningTotals(spark, f"{path}/counted", None, lambda ids: ids.distinct())
 
     def problem(self, rows: DataFrame) -> Column:
         return F.when(F.isnull(self._id_col), "no_id").otherwise(super().problem(rows))
@@ -117,7 +117,7 @@ class DeduplicatingTrainer(NaiveBayesTrainer):
         super().learn(batch.with_rows(points))
 
     def _remember_ids(self, batch: MicroBatch) -> None:
-        self.counted.append(batch.rows.select(self._id_col).distinct(), batch.key)
+        self.counted.add(batch.rows.select(self._id_col), batch.key)
 
 
 class GroupedBayesTrainer(PointTrainer):

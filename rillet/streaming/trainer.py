@@ -167,4 +167,5 @@ class PointTrainer(Trainer):
 
 
 def chunk_key(chunk_id: str | None) -> BatchKey:
+    """The key of a static update. Without an id, it is new every time."""
     return BatchKey(f"chunk:{uuid.uuid4().hex if chunk_id is None else chunk_id}")

@@ -30,7 +30,7 @@ def points_of(spark, vectors):
 
 def test_hand_worked_batches(spark, folder):
     given_centers = np.array([[0.0], [10.0], [100.0]])
-    estimator = KMeans(k=3).setInitialCenters(given_centers, [1, 0, 2])
+    estimator = KMeans().setK(3).setInitialCenters(given_centers, [1, 0, 2])
     rows = [(0, [1.0]), (0, [5.0]), (0, [12.0]), (1, [NAN]), (2, [6.0])]
     table = spark.createDataFrame(rows, "batch_id bigint, features array<double>")
     trainer = KMeansTrainer(spark, f"{folder}/model", estimator=estimator)

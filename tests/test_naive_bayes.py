@@ -124,6 +124,14 @@ def test_parameters_reach_the_model_and_copies_are_independent(spark, points):
     np.testing.assert_array_equal(resmoothed.theta, changed.fit(points.toDF("y", "x")).theta)
 
 
+def test_setters_chain(spark, points):
+    estimator = NaiveBayes().setLabelCol("y").setFeaturesCol("x").setNumFeatures(3)
+    model = estimator.setThresholds([1, 0]).fit(points.toDF("y", "x"))
+    model.setRawPredictionCol("").setProbabilityCol("").setPredictionCol("rank")
+    scored = model.setPredictedLabelCol("guess").transform(points.toDF("y", "x"))
+    assert scored.drop("x").first().asDict() == {"y": 3.0, "rank": 1.0, "guess": 7.0}
+
+
 def test_follows_feature_stages_in_a_saved_pipeline(spark, folder):
     rows = spark.createDataFrame([(0, 5, 0), (1, 0, 4), (1, 1, 3)], ["label", "a", "b"])
     stages = [VectorAssembler(inputCols=["a", "b"], outputCol="x"), NaiveBayes(featuresCol="x")]
