@@ -16,6 +16,8 @@ SESSION_DEFAULTS = {
     **FINE_SPLITS,
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
+    # A task that writes a replay keeps a file open for each batch, rather than sort its rows.
+    "spark.sql.maxConcurrentOutputFileWriters": "16",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording call sites costs several calls to the JVM per column, again in every batch.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -34,7 +36,10 @@ def build_session(master: str | None = None, conf: Mapping[str, str] | None = No
 
 @contextmanager
 def unless_configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Supply, for the length of a block, those tuning settings that the user has not chosen."""
+    """Supply, for the length of a block, those tuning settings that the user has not chosen.
+
+    Other threads of the session see them come and go, so no result may depend on them.
+    """
     missing = [key for key in settings if spark.conf.get(key, None) is None]
     for key in missing:
         spark.conf.set(key, settings[key])

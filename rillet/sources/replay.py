@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 
 from rillet.functions.vectors import quoted
 from rillet.plans.reuse import bytes_per_core, concurrently
-from rillet.session import unless_configured
 from rillet.sources.stream import AVAILABLE_NOW, DEFAULT_NAME, Stream
 from rillet.storage.files import Files
 from rillet.storage.settings import FixedSetting
@@ -32,11 +31,8 @@ FILE_TIME_RESOLUTION_SECONDS = 1
 # Ties the number of files to the size of the cluster rather than to the size of the table.
 WRITERS_PER_CORE = 4
 
-# A task keeps a file open for each batch rather than sort its rows, if there are not too many.
-OPEN_FILES_PER_WRITER = {"spark.sql.maxConcurrentOutputFileWriters": "16"}
-
 # Tasks are sized in bytes. With dictionaries, the copies of one row would take almost none, and a
-# single task would have to read them all. Modest row groups bound the memory of the open files.
+# single task would have to read them all. Modest row groups bound the memory of open files.
 PARQUET_OPTIONS = {
     "parquet.enable.dictionary": False,
     "parquet.block.size": 16 << 20,
@@ -128,8 +124,7 @@ def _write_batches(table: DataFrame, path: str, batch_col: str) -> None:
     writer = table.coalesce(n_writers).write.options(**PARQUET_OPTIONS).partitionBy(batch_col)
     if bytes_per_core(table) < SMALL_TABLE_BYTES_PER_CORE:
         writer = writer.option("parquet.block.row.count.limit", SMALL_ROW_GROUP)
-    with unless_configured(table.sparkSession, OPEN_FILES_PER_WRITER):
-        writer.parquet(path)
+    writer.parquet(path)
 
 
 def _stamp(files: Files, batch: str, n_files: int, second: int) -> bool:
