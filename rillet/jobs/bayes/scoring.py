@@ -14,7 +14,7 @@ from rillet.operators.grouped_bayes import classify_by_group
 from rillet.operators.thresholds import ISSUES_SCHEMA, RuleSets, classify_by_rule_sets
 from rillet.plans.reuse import checkpointed
 from rillet.plans.small import small_table
-from rillet.sources.tables import TERM_COUNTS
+from rillet.sources.tables import TERM_COUNTS, read_whole_table
 
 
 def nb_raw_scores(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -44,7 +44,7 @@ def nb_predict(spark: SparkSession, data_dir: str, work_dir: str | None = None)
     saved = workspace.new_path("saved_models")
     estimator.fit(workspace.table("labeled_points")).save(saved)
 
-    probes = workspace.table("probe_points")
+    probes = read_whole_table(spark, data_dir, "probe_points")
     invalid = rejected(probes, vector_problem(probes, "features", TERM_COUNTS, non_negative=True))
     scored = NaiveBayesModel.load(saved).transform(probes)
     return workspace.publish("predictions", scored, quarantine=invalid).selectExpr(

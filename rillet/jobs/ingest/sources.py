@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from rillet.functions.validity import point_problem, rejected
 from rillet.jobs.workspace import Workspace
@@ -13,6 +14,8 @@ from rillet.sources.tables import CSV_FEATURES, TERM_COUNTS
 from rillet.streaming.batches import run_to_end, start_sink
 from rillet.streaming.sinks import DeliveryLog, TableSink, split_by_validity
 
+LOADED_POINTS_SCHEMA = "line_id bigint, label double, features array<double>"
+
 
 def source_micro_batches(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
@@ -39,7 +42,7 @@ def source_labeled_csv(
     """
     workspace = Workspace(spark, data_dir, work_dir)
     parsed = parse_lines(workspace.table("point_lines"), CSV_FEATURES)
-    good = parsed.where("reason IS NULL").select("line_id", "label", "features")
+    good = parsed.where("reason IS NULL").to(StructType.fromDDL(LOADED_POINTS_SCHEMA))
     bad = parsed.where("reason IS NOT NULL").select("line_id", "file_name", "raw_line", "reason")
     points, quarantine = concurrently(
         spark,

@@ -19,7 +19,7 @@ from rillet.ml.kmeans import KMeansModel
 from rillet.operators.centers import centers_table
 from rillet.sources.inbox import Inbox
 from rillet.sources.replay import in_consecutive_parts
-from rillet.sources.tables import MEASUREMENTS, SCHEMAS
+from rillet.sources.tables import MEASUREMENTS, SCHEMAS, read_whole_table
 from rillet.streaming.kmeans import (
     START_VERSION,
     AssignmentLog,
@@ -111,7 +111,7 @@ def kmeans_predict(spark: SparkSession, data_dir: str, work_dir: str | None = No
     saved = workspace.new_path("saved_models")
     train_on_readings(workspace).model().setHandleInvalid("skip").save(saved)
 
-    points = workspace.table("unlabeled_points")
+    points = read_whole_table(spark, data_dir, "unlabeled_points")
     invalid = rejected(points, vector_problem(points, "features", MEASUREMENTS))
     assigned = KMeansModel.load(saved).transform(points)
     predictions = workspace.publish("predictions", assigned, quarantine=invalid)

@@ -30,6 +30,7 @@ from rillet.operators.class_stats import (
     DEFAULT_SMOOTHING,
     checked_smoothing,
     class_stats,
+    merge_stats,
     with_log_likelihoods,
 )
 from rillet.operators.posterior import PREDICTION, log_priors, posterior
@@ -194,16 +195,13 @@ class JoinedClassifier(Classifier):
         return lookup_join(keyed, results, ["_digest"], row_bytes=row_bytes).drop("_digest")
 
 
-def max_broadcast_classes(spark: SparkSession, num_features: int) -> int:
-    return min(MAX_CLASSES, broadcast_limit(spark) // (BYTES_PER_MODEL_CELL * (num_features + 2)))
-
-
 def load_classifier(
     stats: DataFrame, num_features: int, smoothing: float = DEFAULT_SMOOTHING
 ) -> Classifier:
     """The model of class statistics that have one row per label."""
     stats = stats.select("label", "n_rows", "sums")
-    classes = collect_if_small(stats, max_broadcast_classes(stats.sparkSession, num_features))
+    max_cells = broadcast_limit(stats.sparkSession) // BYTES_PER_MODEL_CELL
+    classes = collect_if_small(stats, min(MAX_CLASSES, max_cells // (num_features + 2)))
     if classes is None:
         return JoinedClassifier.from_stats(stats, num_features, smoothing)
     return BroadcastClassifier.from_rows(classes, num_features, smoothing)
@@ -225,26 +223,17 @@ def self_train(supervised: Classifier, unlabeled: DataFrame, iterations: int) ->
     if not supervised.is_trained:
         return supervised
     width, model = supervised.num_features, supervised
-    labeled = supervised.to_frame(unlabeled.sparkSession).selectExpr(
-        "label", "1D AS share", "double(n_rows) AS n_rows", "sums AS features"
-    )
+    labeled = supervised.to_frame(unlabeled.sparkSession).select("label", "n_rows", "sums")
+    shared_rows = {"n_rows": F.sum("share")}
     with cached(unlabeled.select("features")) as vectors:
         for _ in range(iterations):
-            shares = model.score_by_class(vectors, share="probabilities").select(
-                model.label_of(F.col("class_index")).alias("label"),
-                "share",
-                F.col("share").alias("n_rows"),
-                "features",
-            )
-            stats = sum_vectors(
-                shares.unionByName(labeled),
-                ["label"],
-                "features",
-                width,
-                weight="share",
-                also={"n_rows": F.sum("n_rows")},
+            shares = model.score_by_class(vectors, share="probabilities")
+            by_class = sum_vectors(
+                shares, ["class_index"], "features", width, weight="share", also=shared_rows
             )
-            model = load_classifier(stats, width, supervised.smoothing)
+            label = model.label_of(F.col("class_index")).alias("label")
+            stats = by_class.select(label, "n_rows", "sums").unionByName(labeled)
+            model = load_classifier(merge_stats(stats, width), width, supervised.smoothing)
     return model
 
 

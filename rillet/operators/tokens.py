@@ -130,6 +130,8 @@ class TokenCounts:
     def counts(self, vector: Sequence[float]) -> list[Row]:
         """Look one vector up: ``label, token_counts, label_total`` in ascending label order."""
         values = vector.toArray() if hasattr(vector, "toArray") else vector
+        if self._classes and len(values) != self.num_features:
+            raise ValueError(f"expected {self.num_features} features, not {len(values)}")
         probe = small_frame(
             self.table.sparkSession, [(0, list(values))], "probe int, features array<double>"
         )

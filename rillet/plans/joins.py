@@ -14,10 +14,11 @@ from rillet.plans.reuse import checkpointed
 ROW_OVERHEAD_BYTES = 64
 
 SALT_SETTING = "spark.rillet.rowsPerSalt"
-DEFAULT_ROWS_PER_SALT = 1_000_000
+DEFAULT_ROWS_PER_SALT = 100_000
 
-# A key outside the busiest 10,000 holds under 1/10,000 of the rows and needs no splitting.
-MAX_SPLIT_KEYS = 10_000
+# No part of a key needs to hold less than 1/10,000 of all rows. So only that many keys are split,
+# each at most that many ways, which bounds the broadcast of the busy keys and the copies made.
+FINEST_SPLIT = 10_000
 
 # A stream's keys cannot be counted in advance, so all of them are split this many ways.
 STREAM_SALTS = 16
@@ -74,10 +75,11 @@ def salted_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str]) -> DataFr
 
 def _salts_of_busy_keys(rows: DataFrame, key: Column) -> DataFrame:
     rows_per_salt = int(rows.sparkSession.conf.get(SALT_SETTING, str(DEFAULT_ROWS_PER_SALT)))
+    salts = F.least(F.ceil(F.count("*") / rows_per_salt), F.lit(FINEST_SPLIT))
     return (
         rows.groupBy(key.alias("_key"))
-        .agg(F.ceil(F.count("*") / rows_per_salt).cast("int").alias("_salts"))
+        .agg(salts.cast("int").alias("_salts"))
         .where("_salts > 1")
         .orderBy(F.desc("_salts"), "_key")
-        .limit(MAX_SPLIT_KEYS)
+        .limit(FINEST_SPLIT)
     )

@@ -74,6 +74,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def read_whole_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read a table with every column that its files have, for jobs that pass them all on."""
+    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> Stream:
     """Stream a table's files where they lie, in batches sized to the cluster."""
     batch_bytes = spark.sparkContext.defaultParallelism * BYTES_PER_CORE_AND_BATCH

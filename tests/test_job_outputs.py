@@ -1,10 +1,12 @@
 """What jobs leave in their work folder besides their result: models, reports and quarantines."""
 
+import pyarrow.parquet as pq
 import pytest
 
 from rillet import KMeansTrainer, SharedModel, VersionedTable
 from rillet.jobs.catalog import JOBS
 from rillet.sources.tables import read_table
+from tests.awkward_tables import write_awkward_tables
 from tests.helpers import rows_of
 
 pytestmark = pytest.mark.whole_jobs
@@ -31,6 +33,20 @@ def test_result_and_quarantine_add_up_to_the_input(spark, awkward_tables, folder
     assert 0 < quarantine.dropna(subset="reason").count() == rows.count() - result.count()
 
 
+@pytest.mark.parametrize(
+    ("name", "table"), [("nb_predict", "probe_points"), ("kmeans_predict", "unlabeled_points")]
+)
+def test_predictions_keep_every_column_and_replace_none(spark, tmp_path, name, table):
+    tables, path = write_awkward_tables(tmp_path), tmp_path / f"{table}.parquet"
+    rows = pq.read_table(path)
+    pq.write_table(rows.append_column("note", rows[0]), path)
+    JOBS[name](spark, tables, f"{tables}/work")
+    assert {*rows.column_names, "note"} < set(output(spark, tables, "work/predictions").columns)
+    pq.write_table(rows.append_column("prediction", rows[0]), path)
+    with pytest.raises(ValueError, match="already has a column 'prediction'"):
+        JOBS[name](spark, tables, f"{tables}/work")
+
+
 def test_bad_lines_are_kept_with_their_text_and_file(spark, awkward_tables, folder):
     model = JOBS["nb_csv_stream_train"](spark, awkward_tables, folder)
     bad = output(spark, folder, "classifier/quarantine/point_lines").collect()

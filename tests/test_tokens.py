@@ -45,6 +45,8 @@ def test_totals_count_tokens_and_positions_matter(spark, width):
         (0.0, [2, 1, 0] + [2] * len(rest), 2 * width),
         (5.0, [0, 1, 0] + [0] * len(rest), width),
     ]
+    with pytest.raises(ValueError, match=f"expected {width} features"):
+        counts.counts([0.0])
 
 
 def test_classifying_needs_counts_and_smoothing(spark):
