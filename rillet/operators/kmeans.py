@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +20,7 @@ from rillet.functions import kernels
 from rillet.functions.vectors import quoted
 from rillet.operators.centers import Centers, ClusterTotals
 from rillet.plans.aggregates import sum_vectors
-from rillet.plans.reuse import cached
+from rillet.plans.reuse import cached, concurrently
 
 MAX_COMPILED_CELLS = 64
 
@@ -127,7 +128,8 @@ def learn_clusters(
     depend on how the table is partitioned.
     """
     draws = [[F.xxhash64(F.lit(seed), F.lit(run), key), key] for run in range(1, n_starts)]
-    starts = [Centers.first_points(points, k, *order) for order in [*draws, [key]]]
+    pickers = [partial(Centers.first_points, points, k, *order) for order in [*draws, [key]]]
+    starts = concurrently(points.sparkSession, *pickers)
     if starts[0] is None:
         return None
     return min(converge(points, starts, max_iterations, 0.0), key=lambda run: run.cost).centers

@@ -197,6 +197,20 @@ def test_updates_merge_once_and_fits_leave_them_alone(spark, points, folder):
     np.testing.assert_allclose(np.exp(trainer.model().pi), [5 / 8, 2 / 8, 1 / 8])
 
 
+def test_a_replay_that_is_stopped_early_is_an_error_and_can_be_resumed(spark, points, folder):
+    def stop_early(query):
+        query.stop()
+
+    four_batches = points.selectExpr("*", "explode(sequence(0, 3)) AS batch_id")
+    stream = replay(four_batches, f"{folder}/input")
+    trainer = NaiveBayesTrainer(spark, f"{folder}/model")
+    with mock.patch("rillet.streaming.trainer.run_to_end", stop_early):
+        with pytest.raises(RuntimeError, match="stopped before its last batch"):
+            trainer.run(stream)
+    trainer.run(stream)
+    assert trainer.classifier().n_rows.tolist() == [8, 4]
+
+
 def test_the_vector_length_is_learned_once_and_then_defended(spark, points, folder):
     trainer = NaiveBayesTrainer(spark, folder)
     trainer.update(spark.createDataFrame([(3.0, None), (3.0, [])], POINTS))
