@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from rillet.plans.reuse import concurrently
-from rillet.session import FINE_SPLITS, shared_folder, unless_configured
+from rillet.session import FINE_SPLITS, LOCAL_CHECKPOINTS, shared_folder, unless_configured
 from rillet.sources.replay import replay
 from rillet.sources.stream import Stream
 from rillet.sources.tables import read_table
@@ -68,5 +68,8 @@ class Workspace:
 
     @contextmanager
     def replay_rows(self, rows: DataFrame, name: str) -> Iterator[Stream]:
-        with self.input_folder(name) as folder, unless_configured(self.spark, FINE_SPLITS):
+        """Stream rows by their ``batch_id``. The stream can be read until the block ends."""
+        is_local = Files(self.spark, self.root).root.startswith("file:")
+        tuning = FINE_SPLITS | LOCAL_CHECKPOINTS if is_local else FINE_SPLITS
+        with self.input_folder(name) as folder, unless_configured(self.spark, tuning):
             yield replay(rows, folder, name=name)

@@ -12,6 +12,15 @@ from pyspark.sql import SparkSession
 # 4 MB would leave most cores idle on a modest input. Large inputs are split as always.
 FINE_SPLITS = {"spark.sql.files.openCostInBytes": str(256 << 10)}
 
+# On a local disk, the default way of writing a stream's checkpoint starts a dozen extra processes
+# per batch. This is the way that Spark itself falls back on, and a local rename is atomic.
+LOCAL_CHECKPOINTS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing"
+        ".FileSystemBasedCheckpointFileManager"
+    )
+}
+
 SESSION_DEFAULTS = {
     **FINE_SPLITS,
     "spark.sql.adaptive.enabled": "true",
