@@ -80,11 +80,16 @@ class Alphabet:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Two language models, and the curve ``score = sigmoid(slope * margin + intercept)``."""
+    """Two language models, and ``score = sigmoid(slope * asinh(margin / scale) + intercept)``.
+
+    ``scale`` is the usual size of an ordinary text's margin. Far beyond it, ``asinh`` keeps the
+    huge margins of a few short texts from flattening the curve.
+    """
 
     alphabet: Alphabet
     ordinary: KneserNey
     toxic: KneserNey
+    scale: float = 1.0
     slope: float = 0.0
     intercept: float = 0.0
 
@@ -112,8 +117,8 @@ def fit_toxicity(
     """Learn from the documents that ``labels`` marks, by ``doc_id``, with ``toxic`` 0 or 1.
 
     Other and null labels are ignored, and of conflicting ones toxic wins. Copies and near copies
-    count as one example, since they are no new evidence. Without examples of both classes there is
-    nothing to compare, and every text scores 0.5 at most.
+    count as one example, since they are no new evidence. If no word tells the classes apart, as
+    when one has no examples, every text with words scores 0.5.
 
     Args:
         max_examples: The most labeled documents of each class to learn from, drawn by a hash.
@@ -130,9 +135,14 @@ def fit_toxicity(
         KneserNey(grams[rows], counts[rows], backoff, discount) for rows in (~is_toxic, is_toxic)
     )
     model = ToxicityModel(alphabet, ordinary, toxic)
+    if not alphabet.stems:
+        return model
     scored = examples.select(_margin(model, F.col("words")), "toxic", "weight").toArrow()
-    slope, intercept = _logistic_curve(*(column.to_numpy() for column in scored.columns))
-    return replace(model, slope=slope, intercept=intercept)
+    margins, is_toxic, weights = (column.to_numpy() for column in scored.columns)
+    sizes = np.abs(margins[~is_toxic & (margins != 0)])
+    scale = float(np.median(sizes)) if len(sizes) else 1.0
+    slope, intercept = _logistic_curve(np.arcsinh(margins / scale), is_toxic, weights)
+    return replace(model, scale=scale, slope=slope, intercept=intercept)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -144,8 +154,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     texts = spread(docs.select("doc_id", "text"))
     tokens = computed_once(texts, "words", words(whole_text())).select("doc_id", row_key(), "words")
     margins = tokens.withColumn("margin", _margin(model, F.col("words")))
-    score = 1 / (1 + F.exp(-(model.slope * F.col("margin") + model.intercept)))
-    score = F.when(F.size("words") > 0, score).otherwise(0.0)
+    logit = model.slope * F.asinh(F.col("margin") / model.scale) + model.intercept
+    score = F.when(F.size("words") > 0, 1 / (1 + F.exp(-logit))).otherwise(0.0)
     return margins.select("doc_id", "margin", score.alias("score"), "row_key")
 
 
@@ -250,8 +260,6 @@ def _logistic_curve(
     """Slope and intercept by Newton's method. Soft targets keep them finite (Platt, 1999)."""
     n_toxic, n_ordinary = weights[toxic].sum(), weights[~toxic].sum()
     prior = float(np.log((n_toxic + 1) / (n_ordinary + 1)))
-    if not n_toxic or not n_ordinary or not np.ptp(margins):
-        return 0.0, min(prior, 0.0)
     targets = np.where(toxic, (n_toxic + 1) / (n_toxic + 2), 1 / (n_ordinary + 2))
     inputs = np.stack([margins, np.ones_like(margins)], axis=1)
 
