@@ -10,7 +10,9 @@ It must not import the rest of the package.
 from __future__ import annotations
 
 import sys
+from collections.abc import Callable
 from functools import cached_property
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +23,22 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # Point-to-center distances are worked out in blocks of this many, which stay in the CPU cache.
 DISTANCES_PER_BLOCK = 1 << 16
 
+# These bound a task's working memory, however many classes and features there are.
+SCORES_PER_SLICE = 1 << 20
+TERMS_PER_BLOCK = 1 << 17
+
+# The feature, column and value of each non-zero cell of a matrix, in ascending feature order.
+SparseMatrix = tuple[np.ndarray, np.ndarray, np.ndarray]
+
+
+class Entries(NamedTuple):
+    """The elements of ``n_vectors`` vectors, one vector after another."""
+
+    n_vectors: int
+    vector: np.ndarray
+    feature: np.ndarray
+    value: np.ndarray
+
 
 def as_matrix(vectors: pa.Array, width: int) -> np.ndarray:
     """The non-null vectors of a batch, one per row."""
@@ -48,42 +66,86 @@ def as_struct(fields: dict[str, np.ndarray], vectors: pa.Array) -> pa.Array:
     return result.take(pa.array(np.cumsum(present) - 1, mask=~present))
 
 
-def class_scores(counts: np.ndarray, pi: np.ndarray, theta: np.ndarray) -> np.ndarray:
-    """Log joint scores. A zero count adds nothing, even where its log probability is -inf.
-
-    ``einsum`` adds up each score in one fixed order, which BLAS does not promise. So equal rows
-    get equal scores, and equal classes tie exactly.
-    """
-    impossible = np.isneginf(theta)
-    scores = np.einsum("nd,cd->nc", counts, np.where(impossible, 0.0, theta))
-    scores += pi
-    if impossible.any():
-        scores[(counts > 0) @ impossible.T] = -np.inf
-    return scores
-
-
-def own_class_scores(counts: np.ndarray, models: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Scores and labels where each row has its own flat list of ``label, pi, theta...`` per class.
+def in_slices(
+    vectors: pa.Array, n_columns: int, compute: Callable[[pa.Array], dict[str, np.ndarray]]
+) -> pa.Array:
+    """Apply ``compute`` to a batch slice by slice, and line its fields up as ``as_struct`` does."""
+    step = max(1, SCORES_PER_SLICE // n_columns)
+    slices = (vectors.slice(start, step) for start in range(0, max(len(vectors), 1), step))
+    return pa.concat_arrays([as_struct(compute(part), part) for part in slices])
+
+
+def entries_of(vectors: pa.Array) -> Entries:
+    """The entries of a batch's non-null vectors: lists, or structs of ``indices`` and ``vals``."""
+    vectors = vectors.drop_null()
+    is_listed = pa.types.is_struct(vectors.type)
+    values = vectors.field("vals") if is_listed else vectors
+    lengths = values.value_lengths().to_numpy()
+    vector = np.repeat(np.arange(len(vectors)), lengths)
+    if is_listed:
+        feature = vectors.field("indices").flatten().to_numpy().astype(np.int64)
+    else:
+        feature = np.arange(len(vector)) - (np.cumsum(lengths) - lengths)[vector]
+    return Entries(len(vectors), vector, feature, values.flatten().to_numpy())
+
+
+def entries_with_cells(vectors: pa.Array) -> tuple[Entries, SparseMatrix]:
+    """Unpack vectors that are lists of a ``value`` with the matrix ``cells`` of its feature."""
+    vectors = vectors.drop_null()
+    elements = vectors.flatten()
+    places = np.arange(len(elements))
+    vector = np.repeat(np.arange(len(vectors)), vectors.value_lengths().to_numpy())
+    owners = np.repeat(places, elements.field("cells").value_lengths().fill_null(0).to_numpy())
+    columns, values = (field.to_numpy() for field in elements.field("cells").flatten().flatten())
+    entries = Entries(len(vectors), vector, places, elements.field("value").to_numpy())
+    return entries, (owners, columns, values)
+
+
+def matrix_rows(matrix: SparseMatrix, wanted: np.ndarray, n_columns: int) -> np.ndarray:
+    """The dense rows of the ``wanted`` features."""
+    features, columns, values = matrix
+    first = np.searchsorted(features, wanted)
+    counts = np.searchsorted(features, wanted, side="right") - first
+    row = np.repeat(np.arange(len(wanted)), counts)
+    cells = np.arange(len(row)) + (first - (np.cumsum(counts) - counts))[row]
+    dense = np.zeros((len(wanted), n_columns))
+    dense[row, columns[cells]] = values[cells]
+    return dense
+
+
+def products(
+    entries: Entries,
+    matrix: SparseMatrix,
+    n_columns: int,
+    weigh: Callable[[np.ndarray], np.ndarray],
+) -> np.ndarray:
+    """Each vector times the weighed matrix. A zero adds nothing, even where its weight is -inf.
 
-    Rows with fewer classes than others are filled up with scores of -inf.
+    Terms are added strictly in the order of the entries, which BLAS does not promise. So equal
+    vectors get equal results in any form and any batch, and equal columns tie exactly.
     """
-    stride = counts.shape[1] + 2
-    classes = models.flatten().to_numpy(zero_copy_only=False).reshape(-1, stride)
-    n_classes = models.value_lengths().to_numpy(zero_copy_only=False) // stride
-    repeated = np.repeat(counts, n_classes, axis=0)
-    theta = np.where(repeated > 0, classes[:, 2:], 0.0)
-    filled = np.arange(n_classes.max(initial=1)) < n_classes[:, None]
-    scores, labels = np.full(filled.shape, -np.inf), np.zeros(filled.shape)
-    scores[filled] = classes[:, 1] + np.einsum("nd,nd->n", repeated, theta)
-    labels[filled] = classes[:, 0]
-    return scores, labels
+    sums, columns = np.zeros(entries.n_vectors * n_columns), np.arange(n_columns)
+    non_zero, step = np.flatnonzero(entries.value), max(1, TERMS_PER_BLOCK // n_columns)
+    for start in range(0, len(non_zero), step):
+        block = non_zero[start : start + step]
+        used = pa.array(entries.feature[block]).dictionary_encode()
+        weights = weigh(matrix_rows(matrix, used.dictionary.to_numpy(), n_columns))
+        terms = weights.take(used.indices.to_numpy(), axis=0) * entries.value[block, None]
+        np.add.at(sums, (entries.vector[block, None] * n_columns + columns).ravel(), terms.ravel())
+    return sums.reshape(-1, n_columns)
+
+
+def log_likelihoods(
+    sums: np.ndarray, smoothing: float, mass: np.ndarray, ignores_unseen: bool
+) -> np.ndarray:
+    """Smoothed log probabilities from feature sums that have a column per class."""
+    with np.errstate(divide="ignore"):
+        theta = np.log((sums + smoothing) / np.where(mass > 0, mass, 1.0))
+    return np.where(sums.any(axis=1, keepdims=True), theta, 0.0) if ignores_unseen else theta
 
 
 class Posterior:
-    """What follows from a matrix of log joint scores. Each result is computed on first use.
-
-    ``labels`` names the columns: one list for all rows, or a matrix with each row's own.
-    """
+    """What follows from a matrix of log joint scores. Each result is computed on first use."""
 
     def __init__(self, raw_scores: np.ndarray, labels: np.ndarray, tolerance: float) -> None:
         self.raw_scores = raw_scores
@@ -99,7 +161,7 @@ class Posterior:
 
     @property
     def predicted_label(self) -> np.ndarray:
-        return self._of_winner(np.broadcast_to(self._labels, self.raw_scores.shape))
+        return self._labels[self.class_index]
 
     @property
     def n_possible(self) -> np.ndarray:

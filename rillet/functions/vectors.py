@@ -60,6 +60,11 @@ def stored_form(frame: DataFrame, name: str) -> Column | None:
     raise TypeError(f"column {name!r} holds {data_type.simpleString()}, which is not a vector")
 
 
+def sparse_vector(indices: str, vals: str, width: int) -> Column:
+    """Two list columns as a stored sparse vector."""
+    return F.struct(F.lit(SPARSE_KIND), F.lit(width), indices, vals).cast(STORED_VECTOR)
+
+
 def vector_length(frame: DataFrame, name: str) -> Column:
     """The number of elements of a vector in any form; null for a null vector."""
     stored = stored_form(frame, name)
@@ -85,6 +90,22 @@ def as_array(frame: DataFrame, name: str, width: int) -> Column:
     return F.when(column["kind"] == DENSE_KIND, column["vals"]).otherwise(filled)
 
 
+def every_index(values: Column) -> Column:
+    """The indices of a non-empty array, from 0."""
+    return F.sequence(F.lit(0), F.size(values) - 1)
+
+
+def as_listed(frame: DataFrame, name: str) -> Column:
+    """A valid vector in any form as a struct of ``indices, vals``. A sparse one stays sparse."""
+    stored = stored_form(frame, name)
+    if stored is None:
+        values = F.col(quoted(name)).cast("array<double>")
+        return F.struct(every_index(values).alias("indices"), values.alias("vals"))
+    is_dense, values = stored["kind"] == DENSE_KIND, stored["vals"].cast("array<double>")
+    indices = F.when(is_dense, every_index(values)).otherwise(stored["indices"])
+    return F.struct(indices.alias("indices"), values.alias("vals"))
+
+
 def by_position(frame: DataFrame, vector: str, value: str) -> DataFrame:
     """Replace an array column by one row per element: ``pos``, from 1, and ``value``."""
     others = [quoted(name) for name in frame.columns if name != vector]

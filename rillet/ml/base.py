@@ -62,13 +62,17 @@ class VectorParams(HasFeaturesCol, HasPredictionCol):
         keep = required_valid if self.getHandleInvalid() == "error" else accepted
         return keep(rows, problem)
 
+    def _vectors(self, rows: DataFrame, width: int) -> Column:
+        """Valid features in the form that the model computes with."""
+        return as_array(rows, self.getFeaturesCol(), width)
+
     def _rows_to_score(
         self, rows: DataFrame, width: int, *, non_negative: bool
     ) -> tuple[DataFrame, Column]:
-        """The rows that get predictions, and their dense vectors: null for a kept invalid row."""
+        """The rows that get predictions, and their vectors: null for a kept invalid row."""
         features = self.getFeaturesCol()
         problem = vector_problem(rows, features, width, non_negative=non_negative)
-        vectors = as_array(rows, features, width)
+        vectors = self._vectors(rows, width)
         if self.getHandleInvalid() == "keep":
             return rows, F.when(problem.isNull(), vectors)
         return self._usable_rows(rows, problem), vectors

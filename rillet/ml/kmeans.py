@@ -87,6 +87,9 @@ class KMeansModel(StoredModel, KMeansParams):
         rows, vectors = self._rows_to_score(dataset, self.state.dim, non_negative=False)
         assigned = with_assignment(rows, "_nearest", vectors, self.state)
         prediction = F.col("_nearest.cluster_id")
+        if self.getHandleInvalid() != "keep":
+            # Every row that is left has a center, and this declares the column non-nullable.
+            prediction = F.coalesce(prediction, F.lit(0))
         return assigned.withColumn(self.getPredictionCol(), prediction).drop("_nearest")
 
 

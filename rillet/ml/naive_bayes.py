@@ -3,32 +3,39 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from typing import Self
 
 import numpy as np
 from pyspark.ml import Estimator
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.param.shared import HasLabelCol, HasProbabilityCol, HasRawPredictionCol
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rillet.errors import TooLargeError, UntrainedModelError
+from rillet.errors import UntrainedModelError
 from rillet.functions.validity import point_problem, refuse_existing
-from rillet.functions.vectors import constant
+from rillet.functions.vectors import as_listed, constant, stored_form
 from rillet.ml.base import StoredModel, VectorParams
 from rillet.operators.class_stats import DEFAULT_SMOOTHING, checked_smoothing
-from rillet.operators.features import as_labeled_points, usual_width
+from rillet.operators.features import as_labeled_points, as_sparse_points, is_wide, usual_width
 from rillet.operators.naive_bayes import (
-    BroadcastClassifier,
     Classifier,
+    Scorer,
     fit_classifier,
+    import_classifier,
     load_classifier,
 )
+from rillet.operators.sparse_bayes import fit_sparse_classifier
 from rillet.operators.thresholds import thresholded_class
 
 
+def _as_ml_vector(values: str) -> Column:
+    return F.when(F.isnotnull(values), array_to_vector(F.col(values)))
+
+
 def _to_thresholds(values: Sequence[float]) -> list[float]:
     thresholds = TypeConverters.toListFloat(values)
     if not all(0 <= threshold < math.inf for threshold in thresholds):
@@ -90,20 +97,31 @@ class NaiveBayesParams(VectorParams, HasLabelCol, HasRawPredictionCol, HasProbab
 class NaiveBayesModel(StoredModel, NaiveBayesParams):
     """A trained classifier. ``transform`` appends raw scores, probabilities and the prediction.
 
-    Scores and probabilities are arrays in ascending label order, and the prediction is the winning
-    label's rank. The model keeps its counts, so a change of smoothing takes effect at once.
+    Scores and probabilities are ML vectors in ascending label order, and the prediction is the
+    winning label's rank. A fitted model keeps its counts, so a change of smoothing takes effect at
+    once. Sparse vectors are never made dense.
     """
 
-    def __init__(self, classifier: Classifier) -> None:
+    def __init__(self, classifier: Scorer) -> None:
         if not classifier.is_trained:
             raise UntrainedModelError("there is no model before the first valid training row")
         super().__init__()
         self._classifier = classifier
-        self._setDefault(smoothing=classifier.smoothing)
+        if isinstance(classifier, Classifier):
+            self._setDefault(smoothing=classifier.smoothing)
+
+    @classmethod
+    def from_parameters(cls, parameters: DataFrame) -> Self:
+        """A model fitted elsewhere, from a table with a row of ``label, pi, theta`` per class."""
+        return cls(import_classifier(parameters))
 
     @property
-    def classifier(self) -> Classifier:
-        return self._classifier.with_smoothing(self.getSmoothing())
+    def classifier(self) -> Scorer:
+        if isinstance(self._classifier, Classifier):
+            return self._classifier.with_smoothing(self.getSmoothing())
+        if self.isSet(self.smoothing):
+            raise ValueError("a model without counts cannot be smoothed anew")
+        return self._classifier
 
     @property
     def labels(self) -> list[float]:
@@ -124,9 +142,7 @@ class NaiveBayesModel(StoredModel, NaiveBayesParams):
 
     @property
     def theta(self) -> np.ndarray:
-        """The log probability of each feature, one row per class."""
-        if not isinstance(self._classifier, BroadcastClassifier):
-            raise TooLargeError("the model is too large for memory; read it with to_frame")
+        """The log probability of each feature, one row per class. See also ``to_frame``."""
         return self.classifier.theta
 
     def to_frame(self, spark: SparkSession) -> DataFrame:
@@ -134,12 +150,14 @@ class NaiveBayesModel(StoredModel, NaiveBayesParams):
 
     @classmethod
     def from_frame(cls, contents: DataFrame) -> Self:
+        if "sums" not in contents.columns:
+            return cls.from_parameters(contents)
         return cls(load_classifier(contents, contents.select(F.size("sums")).first()[0]))
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         wanted = {
-            self.getRawPredictionCol(): F.col("_result.raw_scores"),
-            self.getProbabilityCol(): F.col("_result.probabilities"),
+            self.getRawPredictionCol(): _as_ml_vector("_result.raw_scores"),
+            self.getProbabilityCol(): _as_ml_vector("_result.probabilities"),
             self.getPredictionCol(): F.col("_winner").cast("double"),
             self.getPredictedLabelCol(): self._classifier.label_of(F.col("_winner")),
         }
@@ -155,6 +173,11 @@ class NaiveBayesModel(StoredModel, NaiveBayesParams):
         decided = scored.withColumn("_winner", self._winner(F.col("_result")))
         return decided.withColumns(wanted).drop("_result", "_winner")
 
+    def _vectors(self, rows: DataFrame, width: int) -> Column:
+        if stored_form(rows, self.getFeaturesCol()) is None:
+            return super()._vectors(rows, width)
+        return as_listed(rows, self.getFeaturesCol())
+
     def _winner(self, result: Column) -> Column:
         if not self.isDefined(self.thresholds):
             return result["class_index"]
@@ -177,9 +200,16 @@ class NaiveBayes(Estimator, NaiveBayesParams, DefaultParamsReadable, DefaultPara
         "length of a valid vector; if unset, a first pass finds the most common length",
         TypeConverters.toInt,
     )
+    classes = Param(
+        Params._dummy(),
+        "classes",
+        "labels that a fitted model has even if no row carries them",
+        TypeConverters.toListFloat,
+    )
 
     def __init__(self, **params) -> None:
         super().__init__()
+        self._setDefault(classes=[])
         self._set(**params)
 
     def setNumFeatures(self, value: int) -> Self:
@@ -189,6 +219,15 @@ class NaiveBayes(Estimator, NaiveBayesParams, DefaultParamsReadable, DefaultPara
         """A trained classifier as a model with this estimator's parameters."""
         return self._copyValues(NaiveBayesModel(classifier))
 
+    def fitMultiple(
+        self, dataset: DataFrame, paramMaps: Sequence[dict]
+    ) -> Iterator[tuple[int, NaiveBayesModel]]:
+        """A grid of smoothing values and thresholds takes one pass, since the counts are shared."""
+        if not all(set(params) <= {self.smoothing, self.thresholds} for params in paramMaps):
+            return super().fitMultiple(dataset, paramMaps)
+        counts = self.fit(dataset).classifier
+        return enumerate([self.copy(params).model_of(counts) for params in paramMaps])
+
     def _fit(self, dataset: DataFrame) -> NaiveBayesModel:
         columns = {"label": self.getLabelCol(), "features": self.getFeaturesCol()}
         if self.isDefined(self.numFeatures):
@@ -196,5 +235,9 @@ class NaiveBayes(Estimator, NaiveBayesParams, DefaultParamsReadable, DefaultPara
         else:
             width = usual_width(dataset, columns["features"]) or 1
         problem = point_problem(dataset, width, non_negative=True, **columns)
-        points = as_labeled_points(self._usable_rows(dataset, problem), width, **columns)
-        return self.model_of(fit_classifier(points, width))
+        usable = self._usable_rows(dataset, problem)
+        if is_wide(dataset, columns["features"], width):
+            fit, points = fit_sparse_classifier, as_sparse_points(usable, **columns)
+        else:
+            fit, points = fit_classifier, as_labeled_points(usable, width, **columns)
+        return self.model_of(fit(points, width, classes=self.getOrDefault(self.classes)))

@@ -14,8 +14,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillet.operators.class_stats import DEFAULT_SMOOTHING, class_stats, merge_stats
-from rillet.operators.naive_bayes import BroadcastClassifier, Classifier, load_classifier
-from rillet.plans.bounds import collect_bounded
+from rillet.operators.linear import max_local_cells
+from rillet.operators.naive_bayes import Classifier, load_classifier
+from rillet.plans.bounds import MAX_BATCHES, collect_bounded, collect_if_small
 from rillet.plans.reuse import checkpointed, concurrently
 from rillet.plans.small import empty_frame, small_frame
 
@@ -28,7 +29,6 @@ AGREEMENT_SCHEMA = (
 
 # Bounds the size of one plan and of the models that one task holds. More take further passes.
 PAIRS_PER_PASS = 16
-MAX_BATCHES = 1_000_000
 
 
 class History:
@@ -125,7 +125,7 @@ def parameter_gap(spark: SparkSession, one: Classifier, other: Classifier) -> fl
     """The largest difference between two models' log priors or log feature probabilities."""
     if one.labels != other.labels:
         return float("inf")
-    if isinstance(one, BroadcastClassifier) and isinstance(other, BroadcastClassifier):
+    if one.is_small(spark) and other.is_small(spark):
         ours, theirs = (np.column_stack([model.pi, model.theta]) for model in (one, other))
         differs = ours != theirs
         return float(np.abs(ours[differs] - theirs[differs]).max(initial=0.0))
@@ -140,11 +140,18 @@ def parameter_gap(spark: SparkSession, one: Classifier, other: Classifier) -> fl
 def _fit_subsets(
     stats: DataFrame, subsets: Sequence[Column], num_features: int, smoothing: float
 ) -> list[Classifier]:
-    def fit(subset: Column) -> Classifier:
-        merged = merge_stats(stats.where(subset), num_features)
-        return load_classifier(merged, num_features, smoothing)
-
-    return concurrently(stats.sparkSession, *[partial(fit, subset) for subset in subsets])
+    """A model for each condition on the statistics. One pass adds up those of all models."""
+    spark, numbers = stats.sparkSession, range(len(subsets))
+    memberships = F.array(*subsets).cast("array<boolean>")
+    members = stats.select("*", F.posexplode(memberships).alias("model", "is_member"))
+    merged = merge_stats(members.where("is_member"), num_features, by=["model"])
+    rows = collect_if_small(merged, max_local_cells(spark) // (num_features + 2))
+    if rows is not None:
+        own = ([row for row in rows if row.model == number] for number in numbers)
+        return [Classifier.from_rows(classes, num_features, smoothing) for classes in own]
+    merged = checkpointed(merged)
+    own = (merged.where(F.col("model") == number) for number in numbers)
+    return [load_classifier(classes, num_features, smoothing) for classes in own]
 
 
 def _predict_in_pairs(

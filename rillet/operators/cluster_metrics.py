@@ -12,8 +12,12 @@ from pyspark.sql import functions as F
 from rillet.functions import kernels
 from rillet.functions.vectors import constant
 from rillet.operators.centers import Centers
-from rillet.operators.kmeans import cluster_totals, nearest_of_own, with_assignment, with_nearest
-from rillet.plans.joins import lookup_join
+from rillet.operators.kmeans import (
+    cluster_totals,
+    with_assignment,
+    with_nearest,
+    with_nearest_of_own,
+)
 from rillet.plans.small import small_frame
 
 # Approximate percentiles are off by at most this fraction of a cluster's ranks.
@@ -77,18 +81,11 @@ def reassignments(points: DataFrame, on_arrival: DataFrame, final: Centers) -> D
 
     ``on_arrival`` holds, per ``batch_id``, the flat ``centers`` as they stood before that batch.
     """
-    joined = lookup_join(
-        with_nearest(points.select("batch_id", "features"), final),
-        on_arrival,
-        ["batch_id"],
-        row_bytes=8 * final.coords.size,
-        max_rows=on_arrival.count(),
-    )
-    return joined.groupBy(
-        "batch_id",
-        nearest_of_own("features", "centers", final.k, final.dim).alias("arrival_cluster"),
-        F.col("cluster_id").alias("final_cluster"),
-    ).agg(F.count("*").alias("n_points"))
+    now = with_nearest(points.select("batch_id", "features"), final)
+    shape, n_batches = final.coords.shape, on_arrival.count()
+    both = with_nearest_of_own(now, "arrival_cluster", on_arrival, shape, n_batches)
+    moves = both.groupBy("batch_id", "arrival_cluster", F.col("cluster_id").alias("final_cluster"))
+    return moves.agg(F.count("*").alias("n_points"))
 
 
 def compare_models(points: DataFrame, first: Centers, second: Centers) -> DataFrame:

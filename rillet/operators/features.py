@@ -15,7 +15,8 @@ from rillet.functions.validity import (
     sparse_problem,
     vector_problem,
 )
-from rillet.functions.vectors import as_array, quoted, vector_length
+from rillet.functions.vectors import as_array, as_listed, quoted, stored_form, vector_length
+from rillet.plans.aggregates import SUMS_PER_AGGREGATE
 from rillet.plans.joins import lookup_join
 
 
@@ -73,6 +74,19 @@ def as_labeled_points(
     )
 
 
+def is_wide(rows: DataFrame, features: str, width: int) -> bool:
+    """Whether vectors may be sparse, and are long enough to be summed up faster in that form."""
+    return width > SUMS_PER_AGGREGATE and stored_form(rows, features) is not None
+
+
+def as_sparse_points(
+    rows: DataFrame, label: str = "label", features: str = "features"
+) -> DataFrame:
+    """Valid rows as a double ``label`` with ``indices`` and ``vals``."""
+    labels, listed = F.col(quoted(label)).cast("double"), as_listed(rows, features)
+    return rows.select(labels.alias("label"), listed.alias("vector")).select("label", "vector.*")
+
+
 def valid_points(
     rows: DataFrame,
     width: int,

@@ -2,21 +2,19 @@
 
 from __future__ import annotations
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import math
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rillet.errors import UntrainedModelError
-from rillet.functions import kernels
-from rillet.functions.vectors import constant
+from rillet.functions.vectors import LONGEST_WRITTEN_OUT, constant
 from rillet.operators.class_stats import DEFAULT_SMOOTHING, grouped_models, merge_stats
-from rillet.operators.naive_bayes import BroadcastClassifier
-from rillet.operators.posterior import PREDICTION, SUMMATION_TOLERANCE
-from rillet.plans.aggregates import in_order
+from rillet.operators.naive_bayes import Classifier
+from rillet.operators.posterior import SUMMATION_TOLERANCE
 from rillet.plans.bounds import collect_bounded
 from rillet.plans.joins import lookup_join
-from rillet.plans.reuse import spread
+from rillet.plans.reuse import computed_once, spread
 
 # A model is packed into one row; this bounds that row to about 32 MB.
 MAX_PACKED_CELLS = 1 << 22
@@ -38,29 +36,37 @@ def classify_by_group(
     all_classes = collect_bounded(merge_stats(stats, num_features), max_classes, "classes")
     if not all_classes:
         raise UntrainedModelError("the classifier has not seen a valid training row")
-    overall = BroadcastClassifier.from_rows(all_classes, num_features, smoothing)
-    stand_in = np.column_stack([overall.labels, overall.pi, overall.theta]).ravel().tolist()
-
+    overall = Classifier.from_rows(all_classes, num_features, smoothing)
+    parameters = zip(overall.labels, overall.pi.tolist(), overall.theta.tolist())
+    stand_in = constant(
+        [{"label": label, "pi": pi, "theta": theta} for label, pi, theta in parameters],
+        "array<struct<label: double, pi: double, theta: array<double>>>",
+    )
     packed = (
         grouped_models(stats.where(F.isnotnull(group)), [group], smoothing)
-        .withColumn("parameters", F.concat(F.array("label", "pi"), "theta"))
         .groupBy(group)
-        .agg(F.flatten(in_order("label", "parameters")).alias("_own"))
+        .agg(F.sort_array(F.collect_list(F.struct("label", "pi", "theta"))).alias("_model"))
     )
-    joined = lookup_join(spread(rows), packed, [group], row_bytes=8 * F.size("_own"))
-    model = F.coalesce("_own", constant(stand_in, "array<double>"))
-    scored = joined.withColumns(
-        {"own_model": F.isnotnull("_own"), "_result": _predict_with_own(model, num_features)}
-    )
-    return scored.select("*", "_result.*").drop("_own", "_result")
-
-
-def _predict_with_own(model: Column, num_features: int) -> Column:
-    """Score ``features`` with the row's own model: ``label, pi, theta...`` per class."""
+    row_bytes = (8 * num_features + 64) * F.size("_model")
+    joined = lookup_join(spread(rows), packed, [group], row_bytes=row_bytes)
+    models = {"own_model": F.isnotnull("_model"), "_model": F.coalesce("_model", stand_in)}
+    return _with_prediction(joined.withColumns(models), num_features).drop("_model")
 
-    def predict(batch: pa.Array, models: pa.Array) -> pa.Array:
-        scores, labels = kernels.own_class_scores(kernels.as_matrix(batch, num_features), models)
-        result = kernels.Posterior(scores, labels, SUMMATION_TOLERANCE)
-        return kernels.as_struct({name: getattr(result, name) for name in PREDICTION}, batch)
 
-    return F.arrow_udf(predict, "predicted_label double, probability double")("features", model)
+def _with_prediction(rows: DataFrame, num_features: int) -> DataFrame:
+    """Score ``features`` with the row's own ``_model``, which thus never leaves the JVM."""
+    term = "if({x} = 0, 0D, {x} * {theta})".format
+    if num_features <= LONGEST_WRITTEN_OUT:
+        terms = (term(x=f"features[{j}]", theta=f"one.theta[{j}]") for j in range(num_features))
+        product = " + ".join(terms)
+    else:
+        terms = f"zip_with(features, one.theta, (x, theta) -> {term(x='x', theta='theta')})"
+        product = f"aggregate({terms}, 0D, (total, term) -> total + term)"
+    scored = computed_once(rows, "_scores", F.expr(f"transform(_model, one -> {product} + one.pi)"))
+    scored, best = computed_once(scored, "_best", F.array_max("_scores")), F.col("_best")
+    contenders = F.transform("_scores", lambda score: score >= best - SUMMATION_TOLERANCE)
+    winner = F.array_position(contenders, True).cast("int") - 1
+    evidence = F.aggregate("_scores", F.lit(0.0), lambda total, score: total + F.exp(score - best))
+    probability = F.when(best > -math.inf, F.exp(F.get("_scores", winner) - best) / evidence)
+    prediction = {"predicted_label": F.get("_model", winner)["label"], "probability": probability}
+    return scored.withColumns(prediction).drop("_scores", "_best")

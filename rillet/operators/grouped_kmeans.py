@@ -12,9 +12,8 @@ from pyspark.sql import functions as F
 
 from rillet.functions.vectors import constant
 from rillet.operators.centers import Centers
-from rillet.operators.kmeans import nearest_of_own
+from rillet.operators.kmeans import with_nearest_of_own
 from rillet.plans.aggregates import sum_vectors
-from rillet.plans.joins import lookup_join
 
 
 def merge_group_totals(totals: DataFrame, group: str, dim: int) -> DataFrame:
@@ -29,24 +28,21 @@ def group_centers(totals: DataFrame, group: str, start: Centers) -> DataFrame:
     return clusters.selectExpr(group, "pos AS cluster_id", "col.center", "col.weight")
 
 
-def assign_by_group(points: DataFrame, totals: DataFrame, group: str, start: Centers) -> DataFrame:
+def assign_by_group(
+    points: DataFrame, groups: DataFrame, n_groups: int, totals: DataFrame, start: Centers
+) -> DataFrame:
     """Each valid point as totals of its own, under its group's nearest center.
 
-    ``totals`` is the stored state so far. A group that is not in it uses the start.
+    ``groups`` is one column with the points' ``n_groups`` different groups, and ``totals`` their
+    stored state so far. A group that is not in it uses the start.
     """
-    packed = _clusters_by_group(totals, group, start).select(
-        group, F.flatten("clusters.center").alias("centers")
-    )
-    joined = lookup_join(
-        points.select(group, "features"),
-        packed,
-        [group],
-        row_bytes=8 * start.coords.size,
-        max_rows=totals.count(),
-    )
+    (group,) = groups.columns
     start_centers = constant(start.coords.ravel().tolist(), "array<double>")
-    nearest = nearest_of_own("features", F.coalesce("centers", start_centers), start.k, start.dim)
-    assigned = joined.withColumn("cluster_id", nearest)
+    centers = F.coalesce(F.flatten("clusters.center"), start_centers).alias("centers")
+    known = _clusters_by_group(totals, group, start)
+    models = groups.join(known, group, "left").select(group, centers)
+    points = points.select(group, "features")
+    assigned = with_nearest_of_own(points, "cluster_id", models, start.coords.shape, n_groups)
     return assigned.selectExpr(group, "cluster_id", "1L AS n_points", "features AS sums")
 
 

@@ -20,9 +20,11 @@ from rillet.functions import kernels
 from rillet.functions.vectors import quoted
 from rillet.operators.centers import Centers, ClusterTotals
 from rillet.plans.aggregates import sum_vectors
+from rillet.plans.joins import lookup_join
 from rillet.plans.reuse import cached, concurrently
 
 MAX_COMPILED_CELLS = 64
+NEAREST_INDEX = "int(array_position(_distances, array_min(_distances))) - 1"
 
 
 def with_nearest(points: DataFrame, centers: Centers) -> DataFrame:
@@ -46,15 +48,33 @@ def with_assignment(rows: DataFrame, name: str, vectors: Column, centers: Center
     return rows.withColumn(name, F.arrow_udf(nearest, "cluster_id int, sq_dist double")(vectors))
 
 
-def nearest_of_own(features: str, centers: Column | str, k: int, dim: int) -> Column:
-    """The nearest cluster, where each row brings its own ``centers`` as one flat array."""
-
-    def nearest(batch: pa.Array, flat_centers: pa.Array) -> pa.Array:
-        points = kernels.as_matrix(batch, dim)[:, None, :]
-        own = kernels.as_matrix(flat_centers, k * dim).reshape(len(batch), k, dim)
-        return pa.array(kernels.squared_distances(points, own).argmin(axis=1), pa.int32())
+def with_nearest_of_own(
+    points: DataFrame, name: str, models: DataFrame, shape: tuple[int, int], max_models: int
+) -> DataFrame:
+    """Add each point's nearest cluster in its own model. A point without a model gives no row.
 
-    return F.arrow_udf(nearest, "int")(features, centers)
+    ``models`` has a key that the points have too, and ``centers`` of that ``shape``, flattened.
+    The work stays in the JVM at any size, so that no model is copied to Python once per point.
+    """
+    (k, dim), (key,) = shape, models.drop("centers").columns
+    if k * dim <= MAX_COMPILED_CELLS:
+        own = [f"coalesce(centers[{c * dim + j}], 0D) AS _c{c}_{j}" for c, j in np.ndindex(shape)]
+        elements, distances = _elements("features", dim), _written_out_distances(k, dim)
+    else:
+        center = f"slice(_centers, c * {dim} + 1, {dim})"
+        squares = f"zip_with(features, {center}, (x, y) -> pow(x - y, 2D))"
+        distance = f"aggregate({squares}, 0D, (total, square) -> total + square)"
+        own = ["centers AS _centers"]
+        elements, distances = [], f"transform(sequence(0, {k - 1}), c -> {distance})"
+    models = models.selectExpr(quoted(key), "true AS _has_model", *own)
+    joined = lookup_join(points, models, [key], row_bytes=8 * k * dim, max_rows=max_models)
+    kept = [quoted(column) for column in points.columns]
+    return (
+        joined.where("_has_model")
+        .selectExpr("*", *elements)
+        .selectExpr(*kept, f"{distances} AS _distances")
+        .selectExpr(*kept, f"{NEAREST_INDEX} AS {quoted(name)}")
+    )
 
 
 def cluster_stats(points: DataFrame, centers: Centers) -> DataFrame:
@@ -145,20 +165,26 @@ def _with_compiled_assignment(
     """
     k, dim = coords.shape
     cells = (f"{float(value)!r}D AS _c{c}_{j}" for (c, j), value in np.ndenumerate(coords))
-    elements = [f"coalesce(get(_vector, {j}), 0D) AS _x{j}" for j in range(dim)]
-    distances = (" + ".join(f"pow(_x{j} - _c{c}_{j}, 2D)" for j in range(dim)) for c in range(k))
-    nearest = """CASE WHEN _vector IS NOT NULL THEN struct(
-        int(array_position(_distances, array_min(_distances))) - 1 AS cluster_id,
-        array_min(_distances) AS sq_dist) END"""
+    nearest = f"""CASE WHEN _vector IS NOT NULL THEN
+        struct({NEAREST_INDEX} AS cluster_id, array_min(_distances) AS sq_dist) END"""
     kept = [quoted(column) for column in rows.columns]
     return (
         rows.select("*", vectors.alias("_vector"))
-        .selectExpr("*", *elements, f"inline(array(struct({', '.join(cells)})))")
-        .selectExpr(*kept, "_vector", f"array({', '.join(distances)}) AS _distances")
+        .selectExpr("*", *_elements("_vector", dim), f"inline(array(struct({', '.join(cells)})))")
+        .selectExpr(*kept, "_vector", f"{_written_out_distances(k, dim)} AS _distances")
         .selectExpr(*kept, f"{nearest} AS {quoted(name)}")
     )
 
 
+def _elements(vector: str, dim: int) -> list[str]:
+    return [f"coalesce(get({vector}, {j}), 0D) AS _x{j}" for j in range(dim)]
+
+
+def _written_out_distances(k: int, dim: int) -> str:
+    distances = (" + ".join(f"pow(_x{j} - _c{c}_{j}, 2D)" for j in range(dim)) for c in range(k))
+    return f"array({', '.join(distances)})"
+
+
 def _partial_totals(points: DataFrame, models: Sequence[Centers]) -> DataFrame:
     """Each task's totals for all models, as the non-zero cells of one stacked matrix."""
     all_coords, dim = [model.coords for model in models], models[0].dim

@@ -1,4 +1,4 @@
-"""The multinomial naive Bayes classifier over dense count vectors.
+"""The multinomial naive Bayes classifier over dense or sparse count vectors.
 
 For a class with ``n`` rows and feature sums ``S``, among ``N`` rows, ``C`` classes and ``D``
 features, with smoothing ``a``::
@@ -7,14 +7,14 @@ features, with smoothing ``a``::
     theta[j] = ln((S[j] + a) / (sum(S) + D * a))
     score(x) = pi + sum(theta[j] * x[j])
 
-``load_classifier`` measures the statistics. A model that fits the broadcast limit is sent to the
-rows, which are scored without a shuffle. A larger one stays a table and is joined to them.
+Models of any size score tables and streams, and give the same results; see ``linear``.
 """
 
 from __future__ import annotations
 
+import math
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 
@@ -28,47 +28,51 @@ from rillet.functions import kernels
 from rillet.functions.vectors import constant
 from rillet.operators.class_stats import (
     DEFAULT_SMOOTHING,
+    STATS_SCHEMA,
     checked_smoothing,
     class_stats,
     merge_stats,
+    total,
     with_log_likelihoods,
 )
-from rillet.operators.posterior import PREDICTION, log_priors, posterior
-from rillet.operators.sparse_bayes import SparseClassifier, sparse_entries
-from rillet.plans.aggregates import sum_vectors
-from rillet.plans.bounds import MAX_CLASSES, broadcast_limit, collect_if_small
-from rillet.plans.joins import lookup_join
+from rillet.operators.linear import Cells, LocalCells, Readout, load_cells, max_local_cells
+from rillet.operators.posterior import PREDICTION, conclusions, log_priors
+from rillet.plans.aggregates import sum_vectors, zero_filled
+from rillet.plans.bounds import MAX_CLASSES, collect_bounded, collect_if_small
 from rillet.plans.reuse import cached, checkpointed
+from rillet.plans.small import small_frame
 
 MODEL_SCHEMA = (
     "class_index int, label double, n_rows bigint, sums array<double>, pi double,"
     " theta array<double>"
 )
 
-# Every Python worker of an executor holds its own copy of an in-memory model.
-BYTES_PER_MODEL_CELL = 64
 
+@dataclass(frozen=True, eq=False, kw_only=True)
+class Scorer(ABC):
+    """An immutable model. Classes are in ascending label order; an untrained model has none.
 
-@dataclass(frozen=True, eq=False)
-class Classifier(ABC):
-    """An immutable model. Classes are in ascending label order; an untrained model has none."""
+    The lowest label within ``tolerance`` of the highest score wins.
+    """
 
-    labels: list[float]
-    n_rows: np.ndarray
+    labels: list
     num_features: int
-    smoothing: float
+    cells: Cells
+    tolerance: float = 0.0
 
     @property
     def is_trained(self) -> bool:
         return bool(self.labels)
 
     @property
+    @abstractmethod
     def pi(self) -> np.ndarray:
-        return log_priors(self.n_rows, self.smoothing)
+        """The log prior of each class."""
 
-    def with_smoothing(self, smoothing: float) -> Classifier:
-        """The model of the same statistics under another smoothing value."""
-        return replace(self, smoothing=checked_smoothing(smoothing))
+    @property
+    def theta(self) -> np.ndarray:
+        """The log probability of each feature, one row per class, in this process's memory."""
+        return self._weigh(self.cells.to_matrix(self.num_features)).T
 
     def label_of(self, class_index: Column) -> Column:
         return F.get(constant(self.labels, "array<double>"), class_index)
@@ -98,101 +102,109 @@ class Classifier(ABC):
     def with_result(
         self, rows: DataFrame, name: str, vectors: Column, outputs: Sequence[str]
     ) -> DataFrame:
-        """Add the outputs for ``vectors`` as one struct column, which is null for a null vector."""
+        """Add the outputs for ``vectors`` as one struct column, which is null for a null vector.
+
+        The vectors are arrays, or structs of ``indices`` and ``vals``.
+        """
         if not self.is_trained:
             raise UntrainedModelError("the classifier has not seen a valid training row")
-        return self._with_result(rows, name, vectors, outputs)
+        conclude, schema = conclusions(self.labels, outputs, tolerance=self.tolerance, pi=self.pi)
+        return self.cells.with_result(rows, name, vectors, Readout(self._weigh, conclude, schema))
 
     @abstractmethod
     def to_frame(self, spark: SparkSession) -> DataFrame:
-        """The model as one row of ``MODEL_SCHEMA`` per class."""
+        """The model as one row per class, with at least ``class_index, label, pi, theta``."""
 
+    @property
     @abstractmethod
-    def _with_result(
-        self, rows: DataFrame, name: str, vectors: Column, outputs: Sequence[str]
-    ) -> DataFrame: ...
+    def _weigh(self) -> Callable[[np.ndarray], np.ndarray]:
+        """What turns the cells into ``theta``."""
+
+    def _classes(self, **others: np.ndarray) -> pa.Table:
+        indices, labels = np.arange(len(self.labels), dtype=np.int32), np.array(self.labels, float)
+        columns = {"class_index": indices, "label": labels, **others}
+        return pa.table({name: kernels.as_column(values) for name, values in columns.items()})
 
+    def _with_dense_cells(self, classes: DataFrame, name: str) -> DataFrame:
+        cells = self.cells.to_frame(classes.sparkSession).withColumnRenamed("column", "class_index")
+        dense = zero_filled("feature_index", "value", self.num_features).alias(name)
+        return classes.join(cells, "class_index", "left").groupBy(classes.columns).agg(dense)
 
-@dataclass(frozen=True, eq=False)
-class BroadcastClassifier(Classifier):
-    """A model small enough to be copied to every task. Also scores streaming DataFrames."""
 
-    sums: np.ndarray
+@dataclass(frozen=True, eq=False, kw_only=True)
+class Classifier(Scorer):
+    """A model that keeps its counts. Its cells are the feature sums, which add up to ``totals``.
+
+    With ``ignores_unseen``, scoring passes over the features that no class has seen.
+    """
+
+    n_rows: np.ndarray
+    totals: np.ndarray
+    smoothing: float
+    ignores_unseen: bool = False
 
     @classmethod
-    def from_rows(
-        cls, stats: Sequence[Row], num_features: int, smoothing: float
-    ) -> BroadcastClassifier:
+    def from_rows(cls, stats: Sequence[Row], num_features: int, smoothing: float) -> Classifier:
         classes = sorted(stats, key=lambda row: row.label)
+        sums = np.array([row.sums for row in classes], float).reshape(len(classes), num_features)
         return cls(
             labels=[row.label for row in classes],
-            n_rows=np.array([row.n_rows for row in classes], None if classes else np.int64),
             num_features=num_features,
+            cells=LocalCells.of_matrix(sums.T),
+            n_rows=np.array([row.n_rows for row in classes], None if classes else np.int64),
+            # Added from left to right, as Spark does for a model that stays a table.
+            totals=np.cumsum(sums, axis=1)[:, -1],
             smoothing=checked_smoothing(smoothing),
-            sums=np.array([row.sums for row in classes], float).reshape(len(classes), num_features),
         )
 
     @property
-    def theta(self) -> np.ndarray:
-        smoothed = self.sums + self.smoothing
-        mass = self.sums.sum(axis=1, keepdims=True) + self.num_features * self.smoothing
-        with np.errstate(divide="ignore"):
-            return np.log(smoothed / np.where(mass > 0, mass, 1.0))
+    def pi(self) -> np.ndarray:
+        return log_priors(self.n_rows, self.smoothing)
+
+    def with_smoothing(self, smoothing: float) -> Classifier:
+        """The model of the same statistics under another smoothing value."""
+        return replace(self, smoothing=checked_smoothing(smoothing))
+
+    def is_small(self, spark: SparkSession) -> bool:
+        """Whether even the dense form of the model is within the broadcast limit."""
+        return len(self.labels) * self.num_features <= max_local_cells(spark)
 
     def to_frame(self, spark: SparkSession) -> DataFrame:
-        columns = {
-            "class_index": np.arange(len(self.labels), dtype=np.int32),
-            "label": np.array(self.labels, float),
-            "n_rows": self.n_rows,
-            "sums": self.sums,
-            "pi": self.pi,
-            "theta": self.theta,
-        }
-        table = pa.table({name: kernels.as_column(values) for name, values in columns.items()})
-        return spark.createDataFrame(table)
-
-    def _with_result(
-        self, rows: DataFrame, name: str, vectors: Column, outputs: Sequence[str]
-    ) -> DataFrame:
-        scores = partial(kernels.class_scores, pi=self.pi, theta=self.theta)
-        result = posterior(vectors, self.labels, outputs, width=self.num_features, to_scores=scores)
-        return rows.withColumn(name, result)
+        """The model as one row of ``MODEL_SCHEMA`` per class."""
+        if self.is_small(spark):
+            sums = self.cells.to_matrix(self.num_features).T
+            table = self._classes(n_rows=self.n_rows, sums=sums, pi=self.pi, theta=self.theta)
+            return spark.createDataFrame(table)
+        classes = spark.createDataFrame(self._classes(n_rows=self.n_rows, pi=self.pi))
+        model = with_log_likelihoods(self._with_dense_cells(classes, "sums"), self.smoothing)
+        return model.select("class_index", "label", "n_rows", "sums", "pi", "theta")
 
+    @property
+    def _weigh(self) -> Callable[[np.ndarray], np.ndarray]:
+        return partial(
+            kernels.log_likelihoods,
+            smoothing=self.smoothing,
+            mass=self.totals + self.num_features * self.smoothing,
+            ignores_unseen=self.ignores_unseen,
+        )
 
-@dataclass(frozen=True, eq=False)
-class JoinedClassifier(Classifier):
-    """A model beyond the broadcast limit: each different vector is scored once, by joins."""
 
-    stats: DataFrame
-    sparse: SparseClassifier
+@dataclass(frozen=True, eq=False, kw_only=True)
+class ImportedClassifier(Scorer):
+    """A model that was fitted elsewhere. Its cells are ``theta`` itself."""
 
-    @classmethod
-    def from_stats(cls, stats: DataFrame, num_features: int, smoothing: float) -> JoinedClassifier:
-        stats = checkpointed(stats)
-        entries = _dense_entries(stats, "sums", num_features, ["label", "n_rows"])
-        long_form = entries.withColumnRenamed("value", "feature_sum")
-        sparse = SparseClassifier.from_stats(long_form, num_features, smoothing)
-        return cls(sparse.labels, sparse.n_rows, num_features, sparse.smoothing, stats, sparse)
+    given_pi: np.ndarray
 
-    def with_smoothing(self, smoothing: float) -> JoinedClassifier:
-        smoothing = checked_smoothing(smoothing)
-        return replace(self, smoothing=smoothing, sparse=replace(self.sparse, smoothing=smoothing))
+    @property
+    def pi(self) -> np.ndarray:
+        return self.given_pi
 
     def to_frame(self, spark: SparkSession) -> DataFrame:
-        likelihoods = with_log_likelihoods(self.stats.drop("n_rows"), self.smoothing)
-        joined = likelihoods.join(self.sparse.classes(), "label")
-        return joined.select("class_index", "label", "n_rows", "sums", "pi", "theta")
+        return self._with_dense_cells(spark.createDataFrame(self._classes(pi=self.pi)), "theta")
 
-    def _with_result(
-        self, rows: DataFrame, name: str, vectors: Column, outputs: Sequence[str]
-    ) -> DataFrame:
-        keyed = rows.withColumn("_digest", F.sha2(vectors.cast("string"), 256))
-        different = keyed.select("_digest", vectors.alias("vector")).dropDuplicates(["_digest"])
-        entries = _dense_entries(different, "vector", self.num_features, ["_digest"])
-        scored = self.sparse.score(entries, ["_digest"], outputs)
-        results = scored.select("_digest", F.struct(*outputs).alias(name))
-        row_bytes = 128 + 8 * len(self.labels) * len(outputs)
-        return lookup_join(keyed, results, ["_digest"], row_bytes=row_bytes).drop("_digest")
+    @property
+    def _weigh(self) -> Callable[[np.ndarray], np.ndarray]:
+        return np.asarray
 
 
 def load_classifier(
@@ -200,18 +212,60 @@ def load_classifier(
 ) -> Classifier:
     """The model of class statistics that have one row per label."""
     stats = stats.select("label", "n_rows", "sums")
-    max_cells = broadcast_limit(stats.sparkSession) // BYTES_PER_MODEL_CELL
-    classes = collect_if_small(stats, min(MAX_CLASSES, max_cells // (num_features + 2)))
-    if classes is None:
-        return JoinedClassifier.from_stats(stats, num_features, smoothing)
-    return BroadcastClassifier.from_rows(classes, num_features, smoothing)
+    max_classes = max_local_cells(stats.sparkSession) // (num_features + 2)
+    classes = collect_if_small(stats, min(MAX_CLASSES, max_classes))
+    if classes is not None:
+        return Classifier.from_rows(classes, num_features, smoothing)
+    stats = checkpointed(stats)
+    summary = stats.select("label", "n_rows", total("sums"))
+    labels, n_rows, totals = zip(*sorted(collect_bounded(summary, MAX_CLASSES, "classes")))
+    return Classifier(
+        labels=list(labels),
+        num_features=num_features,
+        cells=_cells_of_arrays(stats, "sums", labels),
+        n_rows=np.array(n_rows),
+        totals=np.array(totals),
+        smoothing=checked_smoothing(smoothing),
+    )
+
+
+def import_classifier(parameters: DataFrame) -> ImportedClassifier:
+    """The model of a table with one row of ``label, pi, theta`` per class, and no counts."""
+    parameters = checkpointed(
+        parameters.selectExpr(
+            "double(label) + 0D AS label", "double(pi)", "CAST(theta AS array<double>)"
+        )
+    )
+    are_logs = F.forall(F.array_append("theta", F.col("pi")), lambda value: value < math.inf)
+    is_sound = (F.abs("label") < math.inf) & (F.size("theta") > 0) & are_logs
+    summary = parameters.select("label", "pi", F.size("theta"), is_sound.alias("is_sound"))
+    classes = collect_bounded(summary, MAX_CLASSES, "classes")
+    if not classes:
+        raise UntrainedModelError("the table of parameters has no class")
+    if not all(row.is_sound for row in classes):
+        raise ValueError("labels must be finite, and pi and theta must hold logarithms")
+    labels, pi, widths, _ = zip(*sorted(classes))
+    if len(set(widths)) > 1 or len(set(labels)) < len(labels):
+        raise ValueError("every class needs one row, and all need the same number of features")
+    cells = _cells_of_arrays(parameters, "theta", labels)
+    return ImportedClassifier(
+        labels=list(labels), num_features=widths[0], cells=cells, given_pi=np.array(pi)
+    )
 
 
 def fit_classifier(
-    points: DataFrame, num_features: int, smoothing: float = DEFAULT_SMOOTHING
+    points: DataFrame,
+    num_features: int,
+    smoothing: float = DEFAULT_SMOOTHING,
+    classes: Sequence[float] = (),
 ) -> Classifier:
-    """Fit a model on valid labeled points, in one pass."""
-    return load_classifier(class_stats(points, num_features), num_features, smoothing)
+    """Fit a model on valid labeled points, in one pass. It has ``classes`` even without rows."""
+    stats = class_stats(points, num_features)
+    if classes:
+        unseen = [(label, 0, [0.0] * num_features) for label in classes]
+        stats = stats.unionByName(small_frame(points.sparkSession, unseen, STATS_SCHEMA))
+        stats = merge_stats(stats, num_features)
+    return load_classifier(stats, num_features, smoothing)
 
 
 def self_train(supervised: Classifier, unlabeled: DataFrame, iterations: int) -> Classifier:
@@ -237,6 +291,6 @@ def self_train(supervised: Classifier, unlabeled: DataFrame, iterations: int) ->
     return model
 
 
-def _dense_entries(rows: DataFrame, vector: str, width: int, keep: Sequence[str]) -> DataFrame:
-    listed = rows.selectExpr(*keep, f"sequence(0, {width - 1}) AS indices", f"{vector} AS vals")
-    return sparse_entries(listed, keep)
+def _cells_of_arrays(classes: DataFrame, vector: str, labels: Sequence[float]) -> Cells:
+    cells = classes.select("label", F.posexplode(vector).alias("feature_index", "value"))
+    return load_cells(cells, labels)

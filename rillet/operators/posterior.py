@@ -25,46 +25,45 @@ OUTPUT_TYPES = {
     "n_possible": "int",
 }
 
-# Bounds a task's working memory, however many classes there are.
-SCORES_PER_SLICE = 1 << 20
-
 PREDICTION = ("predicted_label", "probability")
 
 
 def posterior(
-    vectors: Column,
-    labels: Sequence,
-    outputs: Sequence[str],
-    *,
-    tolerance: float = 0.0,
-    width: int | None = None,
-    to_scores: Callable[[np.ndarray], np.ndarray] | None = None,
+    scores: Column, labels: Sequence, outputs: Sequence[str], *, tolerance: float, pi: np.ndarray
 ) -> Column:
-    """A struct of the named ``outputs``; null for a null vector.
+    """A struct of the named ``outputs`` of an array of scores; see ``conclusions``."""
+    n_classes = len(labels)
+    conclude, schema = conclusions(labels, outputs, tolerance=tolerance, pi=pi)
+
+    def conclude_slice(batch: pa.Array) -> dict[str, np.ndarray]:
+        return conclude(kernels.as_matrix(batch, n_classes))
+
+    def classify(batch: pa.Array) -> pa.Array:
+        return kernels.in_slices(batch, n_classes, conclude_slice)
+
+    return F.arrow_udf(classify, schema)(scores)
 
-    ``vectors`` holds the scores themselves, or ``width`` features that ``to_scores`` turns into
-    scores. The lowest label within ``tolerance`` of the highest score wins.
+
+def conclusions(
+    labels: Sequence, outputs: Sequence[str], *, tolerance: float, pi: np.ndarray
+) -> tuple[Callable[[np.ndarray], dict[str, np.ndarray]], str]:
+    """A function from a matrix of scores to the named ``outputs``, and their schema.
+
+    ``pi`` is added to the scores. The lowest label within ``tolerance`` of the highest one wins.
     """
     are_names = isinstance(labels[0], str)
     label_values = np.array(labels, object if are_names else float)
     types = {**OUTPUT_TYPES, "predicted_label": "string" if are_names else "double"}
-    n_columns = width or len(label_values)
-
-    def classify(batch: pa.Array) -> pa.Array:
-        step = max(1, SCORES_PER_SLICE // len(label_values))
-        starts = range(0, max(len(batch), 1), step)
-        return pa.concat_arrays([classify_slice(batch.slice(start, step)) for start in starts])
 
-    def classify_slice(batch: pa.Array) -> pa.Array:
-        matrix = kernels.as_matrix(batch, n_columns)
-        scores = to_scores(matrix) if to_scores else matrix
-        result = kernels.Posterior(scores, label_values, tolerance)
-        return kernels.as_struct({name: getattr(result, name) for name in outputs}, batch)
+    def conclude(scores: np.ndarray) -> dict[str, np.ndarray]:
+        result = kernels.Posterior(scores + pi, label_values, tolerance)
+        return {name: getattr(result, name) for name in outputs}
 
-    return F.arrow_udf(classify, ", ".join(f"{name} {types[name]}" for name in outputs))(vectors)
+    return conclude, ", ".join(f"{name} {types[name]}" for name in outputs)
 
 
 def log_priors(n_rows: np.ndarray, smoothing: float) -> np.ndarray:
     """The logarithm of each class's smoothed share of the rows."""
     smoothed = n_rows + smoothing
-    return np.log(smoothed / smoothed.sum())
+    with np.errstate(divide="ignore"):
+        return np.log(smoothed / smoothed.sum())

@@ -1,6 +1,6 @@
-"""Naive Bayes for very wide sparse vectors. Statistics and model stay distributed tables.
+"""Naive Bayes for very wide sparse vectors. The statistics stay a distributed table.
 
-Vectors are handled as *entries*: one row of ``feature_index, value`` per non-zero element.
+Vectors are summed up as *entries*: one row of ``feature_index, value`` per non-zero element.
 Statistics have one row of ``label, feature_index, n_rows, feature_sum`` per label and feature
 seen with it. The row with ``feature_index`` -1 holds the label's number of rows.
 """
@@ -13,17 +13,19 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rillet.errors import UntrainedModelError
 from rillet.functions.text import hash_bucket, letter_runs
-from rillet.functions.vectors import constant, log_or_minus_infinity
+from rillet.functions.vectors import log_or_minus_infinity
 from rillet.operators.class_stats import DEFAULT_SMOOTHING, checked_smoothing
-from rillet.operators.posterior import PREDICTION, SUMMATION_TOLERANCE, log_priors, posterior
-from rillet.plans.aggregates import per_label, sum_vectors
+from rillet.operators.linear import load_cells
+from rillet.operators.naive_bayes import Classifier
+from rillet.operators.posterior import PREDICTION, SUMMATION_TOLERANCE, log_priors
+from rillet.plans.aggregates import zero_filled
 from rillet.plans.bounds import MAX_CLASSES, collect_bounded
-from rillet.plans.joins import lookup_join
+from rillet.plans.reuse import checkpointed
+from rillet.plans.small import small_frame
 
 ROW_MARKER = -1
 
@@ -50,6 +52,17 @@ def word_entries(rows: DataFrame, keep: Sequence[str], text: str, buckets: int)
     return words.select(*keep, index.alias("feature_index"), value.alias("value"))
 
 
+def word_vector(text: str, buckets: int) -> Column:
+    """A text as ``indices, vals``, with the entries that ``word_entries`` gives it."""
+
+    def with_counts(indices: Column) -> Column:
+        ones = F.array_repeat(F.lit(1.0), F.size(indices))
+        return F.struct(indices.alias("indices"), ones.alias("vals"))
+
+    hashed = F.transform(letter_runs(text), lambda word: hash_bucket(word, buckets))
+    return F.transform(F.array(hashed), with_counts)[0]
+
+
 def as_sparse_stats(entries: DataFrame) -> DataFrame:
     """Each labeled entry as statistics of its own, ready to be merged."""
     return entries.selectExpr("label", "feature_index", "1L AS n_rows", "value AS feature_sum")
@@ -67,6 +80,27 @@ def sparse_stats(rows: DataFrame) -> DataFrame:
     return merge_sparse_stats(as_sparse_stats(sparse_entries(rows, ["label"])))
 
 
+def fit_sparse_classifier(
+    points: DataFrame, num_features: int, classes: Sequence[float] = ()
+) -> Classifier:
+    """Fit a model on valid ``label, indices, vals`` rows. It has ``classes`` even without rows."""
+    unseen = [(label, ROW_MARKER, 0, 0.0) for label in classes]
+    listed = small_frame(points.sparkSession, unseen, sparse_stats_schema("double"))
+    stats = checkpointed(sparse_stats(points).unionByName(listed))
+    return SparseClassifier.from_stats(stats, num_features).to_classifier()
+
+
+def as_class_stats(stats: DataFrame, width: int) -> DataFrame:
+    """Merged sparse statistics as one dense row of ``label, n_rows, sums`` per class."""
+    sums = zero_filled("feature_index", "feature_sum", width).alias("sums")
+    return stats.groupBy("label").agg(label_rows(), sums)
+
+
+def label_rows() -> Column:
+    """Aggregate one label's statistics into its number of rows."""
+    return F.sum(F.when(F.col("feature_index") == ROW_MARKER, F.col("n_rows"))).alias("n_rows")
+
+
 @dataclass(frozen=True, eq=False)
 class SparseClassifier:
     """A model over a table of sparse statistics. Only one number or two per class is in memory."""
@@ -88,13 +122,9 @@ class SparseClassifier:
         Without ``num_features`` the vocabulary is open: it consists of the features seen in
         training, and scoring passes over all others.
         """
-        is_marker = F.col("feature_index") == ROW_MARKER
-        summary = stats.groupBy("label").agg(
-            F.sum(F.when(is_marker, F.col("n_rows"))).alias("n_rows"),
-            F.sum("feature_sum").alias("total"),
-        )
+        summary = stats.groupBy("label").agg(label_rows(), F.sum("feature_sum").alias("total"))
         classes = sorted(collect_bounded(summary, MAX_CLASSES, "classes"))
-        seen = stats.where(~is_marker).select("feature_index").distinct()
+        seen = stats.where(F.col("feature_index") != ROW_MARKER).select("feature_index").distinct()
         return cls(
             stats=stats,
             labels=[row.label for row in classes],
@@ -129,46 +159,23 @@ class SparseClassifier:
             "label", "feature_index", "n_rows", "feature_sum", "pi", theta.alias("theta")
         )
 
-    def score(
-        self, entries: DataFrame, keys: Sequence[str], outputs: Sequence[str] = PREDICTION
-    ) -> DataFrame:
-        """Classify the vectors that ``keys`` identify: one row of keys and ``outputs`` each.
-
-        Every entry is joined to one row with its feature's weights for all classes. That table
-        has at most one row per feature, however much was trained.
-        """
-        if not self.labels:
-            raise UntrainedModelError("the classifier has not seen a valid training row")
-        n_classes = len(self.labels)
-        matched = lookup_join(
-            entries,
-            self._log_sums_by_feature(),
-            ["feature_index"],
-            row_bytes=8 * n_classes,
-            max_rows=self.num_features,
-        )
-        is_seen, value = F.isnotnull("log_sums"), F.col("value")
-        masses = {
-            "seen": F.sum(F.when(is_seen, value).otherwise(0.0)),
-            "unseen": F.sum(F.when(is_seen | F.lit(self.ignores_unseen), 0.0).otherwise(value)),
-        }
-        summed = sum_vectors(matched, keys, "log_sums", n_classes, weight="value", also=masses)
-        pi, log_mass, log_unseen = self.pi, self._log_mass, self._log_unseen
-
-        def to_scores(sums: np.ndarray) -> np.ndarray:
-            seen, unseen = sums[:, -2:-1], sums[:, -1:]
-            of_unseen = np.where(unseen > 0, log_unseen, 0.0) * unseen
-            return pi + sums[:, :-2] + of_unseen - (seen + unseen) * log_mass
-
-        result = posterior(
-            F.concat("sums", F.array("seen", "unseen")),
-            self.labels,
-            outputs,
-            tolerance=SUMMATION_TOLERANCE,
-            width=n_classes + 2,
-            to_scores=to_scores,
+    def to_classifier(self, tolerance: float = 0.0) -> Classifier:
+        """The model for scoring. It holds only the non-zero sums of each class."""
+        cells = self.stats.withColumnRenamed("feature_sum", "value")
+        return Classifier(
+            labels=self.labels,
+            num_features=self.num_features,
+            cells=load_cells(cells, self.labels),
+            tolerance=tolerance,
+            n_rows=self.n_rows,
+            totals=self.totals,
+            smoothing=self.smoothing,
+            ignores_unseen=self.ignores_unseen,
         )
-        return summed.select(*keys, result.alias("_result")).select(*keys, "_result.*")
+
+    def score(self, rows: DataFrame, outputs: Sequence[str] = PREDICTION) -> DataFrame:
+        """Replace ``features``, a struct of ``indices`` and ``vals``, by the named outputs."""
+        return self.to_classifier(SUMMATION_TOLERANCE).score(rows, outputs).drop("features")
 
     def top_features(self, places: int) -> DataFrame:
         """Each label's features with the highest ``lift`` over all other labels together."""
@@ -194,17 +201,3 @@ class SparseClassifier:
     def _log_mass(self) -> np.ndarray:
         mass = self.totals + self.num_features * self.smoothing
         return np.log(np.where(mass > 0, mass, 1.0))
-
-    @property
-    def _log_unseen(self) -> float:
-        return math.log(self.smoothing) if self.smoothing else -math.inf
-
-    def _log_sums_by_feature(self) -> DataFrame:
-        label_type = self.stats.schema["label"].dataType.simpleString()
-        log_sums = per_label(
-            F.log(F.col("feature_sum") + self.smoothing),
-            constant(self.labels, f"array<{label_type}>"),
-            F.lit(self._log_unseen),
-        )
-        seen = self.stats.where("feature_sum > 0")
-        return seen.groupBy("feature_index").agg(log_sums.alias("log_sums"))

@@ -21,7 +21,7 @@ from rillet.operators.posterior import PREDICTION, SUMMATION_TOLERANCE, posterio
 from rillet.operators.sparse_bayes import ROW_MARKER, sparse_entries
 from rillet.plans.aggregates import in_order, per_label, sum_vectors
 from rillet.plans.bounds import MAX_CLASSES, collect_bounded
-from rillet.plans.joins import lookup_join
+from rillet.plans.joins import fits_broadcast, lookup_join
 from rillet.plans.reuse import spread
 from rillet.plans.small import small_frame
 
@@ -114,9 +114,10 @@ class TokenCounts:
 
         ``keys`` are columns that identify a probe. A token that a label never had counts 0.
         """
-        # Shuffling the narrow probes by key now saves shuffling their wide answers later.
-        clustered = spread(probes, by=keys)
-        by_label = self._join_tokens(clustered, keys, F.col("token_count"), F.expr("0L"))
+        if fits_broadcast(probes.sparkSession, **self._lookup_size):
+            # Shuffling the narrow probes by key now saves shuffling their wide answers later.
+            probes = spread(probes, by=keys)
+        by_label = self._join_tokens(probes, keys, F.col("token_count"), F.expr("0L"))
         per_probe = by_label.groupBy(*keys).agg(in_order("pos", "by_label").alias("by_pos"))
         classes = constant(
             [{"index": index, **row.asDict()} for index, row in enumerate(self._classes)],
@@ -155,11 +156,7 @@ class TokenCounts:
         gain = F.log1p(F.col("token_count") / smoothing)
         gains = self._join_tokens(spread(probes), keys, gain, F.lit(0.0))
         result = posterior(
-            F.col("sums"),
-            self._labels,
-            PREDICTION,
-            tolerance=SUMMATION_TOLERANCE,
-            to_scores=lambda summed: summed + baseline,
+            F.col("sums"), self._labels, PREDICTION, tolerance=SUMMATION_TOLERANCE, pi=baseline
         )
         summed_gains = sum_vectors(gains, keys, "by_label", len(self._labels))
         return summed_gains.select(*keys, result.alias("result")).select(*keys, "result.*")
@@ -201,10 +198,10 @@ class TokenCounts:
     ) -> DataFrame:
         """The probes' tokens, each with ``by_label``: a value per label, or null if unseen."""
         by_label = per_label(value, constant(self._labels, "array<double>"), default)
-        return lookup_join(
-            tokens(probes, keys),
-            self.table.groupBy(*TOKEN).agg(by_label.alias("by_label")),
-            TOKEN,
-            row_bytes=8 * len(self._classes) + 32,
-            max_rows=sum(row.n_tokens for row in self._classes),
-        )
+        by_token = self.table.groupBy(*TOKEN).agg(by_label.alias("by_label"))
+        return lookup_join(tokens(probes, keys), by_token, TOKEN, **self._lookup_size)
+
+    @property
+    def _lookup_size(self) -> dict[str, int]:
+        n_tokens = sum(row.n_tokens for row in self._classes)
+        return {"max_rows": n_tokens, "row_bytes": 8 * len(self._classes) + 32}

@@ -50,6 +50,17 @@ def in_order(position: str, value: str) -> Column:
     return F.sort_array(F.collect_list(F.struct(position, value)))[value]
 
 
+def zero_filled(index: str, value: str, width: int) -> Column:
+    """Aggregate one ``value`` per ``index`` from 0 into an array of ``width``, else zeros."""
+    cell = f"if({index} >= 0, struct({index} AS at, {value} AS x), NULL)"
+    gap = "cell.at - coalesce(get(cells, i - 1).at, -1) - 1"
+    tail = f"{width} - coalesce(try_element_at(cells, -1).at, -1) - 1"
+    return F.expr(f"""
+        transform(array(sort_array(collect_list({cell}))), cells -> concat(
+            flatten(transform(cells, (cell, i) -> array_append(array_repeat(0D, {gap}), cell.x))),
+            array_repeat(0D, {tail})))[0]""")
+
+
 def per_label(value: Column, labels: Column, default: Column) -> Column:
     """Aggregate rows with different ``label`` into an array that lines up with ``labels``."""
     present = F.map_from_entries(F.collect_list(F.struct("label", value)))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from rillet.errors import TooLargeError
@@ -13,19 +15,29 @@ HEAP_PER_BROADCAST_BYTE = 24
 # Every scored row gets one score per class, so the list of classes has to fit in a row.
 MAX_CLASSES = 1 << 20
 
+# The ids of a table's batches are listed in memory.
+MAX_BATCHES = 1_000_000
+
+# The suffixes of Spark's memory settings, in ascending powers of 1024. No suffix means m.
+MEMORY_UNITS = "bkmgtp"
+
 
 def broadcast_limit(spark: SparkSession) -> int:
     """The most bytes that may be broadcast: the setting, or else a share of the smallest heap."""
     configured = spark.conf.get(BROADCAST_SETTING, None)
     if configured is not None:
         return int(configured)
-    context = spark.sparkContext._jsc.sc()
-    heap = spark._jvm.java.lang.Runtime.getRuntime().maxMemory()
-    if not context.isLocal():
-        heap = min(heap, context.executorMemory() << 20)
+    has_executors = not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master)
+    heaps = ["spark.driver.memory", *["spark.executor.memory"] * has_executors]
+    heap = min(_as_bytes(spark.conf.get(setting, "1g")) for setting in heaps)
     return min(LARGEST_DEFAULT_BROADCAST, heap // HEAP_PER_BROADCAST_BYTE)
 
 
+def _as_bytes(memory: str) -> int:
+    amount, unit = re.match(r"\s*(\d+)([a-z]?)", memory.lower()).groups()
+    return int(amount) << 10 * MEMORY_UNITS.index(unit or "m")
+
+
 def collect_if_small(frame: DataFrame, max_rows: int) -> list[Row] | None:
     """All rows if there are at most ``max_rows``, else ``None``."""
     rows = frame.take(max_rows + 1)

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from rillet.plans.bounds import broadcast_limit
 from rillet.plans.reuse import checkpointed
@@ -42,15 +43,28 @@ def lookup_join(
         max_rows: An upper bound on the lookup rows, if they have a fixed size. Where that proves
             the table small, it need not be measured.
     """
-    limit = broadcast_limit(rows.sparkSession)
-    row_size = row_bytes + ROW_OVERHEAD_BYTES
-    if max_rows is None or max_rows * row_size > limit:
+    if max_rows is None or not fits_broadcast(rows.sparkSession, max_rows, row_bytes):
         lookup = checkpointed(lookup)
-        if (lookup.agg(F.sum(F.lit(row_size))).first()[0] or 0) > limit:
+        measured = lookup.agg(F.sum(F.lit(row_bytes + ROW_OVERHEAD_BYTES))).first()[0] or 0
+        if measured > broadcast_limit(rows.sparkSession):
             return salted_join(rows, lookup, on)
     return rows.join(F.broadcast(lookup), list(on), "left")
 
 
+def fits_broadcast(spark: SparkSession, max_rows: int, row_bytes: int) -> bool:
+    return max_rows * (row_bytes + ROW_OVERHEAD_BYTES) <= broadcast_limit(spark)
+
+
+def rows_with_keys(rows: DataFrame, keys: DataFrame, max_keys: int) -> DataFrame:
+    """The rows that match one of ``keys``: at most ``max_keys`` rows, all different."""
+    wanted = keys.withColumn("_wanted", F.lit(True))
+    if all(isinstance(field.dataType, NumericType) for field in keys.schema):
+        size = {"row_bytes": 16 * len(keys.columns), "max_rows": max_keys}
+    else:
+        size = {"row_bytes": 2 * F.octet_length(F.struct(*keys.columns).cast("string"))}
+    return lookup_join(rows, wanted, keys.columns, **size).where("_wanted").select(rows.columns)
+
+
 def salted_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str]) -> DataFrame:
     """Left-join by shuffle, copying the lookup row of each busy key once per salt.
 

@@ -16,6 +16,7 @@ from rillet.operators.sparse_bayes import (
     sparse_entries,
     sparse_stats_schema,
     word_entries,
+    word_vector,
 )
 from rillet.plans.reuse import spread
 from rillet.storage.settings import FixedSetting
@@ -76,6 +77,7 @@ class TextBayesTrainer(Trainer):
     def classify(
         self, texts: DataFrame, keys: Sequence[str], smoothing: float = DEFAULT_SMOOTHING
     ) -> DataFrame:
-        """``predicted_label`` and ``probability`` for each non-null text that ``keys`` identify."""
+        """``predicted_label`` and ``probability`` for each non-null text, beside its ``keys``."""
         classifier = SparseClassifier.from_stats(self.state.read(), None, smoothing)
-        return classifier.score(word_entries(spread(texts), keys, "text", self.buckets), keys)
+        features = word_vector("text", self.buckets).alias("features")
+        return classifier.score(spread(texts.dropna(subset="text")).select(*keys, features))

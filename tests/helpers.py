@@ -13,9 +13,11 @@ import duckdb
 import pyarrow as pa
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 
 from rillet import Stream, run_to_end, start_sink
+from rillet.functions.vectors import stored_form
 from rillet.plans.bounds import BROADCAST_SETTING
 from rillet.plans.joins import SALT_SETTING
 from rillet.storage.files import Files
@@ -39,7 +41,7 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
 
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     """A result as tuples, in an order that last-digit differences do not disturb."""
-    table = result.toArrow() if isinstance(result, DataFrame) else result
+    table = _to_arrow(result) if isinstance(result, DataFrame) else result
     rows = zip(*[column.to_pylist() for column in table.columns])
     return sorted(rows, key=_sort_key)
 
@@ -112,7 +114,15 @@ class Crashes:
         del self._planned[entry]
 
 
+def _to_arrow(frame: DataFrame) -> pa.Table:
+    """PySpark cannot bring a null ML vector into Arrow, so those are unwrapped first."""
+    vectors = [field.name for field in frame.schema if isinstance(field.dataType, VectorUDT)]
+    return frame.withColumns({name: stored_form(frame, name) for name in vectors}).toArrow()
+
+
 def _sort_key(value):
+    if isinstance(value, dict):
+        return _sort_key(list(value.values()))
     if isinstance(value, (tuple, list)):
         return (1, tuple(map(_sort_key, value)))
     if isinstance(value, float):
@@ -121,6 +131,8 @@ def _sort_key(value):
 
 
 def _close(one, other) -> bool:
+    if isinstance(one, dict) and isinstance(other, dict):
+        return _close(list(one.items()), list(other.items()))
     if isinstance(one, (tuple, list)) and isinstance(other, (tuple, list)):
         return len(one) == len(other) and all(map(_close, one, other))
     if isinstance(one, float) and isinstance(other, (int, float)):
