@@ -3,6 +3,7 @@
 from rillet.errors import (
     ConcurrentWriteError,
     InvalidStartError,
+    StreamStoppedError,
     TooLargeError,
     TrainerBusyError,
     UntrainedModelError,
@@ -18,7 +19,7 @@ from rillet.sources.stream import Stream
 from rillet.storage.versioned import VersionedTable
 from rillet.streaming.batches import MicroBatch, fan_out, run_to_end, start_sink
 from rillet.streaming.bayes import NaiveBayesTrainer
-from rillet.streaming.kmeans import KMeansTrainer
+from rillet.streaming.kmeans import KMeansTrainer, train_on_timer
 from rillet.streaming.shared import SharedModel
 from rillet.streaming.tokens import TokenCountTrainer
 
@@ -36,6 +37,7 @@ __all__ = [
     "NaiveBayesTrainer",
     "SharedModel",
     "Stream",
+    "StreamStoppedError",
     "TokenCountTrainer",
     "TokenCounts",
     "TooLargeError",
@@ -47,4 +49,5 @@ __all__ = [
     "replay",
     "run_to_end",
     "start_sink",
+    "train_on_timer",
 ]

@@ -19,3 +19,7 @@ class ConcurrentWriteError(RuntimeError):
 
 class TrainerBusyError(RuntimeError):
     """A model is already being trained by another stream."""
+
+
+class StreamStoppedError(RuntimeError):
+    """A stream was stopped before the end of its input. Started again, it carries on from there."""

@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from rillet.jobs.bayes.inputs import theta_by_position
 from rillet.jobs.workspace import Workspace
 from rillet.operators.class_stats import grouped_models
-from rillet.sources.labeled_csv import lay_out_lines, parse_lines, stream_lines
-from rillet.sources.stream import AVAILABLE_NOW, Stream
+from rillet.sources.labeled_csv import parse_lines, replay_lines
 from rillet.sources.tables import CSV_FEATURES, TERM_COUNTS
 from rillet.streaming.batches import run_to_end
 from rillet.streaming.bayes import DeduplicatingTrainer, GroupedBayesTrainer, NaiveBayesTrainer
@@ -52,21 +51,24 @@ def nb_shared_model_train(
 
 
 def nb_csv_stream_train(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Train the classifier on a folder of comma-separated text files, quarantining bad lines.
 
     The table of lines is first written out as those files. Returns the model, one row per label and
-    feature.
+    feature. A bad line is kept with its exact text and the name of its file.
     """
     workspace = Workspace(spark, data_dir, work_dir)
     path = workspace.path("classifier")
     trainer = NaiveBayesTrainer(spark, path, CSV_FEATURES, screen=F.col("reason"))
-    files_per_batch = TEXT_FILES_PER_CORE_AND_BATCH * spark.sparkContext.defaultParallelism
+    if files_per_batch is None:
+        files_per_batch = TEXT_FILES_PER_CORE_AND_BATCH * spark.sparkContext.defaultParallelism
     with workspace.input_folder("point_lines") as folder:
-        text_folder = lay_out_lines(workspace.table("point_lines"), folder)
-        points = parse_lines(stream_lines(spark, text_folder, files_per_batch), CSV_FEATURES)
-        trainer.run(Stream(points, "point_lines", AVAILABLE_NOW))
+        lines = replay_lines(workspace.table("point_lines"), folder, files_per_batch, "point_lines")
+        trainer.run(lines.map(lambda rows: parse_lines(rows, CSV_FEATURES)))
     return _publish_model(workspace, trainer, MODEL_COLUMNS)
 
 

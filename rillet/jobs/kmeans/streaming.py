@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from itertools import batched
-
 from pyspark.sql import DataFrame, SparkSession
 
 from rillet.functions.validity import rejected, vector_problem
@@ -17,20 +15,17 @@ from rillet.jobs.kmeans.inputs import (
 from rillet.jobs.workspace import Workspace
 from rillet.ml.kmeans import KMeansModel
 from rillet.operators.centers import centers_table
-from rillet.sources.inbox import Inbox
-from rillet.sources.replay import in_consecutive_parts
-from rillet.sources.tables import MEASUREMENTS, SCHEMAS, read_whole_table
+from rillet.sources.tables import MEASUREMENTS, SCHEMAS, read_whole_table, table_pattern
 from rillet.streaming.kmeans import (
     START_VERSION,
     AssignmentLog,
     GroupedKMeansTrainer,
     KMeansTrainer,
+    train_on_timer,
 )
 
 RANDOM_START_SIZES = (1, 8)
 UPDATE_INTERVAL = "250 milliseconds"
-DELIVERIES = 4
-DELIVERIES_BETWEEN_RESTARTS = 2
 
 
 def kmeans_stream_train(
@@ -67,27 +62,19 @@ def kmeans_random_stream_train(
 
 
 def kmeans_timed_stream_train(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, interval: str = UPDATE_INTERVAL
 ) -> DataFrame:
-    """Train k-means on a timer with whatever has arrived in a folder, across a stop and restart.
+    """Train k-means on a timer with the files of readings that have arrived, until none is left.
 
-    The readings are delivered to the folder in order while the trainer runs. Where the batches
-    fall depends on timing, so the centers may vary, but every valid reading counts once.
+    One row per cluster and coordinate. The table's files are watched where they lie, and another
+    run in the same work folder learns only new ones. To keep running, call ``train_on_timer``.
     """
     workspace = Workspace(spark, data_dir, work_dir)
-    trainer = KMeansTrainer(spark, workspace.path("kmeans"), named_start(workspace))
-    parts = in_consecutive_parts(workspace.table("unlabeled_points"), DELIVERIES)
-    with workspace.input_folder("inbox") as folder:
-        inbox = Inbox(spark, folder, SCHEMAS["unlabeled_points"])
-        for deliveries in batched(enumerate(parts), DELIVERIES_BETWEEN_RESTARTS):
-            query = trainer.start(inbox.watch(every=UPDATE_INTERVAL))
-            try:
-                for number, part in deliveries:
-                    inbox.deliver(part, f"delivery-{number}")
-                query.processAllAvailable()
-            finally:
-                query.stop()
-    model = workspace.publish("model", centers_table(trainer.centers()))
+    folder, start = table_pattern(data_dir, "unlabeled_points"), named_start(workspace)
+    options = {"path": workspace.path("kmeans"), "schema": SCHEMAS["unlabeled_points"]}
+    with train_on_timer(spark, folder, interval, start, **options) as training:
+        training.catch_up()
+    model = workspace.publish("model", centers_table(training.trainer.centers()))
     return coords_by_position(model, *CENTER_COLUMNS)
 
 

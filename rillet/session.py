@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import tempfile
+import threading
+import warnings
+from collections import Counter
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -34,6 +37,10 @@ SESSION_DEFAULTS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+# For each session and setting that ``unless_configured`` has supplied: the blocks that rely on it.
+_SUPPLIED: Counter[tuple[int, str]] = Counter()
+_SUPPLYING = threading.Lock()
+
 
 def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session with the library's defaults. Any other session works as well."""
@@ -47,16 +54,26 @@ def build_session(master: str | None = None, conf: Mapping[str, str] | None = No
 def unless_configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Supply, for the length of a block, those tuning settings that the user has not chosen.
 
-    Other threads of the session see them come and go, so no result may depend on them.
+    A setting stays until the last block that asked for it has ended. Other threads of the session
+    see settings come and go, so no result may depend on them.
     """
-    missing = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in missing:
-        spark.conf.set(key, settings[key])
+    held = []
+    with _SUPPLYING:
+        for key, value in settings.items():
+            if is_missing := spark.conf.get(key, None) is None:
+                spark.conf.set(key, value)
+            if is_missing or (id(spark), key) in _SUPPLIED:
+                _SUPPLIED[id(spark), key] += 1
+                held.append(key)
     try:
         yield
     finally:
-        for key in missing:
-            spark.conf.unset(key)
+        with _SUPPLYING:
+            for key in held:
+                _SUPPLIED[id(spark), key] -= 1
+                if not _SUPPLIED[id(spark), key]:
+                    del _SUPPLIED[id(spark), key]
+                    spark.conf.unset(key)
 
 
 def runs_on_one_machine(spark: SparkSession) -> bool:
@@ -72,6 +89,8 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
+        if configured.startswith("file:") and not runs_on_one_machine(spark):
+            warnings.warn(f"{configured} must be mounted on every executor", stacklevel=2)
         return configured
     if not runs_on_one_machine(spark):
         raise ValueError("set spark.checkpoint.dir to a folder that all executors share")

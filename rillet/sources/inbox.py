@@ -7,10 +7,16 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from rillet.sources.stream import Stream
+from rillet.sources.stream import Stream, file_source
 from rillet.storage.files import Files
 
 
+def watch_folder(spark: SparkSession, folder: str, schema: str | StructType, every: str) -> Stream:
+    """Stream Parquet files on a timer such as ``"1 minute"``: a batch is whatever has arrived."""
+    rows = file_source(spark, schema).parquet(folder, recursiveFileLookup=True)
+    return Stream(rows, "inbox", {"processingTime": every})
+
+
 class Inbox:
     """A folder of Parquet files with a declared schema. It is made if it does not exist."""
 
@@ -21,10 +27,8 @@ class Inbox:
         self._files.make_folder()
 
     def watch(self, every: str) -> Stream:
-        """Stream the folder on a timer such as ``"1 minute"``: a batch is whatever has arrived."""
-        reader = self._spark.readStream.schema(self._schema)
-        rows = reader.parquet(self._files.root, recursiveFileLookup=True)
-        return Stream(rows, "inbox", {"processingTime": every})
+        """Stream the folder on a timer; see ``watch_folder``."""
+        return watch_folder(self._spark, self._files.root, self._schema, every)
 
     def deliver(self, rows: DataFrame, name: str) -> None:
         """Add rows as the sub-folder ``name``, unless it is there. It stays hidden until whole."""

@@ -7,21 +7,23 @@ also take quoted fields, ``NaN`` and forms like ``3d``.
 from __future__ import annotations
 
 import uuid
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillet.functions.validity import element_problem
-from rillet.plans.reuse import computed_once
+from rillet.plans.joins import lookup_join
+from rillet.plans.reuse import computed_once, concurrently
+from rillet.sources.stream import AVAILABLE_NOW, Stream, file_source
 from rillet.storage.settings import FixedSetting
 
 # A field: padding, optional sign, ASCII digits, optional fraction, optional exponent, padding.
 NUMBER = r"[ \t\r]*+[+-]?[0-9]++(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?[ \t\r]*+"
 
-# Characters that would not survive in a text file, and how they are written instead.
-ESCAPES = {"\n": r"\n", "\N{BYTE ORDER MARK}": "<BOM>"}
-
-LONGEST_FOLDER_NAME = 80
+# How a laid-out text spells what would not survive in a file, as in URLs, and a null line.
+ESCAPES = {"%": "%25", "\n": "%0A", "\N{BYTE ORDER MARK}": "%EF%BB%BF"}
+NULL_LINE = "%null"
 
 
 def parse_lines(lines: DataFrame, num_features: int, line_col: str = "raw_line") -> DataFrame:
@@ -50,47 +52,66 @@ def parse_lines(lines: DataFrame, num_features: int, line_col: str = "raw_line")
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of all text files below a folder, as ``file`` and ``raw_line``."""
-    return _lines(spark.read, folder)
+    return _lines(spark.read.schema("value string"), folder)
 
 
 def stream_lines(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """The lines of text files as they arrive below a folder, as ``file`` and ``raw_line``."""
-    reader = spark.readStream
+    reader = file_source(spark, "value string")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return _lines(reader, folder)
 
 
-def lay_out_lines(lines: DataFrame, folder: str) -> str:
-    """Write ``raw_line`` as text, one folder per ``file_name``, and return where it lies.
+def replay_lines(lines: DataFrame, folder: str, files_per_batch: int, name: str) -> Stream:
+    """Write ``raw_line`` out as text, by ``file_name``, and stream it as ``file`` and ``raw_line``.
 
-    Lines are in ``line_id`` order, and a large file is written in several parts. A line feed inside
-    a line is written as ``\\n``, so that it stays one bad line. Later calls find the text there.
+    Both come back exactly as they were, even a name that no file system allows, a null line or a
+    line that holds a line feed. Lines are in ``line_id`` order, and a large file is written in
+    several parts. Later calls find the text under ``folder``.
     """
-    location = FixedSetting(lines.sparkSession, folder, "location")
+    spark, location = lines.sparkSession, FixedSetting(lines.sparkSession, folder, "location")
     if location.get() is None:
         attempt = f"lines-{uuid.uuid4().hex[:12]}"
         _write_text(lines, f"{folder}/{attempt}")
         location.fix(attempt)
-    return f"{folder}/{location.get()}"
+    text, names = (f"{folder}/{location.get()}/{part}" for part in ("text", "names"))
+
+    reader = file_source(spark, "value string, file_key string")
+    rows = reader.option("maxFilesPerTrigger", files_per_batch).text(text, lineSep="\n")
+    files = spark.read.schema("file_key string, file string").parquet(names)
+    named = lookup_join(rows, files, ["file_key"], row_bytes=F.octet_length("file") + 128)
+    restored = named.select("file", _unescaped(F.col("value")).alias("raw_line"))
+    return Stream(restored, name, AVAILABLE_NOW, files=tuple(read_lines(spark, text).inputFiles()))
 
 
 def _write_text(lines: DataFrame, path: str) -> None:
-    text = F.coalesce("raw_line", F.lit(""))
-    for character, escape in ESCAPES.items():
-        text = F.replace(text, F.lit(character), F.lit(escape))
-    name = F.url_encode("file_name")
-    safe_name = F.when(F.length(name).between(1, LONGEST_FOLDER_NAME), name).otherwise(F.md5(name))
-    (
-        lines.select(safe_name.alias("file_name"), "line_id", text.alias("value"))
-        .repartitionByRange("file_name", "line_id")
-        .sortWithinPartitions("file_name", "line_id")
+    keyed = lines.withColumn("file_key", F.concat(F.lit("sha256-"), F.sha2("file_name", 256)))
+    names = keyed.selectExpr("file_key", "file_name AS file").distinct().write
+    text = (
+        keyed.select("file_key", "line_id", _escaped(F.col("raw_line")).alias("value"))
+        .repartitionByRange("file_key", "line_id")
+        .sortWithinPartitions("file_key", "line_id")
         .drop("line_id")
-        .write.partitionBy("file_name")
-        .text(path)
+        .write.partitionBy("file_key")
     )
+    writes = partial(text.text, f"{path}/text"), partial(names.parquet, f"{path}/names")
+    concurrently(lines.sparkSession, *writes)
+
+
+def _escaped(line: Column) -> Column:
+    for character, escape in ESCAPES.items():
+        line = F.replace(line, F.lit(character), F.lit(escape))
+    return F.coalesce(line, F.lit(NULL_LINE))
+
+
+def _unescaped(line: Column) -> Column:
+    line = F.nullif(line, F.lit(NULL_LINE))
+    for character, escape in reversed(ESCAPES.items()):
+        line = F.replace(line, F.lit(escape), F.lit(character))
+    return line
 
 
 def _lines(reader, folder: str) -> DataFrame:
-    text = reader.schema("value string").text(folder, lineSep="\n", recursiveFileLookup=True)
+    text = reader.text(folder, lineSep="\n", recursiveFileLookup=True)
     return text.selectExpr("_metadata.file_path AS file", "value AS raw_line")

@@ -6,7 +6,8 @@ with empty files to the file count of the largest, and the files are stamped in
 batch can be of any size and is read by as many tasks as it needs, and the result is an ordinary
 file stream that any sink can use.
 
-Object stores do not let file times be set. There the batches are written once more, one by one.
+Object stores do not let file times be set. There the batches are written one after another, each
+from a filtered scan. Either way every row is written once, by as many tasks as read it.
 """
 
 from __future__ import annotations
@@ -14,23 +15,20 @@ from __future__ import annotations
 import time
 import uuid
 from functools import partial
-from itertools import pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from rillet.functions.vectors import quoted
+from rillet.plans.bounds import MAX_BATCHES, collect_bounded
 from rillet.plans.reuse import bytes_per_core, concurrently
-from rillet.sources.stream import AVAILABLE_NOW, DEFAULT_NAME, Stream
+from rillet.sources.stream import AVAILABLE_NOW, DEFAULT_NAME, Stream, file_source
 from rillet.storage.files import Files
 from rillet.storage.settings import FixedSetting
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 FILE_TIME_RESOLUTION_SECONDS = 1
 
-# Ties the number of files to the size of the cluster rather than to the size of the table.
-WRITERS_PER_CORE = 4
-
 # Tasks are sized in bytes. With dictionaries, the copies of one row would take almost none, and a
 # single task would have to read them all. Modest row groups bound the memory of open files.
 PARQUET_OPTIONS = {
@@ -64,13 +62,12 @@ def replay(
     options = {
         "basePath": root,
         "maxFilesPerTrigger": layout["files_per_batch"],
-        "maxFileAge": "9999d",
         # A cached listing could end in the middle of a batch and split it.
         "maxCachedFiles": 0,
     }
 
     def read(pattern: str) -> DataFrame:
-        reader = spark.readStream.schema(schema).options(**options)
+        reader = file_source(spark, schema).options(**options)
         return reader.parquet(pattern).select(*map(quoted, table.columns))
 
     no_new_files = partial(read, f"{root}/none*")
@@ -83,19 +80,24 @@ def with_hashed_batches(table: DataFrame, key: str, n_batches: int) -> DataFrame
     return table.withColumn("batch_id", F.pmod(F.xxhash64(quoted(key)), F.lit(n_batches)))
 
 
-def in_consecutive_parts(table: DataFrame, n_parts: int) -> list[DataFrame]:
-    """Split a table into ``n_parts`` consecutive ranges of ``batch_id``; some may be empty."""
-    extremes = table.agg(F.min("batch_id"), F.max("batch_id")).first()
-    lowest, highest = (extreme or 0 for extreme in extremes)
-    edges = [lowest + (highest - lowest + 1) * part // n_parts for part in range(n_parts + 1)]
-    return [table.where(F.col("batch_id").between(low, high - 1)) for low, high in pairwise(edges)]
+def _lay_out(table: DataFrame, files: Files, batch_col: str) -> dict:
+    folder = f"batches-{uuid.uuid4().hex[:12]}"
+    write = _write_and_stamp if files.keeps_given_times() else _write_in_turn
+    batch_ids, n_files = write(table, files, folder, batch_col)
+    return {
+        "folder": folder,
+        "schema": table.schema.simpleString(),
+        "batch_ids": batch_ids,
+        "files_per_batch": n_files,
+    }
 
 
-def _lay_out(table: DataFrame, files: Files, batch_col: str) -> dict:
-    spark, folder = table.sparkSession, f"batches-{uuid.uuid4().hex[:12]}"
+def _write_and_stamp(
+    table: DataFrame, files: Files, folder: str, batch_col: str
+) -> tuple[list[int], int]:
     # Stamps lie before the start, so none can be mistaken for the time a file was written.
     before_start = int(time.time()) - 60
-    _write_batches(table, files.path(folder), batch_col)
+    _writer(table).partitionBy(batch_col).parquet(files.path(folder))
 
     partitions = {name.rpartition("=")[2]: name for name in files.names(folder)}
     if NULL_PARTITION in partitions:
@@ -104,41 +106,39 @@ def _lay_out(table: DataFrame, files: Files, batch_col: str) -> dict:
     batches = [f"{folder}/{partitions[str(batch_id)]}" for batch_id in batch_ids]
     n_files = max((len(files.names(batch)) for batch in batches), default=1)
 
-    seconds = enumerate(batches, before_start - len(batches))
-    stampers = [partial(_stamp, files, batch, n_files, second) for second, batch in seconds]
-    if not all(concurrently(spark, *stampers)):
-        for batch in batches:
-            rows = spark.read.schema(table.drop(batch_col).schema).parquet(files.path(batch))
-            _write_as_newest(rows, files, f"ordered-{batch}", n_files)
-        folder = f"ordered-{folder}"
-    return {
-        "folder": folder,
-        "schema": table.schema.simpleString(),
-        "batch_ids": batch_ids,
-        "files_per_batch": n_files,
-    }
+    def stamp(second: int, batch: str) -> None:
+        for name in _top_up(files, batch, n_files):
+            files.set_modified(name, second * 1000)
 
-
-def _write_batches(table: DataFrame, path: str, batch_col: str) -> None:
-    n_writers = WRITERS_PER_CORE * table.sparkSession.sparkContext.defaultParallelism
-    writer = table.coalesce(n_writers).write.options(**PARQUET_OPTIONS).partitionBy(batch_col)
-    if bytes_per_core(table) < SMALL_TABLE_BYTES_PER_CORE:
-        writer = writer.option("parquet.block.row.count.limit", SMALL_ROW_GROUP)
-    writer.parquet(path)
-
-
-def _stamp(files: Files, batch: str, n_files: int, second: int) -> bool:
-    """Top a batch up and set the time of its files. False if the file system ignores that."""
-    names = _top_up(files, batch, n_files)
-    for name in names:
-        files.set_modified(name, second * 1000)
-    return files.modified(names[0]) == second * 1000
+    seconds = enumerate(batches, before_start - len(batches))
+    concurrently(table.sparkSession, *[partial(stamp, *stamped) for stamped in seconds])
+    return batch_ids, n_files
 
 
-def _write_as_newest(rows: DataFrame, files: Files, batch: str, n_files: int) -> None:
-    rows.coalesce(n_files).write.options(**PARQUET_OPTIONS).parquet(files.path(batch))
-    _top_up(files, batch, n_files)
-    time.sleep(FILE_TIME_RESOLUTION_SECONDS)
+def _write_in_turn(
+    table: DataFrame, files: Files, folder: str, batch_col: str
+) -> tuple[list[int], int]:
+    column = F.col(quoted(batch_col))
+    census = table.select(column, F.spark_partition_id().alias("_task")).groupBy(column)
+    last_tasks = dict(collect_bounded(census.max("_task"), MAX_BATCHES, "batches"))
+    if None in last_tasks:
+        raise ValueError(f"every row needs a {batch_col}")
+    batch_ids, n_files = sorted(last_tasks), max(last_tasks.values(), default=0) + 1
+    files.make_folder(folder)
+    for batch_id in batch_ids:
+        batch = f"{folder}/{batch_col}={batch_id}"
+        rows = table.where(column == batch_id).drop(batch_col)
+        _writer(rows.coalesce(n_files)).parquet(files.path(batch))
+        _top_up(files, batch, n_files)
+        time.sleep(FILE_TIME_RESOLUTION_SECONDS)
+    return batch_ids, n_files
+
+
+def _writer(rows: DataFrame) -> DataFrameWriter:
+    writer = rows.write.options(**PARQUET_OPTIONS)
+    if bytes_per_core(rows) < SMALL_TABLE_BYTES_PER_CORE:
+        return writer.option("parquet.block.row.count.limit", SMALL_ROW_GROUP)
+    return writer
 
 
 def _top_up(files: Files, batch: str, n_files: int) -> list[str]:

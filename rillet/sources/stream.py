@@ -6,11 +6,21 @@ from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field, replace
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructType
 
 DEFAULT_NAME = "input"
 AVAILABLE_NOW = {"availableNow": True}
 
+# By default Spark passes over, in silence, any file that is dated a week before the newest one.
+ANY_FILE_AGE = "100000d"
+
+
+def file_source(spark: SparkSession, schema: str | StructType) -> DataStreamReader:
+    """A reader that streams every file of a folder, however old its date."""
+    return spark.readStream.schema(schema).option("maxFileAge", ANY_FILE_AGE)
+
 
 @dataclass(frozen=True)
 class Stream:
@@ -22,6 +32,8 @@ class Stream:
         trigger: Arguments of ``DataStreamWriter.trigger``; by default batches run back to back.
         batch_ids: The source's own id of each batch, in order. Without them, a batch's id is the
             number that Spark gives it.
+        files: The URIs of all its files, if it reads a fixed set. These, or else the batch ids,
+            tell whether it has been read to its end.
         settings: Spark settings for this stream, where the session does not have its own.
         unfinished: Makes the same rows from a source that takes in nothing new. A restart runs
             that first, so that a half-started batch is not joined to the one after it.
@@ -31,6 +43,7 @@ class Stream:
     name: str = DEFAULT_NAME
     trigger: Mapping[str, Any] = field(default_factory=dict)
     batch_ids: tuple[int, ...] | None = None
+    files: tuple[str, ...] = ()
     settings: Mapping[str, str] = field(default_factory=dict)
     unfinished: Callable[[], DataFrame] | None = None
 

@@ -15,7 +15,7 @@ class_thresholds    named sets of decision thresholds
 kmeans_starts       starting centers and weights, as users hand them in
 documents           texts with their language
 embeddings          dense vectors to cluster
-events, lineitem    ordinary records, for live aggregates and feature assembly
+events, lineitem    ordinary records, for live aggregates, user segments and feature assembly
 ==================  =========================================================================
 """
 
@@ -24,7 +24,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from rillet.functions.vectors import STORED_VECTOR
-from rillet.sources.stream import AVAILABLE_NOW, Stream
+from rillet.sources.stream import AVAILABLE_NOW, Stream, file_source
 
 SCHEMAS = {
     "labeled_points": (
@@ -52,7 +52,7 @@ SCHEMAS = {
     ),
     "documents": "doc_id bigint, text string, lang string",
     "embeddings": "vec_id bigint, embedding array<float>, label int",
-    "events": "event_id bigint, event_type string",
+    "events": "event_id bigint, event_type string, user_id bigint, ts timestamp_ntz",
     "lineitem": (
         "l_orderkey bigint, l_linenumber int, l_quantity double, l_discount double,"
         " l_tax double, l_returnflag string"
@@ -82,6 +82,11 @@ def read_whole_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> Stream:
     """Stream a table's files where they lie, in batches sized to the cluster."""
     batch_bytes = spark.sparkContext.defaultParallelism * BYTES_PER_CORE_AND_BATCH
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes)
-    # The file source takes a single file only when it is named by a pattern.
-    return Stream(reader.parquet(f"{data_dir}/{{{name}.parquet}}"), name, AVAILABLE_NOW)
+    reader = file_source(spark, SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes)
+    files = tuple(read_table(spark, data_dir, name).inputFiles())
+    return Stream(reader.parquet(table_pattern(data_dir, name)), name, AVAILABLE_NOW, files=files)
+
+
+def table_pattern(data_dir: str, name: str) -> str:
+    """A table's path for streams, which take a single file only when it is named by a pattern."""
+    return f"{data_dir}/{{{name}.parquet}}"

@@ -12,6 +12,9 @@ from pyspark.sql import SparkSession
 # HDFS refuses to rename onto an existing file, but a local file system would replace it.
 _RENAMING = threading.Lock()
 
+# Any time in the past, in whole seconds.
+PROBE_MILLIS = 1_000_000_000_000
+
 
 class Files:
     """The Hadoop file system that holds ``root``. Names are relative to that folder."""
@@ -78,6 +81,21 @@ class Files:
         finally:
             self._system.delete(self._locate(name), True)
 
+    @contextmanager
+    def marker(self, name: str) -> Iterator[None]:
+        """Make a new, empty file, and remove it again when the block ends."""
+        self.create(name)
+        try:
+            yield
+        finally:
+            self._system.delete(self._locate(name), False)
+
+    def keeps_given_times(self) -> bool:
+        """Whether the modification time of a file can be set, which object stores do not allow."""
+        with self.marker(name := f"_probe-{uuid.uuid4().hex}"):
+            self.set_modified(name, PROBE_MILLIS)
+            return self.modified(name) == PROBE_MILLIS
+
     def modified(self, name: str) -> int:
         """The modification time in milliseconds."""
         return self._system.getFileStatus(self._locate(name)).getModificationTime()

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Callable
 from dataclasses import asdict, dataclass, field
 from functools import partial, reduce
@@ -26,6 +27,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 from rillet.errors import ConcurrentWriteError
+from rillet.plans.joins import rows_with_keys
 from rillet.plans.small import empty_frame
 from rillet.storage.files import Files
 
@@ -70,6 +72,9 @@ class VersionedTable:
 
     _SMALL_FILE = "rows.parquet"
 
+    # More log entries than this are fetched by one Spark job rather than one by one.
+    _MOST_SINGLE_FETCHES = 64
+
     def __init__(
         self, spark: SparkSession, path: str, schema: str | StructType | None = None
     ) -> None:
@@ -122,19 +127,22 @@ class VersionedTable:
 
     def version_before(self, key: BatchKey) -> int:
         """The version that a batch builds on, whether or not it has been committed since."""
-        return self._newest_where(lambda commit: not commit.includes(key))
+        versions = range(self.version + 1)
+        if not self.commit(versions[-1]).includes(key):
+            return versions[-1]
+        return bisect_left(versions, True, key=lambda one: self.commit(one).includes(key)) - 1
 
     def version_of(self, batch_id: int) -> int:
         """The version that a batch wrote; the newest if several streams used that batch id."""
-        version = self._newest_where(lambda commit: commit.batch_id == batch_id)
-        if not version:
-            raise LookupError(f"{self.path} has no version for batch {batch_id}")
-        return version
+        for commit in reversed(self._history()):
+            if commit.batch_id == batch_id:
+                return commit.version
+        raise LookupError(f"{self.path} has no version for batch {batch_id}")
 
     def read(self, version: int | None = None) -> DataFrame:
         """One version, by default the newest. Later commits do not change the result."""
         commit = self.commit(version)
-        return self._scan([self.commit(v) for v in range(commit.base, commit.version + 1)])
+        return self._scan(self._entries(commit.base, commit.version))
 
     def read_small(self, version: int | None = None) -> list[dict]:
         """The rows that a version added from an Arrow table, read without a Spark job."""
@@ -154,10 +162,16 @@ class VersionedTable:
         return self._scan(self._history(), version=r"/(\d+)-[^/]*/[^/]*$")
 
     def _history(self) -> list[Commit]:
-        return [self.commit(version) for version in range(1, self.version + 1)]
+        return self._entries(1, self.version)
 
-    def _newest_where(self, wanted: Callable[[Commit], bool]) -> int:
-        return next((v for v in range(self.version, 0, -1) if wanted(self.commit(v))), 0)
+    def _entries(self, first: int, last: int) -> list[Commit]:
+        versions = range(first, last + 1)
+        unread = [self._files.path(_log_entry(v)) for v in versions if v not in self._commits]
+        if len(unread) > self._MOST_SINGLE_FETCHES:
+            for (line,) in self.spark.read.text(unread).collect():
+                commit = Commit(**json.loads(line))
+                self._commits[commit.version] = commit
+        return [self.commit(version) for version in versions]
 
     def _scan(self, commits: list[Commit], **from_path: str) -> DataFrame:
         """Read the commits' folders, adding numbers that the given patterns find in their paths.
@@ -247,6 +261,14 @@ class RunningTotals(VersionedTable):
         stored = super().read(commit.version)
         return self._merge(stored) if commit.n_folders > 1 else stored
 
+    def read_parts(self, version: int | None = None) -> DataFrame:
+        """The stored rows before they are merged, so that they can be filtered first."""
+        return super().read(version)
+
+    def read_keys(self, keys: DataFrame, max_keys: int, version: int | None = None) -> DataFrame:
+        """The totals of ``keys``, at most ``max_keys`` different ones. No others are merged."""
+        return self._merge(rows_with_keys(self.read_parts(version), keys, max_keys))
+
 
 def _log_entry(version: int) -> str:
     return f"log/{version:010d}.json"

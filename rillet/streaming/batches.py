@@ -10,15 +10,18 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass, replace
 from functools import partial
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from rillet.errors import StreamStoppedError
 from rillet.plans.reuse import concurrently
 from rillet.session import runs_on_one_machine, unless_configured
 from rillet.sources.stream import DEFAULT_NAME, Stream
 from rillet.storage.files import Files
 from rillet.storage.versioned import BatchKey
+from rillet.streaming.progress import has_finished, has_open_batch
 
 # The job property in which Spark names the running query. The id lives in the checkpoint, so it
 # is the same after a restart, and new exactly when batch numbers start from 0 again.
@@ -43,6 +46,9 @@ class MicroBatch:
 
 Sink = Callable[[MicroBatch], None]
 
+# For each handle that ``start_sink`` gave out: whether its stream has reached its end.
+_FINISH_CHECKS: WeakKeyDictionary[StreamingQuery, Callable[[], bool]] = WeakKeyDictionary()
+
 
 def start_sink(
     source: Stream | DataFrame,
@@ -55,8 +61,8 @@ def start_sink(
     """Start feeding a stream to a sink, and return the handle to await or stop it."""
     stream = Stream.of(source)
     spark = stream.rows.sparkSession
-    if output_mode != "append" and runs_on_one_machine(spark):
-        # Every partition of an aggregate's state commits files in each batch, even an empty one.
+    if runs_on_one_machine(spark):
+        # Every partition of a stream's state commits files in each batch, even an empty one.
         cores = spark.sparkContext.defaultParallelism
         stream = stream.with_settings({"spark.sql.shuffle.partitions": str(cores)})
 
@@ -72,21 +78,38 @@ def start_sink(
         with unless_configured(spark, stream.settings):
             return writer.start(queryName=query_name, checkpointLocation=checkpoint)
 
-    if stream.unfinished and Files(spark, checkpoint).exists():
-        run_to_end(start(stream.unfinished()))
-    return start(stream.rows)
+    if stream.unfinished and (logs := Files(spark, checkpoint)).exists():
+        finishing = start(stream.unfinished())
+        _FINISH_CHECKS[finishing] = lambda: not has_open_batch(logs)
+        run_to_end(finishing)
+    query = start(stream.rows)
+    _FINISH_CHECKS[query] = partial(has_finished, stream, checkpoint)
+    return query
 
 
 def run_to_end(*queries: StreamingQuery) -> None:
-    """Wait for streams that end by themselves. If one fails, the others are stopped."""
+    """Wait for streams that end by themselves. If one fails, the others are stopped.
+
+    A stream of ``start_sink`` that is stopped from outside raises ``StreamStoppedError``, so that
+    a part of the input is never taken for the whole.
+    """
     try:
         for query in queries:
             query.awaitTermination()
+            if query in _FINISH_CHECKS and not _FINISH_CHECKS[query]():
+                raise StreamStoppedError(f"stream {query.id} was stopped before its last batch")
     finally:
         for query in queries:
             query.stop()
 
 
+def catch_up(query: StreamingQuery) -> None:
+    """Wait until an endless stream has taken all that has arrived, and raise if it is stopped."""
+    query.processAllAvailable()
+    if not query.isActive:
+        raise StreamStoppedError(f"stream {query.id} was stopped before it had caught up")
+
+
 def fan_out(*sinks: Sink) -> Sink:
     """A sink that gives each batch to several others, side by side."""
 

@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from rillet.functions.validity import required_valid
+from rillet.functions.validity import accepted, required_valid
+from rillet.functions.vectors import quoted
 from rillet.ml.naive_bayes import NaiveBayes, NaiveBayesModel
 from rillet.operators.class_stats import (
     DEFAULT_SMOOTHING,
@@ -18,11 +23,16 @@ from rillet.operators.class_stats import (
     grouped_models,
     merge_stats,
 )
+from rillet.operators.features import as_sparse_points, is_wide
 from rillet.operators.grouped_bayes import classify_by_group
 from rillet.operators.naive_bayes import Classifier, load_classifier
-from rillet.storage.versioned import RunningTotals
-from rillet.streaming.batches import MicroBatch, fan_out
-from rillet.streaming.trainer import PointTrainer, chunk_key
+from rillet.operators.sparse_bayes import as_class_stats, sparse_stats
+from rillet.plans.reuse import cached
+from rillet.sources.stream import Stream
+from rillet.storage.versioned import BatchKey, RunningTotals
+from rillet.streaming.batches import MicroBatch, Sink
+from rillet.streaming.live import LARGE_STATE_SETTINGS, write_stateful
+from rillet.streaming.trainer import PointTrainer
 
 
 class NaiveBayesTrainer(PointTrainer):
@@ -46,8 +56,10 @@ class NaiveBayesTrainer(PointTrainer):
         estimator: NaiveBayes | None = None,
         **options,
     ) -> None:
-        super().__init__(spark, path, num_features, **options)
         self.estimator = estimator or NaiveBayes()
+        if num_features is None and self.estimator.isDefined("numFeatures"):
+            num_features = self.estimator.getOrDefault("numFeatures")
+        super().__init__(spark, path, num_features, **options)
 
         def merge(stats: DataFrame) -> DataFrame:
             return merge_stats(stats, self.num_features)
@@ -58,15 +70,23 @@ class NaiveBayesTrainer(PointTrainer):
     def columns(self) -> dict[str, str]:
         return {"label": self.estimator.getLabelCol(), "features": self.estimator.getFeaturesCol()}
 
+    def prepare(self, valid_rows: DataFrame) -> DataFrame:
+        """Wide vectors also keep their own form, so learning never has to make them dense."""
+        features = self.columns["features"]
+        if is_wide(valid_rows, features, self.num_features):
+            valid_rows = valid_rows.withColumn("_wide", F.col(quoted(features)))
+        return super().prepare(valid_rows)
+
     def learn(self, batch: MicroBatch) -> None:
-        self.state.add(as_stats(batch.rows), batch.key)
+        self.state.add(self._stats_of(batch.rows), batch.key)
 
     def merge(self, stats: DataFrame, chunk_id: str | None = None) -> None:
         """Add class statistics from elsewhere. One unsound row fails it all and changes nothing."""
-        self._settle_width(stats, "sums")
+        if self._num_features.get() is None:
+            self._settle_width(stats, "sums")
         sound = required_valid(stats, delta_problem(self.num_features))
         with self._one_batch_at_a_time:
-            self.state.add(sound.to(StructType.fromDDL(STATS_SCHEMA)), chunk_key(chunk_id))
+            self.state.add(sound.to(StructType.fromDDL(STATS_SCHEMA)), self._chunk_key(chunk_id))
 
     @property
     def has_model(self) -> bool:
@@ -87,12 +107,18 @@ class NaiveBayesTrainer(PointTrainer):
         """Score rows with the model as it stands now."""
         return self.model().transform(rows)
 
+    def _stats_of(self, points: DataFrame) -> DataFrame:
+        if "_wide" not in points.columns:
+            return as_stats(points)
+        by_feature = sparse_stats(as_sparse_points(points, features="_wide"))
+        return as_class_stats(by_feature, self.num_features)
+
 
 class DeduplicatingTrainer(NaiveBayesTrainer):
-    """Counts each point once, by its first valid delivery, however much later it comes again.
+    """Counts each point of a stream once, by its first valid delivery, whenever it comes again.
 
-    The ids delivered so far are kept in a table and removed from each batch by a join. That needs
-    no watermark and no memory per id, and copies of one id collapse before the shuffle.
+    The ids seen so far are the stream's state, kept in RocksDB without a watermark. A batch looks
+    up and writes only its own ids. They belong to one stream, so static updates are refused.
     """
 
     def __init__(
@@ -100,24 +126,42 @@ class DeduplicatingTrainer(NaiveBayesTrainer):
     ) -> None:
         super().__init__(spark, path, num_features, **options)
         self._id_col = id_col
-        self.counted = RunningTotals(spark, f"{path}/counted", None, lambda ids: ids.distinct())
 
     def problem(self, rows: DataFrame) -> Column:
         return F.when(F.isnull(self._id_col), "no_id").otherwise(super().problem(rows))
 
+    def start(self, source: Stream | DataFrame, observers: Sequence[Sink] = ()) -> StreamingQuery:
+        stream = Stream.of(source).map(self.first_deliveries).with_settings(LARGE_STATE_SETTINGS)
+        return super().start(stream, observers)
+
+    def first_deliveries(self, rows: DataFrame) -> DataFrame:
+        """One valid row per id, and the invalid rows too if they are to be quarantined."""
+        id_col = self._id_col
+
+        # Spark has no partial step for this, so the copies of a busy id are dropped where they lie.
+        def drop_nearby_copies(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                ids = batch[id_col].dictionary_encode().indices.to_numpy()
+                yield batch.take(np.unique(ids, return_index=True)[1])
+
+        problem = self._screened_problem(rows)
+        thinned = accepted(rows, problem).mapInArrow(drop_nearby_copies, rows.schema)
+        once = thinned.dropDuplicates([id_col])
+        return once.union(rows.where(problem.isNotNull())) if self._keeps_invalid else once
+
+    def update(self, rows: DataFrame, chunk_id: str | None = None) -> BatchKey:
+        raise TypeError("points are counted once per stream; deliver these rows through it")
+
     def learn(self, batch: MicroBatch) -> None:
-        fan_out(self._learn_new_points, self._remember_ids)(batch)
-
-    def _learn_new_points(self, batch: MicroBatch) -> None:
-        points = batch.rows.select(self._id_col, "label", "features").dropDuplicates([self._id_col])
-        if earlier := self.counted.version_before(batch.key):
-            # An anti join could be pushed below the aggregate, to where an id is still busy.
-            known = self.counted.read(earlier).withColumn("_known", F.lit(True)).hint("merge")
-            points = points.join(known, self._id_col, "left").where("_known IS NULL")
-        super().learn(batch.with_rows(points))
-
-    def _remember_ids(self, batch: MicroBatch) -> None:
-        self.counted.add(batch.rows.select(self._id_col), batch.key)
+        write_stateful(batch.with_rows(self._stats_of(batch.rows)), self.state, self.state.add)
+
+    def __call__(self, batch: MicroBatch, observers: Sequence[Sink] = ()) -> None:
+        if not self._keeps_invalid and not observers:
+            return super().__call__(batch)
+        # Several readers must not update the stream's state side by side.
+        with cached(batch.rows) as rows:
+            rows.count()
+            return super().__call__(batch, observers)
 
 
 class GroupedBayesTrainer(PointTrainer):

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import pyarrow as pa
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillet.operators.class_stats import total
 from rillet.operators.features import valid_points
-from rillet.plans.reuse import concurrently
+from rillet.operators.tokens import TOKEN, count_tokens
+from rillet.plans.joins import lookup_join
+from rillet.plans.reuse import cached, concurrently
 from rillet.plans.small import small_table
 from rillet.streaming.batches import MicroBatch, fan_out
 from rillet.streaming.bayes import NaiveBayesTrainer
@@ -37,15 +39,31 @@ class ReconciledFanOut(TableSink):
         self.distinct = DistinctCountSink(spark, f"{path}/distinct", report=None)
 
     def output(self, batch: MicroBatch) -> pa.Table:
-        points = valid_points(batch.rows, self._num_features, non_negative=True)
+        valid = valid_points(batch.rows, self._num_features, non_negative=True)
         consume = fan_out(self.classifier.learn, self.tokens.learn, self.distinct)
-        consume(batch.with_rows(points.select("label", "features")))
+        with cached(valid.select("label", "features")) as points:
+            consume(batch.with_rows(points))
+            (of_batch,) = self.distinct.table.read_small()
+            classes = self.classifier.state.read().agg(
+                F.count("*"), F.sum("n_rows"), F.sum(total("sums"))
+            )
+            tokens = self._token_figures(points, of_batch["n_distinct"] * self._num_features)
+            of_classes, of_tokens = concurrently(self.table.spark, classes.first, tokens.first)
+        token_entries = self._previous().get("token_entries", 0) + of_tokens.n_new
+        so_far = [figure or 0 for figure in (*of_classes, token_entries, of_tokens.token_total)]
+        return small_table([(*of_batch.values(), *so_far)], self.schema)
+
+    def _token_figures(self, points: DataFrame, max_tokens: int) -> DataFrame:
+        """The token table's total, and its entries that these points alone account for.
 
-        classes = self.classifier.state.read().agg(
-            F.count("*"), F.sum("n_rows"), F.sum(total("sums"))
+        Only the points' own tokens are merged. All others are summed as one, where they lie.
+        """
+        entry = ["label", *TOKEN]
+        own = count_tokens(points).withColumnRenamed("token_count", "own")
+        parts = self.tokens.state.read_parts()
+        marked = lookup_join(parts, own, entry, row_bytes=32, max_rows=max_tokens)
+        merged = marked.groupBy("own", F.when(F.isnotnull("own"), F.struct(*entry)))
+        return merged.agg(F.sum("token_count").alias("stored")).agg(
+            F.count_if(F.col("stored") == F.col("own")).alias("n_new"),
+            F.sum("stored").alias("token_total"),
         )
-        tokens = self.tokens.state.read().agg(F.count("*"), F.sum("token_count"))
-        of_classes, of_tokens = concurrently(self.table.spark, classes.first, tokens.first)
-        (of_batch,) = self.distinct.table.read_small()
-        so_far = [figure or 0 for figure in (*of_classes, *of_tokens)]
-        return small_table([(*of_batch.values(), *so_far)], self.schema)

@@ -6,10 +6,13 @@ Unlike naive Bayes, the result therefore depends on the batches and their order.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from dataclasses import dataclass
 from functools import partial
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from rillet.errors import InvalidStartError
@@ -27,9 +30,11 @@ from rillet.operators.centers import (
 from rillet.operators.grouped_kmeans import assign_by_group, group_centers, merge_group_totals
 from rillet.operators.kmeans import cluster_totals, with_nearest
 from rillet.plans.aggregates import in_order
+from rillet.plans.reuse import checkpointed
 from rillet.plans.small import small_frame
+from rillet.sources.inbox import watch_folder
 from rillet.storage.versioned import BatchKey, RunningTotals, VersionedTable
-from rillet.streaming.batches import MicroBatch
+from rillet.streaming.batches import MicroBatch, catch_up
 from rillet.streaming.sinks import TableSink
 from rillet.streaming.trainer import Trainer
 
@@ -101,6 +106,49 @@ class KMeansTrainer(Trainer):
         return flat.join(batches.dropna(), "version").select("batch_id", "centers")
 
 
+@dataclass(frozen=True)
+class TimedTraining:
+    """The handle of ``train_on_timer``. Used as a context manager, it stops when the block ends."""
+
+    trainer: KMeansTrainer
+    query: StreamingQuery
+
+    def model(self) -> KMeansModel:
+        """The model as it stands."""
+        return self.trainer.model()
+
+    def catch_up(self) -> None:
+        """Wait until every file that has arrived is learned."""
+        catch_up(self.query)
+
+    def stop(self) -> None:
+        self.query.stop()
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        self.stop()
+
+
+def train_on_timer(
+    spark: SparkSession,
+    folder: str,
+    interval: str,
+    start: Centers | None,
+    *,
+    path: str,
+    schema: str | StructType = "features array<double>",
+) -> TimedTraining:
+    """Keep k-means running on a folder: each ``interval``, learn the Parquet files that are new.
+
+    The model and the stream's progress are kept under ``path``. Called again with it, training
+    carries on where it stopped and needs no ``start``. Every file is learned once.
+    """
+    trainer = KMeansTrainer(spark, path, start)
+    return TimedTraining(trainer, trainer.start(watch_folder(spark, folder, schema, interval)))
+
+
 class AssignmentLog(TableSink):
     """A trainer's observer that keeps each point's cluster under the centers it arrived to.
 
@@ -134,7 +182,7 @@ class GroupedKMeansTrainer(Trainer):
         self._start = _stored_start(VersionedTable(spark, f"{path}/start"), start)[DEFAULT_MODEL]
         schema = f"{group} {group_type}, cluster_id int, n_points bigint, sums array<double>"
         merge = partial(merge_group_totals, group=group, dim=self._start.dim)
-        self.state = RunningTotals(spark, f"{path}/state", schema, merge, max_folders=1)
+        self.state = RunningTotals(spark, f"{path}/state", schema, merge)
 
     def problem(self, rows: DataFrame) -> Column:
         bad_vector = vector_problem(rows, "features", self._start.dim)
@@ -144,8 +192,11 @@ class GroupedKMeansTrainer(Trainer):
         return valid_rows.withColumn("features", as_array(valid_rows, "features", self._start.dim))
 
     def learn(self, batch: MicroBatch) -> None:
+        """Only the batch's own groups are merged, sent to the points and written."""
         if not self.state.has(batch.key):
-            assigned = assign_by_group(batch.rows, self.state.read(), self.group, self._start)
+            groups = checkpointed(batch.rows.select(self.group).distinct())
+            totals = self.state.read_keys(groups, n_groups := groups.count())
+            assigned = assign_by_group(batch.rows, groups, n_groups, totals, self._start)
             self.state.add(assigned, batch.key)
 
     def models(self) -> DataFrame:

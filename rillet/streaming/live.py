@@ -12,6 +12,15 @@ from rillet.sources.stream import Stream
 from rillet.storage.versioned import BatchKey, VersionedTable
 from rillet.streaming.batches import MicroBatch, start_sink
 
+# Keep a stream's state on the executors' disks, and checkpoint only what a batch changed.
+LARGE_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 
 class LiveTable:
     """A session view, with a name unique to this object, over a table's newest version.
@@ -50,7 +59,7 @@ def publish_aggregate(
 def write_stateful(
     batch: MicroBatch, table: VersionedTable, write: Callable[[DataFrame, BatchKey], None]
 ) -> None:
-    """Write the output of a streaming aggregate once.
+    """Write the output of a stateful step, such as a streaming aggregate, once.
 
     A replayed batch is still computed, since that is what brings Spark's own state up to date.
     """

@@ -6,7 +6,7 @@ import re
 import threading
 import time
 from collections.abc import Sequence
-from contextlib import suppress
+from contextlib import ExitStack, suppress
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from rillet.errors import ConcurrentWriteError, TrainerBusyError
 from rillet.plans.small import small_table
 from rillet.sources.stream import Stream
+from rillet.storage.files import Files
 from rillet.storage.versioned import VersionedTable
 from rillet.streaming.batches import Sink
 from rillet.streaming.bayes import NaiveBayesTrainer
@@ -26,20 +27,23 @@ RENEWAL_SECONDS = 20
 class Lease:
     """The right to train a model, which holds across applications.
 
-    Its holder keeps extending it while the stream runs, so the lease of an application that died
-    lapses after ``LEASE_SECONDS``.
+    Taking and releasing it are commits. In between, its holder keeps one marker whose name says
+    when the lease ends, and replaces that while the stream runs. So renewals leave nothing behind,
+    and the lease of an application that died lapses after ``LEASE_SECONDS``.
     """
 
     def __init__(self, spark: SparkSession, path: str, owner: str) -> None:
         """Take the lease, or raise ``TrainerBusyError`` if another owner holds it."""
         self._table = VersionedTable(spark, f"{path}/lease")
         self._owner = owner
+        self._marker = ExitStack()
         while True:
             self._version = self._table.version
             for held in self._table.read_small(self._version):
-                if held["owner"] != owner and held["expires"] > time.time():
+                expires = max([held["expires"], *map(float, self._renewals.names(""))])
+                if held["owner"] != owner and expires > time.time():
                     raise TrainerBusyError(f"{held['owner']} is training {path}")
-            if self._extend(LEASE_SECONDS):
+            if self._commit(LEASE_SECONDS):
                 break
 
     def hold_while_running(self, query: StreamingQuery) -> threading.Thread:
@@ -48,7 +52,7 @@ class Lease:
         def keep() -> None:
             with suppress(StreamingQueryException):
                 while not query.awaitTermination(RENEWAL_SECONDS):
-                    if not self._extend(LEASE_SECONDS):
+                    if not self.renew():
                         query.stop()
             self.release()
 
@@ -56,10 +60,21 @@ class Lease:
         keeper.start()
         return keeper
 
+    def renew(self) -> bool:
+        """Extend the lease from now. False if someone else has taken it meanwhile."""
+        with self._marker.pop_all():
+            self._marker.enter_context(self._renewals.marker(repr(time.time() + LEASE_SECONDS)))
+        return self._table.version == self._version
+
     def release(self) -> None:
-        self._extend(-LEASE_SECONDS)
+        with self._marker:
+            self._commit(-LEASE_SECONDS)
+
+    @property
+    def _renewals(self) -> Files:
+        return Files(self._table.spark, f"{self._table.path}/renewals/{self._version}")
 
-    def _extend(self, seconds: float) -> bool:
+    def _commit(self, seconds: float) -> bool:
         """Let the lease end that long from now. False if someone else has taken it meanwhile."""
         term = small_table([(self._owner, time.time() + seconds)], "owner string, expires double")
         try:

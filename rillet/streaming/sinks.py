@@ -55,15 +55,22 @@ def split_by_validity(problem: Column, clean: Sink, quarantine: Sink) -> Sink:
 
 
 class ConsoleSink(TableSink):
-    """Prints the first rows of each batch, and keeps the printed rows with their ``line_no``."""
+    """Prints the first rows of each batch, and keeps the printed rows with their ``line_no``.
 
-    LONGEST_CELL = 40
+    Cells are printed whole, unless ``longest_cell`` asks for them to be cut.
+    """
 
     def __init__(
-        self, spark: SparkSession, path: str, row_schema: StructType, n_rows: int = 20
+        self,
+        spark: SparkSession,
+        path: str,
+        row_schema: StructType,
+        n_rows: int = 20,
+        longest_cell: int | None = None,
     ) -> None:
         super().__init__(spark, path, StructType(list(row_schema)).add("line_no", "integer"))
         self._n_rows = n_rows
+        self._longest_cell = longest_cell
 
     def output(self, batch: MicroBatch) -> pa.Table:
         shown = batch.rows.limit(self._n_rows).toArrow()
@@ -72,8 +79,9 @@ class ConsoleSink(TableSink):
         return shown.append_column("line_no", pa.array(range(1, len(shown) + 1), pa.int32()))
 
     def _cell(self, value: object) -> str:
-        text = ascii(value)
-        return text if len(text) <= self.LONGEST_CELL else text[: self.LONGEST_CELL - 3] + "..."
+        text = repr(value)
+        shown = text[: self._longest_cell]
+        return text if shown == text else f"{shown}..."
 
 
 class DistinctCountSink(TableSink):

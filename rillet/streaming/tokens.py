@@ -23,18 +23,9 @@ from rillet.sources.stream import Stream
 from rillet.storage.settings import FixedSetting
 from rillet.storage.versioned import RunningTotals, VersionedTable
 from rillet.streaming.batches import MicroBatch, start_sink
-from rillet.streaming.live import LiveTable, write_stateful
+from rillet.streaming.live import LARGE_STATE_SETTINGS, LiveTable, write_stateful
 from rillet.streaming.trainer import PointTrainer, Trainer
 
-# Keep aggregation state on the executors' disks, and checkpoint only what a batch changed.
-LARGE_STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
-
 
 class LiveTokenCounts(LiveTable):
     """The token counts as they stand, queryable in SQL under ``name`` while training goes on."""

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import itertools
 import threading
 import uuid
 from abc import ABC, abstractmethod
@@ -53,7 +54,8 @@ class Trainer(ABC):
     ) -> None:
         self.spark = spark
         self.path = path
-        self._one_batch_at_a_time = threading.Lock()
+        self._one_batch_at_a_time = threading.RLock()
+        self._unnamed_chunks = map(partial(BatchKey, f"chunks:{uuid.uuid4()}"), itertools.count())
         self._keeps_invalid = quarantine
         self._screens = [] if screen is None else [screen]
         self._problems: dict[str, Column] = {}
@@ -87,8 +89,9 @@ class Trainer(ABC):
 
     def update(self, rows: DataFrame, chunk_id: str | None = None) -> BatchKey:
         """Learn from a static table as one batch. Repeating a ``chunk_id`` changes nothing."""
-        batch = MicroBatch(rows, chunk_key(chunk_id), CHUNKS)
-        self(batch)
+        with self._one_batch_at_a_time:
+            batch = MicroBatch(rows, self._chunk_key(chunk_id), CHUNKS)
+            self(batch)
         return batch.key
 
     def start(self, source: Stream | DataFrame, observers: Sequence[Sink] = ()) -> StreamingQuery:
@@ -100,11 +103,12 @@ class Trainer(ABC):
         return start_sink(stream, sink, checkpoint, query_name=self._query_name)
 
     def run(self, stream: Stream, observers: Sequence[Sink] = ()) -> None:
-        """Train on a stream that ends by itself. A replay that is cut short is an error."""
-        query = self.start(stream, observers)
-        run_to_end(query)
-        if stream.batch_ids and not self.state.has(BatchKey(query.id, len(stream.batch_ids) - 1)):
-            raise RuntimeError(f"training of {self.path} was stopped before its last batch")
+        """Train on a stream that ends by itself. One that is cut short is an error."""
+        run_to_end(self.start(stream, observers))
+
+    def _chunk_key(self, chunk_id: str | None) -> BatchKey:
+        """The key of a static update. Unnamed ones share a writer, so log entries do not grow."""
+        return next(self._unnamed_chunks) if chunk_id is None else BatchKey(f"chunk:{chunk_id}")
 
     def _screened_problem(self, rows: DataFrame) -> Column:
         """Built once per schema: for a small batch, building it takes longer than running it."""
@@ -128,6 +132,7 @@ class PointTrainer(Trainer):
     Args:
         num_features: The length of a valid vector, which is stored with the model. By default it
             is the stored one, or else the most common length in the first batch that has vectors.
+            Unless it is given, a batch whose most common length is another one is an error.
     """
 
     non_negative = False
@@ -138,6 +143,7 @@ class PointTrainer(Trainer):
         super().__init__(spark, path, **options)
         self._num_features = FixedSetting(spark, path, "num_features")
         self._num_features.fix(num_features)
+        self._width_is_declared = num_features is not None
 
     @property
     def num_features(self) -> int:
@@ -161,11 +167,14 @@ class PointTrainer(Trainer):
         super().__call__(batch, observers)
 
     def _settle_width(self, rows: DataFrame, vectors: str) -> None:
+        if self._width_is_declared or (usual := usual_width(rows, vectors)) is None:
+            return
         if self._num_features.get() is None:
-            self._num_features.fix(usual_width(rows, vectors))
+            self._num_features.fix(usual)
             self._problems.clear()
-
-
-def chunk_key(chunk_id: str | None) -> BatchKey:
-    """The key of a static update. Without an id, it is new every time."""
-    return BatchKey(f"chunk:{uuid.uuid4().hex if chunk_id is None else chunk_id}")
+        if usual != self.num_features:
+            raise ValueError(
+                f"most vectors of this batch have {usual} elements, but {self.path} has learned"
+                f" from {self.num_features}; pass num_features={self.num_features} to set such"
+                " rows aside, or train a new model"
+            )

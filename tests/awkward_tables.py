@@ -35,6 +35,8 @@ LINES = (
     "1,2,3,4,0\r5,6,7,8,1",
     "\N{BYTE ORDER MARK}1,2,3,4,0",
     "1.,2,3,4,0",
+    "%0A %25 %null",
+    "%null",
     ".5,2,3,4,0",
     "1e999,2,3,4,0",
     "1,2,3,4,1e999",
@@ -252,7 +254,12 @@ def _embeddings(generator):
 
 
 def _events(generator):
-    return [(generator.randrange(20), generator.choice((*WORDS, None))) for _ in range(100)]
+    types = (*WORDS, None, "Click", *("click", "error", "purchase", "signup", "view") * 4)
+    midnight = datetime(1970, 1, 1)
+    times = (None, *(midnight + timedelta(seconds=at) for at in (-1, 0, 86_399, 86_400, 9e8)))
+    for _ in range(200):
+        user = generator.choice((None, -1, *range(25)))
+        yield generator.randrange(20), generator.choice(types), user, generator.choice(times)
 
 
 def _lineitem(generator):

@@ -1,5 +1,7 @@
 """What jobs leave in their work folder besides their result: models, reports and quarantines."""
 
+from collections import Counter
+
 import pyarrow.parquet as pq
 import pytest
 
@@ -51,10 +53,13 @@ def test_bad_lines_are_kept_with_their_text_and_file(spark, awkward_tables, fold
     model = JOBS["nb_csv_stream_train"](spark, awkward_tables, folder)
     bad = output(spark, folder, "classifier/quarantine/point_lines").collect()
     learned = sum(row.n_rows for row in model.where("pos = 1").collect())
-    assert learned + len(bad) == read_table(spark, awkward_tables, "point_lines").count()
-    assert all("/file_name=" in row.file for row in bad)
+    lines = read_table(spark, awkward_tables, "point_lines").collect()
+    assert learned + len(bad) == len(lines)
     reasons = {row.raw_line: row.reason for row in bad}
-    assert (reasons["-1,2,3,4,0"], reasons[r"1,2,3,4,0\n"]) == ("negative", "not_a_number")
+    assert (reasons["-1,2,3,4,0"], reasons["1,2,3,4,0\n"]) == ("negative", "not_a_number")
+    assert (reasons[None], reasons["%null"]) == ("blank", "field_count")
+    delivered = [(line.file_name, line.raw_line) for line in lines if line.raw_line in reasons]
+    assert Counter((row.file, row.raw_line) for row in bad) == Counter(delivered)
 
 
 def test_each_stream_of_a_shared_model_has_its_own_quarantine(spark, awkward_tables, folder):

@@ -1,5 +1,6 @@
 """Jobs that estimate, draw or depend on timing stay within what they promise."""
 
+import shutil
 from collections import Counter
 
 import numpy as np
@@ -12,6 +13,7 @@ from rillet.jobs.catalog import JOBS
 from rillet.jobs.ingest.sql import EXACT_RUNNING_DISTINCT_POINTS
 from rillet.jobs.kmeans.sql import CLUSTERS_FROM_FIRST_EMBEDDINGS, DISTANCE_PERCENTILE_BOUNDS
 from rillet.jobs.tokens.sql import EXACT_CARDINALITIES, EXACT_WORD_COUNTS
+from rillet.sources.tables import read_table
 from rillet.streaming.sparse_bayes import TextBayesTrainer
 from tests.brute_force import kmeans_step, nearest, sound_vectors
 from tests.helpers import rows_of, run_sql
@@ -106,7 +108,12 @@ def test_random_start_counts_the_points_it_attracts(spark, tables):
 
 
 def test_timed_training_counts_every_point_once(spark, tables, folder):
-    result = np.array(rows_of(JOBS["kmeans_timed_stream_train"](spark, tables, folder)))
+    shutil.copyfile(f"{tables}/kmeans_starts.parquet", f"{folder}/kmeans_starts.parquet")
+    readings = read_table(spark, tables, "unlabeled_points")
+    for half in (0, 1):
+        arrived = readings.where(f"pmod(reading_id, 2) = {half}")
+        arrived.write.mode("append").parquet(f"{folder}/unlabeled_points.parquet")
+        result = np.array(rows_of(JOBS["kmeans_timed_stream_train"](spark, folder, folder)))
     start = next(row for row in read(tables, "kmeans_starts") if row["start_name"] == "main")
     points = np.concatenate(reading_batches(tables))
     weights, coords = result[::5, 3], result[:, 2].reshape(-1, 5)

@@ -18,10 +18,11 @@ from rillet import (
     TrainerBusyError,
     UntrainedModelError,
     replay,
+    run_to_end,
 )
 from rillet.operators.class_stats import STATS_SCHEMA
 from rillet.operators.classifier_comparison import parameter_gap
-from rillet.operators.naive_bayes import JoinedClassifier
+from rillet.operators.linear import TableCells
 from rillet.sources.inbox import Inbox
 from rillet.streaming.bayes import GroupedBayesTrainer
 from rillet.streaming.serving import LatestModelScorer
@@ -50,11 +51,11 @@ def test_hand_worked_model(spark, points):
     first, second, zeros = model.transform(
         vectors(spark, [1.0, 1.0, 0.0], [0.0, 1e9, 0.0], [0.0] * 3)
     ).collect()
-    assert first.rawPrediction == pytest.approx([-2.6311, -3.4657], abs=1e-4)
-    assert first.probability == pytest.approx([0.6973, 0.3027], abs=1e-4)
+    assert first.rawPrediction.toArray() == pytest.approx([-2.6311, -3.4657], abs=1e-4)
+    assert first.probability.toArray() == pytest.approx([0.6973, 0.3027], abs=1e-4)
     assert (first.prediction, first.predictedLabel) == (0.0, 3.0)
-    assert (second.prediction, second.predictedLabel, second.probability) == (1.0, 7.0, [0.0, 1.0])
-    assert zeros.probability == pytest.approx([0.6, 0.4])
+    assert (second.prediction, second.predictedLabel, *second.probability) == (1.0, 7.0, 0.0, 1.0)
+    assert zeros.probability.toArray() == pytest.approx([0.6, 0.4])
 
 
 def test_ties_go_to_the_lowest_label(spark):
@@ -75,9 +76,9 @@ def test_without_smoothing_an_unseen_feature_rules_a_class_out(spark):
     model = NaiveBayes(smoothing=0).fit(points)
     probes = vectors(spark, [2.0, 0.0, 0.0], [0.0, 0.0, 1.0])
     one_left, none_left = model.transform(probes).collect()
-    assert (one_left.prediction, one_left.probability) == (1.0, [0.0, 1.0])
+    assert (one_left.prediction, *one_left.probability) == (1.0, 0.0, 1.0)
     assert (none_left.prediction, none_left.probability) == (0.0, None)
-    assert none_left.rawPrediction == [-np.inf] * 2
+    assert list(none_left.rawPrediction) == [-np.inf] * 2
 
 
 @pytest.mark.parametrize(
@@ -176,7 +177,7 @@ def test_every_snapshot_equals_sparks_batch_fit(spark, folder):
         np.testing.assert_array_equal(trainer.model(batch_id).theta, streamed.theta)
         arrays = [vector_to_array("rawPrediction"), vector_to_array("probability")]
         assert_same_rows(
-            streamed.transform(as_vectors).select("rawPrediction", "probability", "prediction"),
+            streamed.transform(as_vectors).select(*arrays, "prediction"),
             fitted.transform(as_vectors).select(*arrays, "prediction"),
         )
 
@@ -200,6 +201,7 @@ def test_updates_merge_once_and_fits_leave_them_alone(spark, points, folder):
 def test_a_replay_that_is_stopped_early_is_an_error_and_can_be_resumed(spark, points, folder):
     def stop_early(query):
         query.stop()
+        run_to_end(query)
 
     four_batches = points.selectExpr("*", "explode(sequence(0, 3)) AS batch_id")
     stream = replay(four_batches, f"{folder}/input")
@@ -224,6 +226,24 @@ def test_the_vector_length_is_learned_once_and_then_defended(spark, points, fold
     assert trainer.model().labels == [3.0, 7.0]
 
 
+def test_a_stray_first_row_cannot_void_a_stream(spark, points, folder):
+    trainer = NaiveBayesTrainer(spark, folder)
+    trainer.update(spark.createDataFrame([(3.0, [1.0, 1.0])], POINTS))
+    with pytest.raises(ValueError, match="have 3 elements, but .* has learned from 2"):
+        trainer.update(points)
+    declared = NaiveBayesTrainer(spark, folder, 2)
+    declared.update(points)
+    assert declared.quarantine(CHUNKS).read().where("reason = 'wrong_length'").count() == 3
+
+
+def test_unnamed_updates_all_count_and_do_not_lengthen_log_entries(spark, points, folder):
+    trainer = NaiveBayesTrainer(spark, folder, 3, quarantine=False)
+    for _ in range(3):
+        trainer.update(points)
+    assert trainer.classifier().n_rows.tolist() == [6, 3]
+    assert len(trainer.state.commit().epochs) == 1
+
+
 def test_a_wide_model_gives_the_same_answers_when_joined(spark, request):
     generator = np.random.default_rng(1)
     rows = [(float(n % 3), generator.poisson(0.3, 130).astype(float).tolist()) for n in range(12)]
@@ -231,7 +251,7 @@ def test_a_wide_model_gives_the_same_answers_when_joined(spark, request):
     in_memory = NaiveBayes(smoothing=0.5).fit(points)
     request.getfixturevalue("nothing_fits_a_broadcast")
     joined = NaiveBayes(smoothing=0.5).fit(points)
-    assert isinstance(joined.classifier, JoinedClassifier)
+    assert isinstance(joined.classifier.cells, TableCells)
     assert parameter_gap(spark, joined.classifier, in_memory.classifier) < 1e-12
     probes = points.union(spark.createDataFrame([(9.0, None)], POINTS))
     assert_same_rows(*(m.setHandleInvalid("keep").transform(probes) for m in (joined, in_memory)))
@@ -286,3 +306,18 @@ def test_the_lease_of_a_dead_application_lapses(spark, folder):
         clock.time.return_value = time.time() + LEASE_SECONDS + 1
         Lease(spark, folder, "next").release()
         Lease(spark, folder, "last")
+
+
+def test_renewing_a_lease_extends_it_and_leaves_no_more_files(spark, tmp_path):
+    lease, n_files = Lease(spark, str(tmp_path), "alive"), set()
+    with mock.patch("rillet.streaming.shared.time") as clock:
+        for renewal in range(1, 6):
+            clock.time.return_value = time.time() + renewal * LEASE_SECONDS / 2
+            assert lease.renew()
+            n_files.add(len(list(tmp_path.rglob("*"))))
+        assert len(n_files) == 1
+        with pytest.raises(TrainerBusyError):
+            Lease(spark, str(tmp_path), "next")
+        clock.time.return_value += 2 * LEASE_SECONDS
+        Lease(spark, str(tmp_path), "next")
+        assert not lease.renew()

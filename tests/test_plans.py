@@ -1,14 +1,14 @@
 """The plan shapes that matter at scale: what is shuffled, broadcast, read and computed twice."""
 
 import re
-from unittest import mock
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from rillet import TooLargeError
+from rillet import Centers, TooLargeError
 from rillet.jobs.catalog import JOBS
+from rillet.operators.grouped_kmeans import assign_by_group
 from rillet.operators.sketches import SUMMARY_SCHEMA, update_frequent_words
 from rillet.plans.aggregates import sum_vectors
 from rillet.plans.bounds import LARGEST_DEFAULT_BROADCAST, broadcast_limit, collect_bounded
@@ -50,14 +50,28 @@ def test_a_busy_key_is_split_over_tasks(spark, skewed, lookup, nothing_fits_a_br
     assert max(row[1] for row in loads) < 2000
 
 
-def test_copies_of_an_id_collapse_before_they_are_joined(spark, folder):
+def test_copies_of_an_id_collapse_before_they_are_shuffled(spark, folder):
     points = spark.range(9).selectExpr("id % 2 AS id", "1D AS label", "array(1D) AS features")
-    trainer = DeduplicatingTrainer(spark, folder, 1, "id", quarantine=False)
-    trainer.update(points)
-    with mock.patch.object(trainer.state, "add") as add:
-        trainer.update(points)
-    plan = plan_of(add.call_args.args[0])
-    assert plan.index("SortMergeJoin") < plan.index("Exchange") < plan.rindex("Aggregate")
+    once = DeduplicatingTrainer(spark, folder, 1, "id", quarantine=False).first_deliveries(points)
+    assert plan_of(once).index("Exchange") < plan_of(once).index("drop_nearby_copies")
+    assert once.count() == 2
+
+
+@pytest.mark.parametrize("name", ["nb_per_feed_predict", "kmeans_reassignment"])
+def test_no_model_goes_to_python_with_each_row(spark, awkward_tables, name):
+    assert not re.search("Python|InArrow", plan_of(JOBS[name](spark, awkward_tables)))
+
+
+@pytest.mark.parametrize("k", [3, 40])
+def test_each_groups_centers_are_compared_in_the_jvm(spark, k):
+    start = Centers.explicit([[float(c), 0.0] for c in range(k)], [0.0] * k)
+    schema = "site int, cluster_id int, n_points bigint, sums array<double>"
+    totals = spark.createDataFrame([(1, 0, 2, [4.0, 0.0])], schema)
+    rows = [(site, [x, 0.0]) for site in (1, 2) for x in (0.4, 2.1)]
+    points = spark.createDataFrame(rows, "site int, features array<double>")
+    assigned = assign_by_group(points, points.select("site").distinct(), 2, totals, start)
+    assert not re.search("Python|InArrow", plan_of(assigned))
+    assert [row.cluster_id for row in assigned.orderBy("site", "sums").collect()] == [1, 0, 0, 2]
 
 
 @pytest.mark.parametrize("width", [3, 81, 200])
@@ -123,7 +137,9 @@ def test_frequent_words_are_cut_before_the_shuffle(spark):
     assert re.search("WindowGroupLimit.*Partial", plan_of(summary))
 
 
-@pytest.mark.parametrize("name", ["kmeans_stream_vs_batch", "token_lookup", "nb_class_stats"])
+@pytest.mark.parametrize(
+    "name", ["kmeans_stream_vs_batch", "kmeans_reassignment", "token_lookup", "nb_class_stats"]
+)
 def test_generated_methods_are_short_enough_to_compile(spark, sample_tables, name, capsys):
     result = JOBS[name](spark, sample_tables)
     result.collect()

@@ -10,7 +10,7 @@ from rillet.operators.sketches import count_distinct_rows, sketch_distinct_rows
 from rillet.sources.inbox import Inbox
 from rillet.storage.versioned import BatchKey
 from rillet.streaming.live import publish_aggregate
-from rillet.streaming.sinks import DeliveryLog, DistinctCountSink
+from rillet.streaming.sinks import ConsoleSink, DeliveryLog, DistinctCountSink
 from tests.helpers import NAN, collect_stream, rows_of
 
 
@@ -100,3 +100,13 @@ def test_live_table_can_be_queried_while_the_stream_runs(spark, folder):
     again, query = publish_aggregate(sums, f"{folder}/sums")
     query.stop()
     assert again.name != live.name and rows_of(again.read()) == seen[-1]
+
+
+@pytest.mark.parametrize(("longest_cell", "printed"), [(None, f"'{'é' * 99}'"), (4, "'ééé...")])
+def test_the_console_prints_whole_cells_unless_asked_to_cut(
+    spark, folder, capsys, longest_cell, printed
+):
+    rows = spark.sql("SELECT repeat('é', 99) AS word")
+    console = ConsoleSink(spark, folder, rows.schema, longest_cell=longest_cell)
+    console(MicroBatch(rows, BatchKey("test", 0, 0)))
+    assert capsys.readouterr().out.splitlines() == ["Batch 0", "word", printed]

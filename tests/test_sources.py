@@ -1,9 +1,13 @@
 """Replayed tables, watched folders and labeled text lines."""
 
+import os
+
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from rillet import Stream, replay, run_to_end, start_sink
+from rillet import Inbox, Stream, replay, run_to_end, start_sink
+from rillet.session import unless_configured
 from rillet.sources.labeled_csv import parse_lines, read_lines, stream_lines
 from rillet.sources.tables import read_table, stream_table
 from rillet.storage.files import Files
@@ -55,6 +59,48 @@ def test_a_large_batch_is_read_by_many_tasks(spark, folder):
     assert tasks[0] >= min(4, spark.sparkContext.defaultParallelism)
 
 
+@pytest.mark.parametrize("sets_file_times", [True, False])
+def test_rows_are_written_once_by_as_many_tasks_as_read_them(
+    spark, tmp_path, monkeypatch, sets_file_times
+):
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 2)
+    if not sets_file_times:
+        monkeypatch.setattr(Files, "set_modified", lambda *_: None)
+    replay(spark.range(0, 120, 1, 30).selectExpr("id % 2 AS batch_id", "id"), str(tmp_path))
+    written = [pq.read_metadata(path).num_rows for path in tmp_path.rglob("part-*.parquet")]
+    assert (len(written), sum(written)) == (2 * 30, 120)
+
+
+@pytest.mark.parametrize("source", ["inbox", "table", "lines"])
+def test_a_late_file_with_an_old_date_is_read_once(spark, tmp_path, source):
+    folder, seen = tmp_path / "vocabulary.parquet", []
+    streams = {
+        "inbox": lambda: Inbox(spark, str(folder), "word string").watch("0 seconds").rows,
+        "table": lambda: stream_table(spark, str(tmp_path), "vocabulary").rows.select("word"),
+        "lines": lambda: stream_lines(spark, str(folder)).select("raw_line"),
+    }
+    for word, date in (("new", 2e9), ("a month older", 2e9 - 30 * 86_400), ("undated", 0)):
+        before = set(folder.glob("part-*"))
+        writer = spark.sql(f"SELECT '{word}' AS word").write.mode("append")
+        writer.save(str(folder), "text" if source == "lines" else "parquet")
+        (added,) = set(folder.glob("part-*")) - before
+        os.utime(added, (date, date))
+        stream = streams[source]()
+        query = start_sink(stream, lambda b: seen.extend(rows_of(b.rows)), f"{tmp_path}/c")
+        query.processAllAvailable()
+        query.stop()
+    assert seen == [("new",), ("a month older",), ("undated",)]
+
+
+def test_a_supplied_setting_stays_until_its_last_user_is_done(spark):
+    first, second = (unless_configured(spark, {"spark.test.tuning": "on"}) for _ in range(2))
+    first.__enter__()
+    with second:
+        first.__exit__(None, None, None)
+        assert spark.conf.get("spark.test.tuning") == "on"
+    assert spark.conf.get("spark.test.tuning", None) is None
+
+
 def test_replay_refuses_null_batch_ids_and_another_tables_folder(spark, folder):
     with pytest.raises(ValueError, match="every row needs a batch_id"):
         replay(spark.range(2).selectExpr("nullif(id, 0) AS batch_id", "id"), folder)

@@ -10,6 +10,7 @@ from rillet import ConcurrentWriteError, VersionedTable
 from rillet.jobs.workspace import Workspace
 from rillet.plans.small import small_table
 from rillet.session import shared_folder, unless_configured
+from rillet.storage.files import Files
 from rillet.storage.versioned import BatchKey, RunningTotals
 from tests.helpers import Crashes, rows_of
 
@@ -114,3 +115,14 @@ def test_tuning_settings_yield_to_the_users(spark):
         assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
         assert spark.conf.get("spark.rillet.trial") == "x"
     assert spark.conf.get("spark.rillet.trial", None) is None
+
+
+def test_a_long_log_is_not_fetched_entry_by_entry(spark, folder):
+    writer = VersionedTable(spark, folder)
+    for number in range(80):
+        writer.append(numbers(number), BatchKey("stream", number, number))
+    with mock.patch.object(Files, "read", autospec=True, side_effect=Files.read) as fetch:
+        assert VersionedTable(spark, folder).read().count() == 80
+        assert VersionedTable(spark, folder).version_of(2) == 3
+        assert VersionedTable(spark, folder).version_before(BatchKey("stream", 2)) == 2
+    assert fetch.call_count < 12
