@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rillet.functions.validity import accepted
 from rillet.functions.vectors import by_position
 from rillet.jobs.workspace import Workspace
+from rillet.operators.class_stats import delta_problem, merge_deltas
 from rillet.operators.features import valid_points, valid_vectors
 from rillet.operators.naive_bayes import Classifier, fit_classifier
 from rillet.sources.tables import TERM_COUNTS
@@ -28,6 +30,12 @@ def overall_classifier(workspace: Workspace) -> Classifier:
     return fit_classifier(training_points(workspace), TERM_COUNTS)
 
 
+def merged_deltas(workspace: Workspace) -> DataFrame:
+    """The class statistics of the sound deltas, each counted once."""
+    valid = accepted(workspace.table("class_deltas"), delta_problem(TERM_COUNTS))
+    return merge_deltas(valid, TERM_COUNTS)
+
+
 def fold_of(id_col: str) -> Column:
     """A fold that follows from the id, so that all deliveries of a point share it."""
     return F.pmod(id_col, F.lit(N_FOLDS))

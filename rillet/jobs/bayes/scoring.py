@@ -2,19 +2,28 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillet.functions.validity import rejected, vector_problem
-from rillet.jobs.bayes.inputs import overall_classifier, probe_counts, training_points
+from rillet.jobs.bayes.inputs import (
+    merged_deltas,
+    overall_classifier,
+    probe_counts,
+    training_points,
+)
 from rillet.jobs.workspace import Workspace
 from rillet.ml.naive_bayes import NaiveBayes, NaiveBayesModel
 from rillet.operators.class_stats import class_stats
 from rillet.operators.grouped_bayes import classify_by_group
+from rillet.operators.naive_bayes import load_classifier
 from rillet.operators.thresholds import ISSUES_SCHEMA, RuleSets, classify_by_rule_sets
 from rillet.plans.reuse import checkpointed
 from rillet.plans.small import small_table
-from rillet.sources.tables import TERM_COUNTS, read_whole_table
+from rillet.sources.tables import TERM_COUNTS, read_whole_table, stream_table
+from rillet.streaming.batches import run_to_end
+from rillet.streaming.sinks import TableSink
 
 
 def nb_raw_scores(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -47,11 +56,36 @@ def nb_predict(spark: SparkSession, data_dir: str, work_dir: str | None = None)
     probes = read_whole_table(spark, data_dir, "probe_points")
     invalid = rejected(probes, vector_problem(probes, "features", TERM_COUNTS, non_negative=True))
     scored = NaiveBayesModel.load(saved).transform(probes)
-    return workspace.publish("predictions", scored, quarantine=invalid).selectExpr(
+    return workspace.publish("predictions", scored, quarantine=invalid).select(
         "probe_id",
         "prediction",
-        "predictedLabel AS predicted_label",
-        "get(probability, int(prediction)) AS probability",
+        F.col("predictedLabel").alias("predicted_label"),
+        _of_winner("probability").alias("probability"),
+    )
+
+
+def nb_imported_model_score(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
+    """Score the stream of stored vectors with a model that is known only by its logarithms.
+
+    The parameters of the other trainers' deltas stand for a model fitted elsewhere. One row per
+    valid vector, with the winning label, its rank, its raw score and its probability.
+    """
+    workspace = Workspace(spark, data_dir, work_dir)
+    fitted = load_classifier(merged_deltas(workspace), TERM_COUNTS).to_frame(spark)
+    parameters = workspace.publish("parameters", fitted.select("label", "pi", "theta"))
+    model = NaiveBayesModel.from_parameters(parameters).setHandleInvalid("skip")
+
+    scored = stream_table(spark, data_dir, "stored_vectors").map(model.transform)
+    sink = TableSink(spark, workspace.path("scores"), scored.rows.schema)
+    run_to_end(sink.start(scored))
+    return sink.table.read().select(
+        "vector_id",
+        "prediction",
+        F.col("predictedLabel").alias("predicted_label"),
+        _of_winner("rawPrediction").alias("raw_score"),
+        _of_winner("probability").alias("probability"),
     )
 
 
@@ -104,3 +138,7 @@ def _scores_by_class(workspace: Workspace, **arrays: str) -> DataFrame:
     scored = classifier.score_by_class(probe_counts(workspace), **arrays)
     label = classifier.label_of(F.col("class_index")).alias("label")
     return scored.select("probe_id", label, "class_index", *arrays)
+
+
+def _of_winner(per_class: str) -> Column:
+    return F.get(vector_to_array(F.col(per_class)), F.col("prediction").cast("int"))

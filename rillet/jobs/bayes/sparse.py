@@ -2,18 +2,25 @@
 
 from __future__ import annotations
 
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillet.functions.validity import accepted, label_problem
+from rillet.functions.vectors import sparse_vector
 from rillet.jobs.workspace import Workspace
+from rillet.ml.naive_bayes import NaiveBayes
+from rillet.ml.tuning import rate_smoothings
 from rillet.operators.features import valid_sparse_counts
-from rillet.operators.sparse_bayes import SparseClassifier, sparse_entries, sparse_stats
-from rillet.plans.reuse import checkpointed
+from rillet.operators.sparse_bayes import SparseClassifier, sparse_stats
+from rillet.plans.reuse import cached, checkpointed
+from rillet.plans.small import small_table
 from rillet.sources.tables import SPARSE_FEATURES
 from rillet.streaming.sparse_bayes import SparseBayesTrainer
 
 FEATURES_PER_CLASS = 20
+DETECTOR_FOLDS = 3
+DETECTOR_SMOOTHINGS = (0.01, 0.1, 1.0, 10.0)
 
 
 def nb_sparse_stream_train(
@@ -37,8 +44,9 @@ def nb_sparse_predict(spark: SparkSession, data_dir: str, work_dir: str | None =
     """
     workspace = Workspace(spark, data_dir, work_dir)
     points = valid_sparse_counts(workspace.table("sparse_points"), SPARSE_FEATURES)
-    unlabeled = sparse_entries(points.where(F.isnull("label")), ["sample_id"])
-    return workspace.publish("predictions", _fit(points).score(unlabeled, ["sample_id"]))
+    unlabeled = points.where(F.isnull("label"))
+    vectors = unlabeled.select("sample_id", F.struct("indices", "vals").alias("features"))
+    return workspace.publish("predictions", _fit(points).score(vectors))
 
 
 def nb_sparse_top_features(
@@ -53,6 +61,35 @@ def nb_sparse_top_features(
     return _fit(valid_sparse_counts(table, SPARSE_FEATURES)).top_features(FEATURES_PER_CLASS)
 
 
+def nb_tuned_detector(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Tune a detector of the commonest class by its ROC area, refit it, and score new points.
+
+    One row per sound point without a label: the chosen smoothing, its cross-validated area, and the
+    probability of that class. The table ``ratings`` holds the area of every smoothing tried.
+    """
+    workspace = Workspace(spark, data_dir, work_dir)
+    features = sparse_vector("indices", "vals", SPARSE_FEATURES).alias("features")
+    sound = valid_sparse_counts(workspace.table("sparse_points"), SPARSE_FEATURES)
+    points = sound.select("sample_id", "label", features)
+    labeled = accepted(points, label_problem())
+    commonest = labeled.groupBy("label").count().orderBy(F.desc("count"), "label").take(1)
+    is_positive = F.col("label").isin([row.label for row in commonest])
+
+    estimator = NaiveBayes(numFeatures=SPARSE_FEATURES, classes=[0, 1])
+    with cached(labeled.withColumn("label", is_positive.cast("double"))) as training:
+        fold = F.pmod("sample_id", F.lit(DETECTOR_FOLDS))
+        ratings = rate_smoothings(estimator, training, fold, DETECTOR_SMOOTHINGS)
+        best = max(ratings, key=ratings.get)
+        model = estimator.setSmoothing(best).fit(training)
+    workspace.publish("ratings", small_table(ratings.items(), "smoothing double, cv_auc double"))
+    return model.transform(points.where(F.isnull("label"))).select(
+        "sample_id",
+        F.lit(best).alias("smoothing"),
+        F.lit(ratings[best]).alias("cv_auc"),
+        vector_to_array(F.col("probability"))[1].alias("probability"),
+    )
+
+
 def _fit(points: DataFrame) -> SparseClassifier:
     stats = checkpointed(sparse_stats(accepted(points, label_problem())))
     return SparseClassifier.from_stats(stats, SPARSE_FEATURES)

@@ -169,6 +169,16 @@ PREDICTIONS = f"""
 WITH {_PROBE_SCORES}, {_WINNERS}
 SELECT id AS probe_id, prediction, predicted_label, probability FROM winners"""
 
+_STORED_COUNTS = f"""SELECT 0 AS model_id, vector_id AS id, features
+        FROM stored WHERE {is_count_vector("features")}"""
+
+SCORES_BY_IMPORTED_MODEL = f"""
+WITH {_DELTAS}, stats AS (SELECT 0 AS model_id, * FROM merged), {_model()},
+{DENSE_STORED_VECTORS}, {_scores(_STORED_COUNTS)}
+SELECT id AS vector_id, class_index::DOUBLE AS prediction, label AS predicted_label, raw_score,
+    probability
+FROM scores WHERE wins"""
+
 PREDICTIONS_PER_RULE_SET = f"""
 WITH {_PROBE_SCORES},
 ratios AS (

@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillet.errors import UntrainedModelError
-from rillet.functions.validity import accepted, rejected
+from rillet.functions.validity import rejected
 from rillet.jobs.bayes.inputs import (
+    merged_deltas,
     overall_classifier,
     probe_counts,
     sums_by_position,
@@ -18,7 +19,7 @@ from rillet.jobs.bayes.inputs import (
 )
 from rillet.jobs.workspace import Workspace
 from rillet.ml.naive_bayes import NaiveBayes
-from rillet.operators.class_stats import class_stats, delta_problem, merge_deltas, stats_changes
+from rillet.operators.class_stats import class_stats, delta_problem, stats_changes
 from rillet.operators.naive_bayes import MODEL_SCHEMA, load_classifier, self_train
 from rillet.plans.small import empty_frame
 from rillet.sources.tables import TERM_COUNTS
@@ -44,7 +45,7 @@ def nb_merge_stats(spark: SparkSession, data_dir: str, work_dir: str | None = No
     One row per label and feature, with the number of deltas merged. Unsound ones are quarantined.
     """
     workspace = Workspace(spark, data_dir, work_dir)
-    merged, invalid = _merged_deltas(workspace), _invalid_deltas(workspace)
+    merged, invalid = merged_deltas(workspace), _invalid_deltas(workspace)
     state = workspace.publish("state", merged, quarantine=invalid)
     return sums_by_position(state, "label", "pos", "n_deltas", "n_rows", "feature_sum")
 
@@ -58,7 +59,7 @@ def nb_update(spark: SparkSession, data_dir: str, work_dir: str | None = None) -
     workspace = Workspace(spark, data_dir, work_dir)
     trainer = NaiveBayesTrainer(spark, workspace.path("classifier"), TERM_COUNTS)
     workspace.publish("quarantine", _invalid_deltas(workspace))
-    trainer.merge(_merged_deltas(workspace), chunk_id="class_deltas")
+    trainer.merge(merged_deltas(workspace), chunk_id="class_deltas")
     update = trainer.update(workspace.table("labeled_points"), chunk_id="labeled_points")
     before = trainer.state.read(trainer.state.version_before(update))
     changes = stats_changes(before, trainer.state.read())
@@ -70,7 +71,7 @@ def nb_resmooth_model(spark: SparkSession, data_dir: str, work_dir: str | None =
 
     One row per smoothing, label and feature. Without smoothing, ``theta`` can be minus infinity.
     """
-    classifier = load_classifier(_merged_deltas(Workspace(spark, data_dir, work_dir)), TERM_COUNTS)
+    classifier = load_classifier(merged_deltas(Workspace(spark, data_dir, work_dir)), TERM_COUNTS)
     models = (
         classifier.with_smoothing(value).to_frame(spark).withColumn("smoothing", F.lit(value))
         for value in SMOOTHINGS_TO_COMPARE
@@ -129,8 +130,3 @@ def nb_self_train(spark: SparkSession, data_dir: str, work_dir: str | None = Non
 
 def _invalid_deltas(workspace: Workspace) -> DataFrame:
     return rejected(workspace.table("class_deltas"), delta_problem(TERM_COUNTS))
-
-
-def _merged_deltas(workspace: Workspace) -> DataFrame:
-    valid = accepted(workspace.table("class_deltas"), delta_problem(TERM_COUNTS))
-    return merge_deltas(valid, TERM_COUNTS)

@@ -12,7 +12,7 @@ from rillet.jobs.bayes import language, scoring, sparse
 from rillet.jobs.bayes import static as bayes_static
 from rillet.jobs.bayes import streaming as bayes_streaming
 from rillet.jobs.ingest import features, sinks, sources
-from rillet.jobs.kmeans import embeddings
+from rillet.jobs.kmeans import applied, embeddings
 from rillet.jobs.kmeans import evaluation as kmeans_evaluation
 from rillet.jobs.kmeans import static as kmeans_static
 from rillet.jobs.kmeans import streaming as kmeans_streaming
@@ -35,6 +35,7 @@ JOB_MODULES = (
     kmeans_static,
     kmeans_evaluation,
     embeddings,
+    applied,
 )
 
 JOBS: dict[str, Callable[..., DataFrame]] = {

@@ -36,6 +36,7 @@ EXPECTED = {
     "nb_raw_scores": bayes_sql.RAW_SCORES,
     "nb_probabilities": bayes_sql.CLASS_PROBABILITIES,
     "nb_predict": bayes_sql.PREDICTIONS,
+    "nb_imported_model_score": bayes_sql.SCORES_BY_IMPORTED_MODEL,
     "nb_predict_thresholds": bayes_sql.PREDICTIONS_PER_RULE_SET,
     "nb_predict_unsmoothed": bayes_sql.UNSMOOTHED_PREDICTIONS,
     "nb_per_feed_predict": bayes_sql.PREDICTIONS_BY_OWN_FEED,

@@ -1,5 +1,6 @@
 """Every job with a fixed result returns what its SQL statement says."""
 
+from contextlib import suppress
 from itertools import product
 
 import pytest
@@ -18,6 +19,8 @@ WITH_SHUFFLE_PLAN = (
     "nb_predict",
     "nb_predict_unsmoothed",
     "nb_resmooth_model",
+    "nb_imported_model_score",
+    "nb_holdout_confusion",
     "nb_per_feed_predict",
     "nb_sparse_predict",
     "token_classify",
@@ -50,6 +53,7 @@ NEED_A_MODEL = (
     "nb_probabilities",
     "nb_predict",
     "nb_predict_thresholds",
+    "nb_imported_model_score",
     "nb_predict_unsmoothed",
     "nb_per_feed_predict",
     "nb_sparse_predict",
@@ -85,13 +89,14 @@ def many_classes(spark, tmp_path_factory):
 
 
 @pytest.fixture(scope="module")
-def comparisons(request, spark, sample_tables, awkward_tables, tables_without_rows, many_classes):
+def comparisons(request, spark, awkward_tables, tables_without_rows, many_classes):
     tables = {
-        "sample": sample_tables,
         "awkward": awkward_tables,
         "empty": tables_without_rows,
         "many classes": many_classes,
     }
+    with suppress(pytest.skip.Exception):
+        tables["sample"] = request.getfixturevalue("sample_tables")
     without_broadcasts = spark.newSession()
     for key, value in NO_BROADCASTS.items():
         without_broadcasts.conf.set(key, value)
@@ -115,7 +120,9 @@ def comparisons(request, spark, sample_tables, awkward_tables, tables_without_ro
     ],
     ids=", ".join,
 )
-def test_job_matches_its_sql(comparisons, case):
+def test_job_matches_its_sql(request, comparisons, case):
+    if "sample" in case:
+        request.getfixturevalue("sample_tables")
     result = comparisons[case].result()
     assert len(result) > 0 or "empty" in case
 

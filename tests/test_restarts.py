@@ -1,5 +1,7 @@
 """A job that dies around a commit and is run again gives the result of an undisturbed run."""
 
+from functools import partial
+
 import pytest
 
 from rillet import VersionedTable
@@ -21,6 +23,7 @@ CRASHES = [
     ("nb_shared_model_train", "models/shared/state", 7, True),
     ("nb_csv_stream_train", "classifier/quarantine/point_lines", 1, False),
     ("nb_stream_train_once", "classifier/state", 3, False),
+    ("nb_stream_train_once", "classifier/state", 2, True),
     ("nb_per_feed_train", "classifiers/state", 2, True),
     ("nb_score_latest", "scoring/answers", 4, True),
     ("nb_score_latest", "classifier/state", 3, False),
@@ -41,6 +44,8 @@ CRASHES = [
     ("sink_distinct_approx", "metrics", 3, True),
     ("token_frequent_approx", "frequent/state", 3, True),
     ("kmeans_random_stream_train", "kmeans/state", 3, True),
+    ("kmeans_sparse_topics", "topics/state", 3, True),
+    ("kmeans_live_user_segments", "segments/users", 2, True),
 ]
 
 
@@ -94,3 +99,13 @@ def test_every_probe_is_answered_or_set_aside_once(spark, awkward_tables, folder
     assert {row.batch_id for row in set_aside.where("reason = 'no_model'").collect()} == {-9, -7}
     probes = read_table(spark, awkward_tables, "probe_points").select("probe_id")
     assert_same_rows(answered.union(set_aside.select("probe_id")), probes)
+
+
+def test_text_files_are_read_once_across_a_crash_in_mid_stream(
+    spark, awkward_tables, folder, crashes
+):
+    job = partial(JOBS["nb_csv_stream_train"], spark, awkward_tables, folder, files_per_batch=2)
+    with crashes.at_commit(f"{folder}/classifier/state", 2, after=True):
+        job()
+    assert_same_rows(job(), run_sql(EXPECTED["nb_csv_stream_train"], awkward_tables))
+    assert VersionedTable(spark, f"{folder}/classifier/state").version >= 3
