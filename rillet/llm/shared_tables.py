@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import uuid
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rillet.session import shared_folder
+from rillet.storage.files import Files
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
@@ -14,6 +16,11 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/rillet/{purpose}-{uuid.uuid4().hex}"
 
 
+def scratch_folder(spark: SparkSession) -> AbstractContextManager[str]:
+    """A new folder under ``spark.checkpoint.dir``, which is removed when the block ends."""
+    return Files(spark, f"{shared_folder(spark)}/rillet").scratch_folder()
+
+
 def stored(frame: DataFrame, path: str) -> DataFrame:
     """Write a frame to a new Parquet folder and read it back. It outlives any executor."""
     frame.write.parquet(path)

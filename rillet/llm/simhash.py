@@ -75,6 +75,8 @@ def near_duplicates(
     links = _tile_pairs(nodes, masks, tile_size).mapInArrow(
         partial(_link_tiles, max_distance=max_distance), "one long, other long"
     )
+    # A task that runs again may span its links differently, so they are fixed before any shuffle.
+    links = checkpointed(links)
     components = connected_components(links, links_per_task).toDF("fingerprint", "component")
 
     # Most documents are alone in their group, so only the others are looked up.

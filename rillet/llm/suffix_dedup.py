@@ -29,10 +29,10 @@ from pyspark.sql import functions as F
 from rillet.llm.anchors import Segments, find_segments, gram_bytes
 from rillet.llm.batches import as_binary, even_slices, flat_bytes, running_starts, whole_groups
 from rillet.llm.documents import whole_text
-from rillet.llm.shared_tables import new_folder, stored
+from rillet.llm.shared_tables import scratch_folder, stored
 from rillet.llm.suffix_sort import suffix_array
 from rillet.plans.joins import lookup_join
-from rillet.plans.reuse import spread
+from rillet.plans.reuse import checkpointed, spread
 
 LONGEST_WINDOW = 1 << 12
 LARGEST_ID = (1 << 63) - 1
@@ -69,19 +69,19 @@ def remove_repeats(docs: DataFrame, *, min_bytes: int = 100, bucket_rows: int =
     """
     if not 2 <= min_bytes <= LONGEST_WINDOW or bucket_rows < 2:
         raise ValueError(f"min_bytes must be 2 to {LONGEST_WINDOW}, and bucket_rows at least 2")
-    folder = new_folder(docs.sparkSession, "suffixes")
     texts = spread(docs.select("doc_id", "text")).select(
         "doc_id",
         F.coalesce(F.col("doc_id").cast("long"), F.lit(LARGEST_ID)).alias("doc"),
         F.xxhash64("text").alias("text_hash"),
         whole_text().cast("binary").alias("bytes"),
     )
-    suspects = stored(_recurring_anchors(texts, min_bytes, bucket_rows), f"{folder}/anchors")
-    segments = _segments_of(texts, suspects, min_bytes)
-    crowded = suspects.where("parts > 1").select("key", "parts").distinct()
-    repeats = _sort_until_settled(segments, crowded, min_bytes, bucket_rows, folder)
+    with scratch_folder(docs.sparkSession) as folder:
+        suspects = stored(_recurring_anchors(texts, min_bytes, bucket_rows), f"{folder}/anchors")
+        segments = _segments_of(texts, suspects, min_bytes)
+        crowded = suspects.where("parts > 1").select("key", "parts").distinct()
+        repeats = _sort_until_settled(segments, crowded, min_bytes, bucket_rows, folder)
+        spans = checkpointed(_merged_spans(repeats, DOCUMENT))
 
-    spans = _merged_spans(repeats, DOCUMENT)
     cut = lookup_join(texts, spans, DOCUMENT, row_bytes=32 * (F.size("spans") + 1))
     cut = cut.withColumn("spans", F.coalesce("spans", F.array()))
     n_bytes = F.length("bytes").cast("long").alias("n_bytes")
@@ -90,7 +90,9 @@ def remove_repeats(docs: DataFrame, *, min_bytes: int = 100, bucket_rows: int =
 
 def _recurring_anchors(texts: DataFrame, window: int, bucket_rows: int) -> DataFrame:
     """The segments whose anchor's hash is not unique, and the ``parts`` that its bucket needs."""
-    anchors = texts.select("doc", "bytes").mapInArrow(
+    # Which row carries a count depends on the order, and a task that runs again must choose alike.
+    ordered = texts.sortWithinPartitions(DOCUMENT).select("doc", "bytes")
+    anchors = ordered.mapInArrow(
         partial(_count_anchors, window=window), "key long, doc long, start int, size int, n int"
     )
     counted = anchors.withColumn("total", F.sum("n").over(Window.partitionBy("key")))

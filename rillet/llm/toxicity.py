@@ -28,7 +28,7 @@ from rillet.errors import TooLargeError
 from rillet.llm.batches import even_slices, lengths_of, running_starts
 from rillet.llm.documents import row_key, sample_per_class, whole_text, word_shingles, words
 from rillet.llm.kneser_ney import ORDER, KneserNey, shared_backoff
-from rillet.llm.shared_tables import new_folder, stored
+from rillet.llm.shared_tables import scratch_folder, stored
 from rillet.plans.joins import lookup_join
 from rillet.plans.reuse import computed_once, spread
 
@@ -127,22 +127,10 @@ def fit_toxicity(
     """
     if max_examples < 1 or not 0 <= max_stems <= 1 << 20 or not 0 < discount <= 1:
         raise ValueError("need max_examples >= 1, 0 <= max_stems <= 2 ** 20 and 0 < discount <= 1")
-    examples = _examples(docs, labels, max_examples)
-    alphabet = Alphabet(_telling_stems(examples, max_stems))
-    is_toxic, grams, counts = _trigram_counts(examples, alphabet)
-    backoff = shared_backoff(grams, alphabet.size)
-    ordinary, toxic = (
-        KneserNey(grams[rows], counts[rows], backoff, discount) for rows in (~is_toxic, is_toxic)
-    )
-    model = ToxicityModel(alphabet, ordinary, toxic)
-    if not alphabet.stems:
-        return model
-    scored = examples.select(_margin(model, F.col("words")), "toxic", "weight").toArrow()
-    margins, is_toxic, weights = (column.to_numpy() for column in scored.columns)
-    sizes = np.abs(margins[~is_toxic & (margins != 0)])
-    scale = float(np.median(sizes)) if len(sizes) else 1.0
-    slope, intercept = _logistic_curve(np.arcsinh(margins / scale), is_toxic, weights)
-    return replace(model, scale=scale, slope=slope, intercept=intercept)
+    with scratch_folder(docs.sparkSession) as folder:
+        examples = _examples(docs, labels, max_examples, f"{folder}/examples")
+        stems = _telling_stems(examples, max_stems, f"{folder}/vocabulary")
+        return _fit(examples, Alphabet(stems), discount)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -159,6 +147,23 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return margins.select("doc_id", "margin", score.alias("score"), "row_key")
 
 
+def _fit(examples: DataFrame, alphabet: Alphabet, discount: float) -> ToxicityModel:
+    is_toxic, grams, counts = _trigram_counts(examples, alphabet)
+    backoff = shared_backoff(grams, alphabet.size)
+    ordinary, toxic = (
+        KneserNey(grams[rows], counts[rows], backoff, discount) for rows in (~is_toxic, is_toxic)
+    )
+    model = ToxicityModel(alphabet, ordinary, toxic)
+    if not alphabet.stems:
+        return model
+    scored = examples.select(_margin(model, F.col("words")), "toxic", "weight").toArrow()
+    margins, is_toxic, weights = (column.to_numpy() for column in scored.columns)
+    sizes = np.abs(margins[~is_toxic & (margins != 0)])
+    scale = float(np.median(sizes)) if len(sizes) else 1.0
+    slope, intercept = _logistic_curve(np.arcsinh(margins / scale), is_toxic, weights)
+    return replace(model, scale=scale, slope=slope, intercept=intercept)
+
+
 def _margin(model: ToxicityModel, tokens: Column) -> Column:
     @F.arrow_udf("double")
     def margin(texts: pa.Array) -> pa.Array:
@@ -167,7 +172,7 @@ def _margin(model: ToxicityModel, tokens: Column) -> Column:
     return margin(tokens)
 
 
-def _examples(docs: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
+def _examples(docs: DataFrame, labels: DataFrame, limit: int, folder: str) -> DataFrame:
     """``toxic``, ``words``, and the ``weight`` that restores the classes' shares after sampling."""
     marked = labels.select(F.col("doc_id").cast("long"), F.col("toxic").try_cast("double"))
     marked = marked.where("doc_id IS NOT NULL AND toxic IN (0, 1)").groupBy("doc_id")
@@ -179,7 +184,6 @@ def _examples(docs: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
     )
     labeled = lookup_join(texts, chosen, ["doc_id"], row_bytes=24, max_rows=2 * limit)
     labeled = labeled.where("toxic IS NOT NULL").groupBy("doc_id", "toxic", "weight")
-    folder = new_folder(docs.sparkSession, "examples")
     labeled = spread(stored(labeled.agg(F.max("text").alias("text")), folder))
     examples = computed_once(labeled, "words", words(F.col("text"))).where("size(words) > 0")
     marked = lookup_join(examples, _copies(examples), ["doc_id"], row_bytes=16)
@@ -200,7 +204,7 @@ def _copies(examples: DataFrame) -> DataFrame:
     return marked.where("is_copy").distinct()
 
 
-def _telling_stems(examples: DataFrame, limit: int) -> list[str]:
+def _telling_stems(examples: DataFrame, limit: int, folder: str) -> list[str]:
     """Word beginnings whose use differs between the classes beyond chance, by a G-test.
 
     A word counts once per document, and a stem must occur in more than one document.
@@ -212,7 +216,7 @@ def _telling_stems(examples: DataFrame, limit: int) -> list[str]:
         F.min("doc_id").alias("first"),
         F.max("doc_id").alias("last"),
     )
-    vocabulary = stored(vocabulary, new_folder(examples.sparkSession, "vocabulary"))
+    vocabulary = stored(vocabulary, folder)
     classes = ("ordinary", "toxic")
     totals = dict(zip(classes, vocabulary.agg(*map(F.sum, classes)).first()))
     if not all(totals.values()):
