@@ -91,7 +91,8 @@ class Vocabulary:
 def encode(docs: DataFrame, vocabulary: Vocabulary, *, offsets: bool = False) -> DataFrame:
     """Encode every whole text: ``doc_id`` and ``ids``. No special tokens are added or recognized.
 
-    A null or empty text has no ids. Every input row gives one row, whatever its id.
+    A null or empty text has no ids, and a long one is never cut. Every input row gives one row,
+    even with a null or repeated id, so no documents give no rows. Other columns are ignored.
 
     Args:
         offsets: Also give the character at which each token ``starts``, from 0, and before which it

@@ -74,7 +74,8 @@ def benchmark_matches(
     Words are lower-cased runs of letters and digits. A document shorter than an item is one window.
     An item shorter than a shingle is one shingle, so it has to occur word for word. Texts without
     words, null included, match nothing. Rows equal in id and text count once, a null id is an id
-    like any other, and an empty table on either side gives no rows.
+    like any other, and an empty table on either side gives no rows. Texts of any length are
+    searched whole, and other columns are ignored.
 
     Args:
         max_distance: The radius in bits. At a similarity of exactly 0.8, about 10 bits differ, and

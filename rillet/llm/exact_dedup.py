@@ -48,7 +48,8 @@ def exact_duplicates(
     ``group_size``, ``kept``, ``text_sha256`` (of the lower-cased text) and ``row_key``.
 
     A null text counts as empty, and a null id as the smallest. Exactly one row of each group is
-    kept, also if several rows carry its largest id. No documents give no rows.
+    kept, also if several rows carry its largest id. Texts of any length are compared whole, other
+    columns are ignored, and no documents give no rows.
 
     Args:
         index_dir: A new folder for the index's ``directory`` and ``buckets`` tables. By default

@@ -142,7 +142,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     rejected. Ties go to the language that sorts first.
 
     A text without a letter, null included, has ``nearest`` ``und`` and score 0 and is rejected, as
-    is every text under a model that knows no language. Every input row gives one row.
+    is every text under a model that knows no language. Every input row gives one row, repeated
+    or not, and texts of any length are read whole. Other columns are ignored.
     """
     texts = spread(docs.select("doc_id", F.make_valid_utf8(whole_text()).alias("text")))
     nearest = F.get(F.lit(model.languages).cast("array<string>"), "centroid")

@@ -53,7 +53,8 @@ def near_duplicates(
 
     Texts without words, null included, have fingerprint zero and link like any other. A null id
     counts as the largest. Exactly one row of each group is kept, the one with the smallest id,
-    also if several rows carry that id. No documents give no rows.
+    also if several rows carry that id. Texts of any length are read whole, other columns are
+    ignored, and no documents give no rows.
 
     Args:
         tile_size: About how many fingerprints of a crowded bucket make one tile.

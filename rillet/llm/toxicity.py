@@ -137,7 +137,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Score every whole text, without a shuffle: ``doc_id``, ``margin``, ``score`` and ``row_key``.
 
     The score lies between 0 and 1 and depends on the text alone, so repeated rows score alike. A
-    text without words, null included, has margin 0 and score 0. No documents give no rows.
+    text without words, null included, has margin 0 and score 0. Every word of a long text counts.
+    Other columns are ignored, and no documents give no rows.
     """
     texts = spread(docs.select("doc_id", "text"))
     tokens = computed_once(texts, "words", words(whole_text())).select("doc_id", row_key(), "words")
