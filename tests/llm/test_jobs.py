@@ -2,18 +2,30 @@
 
 import hashlib
 import zlib
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
 from rillet.llm import jobs, sql
-from tests.helpers import assert_same_rows, run_sql
+from tests.helpers import CONCURRENT_SCENARIOS, assert_same_rows, run_sql
 from tests.llm.test_simhash import fingerprint_of
 from tests.llm.test_suffix_dedup import without_repeats
 
 pytestmark = pytest.mark.whole_jobs
 
+REPORTS = (
+    jobs.document_languages,
+    jobs.toxicity_scores,
+    jobs.token_digests,
+    jobs.contaminated_documents,
+    jobs.repeated_passages,
+    jobs.near_duplicate_groups,
+    jobs.exact_duplicate_groups,
+    jobs.url_verdicts,
+)
+
 
 @pytest.fixture(scope="module")
 def tables(sample_tables):
@@ -30,21 +42,28 @@ def texts(tables):
     return column_by_id(tables, "documents", "text")
 
 
+@pytest.fixture(scope="module")
+def reports(spark, tables):
+    """All reports, made side by side."""
+    with ThreadPoolExecutor(CONCURRENT_SCENARIOS) as pool:
+        return {job: pool.submit(job, spark.newSession(), tables) for job in REPORTS}
+
+
 def sha256(data):
     return hashlib.sha256(data).hexdigest()
 
 
-def test_url_verdicts(spark, tables):
-    assert_same_rows(jobs.url_verdicts(spark, tables), run_sql(sql.URL_VERDICTS, tables))
+def test_url_verdicts(reports, tables):
+    assert_same_rows(reports[jobs.url_verdicts].result(), run_sql(sql.URL_VERDICTS, tables))
 
 
-def test_exact_duplicate_groups(spark, tables):
+def test_exact_duplicate_groups(reports, tables):
     expected = run_sql(sql.EXACT_DUPLICATE_GROUPS, tables)
-    assert_same_rows(jobs.exact_duplicate_groups(spark, tables), expected)
+    assert_same_rows(reports[jobs.exact_duplicate_groups].result(), expected)
 
 
-def test_near_duplicate_groups(spark, tables, texts):
-    found = jobs.near_duplicate_groups(spark, tables).collect()
+def test_near_duplicate_groups(reports, texts):
+    found = reports[jobs.near_duplicate_groups].result().collect()
     prints = {doc_id: fingerprint_of(text) for doc_id, text in texts.items()}
     assert {row.doc_id: row.fingerprint for row in found} == {
         doc_id: f"{bits:016x}" for doc_id, bits in prints.items()
@@ -55,31 +74,31 @@ def test_near_duplicate_groups(spark, tables, texts):
         assert len(near) > 1 or one.component_id == one.doc_id
 
 
-def test_repeated_passages(spark, tables, texts):
+def test_repeated_passages(reports, texts):
     expected = [
         (doc_id, size, size - len(kept), len(spans), sha256(kept))
         for doc_id, size, spans, kept in without_repeats(list(texts.items()), 100)
     ]
-    assert_same_rows(jobs.repeated_passages(spark, tables), expected)
+    assert_same_rows(reports[jobs.repeated_passages].result(), expected)
 
 
-def test_contaminated_documents(spark, tables, texts):
+def test_contaminated_documents(reports, tables, texts):
     items = column_by_id(tables, "benchmark", "text").values()
     verbatim = {doc_id for doc_id, text in texts.items() if any(item in text for item in items)}
-    found = jobs.contaminated_documents(spark, tables).collect()
+    found = reports[jobs.contaminated_documents].result().collect()
     flagged = {row.doc_id for row in found if row.contaminated}
     assert len(found) == len(texts)
     assert verbatim and verbatim <= flagged and len(flagged) <= 1.2 * len(verbatim)
 
 
-def test_token_digests(spark, tables, texts):
-    found = jobs.token_digests(spark, tables).select("doc_id", "decoded_sha256")
+def test_token_digests(reports, texts):
+    found = reports[jobs.token_digests].result().select("doc_id", "decoded_sha256")
     assert_same_rows(found, [(doc_id, sha256(text.encode())) for doc_id, text in texts.items()])
 
 
-def test_toxicity_on_held_out_labels(spark, tables, texts):
+def test_toxicity_on_held_out_labels(reports, tables, texts):
     toxic = column_by_id(tables, "labels", "toxic")
-    found = jobs.toxicity_scores(spark, tables).collect()
+    found = reports[jobs.toxicity_scores].result().collect()
     assert {row.doc_id: row.held_out for row in found} == {
         doc_id: zlib.crc32(b"%d" % doc_id) % 3 == 1 for doc_id in texts
     }
@@ -89,8 +108,8 @@ def test_toxicity_on_held_out_labels(spark, tables, texts):
     assert caught >= 0.95 * sum(row.predicted for row in judged)
 
 
-def test_languages_of_held_out_documents(spark, tables):
+def test_languages_of_held_out_documents(reports, tables):
     languages = column_by_id(tables, "documents", "lang")
-    judged = jobs.document_languages(spark, tables).where("held_out").collect()
+    judged = reports[jobs.document_languages].result().where("held_out").collect()
     assert {zlib.crc32(b"%d" % row.doc_id) % 4 for row in judged} == {2}
     assert sum(row.lang_pred == languages[row.doc_id] for row in judged) >= 0.98 * len(judged)
