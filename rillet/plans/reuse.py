@@ -56,10 +56,12 @@ def bytes_per_core(frame: DataFrame) -> float:
 def spread(frame: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Partition rows for costly work: by the given keys, and over all cores even if they are few.
 
-    Without keys, an input that is large enough to be split by its scan stays where it is.
+    Without keys, an input that its scan splits anyway, by size or by file, stays where it is.
     """
-    if not frame.isStreaming and bytes_per_core(frame) < SMALLEST_SCAN_SPLIT:
-        return frame.repartition(frame.sparkSession.sparkContext.defaultParallelism, *by)
+    cores = frame.sparkSession.sparkContext.defaultParallelism
+    is_small = not frame.isStreaming and bytes_per_core(frame) < SMALLEST_SCAN_SPLIT
+    if is_small and (by or len(frame.inputFiles()) < cores):
+        return frame.repartition(cores, *by)
     return frame.repartition(*by) if by else frame
 
 

@@ -13,7 +13,7 @@ from rillet.operators.sketches import SUMMARY_SCHEMA, update_frequent_words
 from rillet.plans.aggregates import sum_vectors
 from rillet.plans.bounds import LARGEST_DEFAULT_BROADCAST, broadcast_limit, collect_bounded
 from rillet.plans.joins import lookup_join
-from rillet.plans.reuse import concurrently
+from rillet.plans.reuse import concurrently, spread
 from rillet.plans.small import empty_frame
 from rillet.session import unless_configured
 from rillet.streaming.bayes import DeduplicatingTrainer
@@ -84,6 +84,13 @@ def test_vectors_of_any_width_are_summed_exactly(spark, width):
     assert sorted(summed.collect()) == [*expected, (2, 1, [0.0] * width)]
 
 
+def test_only_an_input_of_few_small_files_is_spread(spark, folder):
+    for n_files in (1, 2 * spark.sparkContext.defaultParallelism):
+        spark.range(0, 1000, 1, n_files).write.parquet(f"{folder}/{n_files}")
+        plan = plan_of(spread(spark.read.parquet(f"{folder}/{n_files}")))
+        assert ("Exchange" in plan) == (n_files < spark.sparkContext.defaultParallelism)
+
+
 def test_a_bounded_collect_refuses_rather_than_cuts_off(spark):
     assert len(collect_bounded(spark.range(3), 3, "things")) == 3
     with pytest.raises(TooLargeError, match="more than 2 things"):
