@@ -45,7 +45,7 @@ MAX_TRIGRAMS = 1 << 21
 COPY_SKETCHES = 4
 COPY_SHINGLE_WORDS = 5
 
-WORDS_PER_SLICE = 1 << 19
+BYTES_PER_SLICE = 1 << 20
 
 
 class Alphabet:
@@ -56,7 +56,8 @@ class Alphabet:
         self.size = len(self.stems) + 2
 
     def trigrams(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """For each word in these lists of words: the trigram that it ends, and its list's index."""
+        """For each word of these ``_spaced`` texts: the trigram it ends, and its text's index."""
+        texts = pc.split_pattern(texts, WORD_END)
         distinct = texts.flatten().dictionary_encode()
         symbols = self._symbols_of(distinct.dictionary)[distinct.indices.to_numpy()]
         lengths = lengths_of(texts)
@@ -94,16 +95,16 @@ class ToxicityModel:
     intercept: float = 0.0
 
     def margins(self, texts: pa.Array) -> np.ndarray:
-        """The margin of each list of words; zero for an empty one."""
+        """The margin of each ``_spaced`` text; zero for one without words."""
         margins = np.zeros(len(texts))
-        for rows in even_slices(texts, WORDS_PER_SLICE):
+        for rows in even_slices(texts, BYTES_PER_SLICE):
             grams, text = self.alphabet.trigrams(texts[rows])
             distinct = pa.array(grams).dictionary_encode()
             seen = distinct.dictionary.to_numpy()
             ratios = np.log(self.toxic.probabilities(seen) / self.ordinary.probabilities(seen))
-            by_word = ratios[distinct.indices.to_numpy()]
-            margins[rows] = np.bincount(text, by_word, minlength=rows.stop - rows.start)
-        return margins / np.maximum(lengths_of(texts), 1)
+            shares = ratios[distinct.indices.to_numpy()] / np.bincount(text)[text]
+            margins[rows] = np.bincount(text, shares, minlength=rows.stop - rows.start)
+        return margins
 
 
 def fit_toxicity(
@@ -141,10 +142,10 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     Other columns are ignored, and no documents give no rows.
     """
     texts = spread(docs.select("doc_id", "text"))
-    tokens = computed_once(texts, "words", words(whole_text())).select("doc_id", row_key(), "words")
-    margins = tokens.withColumn("margin", _margin(model, F.col("words")))
+    texts = computed_once(texts.select("*", row_key()), "text", _spaced(words(whole_text())))
+    margins = texts.withColumn("margin", _margin(model, F.col("text")))
     logit = model.slope * F.asinh(F.col("margin") / model.scale) + model.intercept
-    score = F.when(F.size("words") > 0, 1 / (1 + F.exp(-logit))).otherwise(0.0)
+    score = F.when(F.isnotnull("text"), 1 / (1 + F.exp(-logit))).otherwise(0.0)
     return margins.select("doc_id", "margin", score.alias("score"), "row_key")
 
 
@@ -157,7 +158,7 @@ def _fit(examples: DataFrame, alphabet: Alphabet, discount: float) -> ToxicityMo
     model = ToxicityModel(alphabet, ordinary, toxic)
     if not alphabet.stems:
         return model
-    scored = examples.select(_margin(model, F.col("words")), "toxic", "weight").toArrow()
+    scored = examples.select(_margin(model, _spaced("words")), "toxic", "weight").toArrow()
     margins, is_toxic, weights = (column.to_numpy() for column in scored.columns)
     sizes = np.abs(margins[~is_toxic & (margins != 0)])
     scale = float(np.median(sizes)) if len(sizes) else 1.0
@@ -165,12 +166,17 @@ def _fit(examples: DataFrame, alphabet: Alphabet, discount: float) -> ToxicityMo
     return replace(model, scale=scale, slope=slope, intercept=intercept)
 
 
-def _margin(model: ToxicityModel, tokens: Column) -> Column:
+def _spaced(tokens: Column | str) -> Column:
+    """Words as one string, which takes far less memory than a list; null if there are none."""
+    return F.nullif(F.array_join(tokens, WORD_END), F.lit(""))
+
+
+def _margin(model: ToxicityModel, spaced: Column) -> Column:
     @F.arrow_udf("double")
     def margin(texts: pa.Array) -> pa.Array:
         return pa.array(model.margins(texts))
 
-    return margin(tokens)
+    return margin(spaced)
 
 
 def _examples(docs: DataFrame, labels: DataFrame, limit: int, folder: str) -> DataFrame:
@@ -245,14 +251,14 @@ def _trigram_counts(examples: DataFrame, alphabet: Alphabet) -> list[np.ndarray]
 
     def count_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows in even_slices(batch["words"], WORDS_PER_SLICE):
-                grams, text = alphabet.trigrams(batch["words"][rows])
+            for rows in even_slices(batch["text"], BYTES_PER_SLICE):
+                grams, text = alphabet.trigrams(batch["text"][rows])
                 is_toxic = batch["toxic"][rows].to_numpy(zero_copy_only=False)[text]
                 codes, counts = np.unique(2 * grams + is_toxic, return_counts=True)
                 yield pa.record_batch({"toxic": codes % 2 == 1, "gram": codes // 2, "n": counts})
 
-    schema = "toxic boolean, gram long, n long"
-    parts = examples.select("toxic", "words").mapInArrow(count_batches, schema)
+    texts = examples.select("toxic", _spaced("words").alias("text"))
+    parts = texts.mapInArrow(count_batches, "toxic boolean, gram long, n long")
     counts = parts.groupBy("toxic", "gram").sum("n").limit(MAX_TRIGRAMS + 1).toArrow()
     if len(counts) > MAX_TRIGRAMS:
         raise TooLargeError(f"there are more than {MAX_TRIGRAMS:,} trigrams; lower max_stems")
