@@ -25,10 +25,13 @@ from rillet.llm.jobs import TOXICITY_THRESHOLD, multilingual_vocabulary
 from rillet.llm.shared_tables import new_folder
 from rillet.llm.simhash import near_duplicates
 from rillet.llm.toxicity import fit_toxicity, score_toxicity
-from rillet.session import build_session
+from rillet.session import build_session, unless_configured
 from rillet.sources.tables import read_whole_table
 from rillet.storage.versioned import VersionedTable
 
+# Python workers keep the memory of their largest batch, while the next stage fills the JVM's heap.
+SMALL_ARROW_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "8m"}
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn toxicity from the labeled documents, and drop all that score 0.7 or more.
@@ -36,8 +39,10 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     Texts without words stay, and so does everything if the labels lack one of the two classes.
     Repeated rows stay or go together.
     """
-    model = fit_toxicity(docs, read_whole_table(spark, sf_dir, "labels"))
-    return kept_documents(docs, score_toxicity(docs, model), F.col("score") < TOXICITY_THRESHOLD)
+    with unless_configured(spark, SMALL_ARROW_BATCHES):
+        model = fit_toxicity(docs, read_whole_table(spark, sf_dir, "labels"))
+        scores = score_toxicity(docs, model)
+        return kept_documents(docs, scores, F.col("score") < TOXICITY_THRESHOLD)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
