@@ -4,8 +4,8 @@ That library spells tokens in characters, one printable character for each byte.
 through this table, and decoding maps them back. A token may hold only part of a UTF-8 character, so
 a document's bytes are always joined before they are read as text.
 
-Most words of a batch recur. Texts are therefore cut where the split pattern is sure to cut them
-too, each different chunk is encoded once, and the ids are gathered from there.
+Most words recur. Texts are therefore cut where the split pattern is sure to cut them too. A task
+encodes only the chunks that are new to it, and gathers the ids of its texts from those.
 """
 
 from __future__ import annotations
@@ -43,8 +43,11 @@ PRINTABLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
 # The bytes with which a white space character can begin in UTF-8.
 SPACE_LEAD_BYTES = (*range(0x09, 0x0E), *range(0x1C, 0x21), 0xC2, 0xE1, 0xE2, 0xE3)
 
-BYTES_PER_SLICE = 8 << 20
-CHUNK_BYTES_PER_CALL = 1 << 14
+BYTES_PER_SLICE = 1 << 20
+CHUNK_BYTES_PER_CALL = 1 << 12
+
+# A task remembers the ids of the chunks that it has met, until those take this many bytes.
+REMEMBERED_BYTES = 8 << 20
 
 
 def byte_table() -> dict[int, str]:
@@ -120,7 +123,7 @@ def decode(tokens: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     Where the ids begin or end inside a character, the bytes are exact and the text has U+FFFD.
     Both are null for a row whose list is null or holds a null or unknown id.
     """
-    codec = _Codec(vocabulary.definition)
+    codec = Codec(vocabulary)
 
     def decode_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -138,7 +141,7 @@ def decode(tokens: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
 
 def _tokenize(docs: DataFrame, vocabulary: Vocabulary, columns: list[str]) -> DataFrame:
-    codec = _Codec(vocabulary.definition)
+    codec = Codec(vocabulary)
 
     def encode_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -146,6 +149,7 @@ def _tokenize(docs: DataFrame, vocabulary: Vocabulary, columns: list[str]) -> Da
                 encoded = _EncodedTexts(codec, batch["text"][rows])
                 values = [batch["doc_id"][rows], *(getattr(encoded, name)() for name in columns)]
                 yield pa.record_batch(values, ["doc_id", *columns])
+            pa.default_memory_pool().release_unused()
 
     texts = spread(docs.select("doc_id", "text")).select(
         F.col("doc_id").cast("long"), F.make_valid_utf8(whole_text()).alias("text")
@@ -154,11 +158,13 @@ def _tokenize(docs: DataFrame, vocabulary: Vocabulary, columns: list[str]) -> Da
     return texts.mapInArrow(encode_batches, ", ".join(fields))
 
 
-class _Codec:
-    """A task's tokenizer, which is loaded when the first row arrives."""
+class Codec:
+    """Encodes and decodes Arrow arrays inside a task. It loads its tokenizer on first use."""
 
-    def __init__(self, definition: str) -> None:
-        self._definition = definition
+    def __init__(self, vocabulary: Vocabulary) -> None:
+        self._definition = vocabulary.definition
+        self._known_chunks = pa.array([], pa.binary())
+        self._known_ids = pa.array([], pa.list_(pa.int32()))
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -178,14 +184,26 @@ class _Codec:
         data, starts = flat_bytes(texts)
         cuts = _safe_cuts(data, starts)
         chunks = as_binary(data, cuts).dictionary_encode()
-        by_chunk = self._encode_chunks(chunks.dictionary.view(pa.string())).take(chunks.indices)
+        by_chunk = self._ids_of(chunks.dictionary).take(chunks.indices)
         first_chunks = np.searchsorted(cuts, starts)
         return by_chunk.values.to_numpy(), by_chunk.offsets.to_numpy()[first_chunks]
 
     def decode(self, ids: np.ndarray, starts: np.ndarray) -> pa.Array:
+        """The bytes of each text, from what ``encode`` returns."""
         data, token_starts = flat_bytes(self.token_bytes.take(ids))
         return as_binary(data, token_starts[starts])
 
+    def _ids_of(self, chunks: pa.Array) -> pa.Array:
+        """A list of ids for each of some different chunks. Only new ones are encoded."""
+        places = pc.index_in(self._known_chunks, chunks)
+        recalled, known = self._known_ids.filter(places.is_valid()), places.drop_null().to_numpy()
+        new = np.delete(np.arange(len(chunks)), known)
+        encoded = self._encode_chunks(chunks.take(new).view(pa.string()))
+        if self._known_chunks.nbytes + self._known_ids.nbytes < REMEMBERED_BYTES:
+            self._known_chunks = pa.concat_arrays([self._known_chunks, chunks.take(new)])
+            self._known_ids = pa.concat_arrays([self._known_ids, encoded])
+        return pa.concat_arrays([recalled, encoded]).take(np.argsort(np.r_[known, new]))
+
     def _encode_chunks(self, chunks: pa.Array) -> pa.Array:
         ids, lengths = [np.empty(0, np.int32)], [np.empty(0, np.int64)]
         for rows in even_slices(chunks, CHUNK_BYTES_PER_CALL):
@@ -223,7 +241,7 @@ class _EncodedTexts:
         "decoded": "binary",
     }
 
-    def __init__(self, codec: _Codec, texts: pa.Array) -> None:
+    def __init__(self, codec: Codec, texts: pa.Array) -> None:
         self._codec = codec
         self._ids, self._bounds = codec.encode(texts)
         token_bytes, token_starts = flat_bytes(codec.token_bytes)
