@@ -1,6 +1,8 @@
 """Jobs that SQL cannot state plainly, against step-by-step versions in Python."""
 
 from collections import Counter
+from contextlib import suppress
+from itertools import product
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -10,16 +12,11 @@ from rillet import VersionedTable
 from rillet.jobs.catalog import JOBS
 from rillet.jobs.kmeans.applied import EVENT_TYPES
 from rillet.jobs.sql_parts import SPARSE_POINTS
-from tests.helpers import assert_same_rows, rows_of, run_sql
+from tests.helpers import assert_same_rows, rows_of, run_ahead, run_sql
 
 pytestmark = pytest.mark.whole_jobs
 
 
-@pytest.fixture(params=["sample_tables", "awkward_tables"])
-def tables(request):
-    return request.getfixturevalue(request.param)
-
-
 def sound_sparse_points(tables):
     """The rows in id order, and their vectors over just the features that occur."""
     rows = run_sql(f"WITH {SPARSE_POINTS} FROM sparse ORDER BY sample_id", tables).to_pylist()
@@ -46,7 +43,7 @@ def learn(centers, weights, points):
     return winners
 
 
-def test_sparse_topics(spark, tables, folder):
+def sparse_topics(spark, tables, folder):
     rows, matrix = sound_sparse_points(tables)
     rows, matrix = [row for row, x in zip(rows, matrix) if x.any()], matrix[matrix.any(axis=1)]
     matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
@@ -64,7 +61,7 @@ def test_sparse_topics(spark, tables, folder):
     assert_same_rows(published, list(zip(range(20), weights, non_zero)))
 
 
-def test_user_segments(spark, tables):
+def user_segments(spark, tables, folder):
     events = [
         (row["ts"].date(), row["user_id"], EVENT_TYPES.index(row["event_type"]))
         for row in pq.read_table(f"{tables}/events.parquet").to_pylist()
@@ -81,10 +78,10 @@ def test_user_segments(spark, tables):
             moves[user] += segments.get(user, segment) != segment
             segments[user] = segment
     expected = [(user, counts[user].sum(), segments[user], moves[user]) for user in counts]
-    assert_same_rows(JOBS["kmeans_live_user_segments"](spark, tables), expected)
+    assert_same_rows(JOBS["kmeans_live_user_segments"](spark, tables, folder), expected)
 
 
-def test_tuned_detector(spark, tables, folder):
+def tuned_detector(spark, tables, folder):
     rows, matrix = sound_sparse_points(tables)
     labels, ids = (np.array([row[name] for row in rows], float) for name in ("label", "sample_id"))
     labeled, asked = np.isfinite(labels), np.array([row["label"] is None for row in rows])
@@ -114,3 +111,27 @@ def test_tuned_detector(spark, tables, folder):
     best = max(ratings, key=ratings.get)
     scored = zip(ids[asked], probabilities(labeled, best)[asked])
     assert_same_rows(result, [(one, best, ratings[best], chance) for one, chance in scored])
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark, awkward_tables, tmp_path_factory):
+    root, tables = tmp_path_factory.mktemp("sequential"), {"awkward": awkward_tables}
+    with suppress(pytest.skip.Exception):
+        tables["sample"] = request.getfixturevalue("sample_tables")
+
+    def compare(case):
+        check, setting = case
+        check(spark.newSession(), tables[setting], f"{root}/{check.__name__}-{setting}")
+
+    return run_ahead(request, "test_job_matches_its_steps", compare)
+
+
+@pytest.mark.parametrize(
+    "case",
+    [*product([user_segments, sparse_topics, tuned_detector], ["sample", "awkward"])],
+    ids=lambda case: f"{case[0].__name__}, {case[1]}",
+)
+def test_job_matches_its_steps(request, comparisons, case):
+    if "sample" in case:
+        request.getfixturevalue("sample_tables")
+    comparisons[case].result()
