@@ -8,7 +8,7 @@ anchor, and such a run of windows is a *segment*.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -63,6 +63,19 @@ def find_segments(data: np.ndarray, starts: np.ndarray, window: int) -> Iterator
         yield Segments(*(column[inside] for column in (text, keys, anchors, first, last)))
 
 
+def joined_up(blocks: Iterable[Segments], size: int) -> Iterator[Segments]:
+    """The same segments in runs of about ``size``, however densely they lie in the text."""
+    held, count = [], 0
+    for block in blocks:
+        held.append(block)
+        count += len(block.key)
+        if count >= size:
+            yield Segments(*map(np.concatenate, zip(*held)))
+            held, count = [], 0
+    if held:
+        yield Segments(*map(np.concatenate, zip(*held)))
+
+
 def _leftmost_minima(hashes: np.ndarray, span: int) -> np.ndarray:
     """For each run of ``span`` hashes, the index of the first one with the smallest upper half."""
     low_half = np.uint64(0xFFFFFFFF)

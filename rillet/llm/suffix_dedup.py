@@ -26,8 +26,8 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rillet.llm.anchors import Segments, find_segments, gram_bytes
-from rillet.llm.batches import as_binary, even_slices, flat_bytes, running_starts, whole_groups
+from rillet.llm.anchors import find_segments, gram_bytes, joined_up
+from rillet.llm.batches import as_binary, flat_bytes, running_starts, whole_groups
 from rillet.llm.documents import whole_text
 from rillet.llm.shared_tables import scratch_folder, stored
 from rillet.llm.suffix_sort import suffix_array
@@ -37,8 +37,9 @@ from rillet.plans.reuse import checkpointed, spread
 LONGEST_WINDOW = 1 << 12
 LARGEST_ID = (1 << 63) - 1
 
-# Anchors are counted over this many bytes of text before they are shuffled.
-COUNTED_BYTES = 2 << 20
+# Anchors are counted this many at a time before they are shuffled. So however common one is, its
+# task gets at most one row in this many.
+COUNTED_ANCHORS = 1 << 20
 
 # A task sorts about this many bytes of suffixes at a time.
 SORTED_BYTES = 1 << 20
@@ -61,8 +62,8 @@ def remove_repeats(docs: DataFrame, *, min_bytes: int = 100, bucket_rows: int =
     binary, since a cut may fall inside a character.
 
     A null text counts as empty, and a null id as the largest. Rows equal in id and text are one
-    document and get the same result. Different texts under one id are ordered by their hashes. No
-    documents give no rows.
+    document and get the same result. Different texts under one id are ordered by their hashes.
+    Texts of any length are read whole, other columns are ignored, and no documents give no rows.
 
     Args:
         bucket_rows: The number of suffixes above which a bucket is sorted in parts.
@@ -111,23 +112,21 @@ def _count_anchors(batches: Iterable[pa.RecordBatch], window: int) -> Iterator[p
     Those others are known to recur, so they get scattered keys and do not crowd any task.
     """
     for batch in batches:
-        for rows in even_slices(batch["bytes"], COUNTED_BYTES):
-            data, starts = flat_bytes(batch["bytes"][rows])
-            if blocks := list(find_segments(data, starts, window)):
-                found = Segments(*map(np.concatenate, zip(*blocks)))
-                _, firsts, counts = np.unique(found.key, return_index=True, return_counts=True)
-                n = np.zeros(len(found.key), np.int32)
-                n[firsts] = counts
-                doc = batch["doc"][rows].to_numpy()[found.text]
-                yield pa.record_batch(
-                    {
-                        "key": np.where(n > 0, found.key, (doc << 24) + found.first // 4096),
-                        "doc": doc,
-                        "start": (found.first - starts[found.text]).astype(np.int32),
-                        "size": (found.last - found.first + window).astype(np.int32),
-                        "n": n,
-                    }
-                )
+        data, starts = flat_bytes(batch["bytes"])
+        for found in joined_up(find_segments(data, starts, window), COUNTED_ANCHORS):
+            _, firsts, counts = np.unique(found.key, return_index=True, return_counts=True)
+            n = np.zeros(len(found.key), np.int32)
+            n[firsts] = counts
+            doc = batch["doc"].to_numpy()[found.text]
+            yield pa.record_batch(
+                {
+                    "key": np.where(n > 0, found.key, (doc << 24) + found.first // 4096),
+                    "doc": doc,
+                    "start": (found.first - starts[found.text]).astype(np.int32),
+                    "size": (found.last - found.first + window).astype(np.int32),
+                    "n": n,
+                }
+            )
 
 
 def _segments_of(texts: DataFrame, suspects: DataFrame, window: int) -> DataFrame:

@@ -1,6 +1,7 @@
 import os
 import random
 import re
+from unittest import mock
 
 import numpy as np
 import pytest
@@ -8,7 +9,7 @@ import xxhash
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from rillet.llm.anchors import find_segments
+from rillet.llm.anchors import find_segments, joined_up
 from rillet.llm.batches import running_starts
 from rillet.llm.suffix_dedup import remove_repeats
 from rillet.llm.suffix_sort import BASES, suffix_array
@@ -108,7 +109,9 @@ def test_equal_windows_get_equal_anchors(texts, window):
     joined = "".join(texts)
     starts = running_starts(np.array([len(text) for text in texts]))
     anchors, covered = {}, []
-    for found in find_segments(np.frombuffer(joined.encode(), np.uint8), starts, window):
+    with mock.patch("rillet.llm.anchors.BLOCK_WINDOWS", 7):
+        blocks = list(find_segments(np.frombuffer(joined.encode(), np.uint8), starts, window))
+    for found in joined_up(blocks, 9):
         for _, key, anchor, first, last in zip(*found):
             for start in range(first, last + 1):
                 covered.append(start)
