@@ -14,7 +14,9 @@ import base64
 import os
 from collections.abc import Iterable, Iterator, Mapping
 from functools import cached_property
+from math import inf
 from pathlib import Path
+from sys import intern
 
 import numpy as np
 import pyarrow as pa
@@ -66,14 +68,23 @@ class Vocabulary:
         if any(bytes([byte]) not in ranks for byte in range(256)):
             raise ValueError("every single byte needs a rank")
         table, by_rank = byte_table(), sorted(ranks, key=ranks.get)
-        spelled = [token.decode("latin-1").translate(table) for token in by_rank]
+        self.size = len(by_rank)
+        # One string is far smaller than a list of them. The byte table spells nothing as a space.
+        self._spelled = " ".join(token.decode("latin-1").translate(table) for token in by_rank)
+        self._seams = np.array([_last_seam(token, ranks) for token in by_rank], np.int32)
+
+    @classmethod
+    def from_rank_file(cls, path: str) -> Vocabulary:
+        """Read a local file with a token in base64 and its rank on each line."""
+        lines = map(bytes.split, Path(path).read_bytes().splitlines())
+        return cls({base64.b64decode(token): int(rank) for token, rank in filter(None, lines)})
+
+    def tokenizer(self) -> Tokenizer:
+        """A new tokenizer. Building it takes much less memory than parsing its JSON form would."""
+        spelled = self._spelled.split(" ")
+        seams = zip(spelled, self._seams.tolist())
+        merges = [(intern(token[:seam]), intern(token[seam:])) for token, seam in seams if seam]
         ids = {token: rank for rank, token in enumerate(spelled)}
-        merges = [
-            (token[:cut], token[cut:])
-            for token in spelled
-            for cut in range(1, len(token))
-            if token[:cut] in ids and token[cut:] in ids
-        ]
         tokenizer = Tokenizer(models.BPE(ids, merges, ignore_merges=True))
         tokenizer.pre_tokenizer = pre_tokenizers.Sequence(
             [
@@ -81,14 +92,28 @@ class Vocabulary:
                 pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False),
             ]
         )
-        self.size = len(ids)
-        self.definition: str = tokenizer.to_str()
+        return tokenizer
+
+    def token_bytes(self) -> pa.Array:
+        """The bytes of each id, by the reversed byte table."""
+        reverse = {ord(character): byte for byte, character in byte_table().items()}
+        spelled = self._spelled.split(" ")
+        return pa.array([token.translate(reverse).encode("latin-1") for token in spelled])
 
-    @classmethod
-    def from_rank_file(cls, path: str) -> Vocabulary:
-        """Read a local file with a token in base64 and its rank on each line."""
-        lines = map(bytes.split, Path(path).read_bytes().splitlines())
-        return cls({base64.b64decode(token): int(rank) for token, rank in filter(None, lines)})
+
+def _last_seam(token: bytes, ranks: Mapping[bytes, int]) -> int:
+    """Where the last two parts meet when a token's bytes are merged by rank; 0 if they never do.
+
+    The bytes around a token cannot change the order of the merges inside it. So of all the pairs
+    that spell a token, only this one ever forms it, and no other needs a merge rule.
+    """
+    bounds = list(range(len(token) + 1))
+    while len(bounds) > 3:
+        turns = [ranks.get(token[start:end], inf) for start, end in zip(bounds, bounds[2:])]
+        if (first := min(turns)) == inf:
+            return 0
+        del bounds[turns.index(first) + 1]
+    return bounds[1] if len(bounds) == 3 else 0
 
 
 def encode(docs: DataFrame, vocabulary: Vocabulary, *, offsets: bool = False) -> DataFrame:
@@ -162,7 +187,7 @@ class Codec:
     """Encodes and decodes Arrow arrays inside a task. It loads its tokenizer on first use."""
 
     def __init__(self, vocabulary: Vocabulary) -> None:
-        self._definition = vocabulary.definition
+        self._vocabulary = vocabulary
         self._known_chunks = pa.array([], pa.binary())
         self._known_ids = pa.array([], pa.list_(pa.int32()))
 
@@ -170,14 +195,11 @@ class Codec:
     def _tokenizer(self) -> Tokenizer:
         # Spark has already given every core a task.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        return Tokenizer.from_str(self._definition)
+        return self._vocabulary.tokenizer()
 
     @cached_property
     def token_bytes(self) -> pa.Array:
-        """The bytes of each id, by the reversed byte table."""
-        reverse = {ord(character): byte for byte, character in byte_table().items()}
-        spelled = map(self._tokenizer.id_to_token, range(self._tokenizer.get_vocab_size()))
-        return pa.array([token.translate(reverse).encode("latin-1") for token in spelled])
+        return self._vocabulary.token_bytes()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, end to end, and the ``running_starts`` of the texts among them."""

@@ -6,7 +6,6 @@ from pathlib import Path
 import numpy as np
 import pytest
 import tiktoken
-from tokenizers import Tokenizer
 
 from rillet.llm.bpe import SPLIT_PATTERN, Vocabulary, byte_table, decode, encode, round_trip
 from rillet.llm.jobs import RANK_FILE, multilingual_vocabulary
@@ -53,12 +52,23 @@ def test_ids_equal_tiktoken_and_decode_to_the_text(spark, vocabulary, ids_of):
 
 def test_offsets_equal_those_of_encoding_whole_texts(spark, vocabulary):
     rows = [row for row in ROWS[:300] if len(row[1] or "") < 1000]
-    tokenizer = Tokenizer.from_str(vocabulary.definition)
+    tokenizer = vocabulary.tokenizer()
     for row in encode(documents(spark, rows), vocabulary, offsets=True).collect():
         whole = tokenizer.encode(TEXTS[row.doc_id] or "")
         assert (row.ids, list(zip(row.starts, row.ends))) == (whole.ids, whole.offsets)
 
 
+@pytest.mark.parametrize("seed", range(20))
+def test_one_merge_rule_per_token_equals_tiktoken_for_any_order_of_ranks(seed):
+    chance = random.Random(seed)
+    longer = (bytes(chance.choices(b"abc", k=chance.randint(2, 5))) for _ in range(120))
+    tokens = dict.fromkeys([*(bytes([byte]) for byte in range(256)), *longer])
+    ranks = {token: rank for rank, token in enumerate(tokens)}
+    other = tiktoken.Encoding("", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    text = "\n".join("".join(chance.choices("abc", k=chance.randint(1, 30))) for _ in range(500))
+    assert Vocabulary(ranks).tokenizer().encode(text).ids == other.encode_ordinary(text)
+
+
 def test_characters_split_between_tokens(spark, vocabulary, ids_of):
     ids = ids_of("a𓀀")
     assert len(ids) > 2
