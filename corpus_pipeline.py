@@ -25,12 +25,22 @@ from rillet.llm.jobs import TOXICITY_THRESHOLD, multilingual_vocabulary
 from rillet.llm.shared_tables import new_folder
 from rillet.llm.simhash import near_duplicates
 from rillet.llm.toxicity import fit_toxicity, score_toxicity
-from rillet.session import build_session, unless_configured
+from rillet.session import build_session
 from rillet.sources.tables import read_whole_table
 from rillet.storage.versioned import VersionedTable
 
-# Python workers keep the memory of their largest batch, while the next stage fills the JVM's heap.
-SMALL_ARROW_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "8m"}
+ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+SMALL_ARROW_BATCH = "2m"
+
+
+def use_small_arrow_batches(spark: SparkSession) -> None:
+    """Send texts to Python in small batches, unless the session has chosen a size itself.
+
+    Executors keep the native memory of their largest batch through all later stages. The setting
+    changes no result. It stays in the session, as a stage's rows are written after it has returned.
+    """
+    if spark.conf.get(ARROW_BATCH_SETTING, None) is None:
+        spark.conf.set(ARROW_BATCH_SETTING, SMALL_ARROW_BATCH)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -39,10 +49,9 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     Texts without words stay, and so does everything if the labels lack one of the two classes.
     Repeated rows stay or go together.
     """
-    with unless_configured(spark, SMALL_ARROW_BATCHES):
-        model = fit_toxicity(docs, read_whole_table(spark, sf_dir, "labels"))
-        scores = score_toxicity(docs, model)
-        return kept_documents(docs, scores, F.col("score") < TOXICITY_THRESHOLD)
+    use_small_arrow_batches(spark)
+    model = fit_toxicity(docs, read_whole_table(spark, sf_dir, "labels"))
+    return kept_documents(docs, score_toxicity(docs, model), F.col("score") < TOXICITY_THRESHOLD)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -52,6 +61,7 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of texts linked by fingerprints up to 4 bits apart, keep one row, with the smallest id."""
+    use_small_arrow_batches(spark)
     groups = near_duplicates(docs, shingle_words=4, max_distance=4)
     return kept_documents(docs, groups, F.col("kept"))
 
@@ -64,6 +74,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give each row's ``doc_id``, ``n_tokens``, ``ids``, and the checksum of their decoding."""
+    use_small_arrow_batches(spark)
     return round_trip(docs, multilingual_vocabulary()).selectExpr(
         "doc_id", "bigint(size(ids)) AS n_tokens", "ids", "sha2(decoded, 256) AS decoded_sha256"
     )

@@ -59,3 +59,12 @@ def test_each_stage_drops_its_own_cases_and_a_rerun_repeats_none(spark, folder,
 def test_no_documents_pass_through_every_stage(spark, folder):
     write_tables(spark, folder, [])
     assert corpus_pipeline.run(spark, folder).count() == 0
+
+
+@pytest.mark.parametrize("chosen", [None, "16m"])
+def test_tokens_are_written_in_small_batches_unless_the_session_chose_a_size(spark, folder, chosen):
+    session, setting = spark.newSession(), corpus_pipeline.ARROW_BATCH_SETTING
+    if chosen:
+        session.conf.set(setting, chosen)
+    corpus_pipeline.tokenize(session, documents(session, [(1, "a text")]), folder)
+    assert session.conf.get(setting, None) == (chosen or corpus_pipeline.SMALL_ARROW_BATCH)
