@@ -18,6 +18,7 @@ from pyspark.sql.types import ArrayType, NumericType, StructType
 
 SPARSE_KIND = 0
 DENSE_KIND = 1
+STORED_FIELDS = ["kind", "dim", "indices", "vals"]
 STORED_VECTOR = "struct<kind: tinyint, dim: int, indices: array<int>, vals: array<double>>"
 
 LONGEST_WRITTEN_OUT = 32
@@ -54,8 +55,11 @@ def stored_form(frame: DataFrame, name: str) -> Column | None:
     if isinstance(data_type, ArrayType) and isinstance(data_type.elementType, NumericType):
         return None
     if isinstance(data_type, VectorUDT):
-        return F.unwrap_udt(column).cast(STORED_VECTOR)
-    if isinstance(data_type, StructType) and data_type.names == ["kind", "dim", "indices", "vals"]:
+        # A cast would copy both lists, element by element, wherever any field is read.
+        parts = zip(data_type.sqlType().names, STORED_FIELDS)
+        renamed = F.struct(*[F.unwrap_udt(column)[old].alias(new) for old, new in parts])
+        return F.when(column.isNotNull(), renamed)
+    if isinstance(data_type, StructType) and data_type.names == STORED_FIELDS:
         return column
     raise TypeError(f"column {name!r} holds {data_type.simpleString()}, which is not a vector")
 

@@ -66,7 +66,9 @@ def test_hashed_text_stays_sparse_and_equals_sparks_model(spark, hashed, folder)
     np.testing.assert_allclose(ours.theta, theirs.theta.toArray(), atol=1e-12)
     assert_same_rows(*(model.transform(hashed).select("id", *OUTPUTS) for model in (ours, theirs)))
     assert ours.classifier.cells.to_frame(spark).count() <= 400 * 60
-    assert "Exchange" not in plan_of(ours.transform(hashed))
+    plan = plan_of(ours.transform(hashed))
+    assert "Exchange" not in plan
+    assert "cast(unwrap_udt" not in plan
 
     trainer = NaiveBayesTrainer(spark, folder, quarantine=False)
     trainer.update(hashed)
