@@ -135,6 +135,32 @@ def products(
     return sums.reshape(-1, n_columns)
 
 
+def dense_products(points: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """What ``products`` gives, to the bit, for the rows of a matrix. Faster if they are short."""
+    sums = np.zeros((weights.shape[1], len(points)))
+    for values, of_feature in zip(np.ascontiguousarray(points.T), weights):
+        with np.errstate(invalid="ignore"):
+            terms = of_feature[:, None] * values
+        sums += terms if np.isfinite(of_feature).all() else np.where(values != 0, terms, 0.0)
+    return np.ascontiguousarray(sums.T)
+
+
+def batch_products(
+    vectors: pa.Array,
+    matrix: SparseMatrix,
+    n_columns: int,
+    weigh: Callable[[np.ndarray], np.ndarray],
+) -> np.ndarray:
+    """The ``products`` of a batch's non-null vectors. Plain lists must all have one length."""
+    vectors = vectors.drop_null()
+    is_dense = len(vectors) > 0 and not pa.types.is_struct(vectors.type)
+    # With no more features than vectors, the weights take no more memory than the result.
+    if is_dense and (width := len(vectors[0])) <= len(vectors):
+        weights = weigh(matrix_rows(matrix, np.arange(width), n_columns))
+        return dense_products(as_matrix(vectors, width), weights)
+    return products(entries_of(vectors), matrix, n_columns, weigh)
+
+
 def log_likelihoods(
     sums: np.ndarray, smoothing: float, mass: np.ndarray, ignores_unseen: bool
 ) -> np.ndarray:

@@ -90,7 +90,7 @@ class LocalCells(Cells):
         fetch, n_columns, (weigh, finish, schema) = self._fetcher, self.n_columns, readout
 
         def multiply(batch: pa.Array) -> dict[str, np.ndarray]:
-            return finish(kernels.products(kernels.entries_of(batch), fetch(), n_columns, weigh))
+            return finish(kernels.batch_products(batch, fetch(), n_columns, weigh))
 
         def apply(batch: pa.Array) -> pa.Array:
             return kernels.in_slices(batch, n_columns, multiply)
