@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,8 +22,8 @@ DEFAULT_ROWS_PER_SALT = 100_000
 # each at most that many ways, which bounds the broadcast of the busy keys and the copies made.
 FINEST_SPLIT = 10_000
 
-# A stream's keys cannot be counted in advance, so all of them are split this many ways.
-STREAM_SALTS = 16
+STREAM_SALT_SETTING = "spark.rillet.streamSalts"
+FEWEST_DEFAULT_STREAM_SALTS = 16
 
 
 def lookup_join(
@@ -72,8 +73,8 @@ def salted_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str]) -> DataFr
     random salt it comes out the same when a lost task is run again.
     """
     if rows.isStreaming:
-        rows = rows.withColumn("_salts", F.lit(STREAM_SALTS))
-        lookup = lookup.withColumn("_salts", F.lit(STREAM_SALTS))
+        salts = F.lit(stream_salts(rows.sparkSession))
+        rows, lookup = (side.withColumn("_salts", salts) for side in (rows, lookup))
     else:
         key = F.xxhash64(*[F.col(name).cast(rows.schema[name].dataType) for name in on])
         busy = F.broadcast(checkpointed(_salts_of_busy_keys(rows, key)))
@@ -87,6 +88,20 @@ def salted_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str]) -> DataFr
     return joined.drop("_key", "_salts", "_salt")
 
 
+def stream_salts(spark: SparkSession) -> int:
+    """How many ways every key of a stream is split, as its keys cannot be counted in advance.
+
+    Each salt eases the busiest task but costs a copy of the lookup table. The default, the root of
+    the number of tasks, lets both loads per task fall as the cluster grows.
+    """
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    default = max(FEWEST_DEFAULT_STREAM_SALTS, math.isqrt(tasks))
+    salts = int(spark.conf.get(STREAM_SALT_SETTING, str(default)))
+    if salts < 1:
+        raise ValueError(f"{STREAM_SALT_SETTING} must be positive, not {salts}")
+    return salts
+
+
 def _salts_of_busy_keys(rows: DataFrame, key: Column) -> DataFrame:
     rows_per_salt = int(rows.sparkSession.conf.get(SALT_SETTING, str(DEFAULT_ROWS_PER_SALT)))
     salts = F.least(F.ceil(F.count("*") / rows_per_salt), F.lit(FINEST_SPLIT))

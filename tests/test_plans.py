@@ -12,7 +12,7 @@ from rillet.operators.grouped_kmeans import assign_by_group
 from rillet.operators.sketches import SUMMARY_SCHEMA, update_frequent_words
 from rillet.plans.aggregates import sum_vectors
 from rillet.plans.bounds import LARGEST_DEFAULT_BROADCAST, broadcast_limit, collect_bounded
-from rillet.plans.joins import lookup_join
+from rillet.plans.joins import STREAM_SALT_SETTING, lookup_join, stream_salts
 from rillet.plans.reuse import concurrently, spread
 from rillet.plans.small import empty_frame
 from rillet.session import unless_configured
@@ -50,6 +50,18 @@ def test_a_busy_key_is_split_over_tasks(spark, skewed, lookup, nothing_fits_a_br
     assert max(row[1] for row in loads) < 2000
 
 
+def test_a_streams_keys_are_split_more_ways_on_a_larger_cluster(spark):
+    session = spark.newSession()
+    for tasks, salts in [(8, 16), (40_000, 200)]:
+        session.conf.set("spark.sql.shuffle.partitions", tasks)
+        assert stream_salts(session) == salts
+    session.conf.set(STREAM_SALT_SETTING, 3)
+    assert stream_salts(session) == 3
+    session.conf.set(STREAM_SALT_SETTING, 0)
+    with pytest.raises(ValueError, match="must be positive"):
+        stream_salts(session)
+
+
 def test_copies_of_an_id_collapse_before_they_are_shuffled(spark, folder):
     points = spark.range(9).selectExpr("id % 2 AS id", "1D AS label", "array(1D) AS features")
     once = DeduplicatingTrainer(spark, folder, 1, "id", quarantine=False).first_deliveries(points)
