@@ -95,8 +95,10 @@ def accepted(frame: DataFrame, problem: Column) -> DataFrame:
 
 def required_valid(frame: DataFrame, problem: Column) -> DataFrame:
     """All rows, in a plan that fails at the first one with a problem."""
-    failure = F.raise_error(F.concat(F.lit("invalid row: "), problem))
-    return frame.where(F.when(problem.isNull(), True).otherwise(failure))
+    # The lambda keeps this second copy of the rules out of the generated code. Both copies together
+    # can outgrow the largest method that the JVM compiles, which then runs many times slower.
+    messages = F.transform(F.array(problem), lambda name: F.concat(F.lit("invalid row: "), name))
+    return frame.where(F.when(problem.isNull(), True).otherwise(F.raise_error(messages[0])))
 
 
 def rejected(frame: DataFrame, problem: Column) -> DataFrame:

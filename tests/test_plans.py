@@ -4,9 +4,10 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
-from rillet import Centers, TooLargeError
+from rillet import Centers, NaiveBayes, TooLargeError
 from rillet.jobs.catalog import JOBS
 from rillet.operators.grouped_kmeans import assign_by_group
 from rillet.operators.sketches import SUMMARY_SCHEMA, update_frequent_words
@@ -23,6 +24,12 @@ from tests.helpers import assert_same_rows, plan_of
 LONGEST_COMPILED_METHOD = 8000
 
 
+def longest_method(result, capsys):
+    result.collect()
+    result.explain("codegen")
+    return max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)))
+
+
 @pytest.fixture
 def lookup(spark):
     return spark.range(50).selectExpr("int(id) AS key", "id * 2 AS value")
@@ -160,8 +167,11 @@ def test_frequent_words_are_cut_before_the_shuffle(spark):
     "name", ["kmeans_stream_vs_batch", "kmeans_reassignment", "token_lookup", "nb_class_stats"]
 )
 def test_generated_methods_are_short_enough_to_compile(spark, sample_tables, name, capsys):
-    result = JOBS[name](spark, sample_tables)
-    result.collect()
-    result.explain("codegen")
-    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
-    assert max(map(int, sizes)) < LONGEST_COMPILED_METHOD
+    assert longest_method(JOBS[name](spark, sample_tables), capsys) < LONGEST_COMPILED_METHOD
+
+
+def test_the_strict_check_of_ml_vectors_is_short_enough_to_compile(spark, capsys):
+    rows = [(float(label), Vectors.sparse(1000, {label: 1.0})) for label in range(2)]
+    points = spark.createDataFrame(rows, ["label", "features"])
+    scored = NaiveBayes(handleInvalid="error").fit(points).transform(points)
+    assert longest_method(scored, capsys) < LONGEST_COMPILED_METHOD
