@@ -66,11 +66,15 @@ def as_struct(fields: dict[str, np.ndarray], vectors: pa.Array) -> pa.Array:
     return result.take(pa.array(np.cumsum(present) - 1, mask=~present))
 
 
+def rows_per_slice(n_columns: int) -> int:
+    return max(1, SCORES_PER_SLICE // n_columns)
+
+
 def in_slices(
     vectors: pa.Array, n_columns: int, compute: Callable[[pa.Array], dict[str, np.ndarray]]
 ) -> pa.Array:
     """Apply ``compute`` to a batch slice by slice, and line its fields up as ``as_struct`` does."""
-    step = max(1, SCORES_PER_SLICE // n_columns)
+    step = rows_per_slice(n_columns)
     slices = (vectors.slice(start, step) for start in range(0, max(len(vectors), 1), step))
     return pa.concat_arrays([as_struct(compute(part), part) for part in slices])
 
@@ -124,7 +128,20 @@ def products(
     Terms are added strictly in the order of the entries, which BLAS does not promise. So equal
     vectors get equal results in any form and any batch, and equal columns tie exactly.
     """
-    sums, columns = np.zeros(entries.n_vectors * n_columns), np.arange(n_columns)
+    totals = np.zeros((entries.n_vectors, n_columns))
+    add_products(totals, entries, matrix, weigh)
+    return totals
+
+
+def add_products(
+    totals: np.ndarray,
+    entries: Entries,
+    matrix: SparseMatrix,
+    weigh: Callable[[np.ndarray], np.ndarray],
+) -> None:
+    """Add the terms of ``products`` to ``totals``, a contiguous matrix with a row per vector."""
+    n_columns = totals.shape[1]
+    sums, columns = totals.ravel(), np.arange(n_columns)
     non_zero, step = np.flatnonzero(entries.value), max(1, TERMS_PER_BLOCK // n_columns)
     for start in range(0, len(non_zero), step):
         block = non_zero[start : start + step]
@@ -132,7 +149,6 @@ def products(
         weights = weigh(matrix_rows(matrix, used.dictionary.to_numpy(), n_columns))
         terms = weights.take(used.indices.to_numpy(), axis=0) * entries.value[block, None]
         np.add.at(sums, (entries.vector[block, None] * n_columns + columns).ravel(), terms.ravel())
-    return sums.reshape(-1, n_columns)
 
 
 def dense_products(points: np.ndarray, weights: np.ndarray) -> np.ndarray:

@@ -1,28 +1,34 @@
 """Multiplying vectors by a model's matrix, which has a row per feature and a column per class.
 
 Only the matrix's non-zero cells are kept, and only a vector's non-zero elements are visited. Cells
-that fit the broadcast limit are sent to the rows. More stay a table, and each vector fetches those
-of its own features by a join. Either way one kernel adds up the same terms in the same order, so
-the size of a model chooses a plan and never changes a bit of the result.
+that fit the broadcast limit are sent to the rows. More stay a table: the rows are cut into *tiles*
+of bounded size, and each tile fetches the cells of its features by a join, once however many of
+its vectors use them. Only on a stream, which cannot be measured, does each vector fetch its own.
+
+In every plan one kernel adds up the terms of ascending indices in the same order, so the size of a
+model chooses a plan and never changes a bit of the result.
 """
 
 from __future__ import annotations
 
+import math
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
-from functools import cached_property
+from functools import cached_property, partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType, StructType
 
-from rillet.functions import kernels
-from rillet.functions.vectors import every_index
+from rillet.functions import kernels, packs
+from rillet.functions.vectors import constant, every_index
 from rillet.plans.bounds import broadcast_limit
 from rillet.plans.joins import lookup_join
+from rillet.plans.reuse import checkpointed
 
 # Every Python worker of an executor holds its own copy of an in-memory model.
 BYTES_PER_MODEL_CELL = 64
@@ -30,6 +36,13 @@ BYTES_PER_MODEL_CELL = 64
 # Fewer cells than this travel with the task rather than as a broadcast.
 CELLS_PER_CLOSURE = 1 << 14
 
+TILE_SETTING = "spark.rillet.tileBytes"
+DEFAULT_TILE_BYTES = 256 << 20
+
+# Every tile may fetch all cells. So tiles are made smaller to occupy more cores only while they
+# keep this many bytes per cell, and the fetched cells stay in proportion to the rows.
+TILE_BYTES_PER_CELL = 48
+
 # The rows of one partition of a stream are put back together in this many groups.
 STREAM_GROUPS = 256
 
@@ -58,7 +71,7 @@ class Cells(ABC):
     ) -> DataFrame:
         """Add a struct to a table or stream; it is null for a null vector.
 
-        ``vectors`` holds ``array<double>``, or structs of ``indices`` and their ``vals``.
+        ``vectors`` holds ``array<double>``, or structs of ascending ``indices`` and their ``vals``.
         """
 
     @abstractmethod
@@ -114,14 +127,78 @@ class LocalCells(Cells):
 
 
 class TableCells(Cells):
-    """Cells in a stored or checkpointed table of ``feature_index, column, value``."""
+    """``n_cells`` cells in a stored or checkpointed table of ``feature_index, column, value``."""
 
-    def __init__(self, table: DataFrame, n_columns: int) -> None:
+    def __init__(self, table: DataFrame, n_columns: int, n_cells: int) -> None:
         self._table = table
+        self._n_cells = n_cells
         self.n_columns = n_columns
 
     def with_result(
         self, rows: DataFrame, name: str, vectors: Column, readout: Readout
+    ) -> DataFrame:
+        plan = self._by_vector if rows.isStreaming else self._by_tile
+        return plan(rows, name, vectors, readout)
+
+    def to_frame(self, spark: SparkSession) -> DataFrame:
+        return self._table
+
+    def to_matrix(self, num_features: int) -> np.ndarray:
+        cells = [column.to_numpy() for column in self._table.toArrow().columns]
+        return LocalCells(cells, self.n_columns).to_matrix(num_features)
+
+    def _by_feature(self) -> DataFrame:
+        cells = F.collect_list(F.struct("column", "value")).alias("cells")
+        return self._table.groupBy("feature_index").agg(cells)
+
+    def _by_tile(self, rows: DataFrame, name: str, vectors: Column, readout: Readout) -> DataFrame:
+        """Shuffle the rows once. A task holds one tile, and reads its cells in feature order."""
+        n_columns, (weigh, finish, schema) = self.n_columns, readout
+        places = [f"_{place}" for place in range(len(rows.columns))]
+        carried = rows.select("*", vectors).toDF(*places, "vector")
+        packed = carried.mapInArrow(partial(packs.pack, n_columns=n_columns), packs.SCHEMA)
+        tiles, n_tiles = self._in_tiles(packed)
+
+        wanted = tiles.select("tile", F.explode("features").alias("feature_index")).distinct()
+        cells = wanted.join(self._by_feature().hint("merge"), "feature_index").selectExpr(
+            "tile", "feature_index", "cells.column AS columns", "cells.value AS values"
+        )
+        together = tiles.select("tile", "pack").unionByName(cells, allowMissingColumns=True)
+        ordered = together.repartitionById(n_tiles, "tile").sortWithinPartitions(
+            F.asc_nulls_first("feature_index")
+        )
+
+        fields = StructType.fromDDL(schema)
+        blank = F.lit(None).cast(fields)
+        result = pa.field("result", to_arrow_type(fields))
+        scored = ordered.mapInArrow(
+            partial(packs.multiply, n_columns=n_columns, weigh=weigh, finish=finish, result=result),
+            carried.select(*places, blank.alias("result")).schema,
+        )
+        # A union has the columns of its first side, so references such as ``rows.id`` stay valid.
+        return rows.select("*", blank.alias(name)).limit(0).union(scored)
+
+    def _in_tiles(self, packed: DataFrame) -> tuple[DataFrame, int]:
+        """Each pack with its ``tile``, and the number of tiles, which are of about equal size."""
+        spark = packed.sparkSession
+        largest = int(spark.conf.get(TILE_SETTING, str(DEFAULT_TILE_BYTES)))
+        if largest < 1:
+            raise ValueError(f"{TILE_SETTING} must be positive, not {largest}")
+        # A task that is run again might pack its rows otherwise, and part them from their cells.
+        packed = checkpointed(packed.withColumn("origin", F.spark_partition_id()))
+        sizes = dict(packed.groupBy("origin").sum("size").collect())
+        in_turn = [sizes.get(origin, 0) for origin in range(max(sizes, default=0) + 1)]
+        *starts, total = np.cumsum([0, *in_turn]).tolist()
+
+        affordable = total // max(1, TILE_BYTES_PER_CELL * self._n_cells)
+        cores = spark.sparkContext.defaultParallelism
+        n_tiles = max(1, math.ceil(total / largest), min(cores, affordable))
+        position = F.get(constant(starts, "array<bigint>"), "origin") + F.col("start")
+        tile = F.floor(position / (total // n_tiles + 1)).cast("int")
+        return packed.withColumn("tile", tile), n_tiles
+
+    def _by_vector(
+        self, rows: DataFrame, name: str, vectors: Column, readout: Readout
     ) -> DataFrame:
         n_columns, (weigh, finish, schema) = self.n_columns, readout
 
@@ -135,24 +212,7 @@ class TableCells(Cells):
         if isinstance(rows.select(vectors).schema[0].dataType, ArrayType):
             listed = F.struct(every_index(vectors).alias("indices"), vectors.alias("vals"))
             vectors = F.when(vectors.isNotNull(), listed)
-        if rows.isStreaming:
-            return self._fetch_for_stream(rows, vectors).select("row.*", result)
-
-        # Each different vector is worked out once, so copies of one do not load a task.
-        keyed = rows.withColumn("_digest", F.sha2(vectors.cast("string"), 256))
-        different = keyed.select("_digest", vectors.alias("vector")).dropDuplicates(["_digest"])
-        fetched = self._fetch(different).groupBy("_digest")
-        gathered = fetched.agg(F.sort_array(F.collect_list("entry")).alias("entries"))
-        row_bytes = 128 + 8 * n_columns * schema.count("array")
-        results = gathered.select("_digest", result)
-        return lookup_join(keyed, results, ["_digest"], row_bytes=row_bytes).drop("_digest")
-
-    def to_frame(self, spark: SparkSession) -> DataFrame:
-        return self._table
-
-    def to_matrix(self, num_features: int) -> np.ndarray:
-        cells = [column.to_numpy() for column in self._table.toArrow().columns]
-        return LocalCells(cells, self.n_columns).to_matrix(num_features)
+        return self._fetch_for_stream(rows, vectors).select("row.*", result)
 
     def _fetch(self, rows: DataFrame) -> DataFrame:
         """An ``entry``, with its feature's cells, for the first and each non-zero element."""
@@ -162,12 +222,10 @@ class TableCells(Cells):
             .fillna({"place": 0, "value": 0.0})
             .where("place = 0 OR value != 0")
             .withColumn("feature_index", F.get("vector.indices", "place"))
+            .withColumn("row", F.when(F.col("place") == 0, F.col("row")))
             .drop("vector")
         )
-        cells = F.collect_list(F.struct("column", "value")).alias("cells")
-        by_feature = self._table.groupBy("feature_index").agg(cells)
-        if "row" in rows.columns:
-            entries = entries.withColumn("row", F.when(F.col("place") == 0, F.col("row")))
+        by_feature = self._by_feature()
         found = lookup_join(entries, by_feature, ["feature_index"], row_bytes=32 * F.size("cells"))
         return found.withColumn("entry", F.struct("place", "value", "cells"))
 
@@ -210,6 +268,6 @@ def load_cells(table: DataFrame, labels: Sequence) -> Cells:
     columns = pa.table({"label": labels, "column": np.arange(len(labels), dtype=np.int32)})
     numbered = table.join(F.broadcast(spark.createDataFrame(columns)), "label")
     numbered = numbered.select("feature_index", "column", "value")
-    if table.count() > max_local_cells(spark):
-        return TableCells(numbered, len(labels))
+    if (n_cells := table.count()) > max_local_cells(spark):
+        return TableCells(numbered, len(labels), n_cells)
     return LocalCells([column.to_numpy() for column in numbered.toArrow().columns], len(labels))

@@ -15,6 +15,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
+from pyspark.sql.classic import dataframe as classic
 
 from rillet import Stream, run_to_end, start_sink
 from rillet.functions.vectors import stored_form
@@ -80,6 +81,27 @@ def plan_of(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffled_bytes(compute: Callable[..., DataFrame], *arguments) -> int:
+    """What a computation shuffles before Spark compresses it, also on the way to checkpoints."""
+
+    def below(node) -> int:
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return below(node.executedPlan())
+        if node.nodeName().endswith("QueryStage"):
+            return below(node.plan())
+        children = node.children()
+        own = node.metrics().apply("dataSize").value() if node.nodeName() == "Exchange" else 0
+        return own + sum(below(children.apply(place)) for place in range(children.size()))
+
+    frame_type = classic.DataFrame
+    spy = {"autospec": True, "side_effect": frame_type.checkpoint}
+    with mock.patch.object(frame_type, "checkpoint", **spy) as checkpoint:
+        result = compute(*arguments)
+    result.collect()
+    frames = [result, *(call.args[0] for call in checkpoint.call_args_list)]
+    return sum(below(frame._jdf.queryExecution().executedPlan()) for frame in frames)
+
+
 class Crashes:
     """Makes chosen commits die, while it is in use as a context manager."""
 
