@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from rillet import NaiveBayes
 from rillet.functions.vectors import sparse_vector
 from rillet.operators.linear import TableCells
-from rillet.operators.sparse_bayes import sparse_stats
+from rillet.operators.sparse_bayes import SparseClassifier, sparse_stats
 from rillet.operators.sparse_kmeans import SparseCenters
 from rillet.plans.reuse import checkpointed
 from rillet.session import unless_configured
@@ -82,3 +82,16 @@ def test_other_columns_pass_through_a_large_model_unchanged(spark):
     assert sorted(map(repr, scored.collect())) == sorted(map(repr, expected.collect()))
     assert scored.where(rows.label == 1).count() == 3
     assert large.transform(rows.limit(0)).collect() == []
+
+
+def test_a_wide_classifier_is_not_shuffled_with_every_element(spark):
+    points = made_up_points(spark, 60)
+    model = SparseClassifier.from_stats(checkpointed(sparse_stats(points)), WIDTH)
+    unseen = [(-1, [0, 20, 21, WIDTH - 1], [2.0, 1.0, 0.5, 3.0]), (-2, [], []), (-3, [20], [0.0])]
+    probes = spark.createDataFrame(unseen, "id bigint, indices array<int>, vals array<double>")
+    probes = probes.union(points.drop("label")).selectExpr("id", "(indices, vals) AS features")
+    expected = rows_of(model.score(probes))
+    with unless_configured(spark, NO_BROADCASTS):
+        assert 0 < shuffled_bytes(model.score, probes) < 2 * BYTES_OF_VECTORS
+    with unless_configured(spark, SMALL_TILES):
+        assert rows_of(model.score(probes)) == expected
