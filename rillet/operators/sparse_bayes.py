@@ -53,14 +53,14 @@ def word_entries(rows: DataFrame, keep: Sequence[str], text: str, buckets: int)
 
 
 def word_vector(text: str, buckets: int) -> Column:
-    """A text as ``indices, vals``, with the entries that ``word_entries`` gives it."""
+    """A text as ``indices, vals``: the entries that ``word_entries`` gives it, in index order."""
 
     def with_counts(indices: Column) -> Column:
         ones = F.array_repeat(F.lit(1.0), F.size(indices))
         return F.struct(indices.alias("indices"), ones.alias("vals"))
 
     hashed = F.transform(letter_runs(text), lambda word: hash_bucket(word, buckets))
-    return F.transform(F.array(hashed), with_counts)[0]
+    return F.transform(F.array(F.sort_array(hashed)), with_counts)[0]
 
 
 def as_sparse_stats(entries: DataFrame) -> DataFrame:

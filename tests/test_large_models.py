@@ -10,6 +10,7 @@ from rillet.operators.sparse_bayes import SparseClassifier, sparse_stats
 from rillet.operators.sparse_kmeans import SparseCenters
 from rillet.plans.reuse import checkpointed
 from rillet.session import unless_configured
+from rillet.streaming.sparse_bayes import TextBayesTrainer
 from tests.helpers import NO_BROADCASTS, rows_of, shuffled_bytes
 
 WIDTH, N_ROWS, N_ELEMENTS = 1000, 3000, 25
@@ -95,3 +96,20 @@ def test_a_wide_classifier_is_not_shuffled_with_every_element(spark):
         assert 0 < shuffled_bytes(model.score, probes) < 2 * BYTES_OF_VECTORS
     with unless_configured(spark, SMALL_TILES):
         assert rows_of(model.score(probes)) == expected
+
+
+def test_a_text_model_is_not_shuffled_with_every_word(spark, folder):
+    # Made-up texts, whose words repeat and come in no order.
+    word = "translate(string(pmod(hash(id, i), 300 + 50 * (id % 4))), '0123456789', 'abcdefghij')"
+    text = f"array_join(transform(sequence(1, 400), i -> {word}), ' ')"
+    texts = spark.range(0, 200, 1, 2).selectExpr(
+        "id", "string(id % 4) AS label", f"if(id = 7, '', {text}) AS text"
+    )
+    trainer = TextBayesTrainer(spark, folder, quarantine=False)
+    trainer.update(texts)
+    expected = rows_of(trainer.classify(texts, ["id"]))
+    bytes_of_texts = texts.agg(F.sum(F.length("text"))).first()[0]
+    with unless_configured(spark, NO_BROADCASTS):
+        assert 0 < shuffled_bytes(trainer.classify, texts, ["id"]) < 5 * bytes_of_texts
+    with unless_configured(spark, SMALL_TILES):
+        assert rows_of(trainer.classify(texts, ["id"])) == expected
