@@ -1,13 +1,18 @@
 """Compressed *packs* of rows, which wait in a task while a large matrix passes by in parts.
 
-The last column of the rows holds their vectors. Like ``kernels``, this module is pickled by value,
-and it must import nothing else of the package.
+The last column of the rows holds their vectors. The matrix moves compressed too, in *bands* of
+consecutive features: as Spark rows its cells would outweigh the vectors that they score.
+
+Like ``kernels``, this module is pickled by value, and it must import nothing else of the package.
 """
 
 from __future__ import annotations
 
+import struct
 import sys
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -17,9 +22,20 @@ from rillet.functions import kernels
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# A pack uses ``features``, and takes ``size`` bytes while it waits. Those before it in its
-# partition take ``start`` bytes.
-SCHEMA = "pack binary, features array<int>, start bigint, size bigint"
+# A pack takes ``size`` bytes while it waits. Those before it in its partition take ``start`` bytes.
+SCHEMA = "pack binary, start bigint, size bigint"
+
+# Some cells of a band, or the features that a tile wants from it.
+BAND_SCHEMA = "band bigint, tile int, pack binary"
+_BAND_FIELDS = pa.schema({"band": pa.int64(), "tile": pa.int32(), "pack": pa.binary()})
+_CELL = np.dtype([("feature", "<i8"), ("column", "<i4"), ("value", "<f8")])
+_FEATURE = np.dtype([("feature", "<i8")])
+
+# A band has at most this many cells, unless a single feature has more.
+CELLS_PER_BAND = 1 << 17
+
+# A task gathers about this many cells at a time to cut them into bands.
+CELLS_PER_CUT = 1 << 20
 
 BYTES_PER_ENTRY = 24
 BYTES_PER_SUM = 8
@@ -27,6 +43,9 @@ BYTES_PER_SUM = 8
 # Short chunks keep vectors close to a column that they were made from, so the copy compresses away.
 ROWS_PER_CHUNK = 256
 
+# Compressed data starts with the size and the number of its items.
+_SHAPE = "<BQ"
+
 
 def pack(batches: Iterator[pa.RecordBatch], n_columns: int) -> Iterator[pa.RecordBatch]:
     """Turn a partition into a few rows of ``SCHEMA``."""
@@ -35,16 +54,44 @@ def pack(batches: Iterator[pa.RecordBatch], n_columns: int) -> Iterator[pa.Recor
         for first in range(0, len(batch), step):
             rows = batch.slice(first, step)
             packed, entries = _compressed(rows), kernels.entries_of(rows.columns[-1])
-            used = pa.array(entries.feature[entries.value != 0], pa.int32()).unique()
             size = len(packed) + BYTES_PER_ENTRY * len(entries.value)
             size += BYTES_PER_SUM * n_columns * entries.n_vectors
-            features = pa.ListArray.from_arrays([0, len(used)], used)
-            yield pa.record_batch(
-                {"pack": [packed], "features": features, "start": [start], "size": [size]}
-            )
+            yield pa.record_batch({"pack": [packed], "start": [start], "size": [size]})
             start += size
 
 
+def pack_cells(batches: Iterator[pa.RecordBatch], n_columns: int) -> Iterator[pa.RecordBatch]:
+    """Turn a partition of ``feature_index, column, value`` into bands that have no tile yet."""
+    arrived = (
+        np.rec.fromarrays([field.to_numpy() for field in batch.columns], _CELL) for batch in batches
+    )
+    for cells in _gathered(arrived, CELLS_PER_CUT):
+        yield from _in_bands(_in_feature_order(cells), None, n_columns)
+
+
+def pack_wanted(batches: Iterator[pa.RecordBatch], n_columns: int) -> Iterator[pa.RecordBatch]:
+    """Turn a partition of ``tile, pack`` into the features that each tile wants from each band."""
+    for tile, rows in groupby(_rows_of(batches), itemgetter("tile")):
+        used = [_used_features(row["pack"]) for row in rows]
+        yield from _in_bands(np.unique(np.concatenate(used)).astype(_FEATURE), tile, n_columns)
+
+
+def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Give each tile the cells that it wants from each band.
+
+    Rows come band by band: first those of ``pack_cells``, then those of ``pack_wanted`` by tile.
+    """
+    for band, of_band in groupby(_rows_of(batches), itemgetter("band")):
+        cells = np.zeros(0, _CELL)
+        for tile, rows in groupby(of_band, itemgetter("tile")):
+            kind = _CELL if tile is None else _FEATURE
+            arrived = np.concatenate([_records_of(row["pack"], kind) for row in rows])
+            if tile is None:
+                cells = _in_feature_order(arrived)
+            elif len(wanted := cells[np.isin(cells["feature"], arrived["feature"])]):
+                yield _band_row(band, tile, wanted)
+
+
 def multiply(
     batches: Iterator[pa.RecordBatch],
     n_columns: int,
@@ -54,19 +101,17 @@ def multiply(
 ) -> Iterator[pa.RecordBatch]:
     """The rows of a partition's packs, with a ``result`` in place of each vector.
 
-    Every ``pack`` comes first. The ``columns`` and ``values`` of the matrix follow, one row for
-    each ``feature_index`` in ascending order.
+    The packs of rows, which have no ``band``, come first. The bands follow in ascending order.
     """
     waiting: list[_WaitingPack] = []
-    for batch in batches:
-        arrived = batch["pack"].drop_null().to_pylist()
-        waiting += [_WaitingPack(packed, n_columns, weigh) for packed in arrived]
-        if len(cells := batch.slice(len(arrived))):
-            features = cells["feature_index"].to_numpy().astype(np.int64)
-            owners = np.repeat(features, cells["columns"].value_lengths().to_numpy())
-            part = owners, *(cells[name].flatten().to_numpy() for name in ("columns", "values"))
+    for are_rows, rows in groupby(_rows_of(batches), lambda row: row["band"] is None):
+        if are_rows:
+            waiting += [_WaitingPack(row["pack"], n_columns, weigh) for row in rows]
+            continue
+        for cells in _gathered((_records_of(row["pack"], _CELL) for row in rows), CELLS_PER_BAND):
+            part = tuple(np.ascontiguousarray(cells[name]) for name in _CELL.names)
             for one in waiting:
-                one.add(part, features[-1])
+                one.add(part, cells["feature"][-1])
     while waiting:
         rows, sums = waiting.pop().finished()
         found = kernels.as_struct(finish(sums), rows.columns[-1]).cast(result.type)
@@ -101,16 +146,74 @@ class _WaitingPack:
         return _decompressed(self._packed), self._sums
 
 
+def _rows_of(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    return (row for batch in batches for row in batch.to_pylist())
+
+
+def _used_features(packed: bytes) -> np.ndarray:
+    entries = kernels.entries_of(_decompressed(packed).columns[-1])
+    return pa.array(entries.feature[entries.value != 0]).unique().to_numpy()
+
+
+def _gathered(parts: Iterable[np.ndarray], length: int) -> Iterator[np.ndarray]:
+    """Join consecutive parts until they reach ``length``. The last may be short, but not empty."""
+    held, total = [], 0
+    for part in parts:
+        held.append(part)
+        total += len(part)
+        if total >= length:
+            yield np.concatenate(held)
+            held, total = [], 0
+    if total:
+        yield np.concatenate(held)
+
+
+def _in_feature_order(cells: np.ndarray) -> np.ndarray:
+    return cells.take(np.lexsort((cells["column"], cells["feature"])))
+
+
+def _in_bands(records: np.ndarray, tile: int | None, n_columns: int) -> Iterator[pa.RecordBatch]:
+    """One row of ``BAND_SCHEMA`` per band of records that are in feature order."""
+    width = max(1, CELLS_PER_BAND // n_columns)
+    bands, firsts = np.unique(records["feature"] // width, return_index=True)
+    for band, of_band in zip(bands.tolist(), np.split(records, firsts[1:])):
+        yield _band_row(band, tile, of_band)
+
+
+def _band_row(band: int, tile: int | None, records: np.ndarray) -> pa.RecordBatch:
+    """Ascending features are stored as the steps between them, which are small."""
+    steps = records.copy()
+    steps["feature"][1:] -= records["feature"][:-1]
+    return pa.record_batch([[band], [tile], [_squeezed(steps)]], schema=_BAND_FIELDS)
+
+
+def _records_of(packed: bytes, kind: np.dtype) -> np.ndarray:
+    records = _unsqueezed(packed).view(kind)
+    records["feature"] = np.cumsum(records["feature"])
+    return records
+
+
 def _compressed(rows: pa.RecordBatch) -> bytes:
+    """Text compresses best as single bytes, and numbers as the 8-byte words that Arrow pads to."""
     buffer = pa.BufferOutputStream()
-    with (
-        pa.CompressedOutputStream(buffer, "zstd") as stream,
-        pa.ipc.new_stream(stream, rows.schema) as writer,
-    ):
+    with pa.ipc.new_stream(buffer, rows.schema) as writer:
         writer.write_table(pa.Table.from_batches([rows]), ROWS_PER_CHUNK)
-    return buffer.getvalue().to_pybytes()
+    stream = buffer.getvalue()
+    return min((_squeezed(np.frombuffer(stream, kind)) for kind in (np.uint8, np.uint64)), key=len)
 
 
 def _decompressed(packed: bytes) -> pa.RecordBatch:
-    with pa.CompressedInputStream(pa.BufferReader(packed), "zstd") as stream:
-        return pa.concat_batches(list(pa.ipc.open_stream(stream)))
+    return pa.concat_batches(list(pa.ipc.open_stream(pa.py_buffer(_unsqueezed(packed)))))
+
+
+def _squeezed(items: np.ndarray) -> bytes:
+    """Compress the first bytes of all items, then the second, and so on, as those are alike."""
+    planes = items.view(np.uint8).reshape(-1, items.itemsize).T
+    return struct.pack(_SHAPE, *planes.shape) + pa.compress(planes.ravel(), "zstd", asbytes=True)
+
+
+def _unsqueezed(packed: bytes) -> np.ndarray:
+    """The bytes of the items, one item after another."""
+    size, count = struct.unpack_from(_SHAPE, packed)
+    planes = pa.decompress(packed[struct.calcsize(_SHAPE) :], size * count, "zstd")
+    return np.frombuffer(planes, np.uint8).reshape(size, count).T.flatten()

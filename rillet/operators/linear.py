@@ -2,7 +2,7 @@
 
 Only the matrix's non-zero cells are kept, and only a vector's non-zero elements are visited. Cells
 that fit the broadcast limit are sent to the rows. More stay a table: the rows are cut into *tiles*
-of bounded size, and each tile fetches the cells of its features by a join, once however many of
+of bounded size, and each tile fetches the cells of its features, compressed, once however many of
 its vectors use them. Only on a stream, which cannot be measured, does each vector fetch its own.
 
 In every plan one kernel adds up the terms of ascending indices in the same order, so the size of a
@@ -159,13 +159,10 @@ class TableCells(Cells):
         packed = carried.mapInArrow(partial(packs.pack, n_columns=n_columns), packs.SCHEMA)
         tiles, n_tiles = self._in_tiles(packed)
 
-        wanted = tiles.select("tile", F.explode("features").alias("feature_index")).distinct()
-        cells = wanted.join(self._by_feature().hint("merge"), "feature_index").selectExpr(
-            "tile", "feature_index", "cells.column AS columns", "cells.value AS values"
-        )
+        cells = self._fetch_for_tiles(tiles.select("tile", "pack"))
         together = tiles.select("tile", "pack").unionByName(cells, allowMissingColumns=True)
         ordered = together.repartitionById(n_tiles, "tile").sortWithinPartitions(
-            F.asc_nulls_first("feature_index")
+            F.asc_nulls_first("band")
         )
 
         fields = StructType.fromDDL(schema)
@@ -197,6 +194,17 @@ class TableCells(Cells):
         tile = F.floor(position / (total // n_tiles + 1)).cast("int")
         return packed.withColumn("tile", tile), n_tiles
 
+    def _fetch_for_tiles(self, tiles: DataFrame) -> DataFrame:
+        """Per ``band`` of features and ``tile``, a ``pack`` of the cells that its vectors use."""
+
+        def in_bands(frame: DataFrame, pack: Callable) -> DataFrame:
+            return frame.mapInArrow(partial(pack, n_columns=self.n_columns), packs.BAND_SCHEMA)
+
+        cells = in_bands(self._table.select("feature_index", "column", "value"), packs.pack_cells)
+        together = cells.union(in_bands(tiles, packs.pack_wanted)).repartition("band")
+        ordered = together.sortWithinPartitions("band", F.asc_nulls_first("tile"))
+        return ordered.mapInArrow(packs.deal, packs.BAND_SCHEMA)
+
     def _by_vector(
         self, rows: DataFrame, name: str, vectors: Column, readout: Readout
     ) -> DataFrame:

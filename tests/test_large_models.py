@@ -113,3 +113,29 @@ def test_a_text_model_is_not_shuffled_with_every_word(spark, folder):
         assert 0 < shuffled_bytes(trainer.classify, texts, ["id"]) < 5 * bytes_of_texts
     with unless_configured(spark, SMALL_TILES):
         assert rows_of(trainer.classify(texts, ["id"])) == expected
+
+
+def test_a_model_moves_in_fewer_bytes_than_its_values_take(spark):
+    indices = f"transform(sequence(0, {N_ELEMENTS - 1}), i -> 400 * i + pmod(hash(id, i), 400))"
+    points = made_up_points(spark, 60).withColumn("indices", F.expr(indices))
+    points = points.withColumn("vals", F.transform("vals", lambda value: F.round(7 * value)))
+    stats = checkpointed(sparse_stats(points))
+    model = SparseClassifier.from_stats(stats, 400 * N_ELEMENTS)
+    probes = points.where("id % 5 = 0").selectExpr("id", "(indices, vals) AS features")
+    expected = rows_of(model.score(probes))
+    with unless_configured(spark, NO_BROADCASTS):
+        assert 0 < shuffled_bytes(model.score, probes) < 8 * stats.where("feature_sum > 0").count()
+        assert rows_of(model.score(probes)) == expected
+
+
+def test_features_far_apart_reach_every_tile_that_uses_them(spark):
+    last = 2**31 - 2
+    indices = "transform(indices, index -> 1000003 * index)"
+    points = made_up_points(spark, 7).where("id % 15 = 0").withColumn("indices", F.expr(indices))
+    model = SparseClassifier.from_stats(checkpointed(sparse_stats(points).repartition(3)), last + 1)
+    unseen = [(-1, [0, 20000060, 20000061, 21000063, last], [2.0, 1.0, 0.5, 0.1, 3.0])]
+    probes = spark.createDataFrame(unseen, "id bigint, indices array<int>, vals array<double>")
+    probes = probes.union(points.drop("label")).selectExpr("id", "(indices, vals) AS features")
+    expected = rows_of(model.score(probes, ["raw_scores"]))
+    with unless_configured(spark, {**SMALL_TILES, "spark.rillet.tileBytes": "20000"}):
+        assert rows_of(model.score(probes, ["raw_scores"])) == expected
