Size token_lookup's tasks by the tokens they hold

Symptom: token_lookup spilled to disk on large probe tables.
Evidence: With 2.5M probes (0.37 GB of input), all 923 MB of spill came from the 13 tasks that gather the answers. They were sized by the compressed probes, but sort a row of counts for every token.
Fix: The number of tasks now follows probes, features and labels, so each sorts about 64 MB (spark.rillet.lookupBytes), whether the counts are broadcast or joined by shuffle.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 513 -> 430 s, shuffle 0.11 -> 0.11 GB, spill 0.65 -> 0.00 GB, read 0.80 -> 0.80 GB, longest task 15 -> 10 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 1770 -> 1585 s, shuffle 0.59 -> 0.60 GB, spill 14.46 -> 4.39 GB, read 4.75 -> 4.76 GB, longest task 60 -> 33 s, peak JVM execution memory of a task 1778 -> 1778 MB; with hot keys, at 1 GB of input CPU 438 -> 437 s, shuffle 0.11 -> 0.11 GB, spill 0.63 -> 0.00 GB, read 0.80 -> 0.80 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -43,7 +43,9 @@ def token_lookup(spark: SparkSession, data_dir: str, work_dir: str | None = None
     probes = workspace.table("probe_points")
     problem = vector_problem(probes, "features", TERM_COUNTS)
     workspace.publish("quarantine", rejected(probes, problem))
-    return trainer.live.snapshot().lookup(accepted(probes, problem), ["probe_id"])
+    # Counting all probes reads no column, whereas counting the valid ones checks every vector.
+    max_probes = probes.count()
+    return trainer.live.snapshot().lookup(accepted(probes, problem), ["probe_id"], max_probes)
 
 
 def token_live_lookup(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:

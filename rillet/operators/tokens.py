@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from functools import cached_property
+from functools import cached_property, partial
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Row, Window
@@ -21,7 +21,7 @@ from rillet.operators.posterior import PREDICTION, SUMMATION_TOLERANCE, posterio
 from rillet.operators.sparse_bayes import ROW_MARKER, sparse_entries
 from rillet.plans.aggregates import in_order, per_label, sum_vectors
 from rillet.plans.bounds import MAX_CLASSES, collect_bounded
-from rillet.plans.joins import fits_broadcast, lookup_join
+from rillet.plans.joins import ROW_OVERHEAD_BYTES, fits_broadcast, lookup_join
 from rillet.plans.reuse import spread
 from rillet.plans.small import small_frame
 
@@ -31,6 +31,9 @@ COUNTS_SCHEMA = "label double, pos int, token_value double, token_count bigint"
 # In counts of sparse vectors, the entry at this position holds the label's number of rows.
 ROWS_POS = ROW_MARKER + 1
 
+LOOKUP_SETTING = "spark.rillet.lookupBytes"
+DEFAULT_LOOKUP_BYTES = 64 << 20
+
 
 def tokens(rows: DataFrame, keep: Sequence[str]) -> DataFrame:
     """One row of the columns ``keep``, ``pos`` and ``token_value`` per element of ``features``."""
@@ -109,15 +112,21 @@ class TokenCounts:
         wanted = tokens(probes, []).distinct().hint("merge")
         return self.table.join(wanted, TOKEN).select(*self.table.columns)
 
-    def lookup(self, probes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    def lookup(
+        self, probes: DataFrame, keys: Sequence[str], max_probes: int | None = None
+    ) -> DataFrame:
         """For each valid probe and label: ``token_counts`` in position order, and ``label_total``.
 
         ``keys`` are columns that identify a probe. A token that a label never had counts 0.
+        ``max_probes`` only sizes the tasks. Without it, a table of probes is counted first.
         """
+        by_probe = partial(spread, by=keys, min_tasks=self._lookup_tasks(probes, max_probes))
+        count, unseen = F.col("token_count"), F.expr("0L")
         if fits_broadcast(probes.sparkSession, **self._lookup_size):
             # Shuffling the narrow probes by key now saves shuffling their wide answers later.
-            probes = spread(probes, by=keys)
-        by_label = self._join_tokens(probes, keys, F.col("token_count"), F.expr("0L"))
+            by_label = self._join_tokens(by_probe(probes), keys, count, unseen)
+        else:
+            by_label = by_probe(self._join_tokens(probes, keys, count, unseen))
         per_probe = by_label.groupBy(*keys).agg(in_order("pos", "by_label").alias("by_pos"))
         classes = constant(
             [{"index": index, **row.asDict()} for index, row in enumerate(self._classes)],
@@ -136,7 +145,7 @@ class TokenCounts:
         probe = small_frame(
             self.table.sparkSession, [(0, list(values))], "probe int, features array<double>"
         )
-        return sorted(self.lookup(probe, ["probe"]).drop("probe").collect())
+        return sorted(self.lookup(probe, ["probe"], max_probes=1).drop("probe").collect())
 
     def classify(self, probes: DataFrame, keys: Sequence[str], smoothing: float = 1.0) -> DataFrame:
         """Categorical naive Bayes: ``predicted_label`` and ``probability`` for each valid probe.
@@ -201,7 +210,25 @@ class TokenCounts:
         by_token = self.table.groupBy(*TOKEN).agg(by_label.alias("by_label"))
         return lookup_join(tokens(probes, keys), by_token, TOKEN, **self._lookup_size)
 
-    @property
+    def _lookup_tasks(self, probes: DataFrame, max_probes: int | None) -> int:
+        """How many tasks the probes need; 0 for a stream, which cannot be counted in advance.
+
+        To gather them, a task sorts all its probes' tokens, each with a count for every label.
+        """
+        largest = int(probes.sparkSession.conf.get(LOOKUP_SETTING, str(DEFAULT_LOOKUP_BYTES)))
+        if largest < 1:
+            raise ValueError(f"{LOOKUP_SETTING} must be positive, not {largest}")
+        if max_probes is None:
+            max_probes = 0 if probes.isStreaming else probes.count()
+        token_bytes = self._lookup_size["row_bytes"] + ROW_OVERHEAD_BYTES
+        return math.ceil(max_probes * self.num_features * token_bytes / largest)
+
+    @cached_property
     def _lookup_size(self) -> dict[str, int]:
-        n_tokens = sum(row.n_tokens for row in self._classes)
-        return {"max_rows": n_tokens, "row_bytes": 8 * len(self._classes) + 32}
+        of_labels = [row.n_tokens for row in self._classes]
+        n_tokens, row_bytes = sum(of_labels), 8 * len(self._classes) + 32
+        fits = partial(fits_broadcast, self.table.sparkSession, row_bytes=row_bytes)
+        if fits(max(of_labels, default=0)) and not fits(n_tokens):
+            # Whether the table fits then depends on how many tokens the labels share.
+            n_tokens = self.table.select(*TOKEN).distinct().count()
+        return {"max_rows": n_tokens, "row_bytes": row_bytes}

@@ -53,12 +53,16 @@ def bytes_per_core(frame: DataFrame) -> float:
     return int(str(estimate)) / frame.sparkSession.sparkContext.defaultParallelism
 
 
-def spread(frame: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def spread(frame: DataFrame, by: Sequence[str] = (), min_tasks: int = 0) -> DataFrame:
     """Partition rows for costly work: by the given keys, and over all cores even if they are few.
 
-    Without keys, an input that its scan splits anyway, by size or by file, stays where it is.
+    ``min_tasks`` is for work that holds far more than the rows' own size, which is all that Spark
+    goes by. Without it or keys, an input that its scan splits anyway, by size or by file, stays
+    where it is.
     """
     cores = frame.sparkSession.sparkContext.defaultParallelism
+    if min_tasks:
+        return frame.repartition(max(min_tasks, cores), *by)
     is_small = not frame.isStreaming and bytes_per_core(frame) < SMALLEST_SCAN_SPLIT
     if is_small and (by or len(frame.inputFiles()) < cores):
         return frame.repartition(cores, *by)

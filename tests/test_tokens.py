@@ -6,12 +6,30 @@ import numpy as np
 import pytest
 from pyspark.ml.feature import StringIndexerModel, VectorAssembler
 from pyspark.ml.linalg import Vectors
+from pyspark.sql import functions as F
 
 from rillet import TokenCounts, TokenCountTrainer, UntrainedModelError, replay, run_to_end
 from rillet.operators.tokens import count_sparse_tokens, count_tokens, with_zero_tokens
+from rillet.plans.bounds import BROADCAST_SETTING
+from rillet.session import unless_configured
 from rillet.sources.inbox import Inbox
 from rillet.streaming.tokens import FrequentWordsTrainer, SparseTokenTable
-from tests.helpers import assert_same_rows, rows_of
+from tests.helpers import NO_BROADCASTS, assert_same_rows, plan_of, rows_of
+
+LOOKUP_BYTES = "spark.rillet.lookupBytes"
+
+either_join = pytest.mark.parametrize("join", [{}, NO_BROADCASTS], ids=["broadcast", "shuffle"])
+
+
+@pytest.fixture
+def shared_tokens(spark):
+    """Three labels, each with the same ten tokens once."""
+    points = spark.range(15).selectExpr("double(id % 3) AS label", "double(id % 5) AS x")
+    return TokenCounts(count_tokens(points.selectExpr("label", "array(x, x) AS features")))
+
+
+def equal_probes(spark, n_probes):
+    return spark.range(n_probes).selectExpr("int(id) AS id", "array(1D, 9D) AS features")
 
 
 def test_words_are_indexed_counted_and_looked_up_while_the_stream_runs(spark, folder):
@@ -49,6 +67,52 @@ def test_totals_count_tokens_and_positions_matter(spark, width):
         counts.counts([0.0])
 
 
+@either_join
+def test_more_probes_take_more_tasks_not_larger_ones(spark, shared_tokens, join):
+    def largest_task(n_probes):
+        answers = shared_tokens.lookup(equal_probes(spark, n_probes), ["id"])
+        placed = answers.withColumn("task", F.spark_partition_id()).collect()
+        assert [row.token_counts for row in placed] == [[1, 0]] * 3 * n_probes
+        return max(Counter(row.task for row in placed).values())
+
+    few = 200 * spark.sparkContext.defaultParallelism
+    with unless_configured(spark, {**join, LOOKUP_BYTES: "48000"}):
+        assert largest_task(5 * few) < 1.5 * largest_task(few)
+
+
+def test_probes_are_shuffled_before_their_tokens_if_the_counts_fit(spark, shared_tokens):
+    # There is room for the ten different tokens, but not for ten of each label.
+    with unless_configured(spark, {BROADCAST_SETTING: "2000"}):
+        plan = plan_of(shared_tokens.lookup(equal_probes(spark, 9), ["id"]))
+    assert plan.index("Generate posexplode") < plan.index("Exchange hashpartitioning(id")
+
+
+@either_join
+@pytest.mark.parametrize("sizing", [{}, {LOOKUP_BYTES: "50"}], ids=["default", "tiny tasks"])
+def test_odd_probes_get_one_answer_per_key_and_label(spark, join, sizing):
+    points = [(0.0, [1.0, 2.0]), (0.0, [1.0, 3.0])]
+    table = count_tokens(spark.createDataFrame(points, ["label", "features"]))
+    rows = [(None, [1.0, 2.0]), (1, [1.0, 2.0]), (1, [1.0, 2.0]), (2, [1.0, 2.0]), (2, [5.0, 3.0])]
+    rows += [(3, [None, 3.0]), (4, [1.0]), (5, []), (6, None)]
+    probes = spark.createDataFrame(rows, "id int, features array<double>")
+    expected = {None: [2, 1], 1: [2, 2], 2: [0, 2], 3: [0, 1], 4: [2, 0]}
+    with unless_configured(spark, {**join, **sizing}):
+        answers = TokenCounts(table).lookup(probes, ["id"])
+        assert rows_of(answers) == [(key, 0.0, found, 4) for key, found in expected.items()]
+        assert TokenCounts(table).lookup(probes.limit(0), ["id"]).isEmpty()
+        assert TokenCounts(table.limit(0)).lookup(probes, ["id"]).isEmpty()
+
+
+def test_a_stream_of_probes_is_looked_up_without_being_counted(spark, shared_tokens, folder):
+    probes = replay(equal_probes(spark, 2).withColumn("batch_id", F.lit(0)), folder)
+    assert shared_tokens.lookup(probes.rows, ["id"]).isStreaming
+
+
+def test_a_lookup_task_must_have_room(spark, shared_tokens):
+    with unless_configured(spark, {LOOKUP_BYTES: "0"}), pytest.raises(ValueError, match="positive"):
+        shared_tokens.counts([1.0, 1.0])
+
+
 def test_classifying_needs_counts_and_smoothing(spark):
     points = spark.createDataFrame([(1, 0.0, [1.0])], ["id", "label", "features"])
     with pytest.raises(UntrainedModelError):
