Count each batch's tokens once in stream_fanout_train

Symptom: stream_fanout_train exploded and counted every batch's tokens twice, for the token table and again to reconcile it.
Evidence: On 2.4M points in six batches the plans had 12 explodes and 24 scans of the cached batch, and the second count was also checkpointed and measured each time.
Fix: The reconciliation reads the counts that the batch has just stored, and looks only those up in the table's earlier parts.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 540 -> 794 s, shuffle 0.81 -> 0.79 GB, spill 0.00 -> 0.00 GB, read 19.29 -> 12.04 GB, longest task 11 -> 16 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 3597 -> 2963 s, shuffle 3.77 -> 3.82 GB, spill 5.47 -> 5.29 GB, read 117.00 -> 71.64 GB, longest task 68 -> 73 s, peak JVM execution memory of a task 1611 -> 1778 MB; with hot keys, at 1 GB of input CPU 897 -> 767 s, shuffle 0.81 -> 0.80 GB, spill 0.00 -> 0.00 GB, read 19.48 -> 12.04 GB, longest task 15 -> 17 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -144,6 +144,10 @@ class VersionedTable:
         commit = self.commit(version)
         return self._scan(self._entries(commit.base, commit.version))
 
+    def read_added(self, version: int) -> DataFrame:
+        """Only the rows that one version wrote."""
+        return self._scan([self.commit(version)] if version else [])
+
     def read_small(self, version: int | None = None) -> list[dict]:
         """The rows that a version added from an Arrow table, read without a Spark job."""
         commit = self.commit(version)
@@ -256,6 +260,11 @@ class RunningTotals(VersionedTable):
             contributions = contributions.unionByName(super().read(parent.version))
         self._write(self._merge(contributions), key, parent, replaces=folds)
 
+    def add_merged(self, totals: DataFrame, key: BatchKey | None = None) -> None:
+        """Like ``add``, for rows that repeat no key. Only a fold merges them again."""
+        write = self.add if self.commit().n_folders >= self._max_folders else self.append
+        write(totals, key)
+
     def read(self, version: int | None = None) -> DataFrame:
         commit = self.commit(version)
         stored = super().read(commit.version)

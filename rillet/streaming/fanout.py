@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from rillet.operators.class_stats import total
 from rillet.operators.features import valid_points
-from rillet.operators.tokens import TOKEN, count_tokens
+from rillet.operators.tokens import TOKEN
 from rillet.plans.joins import lookup_join
 from rillet.plans.reuse import cached, concurrently
 from rillet.plans.small import small_table
@@ -43,27 +43,32 @@ class ReconciledFanOut(TableSink):
         consume = fan_out(self.classifier.learn, self.tokens.learn, self.distinct)
         with cached(valid.select("label", "features")) as points:
             consume(batch.with_rows(points))
-            (of_batch,) = self.distinct.table.read_small()
-            classes = self.classifier.state.read().agg(
-                F.count("*"), F.sum("n_rows"), F.sum(total("sums"))
-            )
-            tokens = self._token_figures(points, of_batch["n_distinct"] * self._num_features)
-            of_classes, of_tokens = concurrently(self.table.spark, classes.first, tokens.first)
-        token_entries = self._previous().get("token_entries", 0) + of_tokens.n_new
-        so_far = [figure or 0 for figure in (*of_classes, token_entries, of_tokens.token_total)]
+        (of_batch,) = self.distinct.table.read_small()
+        classes = self.classifier.state.read().agg(
+            F.count("*"), F.sum("n_rows"), F.sum(total("sums"))
+        )
+        of_classes, of_tokens = concurrently(self.table.spark, classes.first, self._token_figures)
+        so_far = [figure or 0 for figure in (*of_classes, *of_tokens)]
         return small_table([(*of_batch.values(), *so_far)], self.schema)
 
-    def _token_figures(self, points: DataFrame, max_tokens: int) -> DataFrame:
-        """The token table's total, and its entries that these points alone account for.
+    def _token_figures(self) -> tuple[int, int]:
+        """The token table's entries and total, from the part that the batch wrote and the rest.
 
-        Only the points' own tokens are merged. All others are summed as one, where they lie.
+        Only the batch's own tokens are merged. All others are summed as one, where they lie.
         """
-        entry = ["label", *TOKEN]
-        own = count_tokens(points).withColumnRenamed("token_count", "own")
-        parts = self.tokens.state.read_parts()
-        marked = lookup_join(parts, own, entry, row_bytes=32, max_rows=max_tokens)
-        merged = marked.groupBy("own", F.when(F.isnotnull("own"), F.struct(*entry)))
-        return merged.agg(F.sum("token_count").alias("stored")).agg(
-            F.count_if(F.col("stored") == F.col("own")).alias("n_new"),
-            F.sum("stored").alias("token_total"),
-        )
+        state, entry = self.tokens.state, ["label", *TOKEN]
+        token_total = F.coalesce(F.sum("token_count"), F.lit(0))
+        newest = state.commit()
+        own = state.read_added(newest.version)
+        n_own, own_total = own.agg(F.count("*"), token_total).first()
+        if newest.n_folders == 1:
+            # The first batch writes the whole table, and so does one that folds it.
+            return n_own, own_total
+
+        earlier = state.read_parts(newest.version - 1)
+        marks = own.select(*entry, F.lit(True).alias("is_own"))
+        marked = lookup_join(earlier, marks, entry, row_bytes=32, max_rows=n_own)
+        own_entry = F.when(F.col("is_own"), F.struct(*entry))
+        n_known, earlier_total = marked.agg(F.count_distinct(own_entry), token_total).first()
+        n_earlier = self._previous().get("token_entries", 0)
+        return n_earlier + n_own - n_known, earlier_total + own_total

@@ -13,10 +13,9 @@ from rillet.operators.tokens import (
     ROWS_POS,
     TOKEN,
     TokenCounts,
-    as_counts,
+    count_tokens,
     merge_counts,
     sparse_tokens,
-    tokens,
 )
 from rillet.session import unless_configured
 from rillet.sources.stream import Stream
@@ -50,7 +49,7 @@ class TokenCountTrainer(PointTrainer):
         self.live = LiveTokenCounts(self.state, "token_counts")
 
     def learn(self, batch: MicroBatch) -> None:
-        self.state.add(as_counts(tokens(batch.rows, ["label"])), batch.key)
+        self.state.add_merged(count_tokens(batch.rows), batch.key)
         self.live.refresh()
 
     def train(self, source: Stream | DataFrame) -> tuple[LiveTokenCounts, StreamingQuery]:

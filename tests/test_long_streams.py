@@ -2,17 +2,20 @@
 
 import os
 from pathlib import Path
+from unittest import mock
 
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
 from rillet import Centers, replay, run_to_end, train_on_timer
+from rillet.functions.vectors import by_position
 from rillet.plans.small import small_table
+from rillet.session import unless_configured
 from rillet.streaming.bayes import DeduplicatingTrainer
 from rillet.streaming.fanout import ReconciledFanOut
 from rillet.streaming.kmeans import GroupedKMeansTrainer
-from tests.helpers import rows_of
+from tests.helpers import NAN, NO_BROADCASTS, Crashes, rows_of
 
 BATCHES, BATCH_ROWS = 6, 200
 
@@ -94,3 +97,43 @@ def test_reconciling_merges_only_a_batchs_own_tokens(spark, all_new, folder, mon
     run_to_end(consumers.start(all_new))
     totals = [(BATCH_ROWS * done,) * 2 for done in range(1, BATCHES + 1)]
     assert rows_of(consumers.table.read().select("token_entries", "token_total")) == totals
+
+
+def test_reconciling_does_not_count_a_batchs_tokens_again(spark, all_new, folder):
+    consumers = ReconciledFanOut(spark, f"{folder}/consumers", 1)
+    with mock.patch("rillet.operators.tokens.by_position", wraps=by_position) as explode:
+        run_to_end(consumers.start(all_new))
+    assert explode.call_count == BATCHES
+
+
+@pytest.mark.parametrize("join", [{}, NO_BROADCASTS], ids=["broadcast", "shuffle"])
+def test_odd_batches_are_reconciled_across_a_fold_and_a_crash(spark, folder, monkeypatch, join):
+    invalid = [(None, [1.0]), (NAN, [1.0]), (0.0, None), (0.0, []), (0.0, [None]), (0.0, [-1.0])]
+    batches = [
+        invalid,
+        [(0.0, [0.0]), (0.0, [0.0]), (0.0, [2.0])],
+        [(-0.0, [-0.0]), (1.0, [2.0])],
+        [(0.0, [0.0]), *invalid],
+        [(1.0, [2.0]), (1.0, [3.0])],
+        invalid,
+        [(1.0, [3.0]), (1.0, [4.0])],
+    ]
+    rows = [(batch_id, *point) for batch_id, points in enumerate(batches) for point in points]
+    table = spark.createDataFrame(rows, "batch_id int, label double, features array<double>")
+    stream = replay(table, f"{folder}/input")
+    consumers = ReconciledFanOut(spark, f"{folder}/consumers", 1)
+    monkeypatch.setattr(consumers.tokens.state, "_max_folders", 4)
+    with unless_configured(spark, join), Crashes() as crashes:
+        with crashes.at_commit(f"{folder}/consumers/reconciliation", 3, after=False):
+            run_to_end(consumers.start(stream))
+        run_to_end(consumers.start(stream))
+    assert consumers.tokens.state.commit().n_folders == 3
+    assert rows_of(consumers.table.read()) == [
+        (0, 0, 0, 0, 0, 0.0, 0, 0),
+        (1, 3, 2, 1, 3, 2.0, 2, 3),
+        (2, 2, 2, 2, 5, 4.0, 3, 5),
+        (3, 1, 1, 2, 6, 4.0, 3, 6),
+        (4, 2, 2, 2, 8, 9.0, 4, 8),
+        (5, 0, 0, 2, 8, 9.0, 4, 8),
+        (6, 2, 2, 2, 10, 16.0, 5, 10),
+    ]
