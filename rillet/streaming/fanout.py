Read each batch once in stream_fanout_train

Symptom: stream_fanout_train read and validated parts of a batch several times, although the batch is cached.
Evidence: Its three consumers each started a job to fill the empty cache, and those on different executors read the same files. On 2.4M points, rows read varied from 5.51M to 5.99M.
Fix: The distinct count runs first and fills the cache. The two trainers then read from it side by side.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 540 -> 794 s, shuffle 0.81 -> 0.79 GB, spill 0.00 -> 0.00 GB, read 19.29 -> 12.04 GB, longest task 11 -> 16 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 3597 -> 2963 s, shuffle 3.77 -> 3.82 GB, spill 5.47 -> 5.29 GB, read 117.00 -> 71.64 GB, longest task 68 -> 73 s, peak JVM execution memory of a task 1611 -> 1778 MB; with hot keys, at 1 GB of input CPU 897 -> 767 s, shuffle 0.81 -> 0.80 GB, spill 0.00 -> 0.00 GB, read 19.48 -> 12.04 GB, longest task 15 -> 17 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -40,9 +40,12 @@ class ReconciledFanOut(TableSink):
 
     def output(self, batch: MicroBatch) -> pa.Table:
         valid = valid_points(batch.rows, self._num_features, non_negative=True)
-        consume = fan_out(self.classifier.learn, self.tokens.learn, self.distinct)
+        train = fan_out(self.classifier.learn, self.tokens.learn)
         with cached(valid.select("label", "features")) as points:
-            consume(batch.with_rows(points))
+            # One consumer fills the cache. Started together, several would read the same input,
+            # each on another executor.
+            self.distinct(batch.with_rows(points))
+            train(batch.with_rows(points))
         (of_batch,) = self.distinct.table.read_small()
         classes = self.classifier.state.read().agg(
             F.count("*"), F.sum("n_rows"), F.sum(total("sums"))

@@ -1,6 +1,7 @@
 """Trainers that keep running: on a timer, and over many batches at a steady cost."""
 
 import os
+from functools import partial
 from pathlib import Path
 from unittest import mock
 
@@ -8,10 +9,11 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from rillet import Centers, replay, run_to_end, train_on_timer
+from rillet import Centers, MicroBatch, replay, run_to_end, train_on_timer
 from rillet.functions.vectors import by_position
 from rillet.plans.small import small_table
 from rillet.session import unless_configured
+from rillet.storage.versioned import BatchKey
 from rillet.streaming.bayes import DeduplicatingTrainer
 from rillet.streaming.fanout import ReconciledFanOut
 from rillet.streaming.kmeans import GroupedKMeansTrainer
@@ -106,6 +108,21 @@ def test_reconciling_does_not_count_a_batchs_tokens_again(spark, all_new, folder
     assert explode.call_count == BATCHES
 
 
+def test_consumers_that_run_side_by_side_find_the_batch_cached(spark, folder, monkeypatch):
+    consumers, was_cached = ReconciledFanOut(spark, folder, 1), []
+
+    def note_and_learn(learn, batch):
+        cache = batch.rows.select("*")._jdf.queryExecution().optimizedPlan().cacheBuilder()
+        was_cached.append(cache.isCachedColumnBuffersLoaded())
+        learn(batch)
+
+    for trainer in (consumers.classifier, consumers.tokens):
+        monkeypatch.setattr(trainer, "learn", partial(note_and_learn, trainer.learn))
+    points = spark.range(9).selectExpr("0D AS label", "array(double(id)) AS features")
+    consumers(MicroBatch(points, BatchKey("stream", 0, 0)))
+    assert was_cached == [True, True]
+
+
 @pytest.mark.parametrize("join", [{}, NO_BROADCASTS], ids=["broadcast", "shuffle"])
 def test_odd_batches_are_reconciled_across_a_fold_and_a_crash(spark, folder, monkeypatch, join):
     invalid = [(None, [1.0]), (NAN, [1.0]), (0.0, None), (0.0, []), (0.0, [None]), (0.0, [-1.0])]
